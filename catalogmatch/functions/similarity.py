@@ -13,7 +13,8 @@ by Crochemore et al. (2001) and Hyyrö (2004), vectorised with numpy.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
@@ -41,75 +42,103 @@ def lcs_length(a: str, b: str) -> int:
     return len(a) - bin(v).count("1")
 
 
-def _codes(s: str) -> np.ndarray:
-    return np.frombuffer(s.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-
-
-def _lcs_short(shorts: list[str], longs: list[str]) -> np.ndarray:
-    """Vectorised LCS for pairs whose shorter side fits in one 64-bit word."""
-    m = len(shorts)
-    la = np.fromiter((len(s) for s in shorts), dtype=np.int64, count=m)
-    lb = np.fromiter((len(s) for s in longs), dtype=np.int64, count=m)
-    width = int(la.max()) if m else 0
-    depth = int(lb.max()) if m else 0
-    if width == 0 or depth == 0:
-        return np.zeros(m, dtype=np.int64)
-    a = np.full((m, width), 0xFFFFFFFF, dtype=np.uint32)
-    b = np.full((m, depth), 0xFFFFFFFE, dtype=np.uint32)
-    for i, (s, t) in enumerate(zip(shorts, longs)):
-        if s:
-            a[i, : len(s)] = _codes(s)
-        if t:
-            b[i, : len(t)] = _codes(t)
-    weights = np.left_shift(np.uint64(1), np.arange(width, dtype=np.uint64))
+def _ascii_matrix(data: np.ndarray, offsets: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+    """Rows of UTF-8 bytes padded to ``width`` (pure ASCII rows only)."""
+    cols = np.arange(width, dtype=np.int64)
+    idx = offsets[:, None] + cols[None, :]
+    valid = cols[None, :] < lengths[:, None]
+    if data.size == 0:
+        return np.zeros((len(offsets), width), dtype=np.uint8)
+    out = data[np.minimum(idx, data.size - 1)]
+    return np.where(valid, out, 0).astype(np.uint8)
+
+
+def _lcs_ascii_chunk(data_s, off_s, len_s, data_l, off_l, len_l) -> np.ndarray:
+    """Bit-parallel LCS for ASCII pairs whose shorter side has at most 64 characters.
+
+    A per-pair table of position masks for each byte value is scattered once
+    from the shorter string; each character of the longer string then costs one
+    gather and four word operations, vectorised across the whole chunk.
+    """
+    m = len(len_s)
+    width = int(len_s.max())
+    depth = int(len_l.max())
+    rows = np.arange(m)
+    short = _ascii_matrix(data_s, off_s, len_s, width)
+    table = np.zeros((m, 128), dtype=np.uint64)
+    for k in range(width):
+        live = k < len_s
+        table[rows[live], short[live, k]] |= np.uint64(1) << np.uint64(k)
+    table[:, 0] = 0
     full = np.where(
-        la >= _WORD_BITS,
+        len_s >= _WORD_BITS,
         np.uint64(0xFFFFFFFFFFFFFFFF),
-        (np.left_shift(np.uint64(1), la.astype(np.uint64)) - np.uint64(1)),
+        np.left_shift(np.uint64(1), len_s.astype(np.uint64)) - np.uint64(1),
     ).astype(np.uint64)
     v = full.copy()
-    zero = np.uint64(0)
+    longer = _ascii_matrix(data_l, off_l, len_l, depth)
     for j in range(depth):
-        eq = a == b[:, j : j + 1]
-        match = np.bitwise_or.reduce(np.where(eq, weights, zero), axis=1)
-        u = v & match
+        u = v & table[rows, longer[:, j]]
         v = ((v + u) | (v - u)) & full
-    return la - np.bitwise_count(v).astype(np.int64)
+    return len_s - np.bitwise_count(v).astype(np.int64)
+
 
+def _string_buffers(arr: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    arr = arr.cast(pa.large_string())
+    bufs = arr.buffers()
+    offsets = np.frombuffer(bufs[1], dtype=np.int64)[arr.offset : arr.offset + len(arr) + 1]
+    data = np.frombuffer(bufs[2], dtype=np.uint8) if bufs[2] is not None else np.zeros(0, dtype=np.uint8)
+    starts = offsets[:-1]
+    lengths = offsets[1:] - starts
+    valid = np.asarray(arr.is_valid().to_numpy(zero_copy_only=False), dtype=bool)
+    return data, starts, np.where(valid, lengths, 0)
 
-def lcs_lengths(left: list[str], right: list[str]) -> np.ndarray:
-    """LCS lengths of aligned string pairs; nulls count as empty strings."""
+
+def lcs_arrow(left: pa.Array, right: pa.Array) -> pa.Array:
+    """LCS lengths of aligned string pairs as an Arrow array; nulls count as empty."""
     n = len(left)
     out = np.zeros(n, dtype=np.int64)
-    shorts, longs, slots, wide = [], [], [], []
-    for i, (x, y) in enumerate(zip(left, right)):
-        x = x or ""
-        y = y or ""
-        if len(x) > len(y):
-            x, y = y, x
-        if not x:
-            continue
-        if len(x) <= _WORD_BITS:
-            shorts.append(x)
-            longs.append(y)
-            slots.append(i)
-        else:
-            wide.append((i, x, y))
-    if slots:
-        order = np.argsort(np.fromiter((len(t) for t in longs), dtype=np.int64, count=len(longs)), kind="stable")
-        for start in range(0, len(order), _CHUNK):
-            part = order[start : start + _CHUNK]
-            res = _lcs_short([shorts[k] for k in part], [longs[k] for k in part])
-            out[np.asarray(slots)[part]] = res
-    for i, x, y in wide:
-        out[i] = lcs_length(x, y)
-    return out
-
-
-@F.pandas_udf(IntegerType())
-def lcs_udf(left: pd.Series, right: pd.Series) -> pd.Series:
+    if n == 0:
+        return pa.array(out.astype(np.int32), pa.int32())
+    da, oa, ba = _string_buffers(left)
+    db, ob, bb = _string_buffers(right)
+    ca = np.asarray(pc.fill_null(pc.utf8_length(left), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cb = np.asarray(pc.fill_null(pc.utf8_length(right), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    ascii_rows = (ca == ba) & (cb == bb)
+    swap = ba > bb
+    len_s = np.where(swap, bb, ba)
+    len_l = np.where(swap, ba, bb)
+    fast = ascii_rows & (len_s > 0) & (len_s <= _WORD_BITS)
+    slow = np.nonzero(~ascii_rows & (np.minimum(ca, cb) > 0) | ascii_rows & (len_s > _WORD_BITS))[0]
+    idx = np.nonzero(fast)[0]
+    if idx.size:
+        idx = idx[np.argsort(len_l[idx], kind="stable")]
+        for start in range(0, idx.size, _CHUNK):
+            part = idx[start : start + _CHUNK]
+            sw = swap[part]
+            off_s = np.where(sw, ob[part], oa[part])
+            off_l = np.where(sw, oa[part], ob[part])
+            # Bytes of each side come from their own buffers; split by side.
+            res = np.empty(part.size, dtype=np.int64)
+            for flag in (False, True):
+                sel = sw == flag
+                if not sel.any():
+                    continue
+                ds, dl = (db, da) if flag else (da, db)
+                res[sel] = _lcs_ascii_chunk(ds, off_s[sel], len_s[part][sel], dl, off_l[sel], len_l[part][sel])
+            out[part] = res
+    if slow.size:
+        lv = left.take(pa.array(slow)).to_pylist()
+        rv = right.take(pa.array(slow)).to_pylist()
+        for k, x, y in zip(slow, lv, rv):
+            out[k] = lcs_length(x or "", y or "")
+    return pa.array(out.astype(np.int32), pa.int32())
+
+
+@F.arrow_udf(IntegerType())
+def lcs_udf(left: pa.Array, right: pa.Array) -> pa.Array:
     """Arrow-batched LCS length of two string columns."""
-    return pd.Series(lcs_lengths(left.tolist(), right.tolist()), dtype="int32")
+    return lcs_arrow(left, right)
 
 
 def ratio(distance: Column, total: Column) -> Column:
@@ -177,3 +206,99 @@ def char_tags(text: Column) -> Column:
         chars,
         lambda c, i: F.concat(c, F.lit("\x01"), (i + F.lit(1) - F.array_position(chars, c)).cast("string")),
     )
+
+
+class CatalogProbe:
+    """Scores names against every catalog row they share no token with.
+
+    Without a shared token the score is ``200 * LCS / (la + lb)`` on the two
+    space-joined token sets, so a row can only reach a threshold ``T`` inside a
+    length band, and only when its character multiset overlaps enough; both
+    bounds are vectorised over the catalog before the bit-parallel LCS runs on
+    the survivors.  Built once per executor from a bounded list of rows.
+    """
+
+    def __init__(self, rows: list[tuple[str, str, int]]):
+        # rows: (key, space-joined token set, ordinal)
+        self.keys = np.array([r[0] for r in rows], dtype=object)
+        self.texts = [r[1] for r in rows]
+        self.ordinal = np.array([r[2] for r in rows], dtype=np.int64)
+        self.lengths = np.array([len(t) for t in self.texts], dtype=np.int64)
+        self.token_rows: dict[str, list[int]] = {}
+        alphabet: dict[str, int] = {}
+        for i, t in enumerate(self.texts):
+            for tok in set(t.split(" ")) if t else ():
+                self.token_rows.setdefault(tok, []).append(i)
+            for ch in t:
+                alphabet.setdefault(ch, len(alphabet))
+        self.alphabet = alphabet
+        size = len(alphabet) + 1
+        self.absent = len(alphabet)
+        depth = int(self.lengths.max()) if len(rows) else 0
+        self.chars = np.full((len(rows), max(depth, 1)), self.absent, dtype=np.int32)
+        self.hist = np.zeros((len(rows), size), dtype=np.int32)
+        for i, t in enumerate(self.texts):
+            codes = [alphabet[ch] for ch in t]
+            self.chars[i, : len(codes)] = codes
+            np.add.at(self.hist[i], codes, 1)
+
+    def _encode(self, text: str) -> list[int]:
+        return [self.alphabet.get(ch, self.absent) for ch in text]
+
+    def _lcs(self, text: str, codes: list[int], rows: np.ndarray) -> np.ndarray:
+        la = len(codes)
+        if la > _WORD_BITS:
+            return np.array([lcs_length(text, self.texts[r]) for r in rows], dtype=np.int64)
+        table = np.zeros(self.absent + 1, dtype=np.uint64)
+        for k, c in enumerate(codes):
+            if c != self.absent:
+                table[c] |= np.uint64(1) << np.uint64(k)
+        full = np.uint64(0xFFFFFFFFFFFFFFFF) if la == _WORD_BITS else np.uint64((1 << la) - 1)
+        v = np.full(rows.size, full, dtype=np.uint64)
+        depth = int(self.lengths[rows].max()) if rows.size else 0
+        sub = self.chars[rows]
+        for j in range(depth):
+            u = v & table[sub[:, j]]
+            v = ((v + u) | (v - u)) & full
+        return la - np.bitwise_count(v).astype(np.int64)
+
+    def score(self, text: str, threshold: float, top_k: int | None = None):
+        """(row indexes, scores) of unshared rows scoring ``>= threshold`` and ``> 0``.
+
+        With ``top_k`` only the best ``top_k`` rows by score, then ordinal, are
+        returned.
+        """
+        la = len(text)
+        empty = (np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.float64))
+        if la == 0 or self.lengths.size == 0:
+            return empty
+        tokens = set(text.split(" "))
+        mask = self.lengths > 0
+        if threshold > 0:
+            t = float(threshold)
+            mask &= 200.0 * np.minimum(la, self.lengths) >= t * (la + self.lengths)
+        for tok in tokens:
+            hit = self.token_rows.get(tok)
+            if hit:
+                mask[hit] = False
+        rows = np.nonzero(mask)[0]
+        if rows.size == 0:
+            return empty
+        codes = self._encode(text)
+        counts = np.bincount(np.array(codes, dtype=np.int64), minlength=self.absent + 1)[: self.absent]
+        overlap = np.minimum(self.hist[rows, : self.absent], counts[None, :]).sum(axis=1)
+        total = la + self.lengths[rows]
+        bound = 100.0 - 100.0 * (total - 2 * overlap).astype(np.float64) / total
+        keep = (bound >= threshold) & (overlap > 0)
+        rows = rows[keep]
+        if rows.size == 0:
+            return empty
+        lcs = self._lcs(text, codes, rows)
+        total = la + self.lengths[rows]
+        scores = 100.0 - 100.0 * (total - 2 * lcs).astype(np.float64) / total
+        ok = (scores >= threshold) & (scores > 0)
+        rows, scores = rows[ok], scores[ok]
+        if top_k is not None and rows.size > top_k:
+            order = np.lexsort((self.ordinal[rows], -scores))[:top_k]
+            rows, scores = rows[order], scores[order]
+        return rows, scores

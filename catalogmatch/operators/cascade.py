@@ -110,16 +110,39 @@ def expand_abbreviations(names: DataFrame, abbreviations: DataFrame) -> DataFram
     )
 
 
-def _rule_step_inline(name: Column, rules: list[dict]) -> Column:
-    chain = None
-    for r in rules:
-        hit = _step(
-            "custom_rule", normalized_name=F.lit(r["normalized_name"]), product_id=F.lit(r["product_id"]),
-            category=F.lit(r["category"]), notes=F.lit(r["notes"]), rule_id=F.lit(r["id"]),
-        )
+def rule_position(name: Column, rules: list[dict]) -> Column:
+    """1-based position of the first rule found in ``name``, as one ordered ``CASE``.
+
+    The chain yields a small integer; the rule's fields are looked up
+    afterwards, in a separate projection, so the regexes run once per name.
+    """
+    position = F.lit(None).cast("int")
+    for i, r in enumerate(rules):
         cond = name.rlike(r["java_pattern"])
-        chain = F.when(cond, hit) if chain is None else chain.when(cond, hit)
-    return chain if chain is not None else F.lit(None).cast(_STEP_SCHEMA)
+        position = F.when(cond, F.lit(i + 1)) if i == 0 else position.when(cond, F.lit(i + 1))
+    return position
+
+
+def rule_step(position: Column, rules: list[dict]) -> Column:
+    """The custom-rule step struct for a rule position from :func:`rule_position`."""
+    if not rules:
+        return F.lit(None).cast(_STEP_SCHEMA)
+    fields = F.array(*[
+        F.struct(
+            F.lit(r["id"]).cast("int").alias("id"),
+            F.lit(r["normalized_name"]).cast("string").alias("normalized_name"),
+            F.lit(r["product_id"]).cast("string").alias("product_id"),
+            F.lit(r["category"]).cast("string").alias("category"),
+            F.lit(r["notes"]).cast("string").alias("notes"),
+        )
+        for r in rules
+    ])
+    hit = F.element_at(fields, position)
+    return F.when(
+        position.isNotNull(),
+        _step("custom_rule", normalized_name=hit["normalized_name"], product_id=hit["product_id"],
+              category=hit["category"], notes=hit["notes"], rule_id=hit["id"]),
+    )
 
 
 def rule_matches(names: DataFrame, rules: DataFrame) -> DataFrame:
@@ -132,7 +155,13 @@ def rule_matches(names: DataFrame, rules: DataFrame) -> DataFrame:
     inline = D.collect_rules(rules, MAX_INLINE_RULES)
     name = F.col("raw_product_name")
     if inline is not None:
-        return names.select("raw_product_name", _rule_step_inline(name, inline).alias("rule"))
+        staged = names.select("raw_product_name", rule_position(name, inline).alias("_pos"))
+        return staged.select("raw_product_name", rule_step(F.col("_pos"), inline).alias("rule"))
+    return _rule_matches_by_join(names, rules)
+
+
+def _rule_matches_by_join(names: DataFrame, rules: DataFrame) -> DataFrame:
+    """Rule step for very large rule sets: a join on the pattern, lowest rank kept."""
     java = F.udf(T.rule_regex, StringType())
     ranked = D.active_rules(rules).withColumn("java_pattern", java("pattern"))
     hits = names.join(ranked, F.expr("raw_product_name rlike java_pattern"))
@@ -157,25 +186,31 @@ def native_steps(names: DataFrame, d: Dictionaries, protect_npk: bool = False) -
 
     base = names.select("raw_product_name").distinct()
     expanded = expand_abbreviations(base, d.abbreviations)
-    rules = rule_matches(base, d.rules)
+    inline = D.collect_rules(d.rules, MAX_INLINE_RULES)
 
-    df = (
-        base.withColumn("_key", F.upper(s))
-        .withColumn("_tfd", F.when(T.has_two_four_d(name), T.two_four_d_rewrite(name)))
-        .join(expanded, "raw_product_name", "left")
-        .join(rules, "raw_product_name", "left")
+    # Per-name intermediates, each evaluated once in its own projection.
+    junk = T.is_junk(F.col("_s"))
+    if protect_npk:
+        junk = junk & ~T.is_npk(F.col("_s"))
+    staged = base.withColumn("_s", s).select(
+        "raw_product_name",
+        F.upper("_s").alias("_key"),
+        junk.alias("_junk"),
+        T.npk_ratio(F.col("_s")).alias("_npk"),
+        F.when(T.has_two_four_d(name), T.two_four_d_rewrite(name)).alias("_tfd"),
+        (rule_position(name, inline) if inline else F.lit(None).cast("int")).alias("_rule_pos"),
     )
+    df = staged.join(expanded, "raw_product_name", "left")
+    if inline is None:
+        df = df.join(_rule_matches_by_join(base, d.rules), "raw_product_name", "left")
     df = df.join(_prefixed(alias, "a_", "lookup_key"), F.col("_key") == F.col("a_key"), "left")
     df = df.join(_prefixed(cat, "c_", "lookup_key"), F.col("_key") == F.col("c_key"), "left")
     df = df.withColumn("_ekey", F.upper(T.strip_ws(F.col("expanded"))))
     df = df.join(_prefixed(cat, "e_", "lookup_key"), F.col("_ekey") == F.col("e_key"), "left")
     df = df.withColumn("_tkey", F.upper(T.strip_ws(F.col("_tfd"))))
     df = df.join(_prefixed(cat, "t_", "lookup_key"), F.col("_tkey") == F.col("t_key"), "left")
-
-    junk = T.is_junk(s)
-    if protect_npk:
-        junk = junk & ~T.is_npk(s)
-    npk = T.npk_ratio(s)
+    npk = F.col("_npk")
+    rule = rule_step(F.col("_rule_pos"), inline) if inline is not None else F.col("rule")
 
     def catalog_hit(prefix: str, method: str, matched: Column | None, notes: Column | None) -> Column:
         return _step(
@@ -185,7 +220,7 @@ def native_steps(names: DataFrame, d: Dictionaries, protect_npk: bool = False) -
         )
 
     steps = {
-        "junk": F.when(junk, _step("junk", notes="Filtered as junk")),
+        "junk": F.when(F.col("_junk"), _step("junk", notes="Filtered as junk")),
         "exact_map": F.when(
             F.col("a_key").isNotNull(),
             _step("exact_map", normalized_name=F.col("a_normalized_name"), product_id=F.col("a_product_id"),
@@ -216,7 +251,7 @@ def native_steps(names: DataFrame, d: Dictionaries, protect_npk: bool = False) -
                       notes=F.concat(F.lit("2,4-D variant; canonical form: '"), F.col("_tfd"), F.lit("'"))),
             ),
         ),
-        "custom_rule": F.col("rule"),
+        "custom_rule": rule,
     }
     return df.select("raw_product_name", *[v.alias(k) for k, v in steps.items()])
 

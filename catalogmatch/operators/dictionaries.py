@@ -124,19 +124,36 @@ def invalid_rules(rules: DataFrame) -> DataFrame:
 
 
 def collect_rules(rules: DataFrame, limit: int) -> list[dict] | None:
-    """Active valid rules in evaluation order as plain dicts, with Java patterns.
+    """Active, valid rules in evaluation order as plain dicts, with Java patterns.
 
-    Returns None when there are more than ``limit`` rules; callers then use the
-    join-based evaluation instead of compiling the rules into one expression.
+    The rule table is a small dictionary; at most ``limit + 1`` active rows are
+    brought to the driver, and None is returned when there are more, so that
+    callers switch to the join-based evaluation.  Patterns are checked in their
+    own dialect and, once translated, by the JVM's regex compiler, so a rule
+    that would fail the job is skipped and reported instead.
     """
-    rows = active_rules(rules).orderBy("rank").limit(limit + 1).collect()
+    rows = (
+        rules.where(F.col("is_active"))
+        .select("id", "pattern", "normalized_name", "product_id", "category", "priority", "notes")
+        .limit(limit + 1)
+        .collect()
+    )
     if len(rows) > limit:
         return None
+    valid = sorted((r.asDict() for r in rows if python_pattern_is_valid(r.pattern)),
+                   key=lambda d: (d["priority"], d["id"]))
+    if not valid:
+        return []
+    spark = rules.sparkSession
+    javas = [rule_regex(d["pattern"]) for d in valid]
+    check = spark.createDataFrame([(i, p) for i, p in enumerate(javas)], "i int, p string").select(
+        "i", F.expr("try_reflect('java.util.regex.Pattern', 'matches', p, '')").isNotNull().alias("ok")
+    )
+    ok = {r.i for r in check.collect() if r.ok}
     out = []
-    for r in rows:
-        d = r.asDict()
-        d["java_pattern"] = rule_regex(d["pattern"])
-        out.append(d)
+    for i, d in enumerate(valid):
+        if i in ok:
+            out.append(dict(d, java_pattern=javas[i], rank=len(out) + 1))
     return out
 
 

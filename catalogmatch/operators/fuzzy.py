@@ -1,127 +1,200 @@
-"""Token-set similarity join between names and the catalog (and variants).
-
-Scoring every name against every catalog row does not scale, so pairs are
-generated losslessly for a threshold ``T`` and pruned before the exact score:
-
-* Pairs that share a token come from an equi-join on the token.  Each pair is
-  kept only at its smallest shared token, so no de-duplicating shuffle is
-  needed.
-* Pairs that share no token score ``200 * LCS / (la + lb)`` on the joined
-  token strings; since ``LCS <= min(la, lb)`` only pairs inside a length band
-  can reach ``T``.  The band is an equi-join on the target length.
-* An upper bound from lengths and character multisets drops most pairs before
-  the LCS kernel runs.
-
-The catalog side is a bounded dimension and is broadcast; the name side is
-hash-partitioned so the kernel work spreads over all tasks.
+"""Token-set similarity join between names and the catalog.
+
+Every (name, catalog row) pair either shares a whitespace token or does not:
+
+* Pairs that share a token come from a broadcast equi-join on the token.
+  Each pair is kept only at its smallest shared token, so no de-duplicating
+  shuffle is needed, and the score is computed with native array expressions
+  plus the LCS kernel for the two token differences.
+* Pairs that share no token score ``200 * LCS / (la + lb)`` on the two
+  space-joined token sets.  They are scored by probing a catalog index that
+  every executor builds once from a broadcast, size-checked copy of the
+  catalog: a length band, a character-multiset bound and a bit-parallel LCS,
+  vectorised over the catalog for each name.  A catalog too large to broadcast
+  falls back to a length-band equi-join evaluated in Spark.
+
+Names are hash-partitioned before the join so the work spreads over all
+tasks; the best row per name is a ``max_by`` aggregate with partial
+aggregation.
 """
 
 from __future__ import annotations
 
+import uuid
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogmatch.functions.similarity import (
+    CatalogProbe,
     char_tags,
     lcs_udf,
-    token_set_parts,
-    token_set_score,
+    ratio,
 )
 from catalogmatch.functions.text import token_set
 
 DEFAULT_THRESHOLD = 72.0
 
+# Largest catalog broadcast to executors for the unshared-token probe.
+MAX_PROBE_ROWS = 500_000
+
+PAIR_SCHEMA = "l_key string, r_key string, score double"
+
 
 def prepare_side(df: DataFrame, key: str, text: str, prefix: str, keep: list[str] | None = None) -> DataFrame:
-    """Token set, joined length and character tags of each row's text."""
+    """Key, token set and space-joined token set of each row's text."""
     toks = token_set(F.col(text))
-    joined = F.array_join(toks, " ")
     cols = [F.col(key).alias(f"{prefix}_key"), toks.alias(f"{prefix}_tokens"),
-            F.length(joined).alias(f"{prefix}_len"), char_tags(joined).alias(f"{prefix}_tags")]
+            F.array_join(toks, " ").alias(f"{prefix}_text")]
     cols += [F.col(c).alias(f"{prefix}_{c}") for c in (keep or [])]
     return df.select(*cols)
 
 
+def _score_shared(pairs: DataFrame, threshold: float) -> DataFrame:
+    """Score pairs that share at least one token; keep those reaching ``threshold``.
+
+    Intermediate arrays and lengths are separate projections so each is
+    computed once per pair.
+    """
+    staged = (
+        pairs.select(
+            "l_key", "r_key",
+            F.array_intersect("l_tokens", "r_tokens").alias("_i"),
+            F.array_except("l_tokens", "r_tokens").alias("_x"),
+            F.array_except("r_tokens", "l_tokens").alias("_y"),
+        )
+        .select(
+            "l_key", "r_key",
+            F.length(F.array_join("_i", " ")).alias("_li"),
+            F.array_join("_x", " ").alias("_sx"),
+            F.array_join("_y", " ").alias("_sy"),
+            (F.size("_x") == 0).alias("_x0"),
+            (F.size("_y") == 0).alias("_y0"),
+        )
+        .select("*", F.length("_sx").alias("_lx"), F.length("_sy").alias("_ly"))
+    )
+    ta = F.col("_li") + F.lit(1) + F.col("_lx")
+    tb = F.col("_li") + F.lit(1) + F.col("_ly")
+    side = F.greatest(ratio(F.lit(1) + F.col("_lx"), F.col("_li") + ta), ratio(F.lit(1) + F.col("_ly"), F.col("_li") + tb))
+    full_bound = ratio(F.col("_lx") + F.col("_ly") - F.lit(2) * F.least("_lx", "_ly"), ta + tb)
+    contained = F.col("_x0") | F.col("_y0")
+    t = F.lit(float(threshold))
+    bounded = staged.where(contained | (F.greatest(side, full_bound) >= t))
+    with_lcs = bounded.withColumn(
+        "_lcs", lcs_udf(F.when(~contained, F.col("_sx")), F.when(~contained, F.col("_sy")))
+    )
+    full = ratio(F.col("_lx") + F.col("_ly") - F.lit(2) * F.col("_lcs"), ta + tb)
+    score = F.when(contained, F.lit(100.0)).otherwise(F.greatest(full, side))
+    return with_lcs.select("l_key", "r_key", score.alias("score")).where(F.col("score") >= t)
+
+
 def _shared_token_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    lt = left.select("*", F.explode("l_tokens").alias("_tok"))
-    rt = right.select("*", F.explode("r_tokens").alias("_tok"))
+    lt = left.select("l_key", "l_tokens", F.explode("l_tokens").alias("_tok"))
+    rt = right.select("r_key", "r_tokens", F.explode("r_tokens").alias("_tok"))
     joined = lt.join(F.broadcast(rt), "_tok")
     first_shared = F.array_min(F.array_intersect("l_tokens", "r_tokens"))
     return joined.where(F.col("_tok") == first_shared).drop("_tok")
 
 
-def _band_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
-    t = float(threshold)
-    lo = F.floor(F.col("l_len") * F.lit(t / (200.0 - t))).cast("int")
-    hi = F.ceil(F.col("l_len") * F.lit((200.0 - t) / t)).cast("int")
-    lt = left.where(F.size("l_tokens") > 0).select("*", F.explode(F.sequence(lo, hi)).alias("_len"))
-    joined = lt.join(F.broadcast(right.where(F.size("r_tokens") > 0)), F.col("_len") == F.col("r_len"))
-    reach = F.lit(200.0) * F.least("l_len", "r_len") >= F.lit(t) * (F.col("l_len") + F.col("r_len"))
-    return joined.where((F.size(F.array_intersect("l_tokens", "r_tokens")) == 0) & reach).drop("_len")
-
+def _probe_rows(right: DataFrame) -> list[tuple[str, str, int]] | None:
+    """The catalog side as plain rows for the probe, or None if too large."""
+    rows = (
+        right.select("r_key", "r_text", F.coalesce(F.col("r_ordinal"), F.lit(0)).cast("long"))
+        .limit(MAX_PROBE_ROWS + 1)
+        .collect()
+    )
+    if len(rows) > MAX_PROBE_ROWS:
+        return None
+    return [(r[0], r[1], r[2]) for r in rows]
 
-def _char_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Every pair sharing at least one character: all pairs that can score above 0."""
-    def chars(prefix: str) -> F.Column:
-        # Characters of the space-joined tokens: a space matches a space in the LCS.
-        joined = F.array_join(F.col(f"{prefix}_tokens"), " ")
-        return F.array_distinct(F.filter(F.split(joined, ""), lambda c: c != ""))
 
-    lt = left.select("*", F.explode(chars("l")).alias("_ch"))
-    rt = right.select("*", chars("r").alias("_rchars"), F.explode(chars("r")).alias("_ch"))
-    joined = lt.join(F.broadcast(rt), "_ch")
-    first = F.array_min(F.array_intersect(chars("l"), F.col("_rchars")))
-    return joined.where(F.col("_ch") == first).drop("_ch", "_rchars")
+_probes: dict[str, CatalogProbe] = {}
 
 
-def score_pairs(pairs: DataFrame, threshold: float) -> DataFrame:
-    """Exact token-set score of candidate pairs, keeping those that can reach ``threshold``.
+def _unshared_by_probe(left: DataFrame, rows: list[tuple[str, str, int]], threshold: float,
+                       top_k: int | None) -> DataFrame:
+    spark = left.sparkSession
+    shared_rows = spark.sparkContext.broadcast(rows)
+    bid = uuid.uuid4().hex
+    t = float(threshold)
 
-    The LCS kernel only sees pairs whose upper bound reaches the threshold and
-    whose score is not already fixed at 0 or 100.
-    """
-    p = token_set_parts(F.col("l_tokens"), F.col("r_tokens"))
-    cheap_bound = token_set_score(p, F.least(p["len_a"], p["len_b"]))
-    tags_a = F.when(p["n_inter"] == 0, F.col("l_tags")).otherwise(char_tags(p["text_a"]))
-    tags_b = F.when(p["n_inter"] == 0, F.col("r_tags")).otherwise(char_tags(p["text_b"]))
-    overlap = F.size(F.array_intersect(tags_a, tags_b))
-    tight_bound = token_set_score(p, F.least(p["len_a"], p["len_b"], overlap))
-    fixed = (p["n_a"] == 0) | (p["n_b"] == 0) | (
-        (p["n_inter"] > 0) & ((p["n_only_a"] == 0) | (p["n_only_b"] == 0))
-    )
-    t = F.lit(float(threshold))
-    bounded = (
-        pairs.withColumn("_cheap", cheap_bound)
-        .where(F.col("_cheap") >= t)
-        .withColumn("_tight", F.when(fixed, F.col("_cheap")).otherwise(tight_bound))
-        .where(F.col("_tight") >= t)
+    def run(batches):
+        # The index is cached in the worker's module state, built once per broadcast.
+        from catalogmatch.operators import fuzzy as module
+
+        probe = module._probes.get(bid)
+        if probe is None:
+            probe = CatalogProbe(shared_rows.value)
+            module._probes.clear()
+            module._probes[bid] = probe
+        for batch in batches:
+            keys = batch.column(0).to_pylist()
+            texts = batch.column(1).to_pylist()
+            out_l, out_r, out_s = [], [], []
+            for k, text in zip(keys, texts):
+                idx, scores = probe.score(text or "", t, top_k)
+                if idx.size:
+                    out_l.extend([k] * idx.size)
+                    out_r.extend(probe.keys[idx].tolist())
+                    out_s.extend(scores.tolist())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(out_l, pa.string()), pa.array(out_r, pa.string()), pa.array(out_s, pa.float64())],
+                names=["l_key", "r_key", "score"],
+            )
+
+    return left.select("l_key", "l_text").mapInArrow(run, PAIR_SCHEMA)
+
+
+def _unshared_by_band_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """Unshared pairs reaching ``threshold`` with a length-band equi-join in Spark."""
+    t = float(threshold)
+    lhs = left.select("l_key", "l_tokens", "l_text", F.length("l_text").alias("l_len"),
+                      char_tags(F.col("l_text")).alias("l_tags"))
+    rhs = right.select("r_key", "r_tokens", "r_text", F.length("r_text").alias("r_len"),
+                       char_tags(F.col("r_text")).alias("r_tags"))
+    lo = F.floor(F.col("l_len") * F.lit(t / (200.0 - t))).cast("int")
+    hi = F.ceil(F.col("l_len") * F.lit((200.0 - t) / t)).cast("int")
+    lt = lhs.where(F.col("l_len") > 0).select("*", F.explode(F.sequence(lo, hi)).alias("_len"))
+    joined = lt.join(rhs.where(F.col("r_len") > 0), F.col("_len") == F.col("r_len"))
+    total = F.col("l_len") + F.col("r_len")
+    overlap = F.size(F.array_intersect("l_tags", "r_tags"))
+    cands = joined.where(
+        (F.size(F.array_intersect("l_tokens", "r_tokens")) == 0)
+        & (F.lit(200.0) * F.least("l_len", "r_len") >= F.lit(t) * total)
+        & (ratio(total - F.lit(2) * overlap, total) >= F.lit(t))
     )
-    need = ~fixed
-    q = token_set_parts(F.col("l_tokens"), F.col("r_tokens"))
-    scored = bounded.withColumn(
-        "_lcs", lcs_udf(F.when(need, q["text_a"]), F.when(need, q["text_b"]))
+    scored = cands.withColumn("_lcs", lcs_udf(F.col("l_text"), F.col("r_text")))
+    score = ratio(total - F.lit(2) * F.col("_lcs"), total)
+    return scored.select("l_key", "r_key", score.alias("score")).where(
+        (F.col("score") >= F.lit(t)) & (F.col("score") > 0)
     )
-    return scored.withColumn("score", token_set_score(q, F.col("_lcs"))).drop("_cheap", "_tight", "_lcs")
 
 
-def similarity_join(left: DataFrame, right: DataFrame, threshold: float, partitions: int | None = None) -> DataFrame:
-    """All (left, right) pairs with ``score >= threshold`` and ``score > 0``.
+def similarity_join(left: DataFrame, right: DataFrame, threshold: float, partitions: int | None = None,
+                    top_k_unshared: int | None = None) -> DataFrame:
+    """``(l_key, r_key, score)`` for every pair with ``score >= threshold`` and ``score > 0``.
 
     ``left`` and ``right`` come from :func:`prepare_side` with prefixes ``l``
-    and ``r``; ``right`` is broadcast and must be a bounded dimension.
-    ``threshold`` must be positive.
+    and ``r``; ``right`` must carry ``r_ordinal`` and is the bounded side.
+    With ``top_k_unshared`` the unshared pairs are cut to the best per name
+    (used for top-k reports, where ``threshold`` may be 0).
     """
-    if threshold <= 0:
-        raise ValueError("similarity_join needs a positive threshold")
     if partitions:
         left = left.repartition(partitions, "l_key")
-    pairs = _shared_token_pairs(left, right).unionByName(_band_pairs(left, right, threshold))
-    scored = score_pairs(pairs, threshold)
-    return scored.where((F.col("score") >= F.lit(float(threshold))) & (F.col("score") > 0))
+    shared = _score_shared(_shared_token_pairs(left, right), threshold)
+    rows = _probe_rows(right)
+    if rows is not None:
+        unshared = _unshared_by_probe(left, rows, threshold, top_k_unshared)
+    else:
+        if threshold <= 0:
+            raise ValueError("a catalog this large needs a positive threshold")
+        unshared = _unshared_by_band_join(left, right, threshold)
+    return shared.unionByName(unshared).where(F.col("score") > 0)
 
 
 def catalog_side(catalog: DataFrame) -> DataFrame:
-    """Catalog rows with a name, prepared as the broadcast side of the join."""
+    """Catalog rows with a name, prepared as the bounded side of the join."""
     return prepare_side(
         catalog.where(F.col("product_name").isNotNull()),
         "product_id", "product_name", "r",
@@ -133,24 +206,33 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _name_side(names: DataFrame) -> DataFrame:
+    return prepare_side(names.select("raw_product_name").distinct(), "raw_product_name", "raw_product_name", "l")
+
+
+def _with_catalog(hits: DataFrame, right: DataFrame) -> DataFrame:
+    attrs = right.select("r_key", "r_product_name", "r_category", "r_npk_analysis", "r_ordinal")
+    return hits.join(F.broadcast(attrs), "r_key")
+
+
 def fuzzy_match(names: DataFrame, catalog: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Best catalog row per name by token-set score, when it reaches ``threshold``.
 
     ``names`` has a ``raw_product_name`` column of stripped names.  Ties go to
     the lowest catalog ordinal.
     """
-    left = prepare_side(names.select("raw_product_name").distinct(), "raw_product_name", "raw_product_name", "l")
-    hits = similarity_join(left, catalog_side(catalog), threshold, _partitions(names))
-    best = hits.groupBy("l_key").agg(
+    right = catalog_side(catalog)
+    hits = similarity_join(_name_side(names), right, threshold, _partitions(names))
+    best = _with_catalog(hits, right).groupBy("l_key").agg(
         F.max_by(
-            F.struct("score", "r_product_name", "r_product_id", "r_category", "r_npk_analysis"),
+            F.struct("score", "r_product_name", "r_key", "r_category", "r_npk_analysis"),
             F.struct(F.col("score"), (-F.col("r_ordinal")).alias("o")),
         ).alias("b")
     )
     return best.select(
         F.col("l_key").alias("raw_product_name"),
         F.col("b.r_product_name").alias("normalized_name"),
-        F.col("b.r_product_id").alias("product_id"),
+        F.col("b.r_key").alias("product_id"),
         F.col("b.r_category").alias("category"),
         F.col("b.r_npk_analysis").alias("npk_analysis"),
         F.col("b.score").alias("score"),
@@ -160,37 +242,26 @@ def fuzzy_match(names: DataFrame, catalog: DataFrame, threshold: float = DEFAULT
 
 def best_scores(names: DataFrame, catalog: DataFrame, floor: float) -> DataFrame:
     """Highest score per name over the catalog, for names whose best reaches ``floor``."""
-    left = prepare_side(names.select("raw_product_name").distinct(), "raw_product_name", "raw_product_name", "l")
-    hits = similarity_join(left, catalog_side(catalog), floor, _partitions(names))
+    hits = similarity_join(_name_side(names), catalog_side(catalog), floor, _partitions(names))
     return hits.groupBy(F.col("l_key").alias("raw_product_name")).agg(F.max("score").alias("best"))
 
 
-def top_candidates(names: DataFrame, catalog: DataFrame, k: int = 3, first_pass: float = 50.0) -> DataFrame:
-    """The ``k`` best catalog rows per name (score > 0), by score then ordinal.
+def top_candidates(names: DataFrame, catalog: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` best catalog rows per name with a positive score, by score then ordinal.
 
-    A first pass at ``first_pass`` settles every name that has ``k`` pairs at
-    or above it, since no ungenerated pair can beat those.  The remaining
-    names are paired with every catalog row sharing a character, which covers
-    all pairs with a positive score.
+    Shared-token pairs are all scored; the probe returns only the best ``k``
+    unshared rows per name, which is enough for an exact top ``k``.
     """
-    left = prepare_side(names.select("raw_product_name").distinct(), "raw_product_name", "raw_product_name", "l")
-    left = left.repartition(_partitions(names), "l_key")
     right = catalog_side(catalog)
-    rank_w = Window.partitionBy("l_key").orderBy(F.desc("score"), F.asc("r_ordinal"))
-
-    first = similarity_join(left, right, first_pass)
-    first_ranked = first.withColumn("rank", F.row_number().over(rank_w)).where(F.col("rank") <= k)
-    settled = first_ranked.groupBy("l_key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)
-    done = first_ranked.join(settled.select("l_key"), "l_key", "left_semi")
-
-    rest = left.join(settled.select("l_key"), "l_key", "left_anti")
-    second = score_pairs(_char_pairs(rest, right), 0.0).where(F.col("score") > 0)
-    second_ranked = second.withColumn("rank", F.row_number().over(rank_w)).where(F.col("rank") <= k)
-
-    return done.unionByName(second_ranked, allowMissingColumns=True).select(
+    hits = similarity_join(_name_side(names), right, 0.0, _partitions(names), top_k_unshared=k)
+    ranked = _with_catalog(hits, right).withColumn(
+        "rank",
+        F.row_number().over(Window.partitionBy("l_key").orderBy(F.desc("score"), F.asc("r_ordinal"))),
+    )
+    return ranked.where(F.col("rank") <= k).select(
         F.col("l_key").alias("raw_product_name"),
         F.col("rank").cast("int"),
-        F.col("r_product_id").alias("product_id"),
+        F.col("r_key").alias("product_id"),
         F.col("r_product_name").alias("product_name"),
         "score",
     )
@@ -199,13 +270,32 @@ def top_candidates(names: DataFrame, catalog: DataFrame, k: int = 3, first_pass:
 def similar_catalog_names(catalog: DataFrame, threshold: float = 95.0) -> DataFrame:
     """Pairs of distinct catalog products whose names score at least ``threshold``."""
     named = catalog.where(F.col("product_name").isNotNull())
-    left = prepare_side(named, "product_id", "product_name", "l", keep=["product_name"])
-    right = prepare_side(named, "product_id", "product_name", "r", keep=["product_name"])
+    left = prepare_side(named, "product_id", "product_name", "l")
+    right = catalog_side(catalog)
     hits = similarity_join(left, right, threshold, _partitions(catalog))
+    names = named.select("product_id", "product_name")
+    return (
+        hits.where(F.col("l_key") < F.col("r_key"))
+        .join(names.withColumnsRenamed({"product_id": "l_key", "product_name": "name_a"}), "l_key")
+        .join(names.withColumnsRenamed({"product_id": "r_key", "product_name": "name_b"}), "r_key")
+        .select(
+            F.col("l_key").alias("product_a"), F.col("r_key").alias("product_b"), "name_a", "name_b", "score"
+        )
+    )
+
+
+def name_similarity_pairs(names: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of distinct names (``name_a < name_b``) scoring at least ``threshold``.
+
+    Both sides are the same set of names; the right side is probed as a
+    broadcast index, so it must be bounded (unmatched names after
+    resolution).
+    """
+    distinct = names.select("raw_product_name").distinct()
+    left = prepare_side(distinct, "raw_product_name", "raw_product_name", "l")
+    right = prepare_side(distinct.withColumn("ordinal", F.lit(0).cast("long")),
+                         "raw_product_name", "raw_product_name", "r", keep=["ordinal"])
+    hits = similarity_join(left, right, threshold, _partitions(names))
     return hits.where(F.col("l_key") < F.col("r_key")).select(
-        F.col("l_key").alias("product_a"),
-        F.col("r_key").alias("product_b"),
-        F.col("l_product_name").alias("name_a"),
-        F.col("r_product_name").alias("name_b"),
-        "score",
+        F.col("l_key").alias("name_a"), F.col("r_key").alias("name_b"), "score"
     )
