@@ -48,6 +48,29 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return value or None
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and job state, set up if the session has none.
+
+    A cluster names it in ``spark.checkpoint.dir``; only when that is unset, as
+    on a single machine or in tests, a fresh local folder is created and set.
+    """
+    import tempfile
+
+    root = checkpoint_root(spark)
+    if root is None:
+        root = tempfile.mkdtemp(prefix="catalogmatch-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    spark.sparkContext.setCheckpointDir(root)
+    return spark.sparkContext.getCheckpointDir() or root
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A fresh, uniquely named folder under the shared folder."""
+    import uuid
+
+    return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
 _shipped: set[str] = set()
 
 

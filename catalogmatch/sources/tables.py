@@ -41,6 +41,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(folder: str, name: str) -> str:
+    """A path the file stream source accepts for a table, whether it is one file or a folder.
+
+    The stream source lists a folder or a glob, not a single file, so the
+    table's path is given as a one-alternative glob, which matches it either way.
+    """
+    return f"{folder.rstrip('/')}/{name}.{{parquet}}"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table, projected to the columns the jobs use."""
     return spark.read.parquet(table_path(folder, name)).select(*COLUMNS[name])
