@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import DoubleType, IntegerType
 
 _WORD_BITS = 64
 _CHUNK = 2048
@@ -302,3 +302,65 @@ class CatalogProbe:
             order = np.lexsort((self.ordinal[rows], -scores))[:top_k]
             rows, scores = rows[order], scores[order]
         return rows, scores
+
+
+def token_set_scores(left: list[str | None], right: list[str | None], threshold: float) -> np.ndarray:
+    """Token-set scores of aligned pairs of space-joined token sets; NaN below ``threshold``.
+
+    Set arithmetic and the length-only ratios run per pair; the LCS of the two
+    differences runs vectorised, and only for pairs whose upper bound (LCS at
+    its largest) can still reach ``threshold``.
+    """
+    n = len(left)
+    scores = np.full(n, np.nan)
+    todo, xs, ys, parts = [], [], [], []
+    for k in range(n):
+        a = left[k].split(" ") if left[k] else []
+        b = right[k].split(" ") if right[k] else []
+        if not a or not b:
+            if threshold <= 0:
+                scores[k] = 0.0
+            continue
+        sb = set(b)
+        inter = [t for t in a if t in sb]
+        sa = set(a)
+        x = [t for t in a if t not in sb]
+        y = [t for t in b if t not in sa]
+        if inter and (not x or not y):
+            scores[k] = 100.0
+            continue
+        li = len(" ".join(inter))
+        sx, sy = " ".join(x), " ".join(y)
+        lx, ly = len(sx), len(sy)
+        g = 1 if li else 0
+        ta, tb = li + g + lx, li + g + ly
+        side = 0.0
+        if li:
+            side = max(100.0 - 100.0 * (g + lx) / (li + ta), 100.0 - 100.0 * (g + ly) / (li + tb))
+        bound = 100.0 - 100.0 * (lx + ly - 2 * min(lx, ly)) / (ta + tb)
+        if max(side, bound) < threshold:
+            continue
+        todo.append(k)
+        xs.append(sx)
+        ys.append(sy)
+        parts.append((lx, ly, ta, tb, side))
+    if todo:
+        lcs = lcs_arrow(pa.array(xs, pa.string()), pa.array(ys, pa.string())).to_numpy()
+        for j, k in enumerate(todo):
+            lx, ly, ta, tb, side = parts[j]
+            full = 100.0 - 100.0 * (lx + ly - 2 * int(lcs[j])) / (ta + tb)
+            best = max(full, side)
+            if best >= threshold:
+                scores[k] = best
+    return scores
+
+
+def token_set_score_udf(threshold: float):
+    """An Arrow-batched column function scoring two space-joined token-set columns."""
+
+    @F.arrow_udf(DoubleType())
+    def score(left: pa.Array, right: pa.Array) -> pa.Array:
+        values = token_set_scores(left.to_pylist(), right.to_pylist(), threshold)
+        return pa.array(values, pa.float64(), mask=np.isnan(values))
+
+    return score

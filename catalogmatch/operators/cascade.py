@@ -25,6 +25,7 @@ from pyspark.sql.types import StringType
 from catalogmatch.functions import text as T
 from catalogmatch.operators import dictionaries as D
 from catalogmatch.operators.fuzzy import DEFAULT_THRESHOLD, fuzzy_match
+from catalogmatch.session import shared_dir
 
 # Above this many active rules the rules are evaluated by a join instead of
 # being compiled into one expression.
@@ -278,7 +279,11 @@ def resolve_names(names: DataFrame, d: Dictionaries, threshold: float = DEFAULT_
     steps = native_steps(names, d, protect_npk)
     native_order = ["junk", "exact_map", "catalog_exact", "abbreviation", "npk", "two_four_d", "custom_rule"]
     first_native = F.coalesce(*[F.col(k) for k in native_order])
-    steps = steps.select("raw_product_name", first_native.alias("native"))
+    # The native results per distinct name feed both the fuzzy join and the
+    # final join; checkpointing them to the shared folder evaluates the
+    # regexes and lookups once and cuts the lineage the fuzzy join builds on.
+    shared_dir(names.sparkSession)
+    steps = steps.select("raw_product_name", first_native.alias("native")).checkpoint(eager=True)
     leftovers = steps.where(F.col("native").isNull()).select(
         T.strip_ws(F.col("raw_product_name")).alias("raw_product_name")
     )

@@ -124,11 +124,12 @@ def name_occurrences(scanned: DataFrame) -> DataFrame:
     The payload is parsed once per row; the product comes first (position -1)
     and the mix entries follow in array order.
     """
-    payload = payload_object(F.col("features"))
+    parsed = scanned.select("feature_id", "flow_published_at", payload_object(F.col("features")).alias("_v"))
+    payload = F.col("_v")
     mix = F.coalesce(tank_mix_names(payload), F.array().cast("array<string>"))
     names = F.concat(F.array(product_name(payload)), mix)
     return (
-        scanned.select("feature_id", "flow_published_at", F.posexplode(names).alias("slot", "raw_product_name"))
+        parsed.select("feature_id", "flow_published_at", F.posexplode(names).alias("slot", "raw_product_name"))
         .where(F.col("raw_product_name").isNotNull())
         .select("feature_id", "flow_published_at", (F.col("slot") - 1).alias("position"), "raw_product_name")
     )

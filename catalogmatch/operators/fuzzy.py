@@ -31,6 +31,7 @@ from catalogmatch.functions.similarity import (
     char_tags,
     lcs_udf,
     ratio,
+    token_set_score_udf,
 )
 from catalogmatch.functions.text import token_set
 
@@ -54,44 +55,19 @@ def prepare_side(df: DataFrame, key: str, text: str, prefix: str, keep: list[str
 def _score_shared(pairs: DataFrame, threshold: float) -> DataFrame:
     """Score pairs that share at least one token; keep those reaching ``threshold``.
 
-    Intermediate arrays and lengths are separate projections so each is
-    computed once per pair.
+    The score of a pair is one Arrow-batched function of the two space-joined
+    token sets: per-pair set arithmetic in Python, the LCS vectorised over
+    the batch.  Written as native array expressions, the optimizer inlines the
+    intermediate arrays into the pushed-down bound filter and recomputes them
+    many times per pair.
     """
-    staged = (
-        pairs.select(
-            "l_key", "r_key",
-            F.array_intersect("l_tokens", "r_tokens").alias("_i"),
-            F.array_except("l_tokens", "r_tokens").alias("_x"),
-            F.array_except("r_tokens", "l_tokens").alias("_y"),
-        )
-        .select(
-            "l_key", "r_key",
-            F.length(F.array_join("_i", " ")).alias("_li"),
-            F.array_join("_x", " ").alias("_sx"),
-            F.array_join("_y", " ").alias("_sy"),
-            (F.size("_x") == 0).alias("_x0"),
-            (F.size("_y") == 0).alias("_y0"),
-        )
-        .select("*", F.length("_sx").alias("_lx"), F.length("_sy").alias("_ly"))
-    )
-    ta = F.col("_li") + F.lit(1) + F.col("_lx")
-    tb = F.col("_li") + F.lit(1) + F.col("_ly")
-    side = F.greatest(ratio(F.lit(1) + F.col("_lx"), F.col("_li") + ta), ratio(F.lit(1) + F.col("_ly"), F.col("_li") + tb))
-    full_bound = ratio(F.col("_lx") + F.col("_ly") - F.lit(2) * F.least("_lx", "_ly"), ta + tb)
-    contained = F.col("_x0") | F.col("_y0")
-    t = F.lit(float(threshold))
-    bounded = staged.where(contained | (F.greatest(side, full_bound) >= t))
-    with_lcs = bounded.withColumn(
-        "_lcs", lcs_udf(F.when(~contained, F.col("_sx")), F.when(~contained, F.col("_sy")))
-    )
-    full = ratio(F.col("_lx") + F.col("_ly") - F.lit(2) * F.col("_lcs"), ta + tb)
-    score = F.when(contained, F.lit(100.0)).otherwise(F.greatest(full, side))
-    return with_lcs.select("l_key", "r_key", score.alias("score")).where(F.col("score") >= t)
+    score = token_set_score_udf(float(threshold))(F.col("l_text"), F.col("r_text"))
+    return pairs.select("l_key", "r_key", score.alias("score")).where(F.col("score").isNotNull())
 
 
 def _shared_token_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    lt = left.select("l_key", "l_tokens", F.explode("l_tokens").alias("_tok"))
-    rt = right.select("r_key", "r_tokens", F.explode("r_tokens").alias("_tok"))
+    lt = left.select("l_key", "l_tokens", "l_text", F.explode("l_tokens").alias("_tok"))
+    rt = right.select("r_key", "r_tokens", "r_text", F.explode("r_tokens").alias("_tok"))
     joined = lt.join(F.broadcast(rt), "_tok")
     first_shared = F.array_min(F.array_intersect("l_tokens", "r_tokens"))
     return joined.where(F.col("_tok") == first_shared).drop("_tok")

@@ -119,7 +119,7 @@ class Store:
 
     def decisions_of(self, run_id: str) -> DataFrame:
         """The stored decisions of one run, committed or not."""
-        df = self.spark.read.schema(_decision_schema()).parquet(self.path("decisions")).where(F.col("run_id") == run_id)
+        df = self.spark.read.schema(decision_schema()).parquet(self.path("decisions")).where(F.col("run_id") == run_id)
         return df.select(*DECISION_COLUMNS)
 
     def watermarks(self) -> DataFrame:
@@ -136,8 +136,8 @@ class Store:
         """Decisions of committed runs only."""
         path = self.path("decisions")
         if not self._exists(path):
-            return self.spark.createDataFrame([], _decision_schema())
-        df = self.spark.read.schema(_decision_schema()).parquet(path).select(*DECISION_COLUMNS)
+            return self.spark.createDataFrame([], decision_schema())
+        df = self.spark.read.schema(decision_schema()).parquet(path).select(*DECISION_COLUMNS)
         return df.join(self.committed_runs(), "run_id", "left_semi")
 
     def review_queue(self) -> DataFrame:
@@ -166,7 +166,7 @@ def _run_log_types() -> list[tuple[str, str]]:
     return [tuple(part.strip().split(" ")) for part in RUN_LOG_SCHEMA.split(",")]
 
 
-def _decision_schema() -> str:
+def decision_schema() -> str:
     types = {
         "flow_published_at": "timestamp", "confidence": "double", "decided_at": "timestamp",
     }

@@ -16,15 +16,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from catalogmatch.operators import cascade as C
 from catalogmatch.plans import runs
 from catalogmatch.plans.source_quality import is_late, late_row_report, late_rows
 
-SOURCE_SCHEMA = StructType.fromDDL(
-    "id string, grower_id bigint, flow_published_at timestamp, received_at timestamp, features string"
-)
+SOURCE_SCHEMA = "id string, grower_id bigint, flow_published_at timestamp, received_at timestamp, features string"
 
 
 def read_source_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -97,8 +94,7 @@ def hourly_method_counts(spark: SparkSession, decisions_path: str, output: str,
     method) lives in the checkpoint.  Each trigger rewrites the small result
     table with the complete, updated counts.
     """
-    schema = StructType.fromDDL(runs._decision_schema())
-    stream = spark.readStream.schema(schema).parquet(decisions_path)
+    stream = spark.readStream.schema(runs.decision_schema()).parquet(decisions_path)
     counts = stream.groupBy(F.window("flow_published_at", "1 hour").start.alias("window_start"), "match_method").agg(
         F.count(F.lit(1)).alias("candidates")
     )
