@@ -59,29 +59,29 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)`` where component is the smallest node reachable from it.
 
     Each round gives every node the smallest label among itself and its
-    neighbours; rounds repeat until no label changes.  The graph is sparse
-    (edges only between similar names), and the labels are checkpointed to
-    the shared folder after every round so lineage stays short.
+    neighbours; rounds repeat until no label changes.  Only nodes with edges
+    take part; the others are their own component.  Labels are checkpointed
+    to the shared folder after every round so lineage stays short.
     """
     from catalogmatch.session import shared_dir
 
     shared_dir(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint(eager=True)
-    labels = nodes.select(F.col("node"), F.col("node").alias("label"))
+    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
+    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
     while True:
-        incoming = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("label").alias("cand")
+        incoming = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
+            F.min("label").alias("cand")
         )
-        updated = labels.alias("o").join(
-            incoming.groupBy("node").agg(F.min("cand").alias("cand")).alias("i"), "node", "left"
-        ).select("node", F.least(F.col("o.label"), F.coalesce(F.col("i.cand"), F.col("o.label"))).alias("label"),
-                 (F.col("i.cand") < F.col("o.label")).alias("_changed"))
-        updated = updated.checkpoint(eager=True)
+        updated = labels.join(incoming, "node").select(
+            "node", F.least("label", "cand").alias("label"), (F.col("cand") < F.col("label")).alias("_changed")
+        ).checkpoint(eager=True)
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.select("node", "label")
         if not changed:
-            return labels.withColumnRenamed("label", "component")
+            break
+    alone = nodes.join(labels, "node", "left_anti").withColumn("label", F.col("node"))
+    return labels.unionByName(alone).withColumnRenamed("label", "component")
 
 
 def unmatched_name_clusters(unmatched: DataFrame, threshold: float = CLUSTER_THRESHOLD) -> DataFrame:
