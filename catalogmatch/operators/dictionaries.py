@@ -19,33 +19,34 @@ from catalogmatch.functions.text import WHITESPACE_CHARS, collapse_ws, rule_rege
 
 # SQL over the raw tables stating each index, used to test the DataFrame code.
 CATALOG_INDEX_SQL = """
-SELECT upper(product_name) AS lookup_key,
-       arg_min(product_id, ordinal) AS product_id,
-       arg_min(product_name, ordinal) AS product_name,
-       arg_min(category, ordinal) AS category,
-       arg_min(npk_analysis, ordinal) AS npk_analysis,
-       min(ordinal) AS ordinal
-FROM product_catalog
-WHERE product_name IS NOT NULL
-GROUP BY upper(product_name)
+SELECT lookup_key, product_id, product_name, category, npk_analysis, ordinal
+FROM (
+  SELECT upper(product_name) AS lookup_key, *,
+         row_number() OVER (PARTITION BY upper(product_name) ORDER BY ordinal) AS pick
+  FROM product_catalog
+  WHERE product_name IS NOT NULL
+)
+WHERE pick = 1
 """
 
 ABBREVIATION_INDEX_SQL = """
-SELECT upper(abbreviation) AS lookup_key,
-       arg_max(expansion, id) AS expansion,
-       max(id) AS id
-FROM abbreviation_dictionary
-GROUP BY upper(abbreviation)
+SELECT lookup_key, expansion, id
+FROM (
+  SELECT upper(abbreviation) AS lookup_key, *,
+         row_number() OVER (PARTITION BY upper(abbreviation) ORDER BY id DESC) AS pick
+  FROM abbreviation_dictionary
+)
+WHERE pick = 1
 """
 
 ALIAS_INDEX_SQL = """
-SELECT upper(raw_text) AS lookup_key,
-       arg_max(normalized_name, id) AS normalized_name,
-       arg_max(product_id, id) AS product_id,
-       arg_max(category, id) AS category,
-       max(id) AS id
-FROM exact_mapping
-GROUP BY upper(raw_text)
+SELECT lookup_key, normalized_name, product_id, category, id
+FROM (
+  SELECT upper(raw_text) AS lookup_key, *,
+         row_number() OVER (PARTITION BY upper(raw_text) ORDER BY id DESC) AS pick
+  FROM exact_mapping
+)
+WHERE pick = 1
 """
 
 

@@ -28,6 +28,30 @@ DEFAULT_AS_OF = dt.datetime(2025, 11, 1, tzinfo=dt.timezone.utc)
 
 KEY = ["feature_id", "raw_product_name"]
 
+# SQL over the raw tables stating what each report returns, used to test the
+# DataFrame code.
+REVIEW_QUEUE_COLLAPSED_SQL = """
+SELECT feature_id, raw_product_name, count(*) AS times_queued, count(DISTINCT run_id) AS runs,
+       min(queued_at) AS first_queued_at, max(queued_at) AS last_queued_at
+FROM review_queue
+WHERE NOT resolved
+GROUP BY feature_id, raw_product_name
+"""
+
+REVIEW_THROUGHPUT_DAILY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM review_decisions),
+     q AS (SELECT DISTINCT feature_id, raw_product_name FROM review_queue)
+SELECT CAST(d.reviewed_at AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(*) AS decisions,
+       count(*) FILTER (WHERE action = 'accept') AS accepts,
+       count(*) FILTER (WHERE action = 'junk') AS junks,
+       count(*) FILTER (WHERE action = 'skip') AS skips,
+       count(*) FILTER (WHERE action = 'accept' AND coalesce(trim(normalized_name), '') = '') AS nameless_accepts,
+       count(*) FILTER (WHERE q.feature_id IS NULL) AS orphans
+FROM d LEFT JOIN q USING (feature_id, raw_product_name)
+GROUP BY 1
+"""
+
 
 def read_decisions(spark: SparkSession, path: str) -> DataFrame:
     """Decision files exported by the review page, read with a fixed schema."""

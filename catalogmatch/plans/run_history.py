@@ -15,6 +15,46 @@ from catalogmatch.plans.source_quality import lag_seconds
 
 DEFAULT_WATERMARK = dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)
 
+# SQL over the raw tables stating what each report returns, used to test the
+# DataFrame code.
+CURRENT_WATERMARK_SQL = """
+SELECT pipeline_name,
+       arg_max(watermark_ts, (updated_at, watermark_ts)) AS watermark_ts,
+       max(updated_at) AS updated_at
+FROM pipeline_watermark
+GROUP BY pipeline_name
+"""
+
+RECENT_RUNS_SQL = """
+SELECT row_number() OVER (ORDER BY logged_at DESC, run_id, status) AS position,
+       run_id, status, total_candidates, resolved, queued_for_review,
+       round(duration_seconds, 1) AS duration_seconds, logged_at
+FROM run_log
+ORDER BY logged_at DESC, run_id, status
+LIMIT 10
+"""
+
+FAILED_RUNS_REPORT_SQL = """
+SELECT e.run_id, e.logged_at, e.error_message, e.watermark_start,
+       EXISTS (SELECT 1 FROM run_log s WHERE s.run_id = e.run_id AND s.status = 'success') AS also_succeeded
+FROM run_log e
+WHERE e.status = 'error'
+"""
+
+RUN_DURATION_STATS_SQL = """
+SELECT CAST(date_trunc('week', logged_at AT TIME ZONE 'UTC') AS DATE) AS week,
+       count(*) AS runs,
+       count(*) FILTER (WHERE status = 'success') AS successes,
+       count(*) FILTER (WHERE status = 'no_new_data') AS no_new_data,
+       count(*) FILTER (WHERE status = 'error') AS errors,
+       count(*) FILTER (WHERE status = 'error') / count(*) AS error_rate,
+       avg(duration_seconds) FILTER (WHERE status = 'success') AS mean_duration,
+       max(duration_seconds) FILTER (WHERE status = 'success') AS max_duration,
+       coalesce(sum(total_candidates) FILTER (WHERE status = 'success'), 0) AS candidates
+FROM run_log
+GROUP BY 1
+"""
+
 
 def current_watermark(watermarks: DataFrame) -> DataFrame:
     """Per job, the mark written last (latest ``updated_at``; ties to the larger mark)."""

@@ -14,6 +14,18 @@ from catalogmatch.operators.extract import payload_problem
 
 DAY = 86_400
 
+# SQL over the raw table stating what the report returns, used to test the
+# DataFrame code.
+REPUBLISHED_RECORDS_SQL = """
+SELECT id AS feature_id, count(*) AS rows,
+       count(DISTINCT coalesce(features, chr(0))) AS distinct_payloads,
+       count(*) - count(DISTINCT (flow_published_at, received_at, features, grower_id)) AS identical_rows,
+       min(flow_published_at) AS first_published_at, max(flow_published_at) AS last_published_at
+FROM spray_features
+GROUP BY id
+HAVING count(*) >= 2
+"""
+
 
 def lag_seconds(later: str, earlier: str) -> F.Column:
     """Whole seconds from ``earlier`` to ``later``, truncated toward zero."""
