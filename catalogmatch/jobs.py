@@ -22,6 +22,7 @@ from catalogmatch.operators import extract as E
 from catalogmatch.operators import fuzzy as Z
 from catalogmatch.operators import steps as ST
 from catalogmatch.plans import approximate as A
+from catalogmatch.plans import cycle as CY
 from catalogmatch.plans import reports as R
 from catalogmatch.plans import review as V
 from catalogmatch.plans import run_history as H
@@ -466,6 +467,12 @@ def review_queue_append(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(store.path("review_queue")).select(*RN.QUEUE_COLUMNS)
 
 
+def daily_cycle_with_review_feedback(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly daily-job runs with review decisions applied and accepted answers promoted between them."""
+    t = _tables(spark, folder)
+    return CY.daily_cycle(spark, folder, _store(spark, folder), t.review_decisions, CY.default_clocks())
+
+
 def run_log_append(spark: SparkSession, folder: str) -> DataFrame:
     """The run-log row of one daily run."""
     store = _run(spark, folder)[0]

@@ -187,19 +187,34 @@ class Inputs:
 
     spark: SparkSession
     folder: str
+    extra_aliases: str | None = None
 
     def source(self) -> DataFrame:
         return read_table(self.spark, self.folder, SOURCE)
 
     def dictionaries(self) -> C.Dictionaries:
-        """The dictionaries, read afresh so every run sees the current rows."""
+        """The dictionaries, read afresh so every run sees the current rows.
+
+        ``extra_aliases`` names a folder of alias rows added since (such as
+        promoted review answers); when it exists they join the alias table.
+        """
         tables = [read_table(self.spark, self.folder, name) for name in (CATALOG, ABBREVIATIONS, ALIASES, RULES)]
+        if self.extra_aliases and Store(self.spark, self.extra_aliases)._exists(self.extra_aliases):
+            extra = self.spark.read.parquet(self.extra_aliases).select(*tables[2].columns)
+            tables[2] = tables[2].unionByName(extra)
         return C.Dictionaries(*tables)
 
 
 def decide(source: DataFrame, d: C.Dictionaries, watermark: dt.datetime, run_id: str, clock: dt.datetime,
-           threshold: float = C.DEFAULT_THRESHOLD, protect_npk: bool = False) -> DataFrame:
-    """The decision rows of one run: every candidate after ``watermark``, resolved and stamped."""
+           threshold: float = C.DEFAULT_THRESHOLD, protect_npk: bool = False,
+           until: dt.datetime | None = None) -> DataFrame:
+    """The decision rows of one run: every candidate after ``watermark``, resolved and stamped.
+
+    With ``until``, records published later are not yet visible (for replaying
+    history run by run).
+    """
+    if until is not None:
+        source = source.where(F.col("flow_published_at") <= F.lit(until))
     candidates = E.extract_candidates(E.incremental_scan(source, watermark))
     decisions = C.match_cascade(candidates, d, threshold, protect_npk)
     return decisions.withColumns({"run_id": F.lit(run_id), "decided_at": F.lit(clock).cast("timestamp")}).select(
@@ -236,7 +251,8 @@ def run_log_row(spark: SparkSession, run_id: str, start: dt.datetime | None, end
 
 def incremental_run(inputs: Inputs, store: Store, run_id: str, clock: dt.datetime, pipeline: str = DAILY,
                     dry_run: bool = False, threshold: float = C.DEFAULT_THRESHOLD,
-                    after_step: Callable[[str], None] | None = None) -> tuple[DataFrame, dict]:
+                    after_step: Callable[[str], None] | None = None,
+                    until: dt.datetime | None = None) -> tuple[DataFrame, dict]:
     """Run the job once; returns its decision rows and summary counts.
 
     Steps, in order: read the job's current watermark; reload the
@@ -245,12 +261,13 @@ def incremental_run(inputs: Inputs, store: Store, run_id: str, clock: dt.datetim
     candidates the run logs ``no_new_data`` and leaves the watermark.  A
     failure logs ``error`` with its message and is re-raised.  With
     ``dry_run`` nothing is written and the decisions are returned lazily.
-    ``after_step`` is called with each step's name once it is done.
+    ``after_step`` is called with each step's name once it is done; ``until``
+    hides records published after it.
     """
     spark = inputs.spark
     started = time.monotonic()
     watermark = store.watermark(pipeline)
-    decisions = decide(inputs.source(), inputs.dictionaries(), watermark, run_id, clock, threshold)
+    decisions = decide(inputs.source(), inputs.dictionaries(), watermark, run_id, clock, threshold, until=until)
     if dry_run:
         return decisions, summarize(decisions)
     notify = after_step or (lambda step: None)
