@@ -363,4 +363,6 @@ def token_set_score_udf(threshold: float):
         values = token_set_scores(left.to_pylist(), right.to_pylist(), threshold)
         return pa.array(values, pa.float64(), mask=np.isnan(values))
 
-    return score
+    # Marked non-deterministic only so that a filter on the score is not
+    # pushed below it, which would evaluate it twice per pair.
+    return score.asNondeterministic()

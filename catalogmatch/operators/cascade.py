@@ -30,6 +30,8 @@ from catalogmatch.session import shared_dir
 # Above this many active rules the rules are evaluated by a join instead of
 # being compiled into one expression.
 MAX_INLINE_RULES = 500
+# Above this many abbreviation keys the expansion is a join instead of a map lookup.
+MAX_INLINE_ABBREVIATIONS = 100_000
 
 METHODS = (
     "junk", "exact_map", "catalog_exact", "abbreviation", "npk",
@@ -87,13 +89,30 @@ def _prefixed(df: DataFrame, prefix: str, key: str) -> DataFrame:
     return df.select(*[F.col(c).alias(f"{prefix}{c}") for c in df.columns]).withColumnRenamed(f"{prefix}{key}", f"{prefix}key")
 
 
+def expansion_expr(name: Column, mapping: dict[str, str]) -> Column:
+    """One-pass expansion of a name's upper-cased tokens through a literal map.
+
+    Unknown tokens stay upper-cased; expansions keep their stored case.  The
+    map is a literal, so this is a projection with no shuffle.
+    """
+    lookup = F.create_map(*[F.lit(x) for kv in sorted(mapping.items()) for x in kv]) if mapping else None
+    toks = T.tokens(F.upper(T.strip_ws(name)))
+    if lookup is None:
+        return F.array_join(toks, " ")
+    return F.array_join(F.transform(toks, lambda t: F.coalesce(F.try_element_at(lookup, t), t)), " ")
+
+
 def expand_abbreviations(names: DataFrame, abbreviations: DataFrame) -> DataFrame:
     """Each name's upper-cased tokens with every known abbreviation expanded once.
 
-    Tokens are exploded with their position, joined to the abbreviation index
-    and reassembled in order; unknown tokens stay upper-cased and expansions
-    keep their stored case.
+    The abbreviation dictionary is a small dimension: up to
+    :data:`MAX_INLINE_ABBREVIATIONS` keys it becomes a literal map and the
+    expansion is a projection.  A larger one is joined: tokens are exploded
+    with their position, joined to the index and reassembled in order.
     """
+    mapping = D.collect_abbreviations(abbreviations, MAX_INLINE_ABBREVIATIONS)
+    if mapping is not None:
+        return names.select("raw_product_name", expansion_expr(F.col("raw_product_name"), mapping).alias("expanded"))
     index = D.abbreviation_index(abbreviations)
     toks = names.select(
         "raw_product_name",
@@ -186,7 +205,7 @@ def native_steps(names: DataFrame, d: Dictionaries, protect_npk: bool = False) -
     s = T.strip_ws(name)
 
     base = names.select("raw_product_name").distinct()
-    expanded = expand_abbreviations(base, d.abbreviations)
+    mapping = D.collect_abbreviations(d.abbreviations, MAX_INLINE_ABBREVIATIONS)
     inline = D.collect_rules(d.rules, MAX_INLINE_RULES)
 
     # Per-name intermediates, each evaluated once in its own projection.
@@ -200,8 +219,11 @@ def native_steps(names: DataFrame, d: Dictionaries, protect_npk: bool = False) -
         T.npk_ratio(F.col("_s")).alias("_npk"),
         F.when(T.has_two_four_d(name), T.two_four_d_rewrite(name)).alias("_tfd"),
         (rule_position(name, inline) if inline else F.lit(None).cast("int")).alias("_rule_pos"),
+        *([expansion_expr(name, mapping).alias("expanded")] if mapping is not None else []),
     )
-    df = staged.join(expanded, "raw_product_name", "left")
+    df = staged
+    if mapping is None:
+        df = df.join(expand_abbreviations(base, d.abbreviations), "raw_product_name", "left")
     if inline is None:
         df = df.join(_rule_matches_by_join(base, d.rules), "raw_product_name", "left")
     df = df.join(_prefixed(alias, "a_", "lookup_key"), F.col("_key") == F.col("a_key"), "left")

@@ -80,6 +80,17 @@ def alias_index(aliases: DataFrame) -> DataFrame:
     )
 
 
+def collect_abbreviations(abbreviations: DataFrame, limit: int) -> dict[str, str] | None:
+    """The abbreviation index as a Python dict, or None when it has more than ``limit`` keys.
+
+    At most ``limit + 1`` rows reach the driver.
+    """
+    rows = abbreviation_index(abbreviations).select("lookup_key", "expansion").limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    return {r.lookup_key: r.expansion for r in rows}
+
+
 def python_pattern_is_valid(pattern: str | None) -> bool:
     """Whether a rule compiles in its own (Python) dialect, case-insensitively."""
     if pattern is None:

@@ -157,7 +157,12 @@ def similarity_join(left: DataFrame, right: DataFrame, threshold: float, partiti
     (used for top-k reports, where ``threshold`` may be 0).
     """
     if partitions:
-        left = left.repartition(partitions, "l_key")
+        # Round-robin, not by key: a key repartition right after the distinct
+        # that built ``left`` is dropped as redundant, and the distinct's own
+        # shuffle is then coalesced by AQE to a few tasks, which would leave
+        # the Python scoring on a few cores.  A numbered round-robin shuffle is
+        # kept and never coalesced.
+        left = left.repartition(partitions)
     shared = _score_shared(_shared_token_pairs(left, right), threshold)
     rows = _probe_rows(right)
     if rows is not None:
