@@ -49,6 +49,15 @@ FROM (
 WHERE pick = 1
 """
 
+DICTIONARY_KEY_CONFLICTS_SQL = """
+SELECT 'abbreviation' AS dictionary, upper(abbreviation) AS lookup_key, count(DISTINCT expansion) AS targets,
+       count(*) AS rows, arg_max(expansion, id) AS winning_target
+FROM abbreviation_dictionary GROUP BY 2 HAVING count(DISTINCT expansion) >= 2
+UNION ALL
+SELECT 'alias', upper(raw_text), count(DISTINCT normalized_name), count(*), arg_max(normalized_name, id)
+FROM exact_mapping GROUP BY 2 HAVING count(DISTINCT normalized_name) >= 2
+"""
+
 
 def catalog_index(catalog: DataFrame) -> DataFrame:
     """One row per upper-cased product name (as stored), lowest ordinal winning."""

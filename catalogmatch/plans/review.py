@@ -38,6 +38,20 @@ WHERE NOT resolved
 GROUP BY feature_id, raw_product_name
 """
 
+REVIEW_BACKLOG_AGE_SQL = """
+WITH items AS (
+  SELECT feature_id, raw_product_name, min(queued_at) AS first_queued_at
+  FROM review_queue WHERE NOT resolved GROUP BY feature_id, raw_product_name
+), aged AS (
+  SELECT *, trunc((epoch_us(TIMESTAMPTZ '2025-11-01 00:00:00+00') - epoch_us(first_queued_at)) / 86400000000.0)::BIGINT AS age
+  FROM items
+)
+SELECT CASE WHEN age >= 90 THEN '90+' WHEN age >= 30 THEN '30-89' WHEN age >= 7 THEN '7-29' ELSE '0-6' END AS bucket,
+       count(*) AS items, min(first_queued_at) AS oldest_first_queued_at
+FROM aged
+GROUP BY 1
+"""
+
 REVIEW_THROUGHPUT_DAILY_SQL = """
 WITH d AS (SELECT DISTINCT * FROM review_decisions),
      q AS (SELECT DISTINCT feature_id, raw_product_name FROM review_queue)

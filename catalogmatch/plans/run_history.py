@@ -41,6 +41,21 @@ FROM run_log e
 WHERE e.status = 'error'
 """
 
+WATERMARK_REWINDS_SQL = """
+SELECT pipeline_name, updated_at, watermark_ts, previous_watermark_ts, delta_seconds,
+       CASE WHEN delta_seconds < 0 THEN 'rewind' ELSE 'stall' END AS kind
+FROM (
+  SELECT *, trunc((epoch_us(watermark_ts) - epoch_us(previous_watermark_ts)) / 1000000.0)::BIGINT AS delta_seconds
+  FROM (
+    SELECT pipeline_name, updated_at, watermark_ts,
+           lag(watermark_ts) OVER (PARTITION BY pipeline_name ORDER BY updated_at, watermark_ts) AS previous_watermark_ts
+    FROM pipeline_watermark
+  )
+  WHERE previous_watermark_ts IS NOT NULL
+)
+WHERE delta_seconds <= 0
+"""
+
 RUN_DURATION_STATS_SQL = """
 SELECT CAST(date_trunc('week', logged_at AT TIME ZONE 'UTC') AS DATE) AS week,
        count(*) AS runs,
