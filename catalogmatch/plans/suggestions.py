@@ -5,8 +5,9 @@
 * Near-duplicate catalog names are the same join of the catalog with itself.
 * Spelling-variant clusters are connected components of a similarity graph,
   found by iterative minimum-label propagation, checkpointed every round.
-* Category guesses come from a multinomial naive Bayes model over character
-  trigrams, trained and applied with grouped aggregates and joins.
+* Category guesses take the label of the most similar resolved name (the
+  same similarity join), else a multinomial naive Bayes model over word
+  prefixes, trained and applied with grouped aggregates and joins.
 """
 
 from __future__ import annotations
@@ -17,11 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogmatch.functions.ordering import global_positions
-from catalogmatch.functions.text import strip_ws
-from catalogmatch.operators.fuzzy import best_scores, name_similarity_pairs
+from catalogmatch.functions.text import strip_ws, tokens
+from catalogmatch.operators.fuzzy import _partitions, best_scores, name_similarity_pairs, prepare_side, similarity_join
 
 SWEEP_THRESHOLDS = list(range(50, 101, 5))
 CLUSTER_THRESHOLD = 90.0
+# Smallest token-set score at which a labelled name lends its category.
+KNN_THRESHOLD = 70.0
 
 
 def fuzzy_threshold_sweep(decisions: DataFrame, catalog: DataFrame,
@@ -101,20 +104,22 @@ def unmatched_name_clusters(unmatched: DataFrame, threshold: float = CLUSTER_THR
     )
 
 
-def trigrams(text: F.Column) -> F.Column:
-    """Character trigrams of the upper-cased, space-padded text, repeats kept."""
-    padded = F.concat(F.lit("  "), F.upper(text), F.lit(" "))
-    n = F.length(padded) - F.lit(2)
-    return F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.substring(padded, i, 3))
+def word_prefixes(text: F.Column) -> F.Column:
+    """The first four letters of each upper-cased whitespace token, repeats kept.
+
+    Prefixes survive most typos and suffixes (rates, formulations), which is
+    what tells product families apart.
+    """
+    return F.transform(tokens(F.upper(text)), lambda t: F.substring(t, 1, 4))
 
 
 def naive_bayes_train(labelled: DataFrame) -> tuple[DataFrame, dict[str, tuple[float, float]]]:
-    """Trigram weights ``(gram, label, log(count + 1))`` and per-label ``(log prior, log denominator)``.
+    """Feature weights ``(gram, label, log(count + 1))`` and per-label ``(log prior, log denominator)``.
 
     Labels are a small fixed vocabulary of categories, so their statistics are
     brought to the driver; the gram table stays distributed.
     """
-    grams = labelled.select("label", F.explode(trigrams(F.col("raw_product_name"))).alias("gram"))
+    grams = labelled.select("label", F.explode(word_prefixes(F.col("raw_product_name"))).alias("gram"))
     counts = grams.groupBy("gram", "label").agg(F.count(F.lit(1)).alias("c"))
     vocab = counts.select("gram").distinct().count()
     per_label = {r[0]: r[1] for r in counts.groupBy("label").agg(F.sum("c")).collect()}
@@ -130,7 +135,7 @@ def naive_bayes_train(labelled: DataFrame) -> tuple[DataFrame, dict[str, tuple[f
 
 def naive_bayes_predict(names: DataFrame, weights: DataFrame, stats: dict[str, tuple[float, float]]) -> DataFrame:
     """The most likely label per name (ties to the smallest label)."""
-    grams = names.select("raw_product_name", F.explode(trigrams(F.col("raw_product_name"))).alias("gram"))
+    grams = names.select("raw_product_name", F.explode(word_prefixes(F.col("raw_product_name"))).alias("gram"))
     sizes = grams.groupBy("raw_product_name").agg(F.count(F.lit(1)).alias("_n"))
     hit = grams.join(weights, "gram")
     labels = sorted(stats)
@@ -150,8 +155,26 @@ def naive_bayes_predict(names: DataFrame, weights: DataFrame, stats: dict[str, t
     return scored.select("raw_product_name", F.greatest(*options)["label"].alias("predicted_category"))
 
 
+def nearest_labels(targets: DataFrame, training: DataFrame, threshold: float = KNN_THRESHOLD) -> DataFrame:
+    """The label of each target's most similar training name, when it scores at least ``threshold``."""
+    left = prepare_side(targets, "raw_product_name", "raw_product_name", "l")
+    right = prepare_side(training.withColumn("ordinal", F.lit(0).cast("long")), "raw_product_name",
+                         "raw_product_name", "r", keep=["ordinal", "label"])
+    hits = similarity_join(left, right, threshold, _partitions(targets), top_k_unshared=1)
+    labels = right.select("r_key", "r_label")
+    return hits.join(labels, "r_key").groupBy(F.col("l_key").alias("raw_product_name")).agg(
+        F.max_by("r_label", F.struct("score", "r_key")).alias("nearest")
+    )
+
+
 def category_guess_for_unmatched(decisions: DataFrame, unmatched: DataFrame, holdout_every: int = 5) -> DataFrame:
-    """Predicted category for each unmatched name and each held-out labelled name."""
+    """Predicted category for each unmatched name and each held-out labelled name.
+
+    Labels are learned from names the cascade resolved.  A name takes the
+    label of its most similar labelled name (token-set score at least 70);
+    names with no such neighbour fall back to a multinomial naive Bayes model
+    over word prefixes.
+    """
     cat = F.lower(F.col("category"))
     labelled = (
         decisions.where(F.col("is_resolved") & F.col("category").isNotNull())
@@ -162,11 +185,19 @@ def category_guess_for_unmatched(decisions: DataFrame, unmatched: DataFrame, hol
     )
     ranked = global_positions(labelled, [F.asc("raw_product_name")], "_rank")
     held = (F.col("_rank") % holdout_every) == 0
-    weights, stats = naive_bayes_train(ranked.where(~held))
+    training = ranked.where(~held).select("raw_product_name", "label")
+    weights, stats = naive_bayes_train(training)
     held_out = ranked.where(held).select("raw_product_name", F.lit(True).alias("held_out"))
     open_names = unmatched.select("raw_product_name").distinct().join(
         held_out.select("raw_product_name"), "raw_product_name", "left_anti"
     ).select("raw_product_name", F.lit(False).alias("held_out"))
     targets = held_out.unionByName(open_names)
-    predicted = naive_bayes_predict(targets.select("raw_product_name"), weights, stats)
-    return targets.join(predicted, "raw_product_name").select("raw_product_name", "held_out", "predicted_category")
+    names = targets.select("raw_product_name")
+    predicted = naive_bayes_predict(names, weights, stats)
+    nearest = nearest_labels(names, training)
+    return (
+        targets.join(predicted, "raw_product_name")
+        .join(nearest, "raw_product_name", "left")
+        .select("raw_product_name", "held_out",
+                F.coalesce("nearest", "predicted_category").alias("predicted_category"))
+    )
