@@ -65,10 +65,15 @@ def _score_shared(pairs: DataFrame, threshold: float) -> DataFrame:
     return pairs.select("l_key", "r_key", score.alias("score")).where(F.col("score").isNotNull())
 
 
-def _shared_token_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+def _shared_token_pairs(left: DataFrame, right: DataFrame, bounded_right: bool = True) -> DataFrame:
+    """Pairs sharing a token, each kept once at its smallest shared token.
+
+    A bounded right side (the catalog) is broadcast; an unbounded one is left
+    to the planner, which broadcasts it only under its size threshold.
+    """
     lt = left.select("l_key", "l_tokens", "l_text", F.explode("l_tokens").alias("_tok"))
     rt = right.select("r_key", "r_tokens", "r_text", F.explode("r_tokens").alias("_tok"))
-    joined = lt.join(F.broadcast(rt), "_tok")
+    joined = lt.join(F.broadcast(rt) if bounded_right else rt, "_tok")
     first_shared = F.array_min(F.array_intersect("l_tokens", "r_tokens"))
     return joined.where(F.col("_tok") == first_shared).drop("_tok")
 
@@ -148,13 +153,14 @@ def _unshared_by_band_join(left: DataFrame, right: DataFrame, threshold: float)
 
 
 def similarity_join(left: DataFrame, right: DataFrame, threshold: float, partitions: int | None = None,
-                    top_k_unshared: int | None = None) -> DataFrame:
+                    top_k_unshared: int | None = None, bounded_right: bool = True) -> DataFrame:
     """``(l_key, r_key, score)`` for every pair with ``score >= threshold`` and ``score > 0``.
 
     ``left`` and ``right`` come from :func:`prepare_side` with prefixes ``l``
     and ``r``; ``right`` must carry ``r_ordinal`` and is the bounded side.
     With ``top_k_unshared`` the unshared pairs are cut to the best per name
-    (used for top-k reports, where ``threshold`` may be 0).
+    (used for top-k reports, where ``threshold`` may be 0).  ``bounded_right``
+    says the right side is a fixed-size dimension that may be broadcast.
     """
     if partitions:
         # Round-robin, not by key: a key repartition right after the distinct
@@ -163,7 +169,7 @@ def similarity_join(left: DataFrame, right: DataFrame, threshold: float, partiti
         # the Python scoring on a few cores.  A numbered round-robin shuffle is
         # kept and never coalesced.
         left = left.repartition(partitions)
-    shared = _score_shared(_shared_token_pairs(left, right), threshold)
+    shared = _score_shared(_shared_token_pairs(left, right, bounded_right), threshold)
     rows = _probe_rows(right)
     if rows is not None:
         unshared = _unshared_by_probe(left, rows, threshold, top_k_unshared)
@@ -276,7 +282,7 @@ def name_similarity_pairs(names: DataFrame, threshold: float) -> DataFrame:
     left = prepare_side(distinct, "raw_product_name", "raw_product_name", "l")
     right = prepare_side(distinct.withColumn("ordinal", F.lit(0).cast("long")),
                          "raw_product_name", "raw_product_name", "r", keep=["ordinal"])
-    hits = similarity_join(left, right, threshold, _partitions(names))
+    hits = similarity_join(left, right, threshold, _partitions(names), bounded_right=False)
     return hits.where(F.col("l_key") < F.col("r_key")).select(
         F.col("l_key").alias("name_a"), F.col("r_key").alias("name_b"), "score"
     )

@@ -160,7 +160,7 @@ def nearest_labels(targets: DataFrame, training: DataFrame, threshold: float = K
     left = prepare_side(targets, "raw_product_name", "raw_product_name", "l")
     right = prepare_side(training.withColumn("ordinal", F.lit(0).cast("long")), "raw_product_name",
                          "raw_product_name", "r", keep=["ordinal", "label"])
-    hits = similarity_join(left, right, threshold, _partitions(targets), top_k_unshared=1)
+    hits = similarity_join(left, right, threshold, _partitions(targets), top_k_unshared=1, bounded_right=False)
     labels = right.select("r_key", "r_label")
     return hits.join(labels, "r_key").groupBy(F.col("l_key").alias("raw_product_name")).agg(
         F.max_by("r_label", F.struct("score", "r_key")).alias("nearest")
