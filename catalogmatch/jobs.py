@@ -505,7 +505,7 @@ def streaming_hourly_method_counts(spark: SparkSession, folder: str) -> DataFram
     source = stream_path(folder, SOURCE)
     ST_.stream_run(spark, source, RN.Inputs(spark, folder), store, paths["checkpoint"], clock=DEFAULT_CLOCK)
     ST_.hourly_method_counts(spark, store.path("decisions"), paths["counts"], paths["counts_checkpoint"])
-    return spark.read.parquet(paths["counts"])
+    return ST_.latest_counts(spark, paths["counts"])
 
 
 def streaming_late_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -168,8 +168,8 @@ def open_review_items(queue: DataFrame) -> DataFrame:
 
 
 def export_open_items(queue: DataFrame, path: str) -> None:
-    """Write the open items as JSON lines for the review page."""
-    open_review_items(queue).coalesce(1).write.mode("overwrite").json(path)
+    """Write the open items as JSON lines for the review page, to a new folder ``path``."""
+    open_review_items(queue).write.json(path)
 
 
 def review_queue_collapsed(queue: DataFrame) -> DataFrame:

@@ -91,8 +91,9 @@ def hourly_method_counts(spark: SparkSession, decisions_path: str, output: str,
 
     The counts are a stateful streaming aggregate; no event-time watermark is
     set, so no late row is dropped, and the state (one row per hour and
-    method) lives in the checkpoint.  Each trigger rewrites the small result
-    table with the complete, updated counts.
+    method) lives in the checkpoint.  Each trigger writes the complete,
+    updated counts as the partition of its batch id (a replayed batch replaces
+    only its own partition); :func:`latest_counts` reads the newest.
     """
     stream = spark.readStream.schema(runs.decision_schema()).parquet(decisions_path)
     counts = stream.groupBy(F.window("flow_published_at", "1 hour").start.alias("window_start"), "match_method").agg(
@@ -100,7 +101,9 @@ def hourly_method_counts(spark: SparkSession, decisions_path: str, output: str,
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("batch_id").parquet(output)
 
     query = (
         counts.writeStream.outputMode("complete")
@@ -112,6 +115,13 @@ def hourly_method_counts(spark: SparkSession, decisions_path: str, output: str,
     query.awaitTermination()
 
 
+def latest_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The counts published by the newest batch of :func:`hourly_method_counts`."""
+    counts = spark.read.parquet(output)
+    newest = counts.agg(F.max("batch_id")).first()[0]
+    return counts.where(F.col("batch_id") == newest).drop("batch_id")
+
+
 def quarantine_late_rows(spark: SparkSession, source_path: str, main_output: str, late_output: str,
                          checkpoint: str, max_delay_seconds: int = 86_400) -> None:
     """Split the source stream: rows landing over a day late go to a side table, the rest continue.

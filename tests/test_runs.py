@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 import tempfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -149,3 +150,20 @@ def test_review_decisions_from_exported_json(spark):
     assert state[("f2", "r1")].action is None and state[("f2", "r1")].resolved_at == ts
     assert not state[("f3", "r1")].resolved
     assert [r.feature_id for r in V.unmatched_decisions(queue, read).collect()] == ["f9"]
+
+
+def test_hourly_counts_and_late_rows_from_streams(spark, small):
+    counts = {(r.window_start, r.match_method): r.candidates
+              for r in jobs.streaming_hourly_method_counts(spark, small).collect()}
+    want = Counter(
+        (r.flow_published_at.replace(minute=0, second=0, microsecond=0), r.match_method)
+        for r in jobs.match_cascade(spark, small).collect()
+    )
+    assert counts == dict(want)
+    late = Counter((r.feature_id, r.received_at) for r in jobs.streaming_late_row_quarantine(spark, small).collect())
+    src = Tables(spark, small).spray_features.collect()
+    expected = Counter(
+        (r.id, r.received_at) for r in src
+        if r.flow_published_at is not None and r.received_at - r.flow_published_at > dt.timedelta(days=1)
+    )
+    assert late == expected
