@@ -173,3 +173,14 @@ def test_junk_filter_flags(spark):
     got = {r.raw_product_name: r.is_junk for r in ST.junk_filter(names).collect()}
     assert got == {"": True, " ": True, "0": True, "1,000": False, "n/a": True, "NA": True, "-": True, "--": True,
                    "a": True, "İ": True, "K": True, "ab": False, "１２３": True, "Roundup": False}
+
+
+def test_results_do_not_depend_on_partitioning(spark, small):
+    before = sorted(tuple(r) for r in jobs.match_cascade(spark, small).collect())
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        after = sorted(tuple(r) for r in jobs.match_cascade(spark, small).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert before == after
