@@ -51,7 +51,7 @@ _STEP_SCHEMA = (
 
 @dataclass
 class Dictionaries:
-    """The four reference tables a run resolves against, as DataFrames."""
+    """The four dictionary tables a run resolves against, as DataFrames."""
 
     catalog: DataFrame
     abbreviations: DataFrame

@@ -101,7 +101,7 @@ def test_fuzzy_join_equals_brute_force(spark, small):
         assert got[n][0] == pid and abs(got[n][1] - score) < 1e-9
 
 
-def test_reference_examples(spark):
+def test_worked_examples(spark):
     # A tiny made-up catalog and dictionary set covering each matching rule.
     catalog = spark.createDataFrame(
         [("P001", "Roundup PowerMAX", "herbicide", None, 1), ("P002", "Atrazine 90DF", "herbicide", None, 2),
