@@ -70,7 +70,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     shared_dir(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
+    # The edges never change: partition them by source once, so every round
+    # shuffles only the labels to meet them.
+    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    both = both.where(F.col("src") != F.col("dst")).distinct().repartition(parts, "src").checkpoint(eager=True)
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
     while True:
         incoming = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
