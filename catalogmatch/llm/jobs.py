@@ -7,10 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogmatch.llm import decontamination, licenses, near_duplicates, personal_data, secrets, tokens
-from catalogmatch.llm.frames import table
+from catalogmatch.llm import decontamination, language_model, licenses, near_duplicates, neighbours, personal_data, quality, secrets, tokens, toxicity
+from catalogmatch.llm.frames import fold, table
 from catalogmatch.llm.spans import listed
 
+#: How much more of each tree than is certain the vector search rules out.
+NEIGHBOUR_FACTOR = 1.0
+
 
 def _counted(found: DataFrame, base: list[str]) -> DataFrame:
     """Counts and a digest of the spans of the base kinds, and all spans as text."""
@@ -71,3 +74,30 @@ def encode_and_decode(spark: SparkSession, folder: str, vocabulary: str | None =
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2(tokenizer.decode(F.col("tokens")), 256).alias("decoded_sha256"),
     )
+
+
+def find_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every 20th one, by inner product."""
+    return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, factor=NEIGHBOUR_FACTOR)
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document by models learned from four fifths of them."""
+    documents = table(spark, folder, "documents").select("doc_id", "text", (fold() == 1).alias("held_out"))
+    return language_model.language_scores(documents, ~F.col("held_out"), keep=["doc_id", "held_out"])
+
+
+def _classified(scored: DataFrame, least: float) -> DataFrame:
+    return scored.select("doc_id", (fold() == 0).alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from the labels of four fifths of the ids."""
+    scored = quality.quality_scores(table(spark, folder, "documents"), table(spark, folder, "labels"), fold() != 0, keep=["doc_id"])
+    return _classified(scored, 0.3)
+
+
+def classify_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learned from the labels of four fifths of the ids."""
+    scored = toxicity.toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"), fold() != 0, keep=["doc_id"])
+    return _classified(scored, 0.5)

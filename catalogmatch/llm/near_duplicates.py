@@ -134,15 +134,16 @@ def near_duplicates(documents: DataFrame, percent: int = 80, text: str = "text",
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
     Returns, for each input row: the id, ``n_shingles``, ``component_id`` (the
-    smallest id reachable over links, its own included) and ``kept`` (whether
-    the row's id is that one). A null or empty text has no shingles and links
-    with nothing, nor does a row without an id, whose ``component_id`` is null
-    and which is kept. Rows that repeat an id each get their own text's group.
+    smallest id reachable over links, its own included), ``text_key`` (a hash
+    of the text) and ``kept`` (whether the row's id is that one). A null or
+    empty text has no shingles and links with nothing, nor does a row without
+    an id, whose ``component_id`` is null and which is kept. Rows that repeat
+    an id each get their own text's group.
     Other input columns are not read.
     """
     found = with_columns(
-        documents.select(F.col(id_column).alias("id"), F.col(text).alias("body")), "body",
-        "n_shingles long, set_key binary, signature binary", lambda t: _describe(t, False), ["id"],
+        documents.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("body")), "body",
+        "n_shingles long, set_key binary, signature binary", lambda t: _describe(t, False), ["id", "text_key"],
     )
     found = stored(found, "signatures")
     classes = found.where("n_shingles > 0 and id is not null").groupBy("set_key").agg(
@@ -193,4 +194,16 @@ def near_duplicates(documents: DataFrame, percent: int = 80, text: str = "text",
     return found.join(labels, "set_key", "left").select(
         F.col("id").alias(id_column), "n_shingles",
         F.when(F.col("id").isNotNull(), F.when(F.col("n_shingles") > 0, F.col("lowest")).otherwise(F.col("id"))).alias("component_id"),
+        "text_key",
     ).withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(True)))
+
+
+def without_near_duplicates(documents: DataFrame, percent: int = 80, text: str = "text", id_column: str = "doc_id") -> DataFrame:
+    """One document of each group of near duplicates, that with the smallest id, with all its columns.
+
+    Of rows that repeat both id and text, one stays. Rows without an id all stay.
+    """
+    kept = near_duplicates(documents, percent, text, id_column).where("kept").select(F.col(id_column).alias("__id"), F.col("text_key").alias("__key"))
+    rows = documents.withColumn("__id", F.col(id_column)).withColumn("__key", F.xxhash64(text))
+    chosen = rows.join(kept.where("__id is not null").distinct(), ["__id", "__key"], "left_semi").dropDuplicates(["__id", "__key"])
+    return chosen.unionByName(rows.where("__id is null")).select(*documents.columns)
