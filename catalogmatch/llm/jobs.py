@@ -12,7 +12,7 @@ from catalogmatch.llm.frames import fold, table
 from catalogmatch.llm.spans import listed
 
 #: How much more of each tree than is certain the vector search rules out.
-NEIGHBOUR_FACTOR = 1.0
+NEIGHBOUR_FACTOR = 4.0
 
 
 def _counted(found: DataFrame, base: list[str]) -> DataFrame:
