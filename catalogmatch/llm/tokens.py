@@ -12,6 +12,7 @@ then kept in the transition table.
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Iterable
 
 import numpy as np
@@ -26,7 +27,7 @@ from catalogmatch.llm.frames import with_columns
 #: Words, numbers, other signs and white space, as byte-level vocabularies split texts.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words whose encoding a task remembers, and arcs in its transition table.
-MOST_WORDS, MOST_ARCS = 200_000, 2_000_000
+MOST_WORDS, MOST_ARCS = 250_000, 500_000
 
 
 def printable_bytes() -> dict[str, int]:
@@ -69,21 +70,27 @@ class TokenAutomaton:
         self.labels = {i: spell(t) for t, i in vocabulary.items() if t not in self.special}
         self.ids = {label: i for i, label in self.labels.items()}
         self.labels |= {i: t.encode() for t, i in self.special.items()}
-        #: Gadgets by their pair of tokens, and by the merged token: when it was added, and the pair.
-        self.added: dict[tuple[int, int], int] = {}
-        self.gadget: dict[int, tuple[int, int, int]] = {}
+        #: When the gadget of each pair of tokens was added; for each merged token, when, and its parts.
+        self.added: dict[int, int] = {}
+        size = max(self.labels) + 1
+        self.born, self.left, self.right = [-1] * size, [0] * size, [0] * size
         for when, merge in enumerate(model["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
-            pair = vocabulary[left], vocabulary[right]
-            self.added.setdefault(pair, when)
-            self.gadget.setdefault(vocabulary[left + right], (when, *pair))
-        self.longest = max(map(len, self.ids))
+            first, second, merged = vocabulary[left], vocabulary[right], vocabulary[left + right]
+            self.added.setdefault(first << 32 | second, when)
+            if self.born[merged] < 0:
+                self.born[merged], self.left[merged], self.right[merged] = when, first, second
+        #: Length of the longest token with these first three bytes, or of so many as it has.
+        self.reach: dict[bytes, int] = {}
+        for label in self.ids:
+            for size in (1, 2, 3):
+                self.reach[label[:size]] = max(self.reach.get(label[:size], 1), len(label))
         self.split = regex.compile(SPLIT).findall
         self._start()
 
     def _start(self) -> None:
-        self.arcs = _Memory(lambda pair: self._arc(*pair), MOST_ARCS)
-        self.words = _Memory(lambda word: np.array(self._path(word.encode()), np.int32).tobytes(), MOST_WORDS)
+        self.arcs = _Memory(self._arc, MOST_ARCS)
+        self.words = _Memory(lambda word: array("i", self._path(word.encode())).tobytes(), MOST_WORDS)
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k not in ("arcs", "words", "split")}
@@ -93,35 +100,48 @@ class TokenAutomaton:
         self.split = regex.compile(SPLIT).findall
         self._start()
 
-    def _arc(self, last: int, token: int) -> bool:
-        """Whether the state behind token ``last`` has an arc for ``token`` once all gadgets are in."""
-        until = len(self.added)
-        while self.added.get((last, token), until) >= until:
-            behind, ahead = self.gadget.get(last), self.gadget.get(token)
-            if behind is None and ahead is None:
-                return True
-            if ahead is None or behind is not None and behind[0] > ahead[0]:
+    def _arc(self, pair: int) -> bool:
+        """Whether the state behind one token has an arc for another once all gadgets are in.
+
+        ``pair`` holds the first token's id above the second one's 32 bits.
+        """
+        added, born = self.added, self.born
+        last, token, until = pair >> 32, pair & 0xFFFFFFFF, len(added)
+        while added.get(last << 32 | token, until) >= until:
+            if born[last] > born[token]:
                 # The state behind a merged token began as that behind its right part, before its own cut.
-                until, _, last = behind
-            else:
+                until, last = born[last], self.right[last]
+            elif born[token] >= 0:
                 # An arc for a merged token was added where its left part had one, after the cut.
-                until, token = ahead[0] + 1, ahead[1]
+                until, token = born[token] + 1, self.left[token]
+            else:
+                return True
         return False
 
     def _path(self, word: bytes) -> list[int]:
-        """The tokens along the only path that spells a word."""
-        last: list[int] = [-1]
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = self.ids.get(word[start:end])
-                if token is not None and (start == 0 or self.arcs[last[start], token]):
-                    last.append(token)
+        """The tokens along the only path that spells a word.
+
+        From each place the longest token is tried first. Just one path leads
+        to a place, so a place that proved a dead end is not entered again.
+        """
+        ids, arcs, reach, end = self.ids, self.arcs, self.reach, len(word)
+        path: list[int] = []
+        places, tried, dead = [0], [reach.get(word[:3], end)], set()
+        while places[-1] < end:
+            start = places[-1]
+            for size in range(min(tried[-1], end - start), 0, -1):
+                token = ids.get(word[start : start + size])
+                if token is not None and start + size not in dead and (not path or arcs[path[-1] << 32 | token]):
+                    tried[-1] = size - 1
+                    path.append(token)
+                    places.append(start + size)
+                    tried.append(reach.get(word[start + size : start + size + 3], end))
                     break
-        path, end = [], len(word)
-        while end:
-            path.append(last[end])
-            end -= len(self.labels[last[end]])
-        return path[::-1]
+            else:
+                dead.add(places.pop())
+                tried.pop()
+                path.pop()
+        return path
 
     def encode(self, text: str) -> bytes:
         """Token ids as 32-bit integers."""

@@ -104,13 +104,11 @@ def _marking_bins(sample: DataFrame) -> np.ndarray:
     def describe(texts: pa.LargeStringArray) -> dict:
         words, bins = word_features(texts)
         parts = [np.unique(bins[a:b]) for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
-        longest = [
-            words.text(a + int(np.argmax(words.ends[a:b] - words.starts[a:b]))) if b > a else b""
-            for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)
-        ]
-        return {"bins": pa.array([p.tolist() for p in parts], pa.list_(pa.int32())), "longest": pa.array(longest, pa.binary())}
+        sizes, hashes = words.ends - words.starts, word_hashes(words).view(np.int64)
+        longest = [hashes[a + int(np.argmax(sizes[a:b]))] if b > a else 0 for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
+        return {"bins": pa.array(parts, pa.list_(pa.int32())), "longest": longest}
 
-    found = with_columns(sample, "body", "bins array<int>, longest binary", describe, ["label"])
+    found = with_columns(sample, "body", "bins array<int>, longest long", describe, ["label"])
     counts = (
         found.select("label", "longest", F.explode("bins").alias("bin")).groupBy("bin", "longest").agg(F.max("label").alias("label"))
         .groupBy("bin").agg(F.sum("label").alias("toxic"), F.count("*").alias("all")).where(F.col("toxic") >= LEAST_DOCUMENTS).toArrow()
