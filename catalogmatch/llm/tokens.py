@@ -27,7 +27,7 @@ from catalogmatch.llm.frames import with_columns
 #: Words, numbers, other signs and white space, as byte-level vocabularies split texts.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words whose encoding a task remembers, and arcs in its transition table.
-MOST_WORDS, MOST_ARCS = 250_000, 500_000
+MOST_WORDS, MOST_ARCS = 600_000, 500_000
 
 
 def printable_bytes() -> dict[str, int]:

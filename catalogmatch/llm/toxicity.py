@@ -9,6 +9,7 @@ gives each word's probability; a document's score follows from their sum.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalogmatch.llm.frames import with_columns
+from catalogmatch.llm.frames import blocks, with_columns
 from catalogmatch.llm.quality import fit_logistic
 from catalogmatch.llm.samples import labelled_sample
 from catalogmatch.llm.words import ALPHANUMERIC, Words, find_words, text_bytes, word_hashes
@@ -101,17 +102,27 @@ def _marking_bins(sample: DataFrame) -> np.ndarray:
     toxic document do not make all of its words look toxic.
     """
 
-    def describe(texts: pa.LargeStringArray) -> dict:
-        words, bins = word_features(texts)
-        parts = [np.unique(bins[a:b]) for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
+    def longest(texts: pa.LargeStringArray) -> dict:
+        words = find_words(texts, ALPHANUMERIC)
         sizes, hashes = words.ends - words.starts, word_hashes(words).view(np.int64)
-        longest = [hashes[a + int(np.argmax(sizes[a:b]))] if b > a else 0 for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
-        return {"bins": pa.array(parts, pa.list_(pa.int32())), "longest": longest}
-
-    found = with_columns(sample, "body", "bins array<int>, longest long", describe, ["label"])
+        return {"longest": [hashes[a + int(np.argmax(sizes[a:b]))] if b > a else 0 for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        toxic, every = np.zeros(BINS, np.int64), np.zeros(BINS, np.int64)
+        for batch, texts in blocks(batches, "body"):
+            words, bins = word_features(texts)
+            for label, a, b in zip(batch.column("label").to_pylist(), words.bounds[:-1], words.bounds[1:], strict=True):
+                own = np.unique(bins[a:b])
+                every[own] += 1
+                toxic[own] += label
+        used = np.flatnonzero(every)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(toxic[used]), pa.array(every[used])], names=["bin", "toxic", "all"])
+
+    alike = with_columns(sample, "body", "longest long", longest, ["id", "label"]).groupBy("longest")
+    single = sample.join(alike.agg(F.max(F.struct("label", "id")).alias("one")).select("one.id"), "id")
     counts = (
-        found.select("label", "longest", F.explode("bins").alias("bin")).groupBy("bin", "longest").agg(F.max("label").alias("label"))
-        .groupBy("bin").agg(F.sum("label").alias("toxic"), F.count("*").alias("all")).where(F.col("toxic") >= LEAST_DOCUMENTS).toArrow()
+        single.mapInArrow(count, "bin long, toxic long, all long").groupBy("bin")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all")).where(F.col("toxic") >= LEAST_DOCUMENTS).toArrow()
     )
     marking = np.zeros(BINS, bool)
     bins, toxic, every = (counts[c].to_numpy() for c in ("bin", "toxic", "all"))
