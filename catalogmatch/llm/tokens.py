@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 from array import array
 from collections.abc import Iterable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from catalogmatch.llm.frames import with_columns
 #: Words, numbers, other signs and white space, as byte-level vocabularies split texts.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words whose encoding a task remembers, and arcs in its transition table.
-MOST_WORDS, MOST_ARCS = 600_000, 500_000
+MOST_WORDS, MOST_ARCS = 400_000, 400_000
 
 
 def printable_bytes() -> dict[str, int]:
@@ -86,20 +87,9 @@ class TokenAutomaton:
             for size in (1, 2, 3):
                 self.reach[label[:size]] = max(self.reach.get(label[:size], 1), len(label))
         self.split = regex.compile(SPLIT).findall
-        self._start()
-
-    def _start(self) -> None:
         self.arcs = _Memory(self._arc, MOST_ARCS)
         self.words = _Memory(lambda word: array("i", self._path(word.encode())).tobytes(), MOST_WORDS)
 
-    def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("arcs", "words", "split")}
-
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__ |= state
-        self.split = regex.compile(SPLIT).findall
-        self._start()
-
     def _arc(self, pair: int) -> bool:
         """Whether the state behind one token has an arc for another once all gadgets are in.
 
@@ -159,12 +149,18 @@ class TokenAutomaton:
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
 
+@lru_cache(maxsize=1)
+def automaton_of(definition: str) -> TokenAutomaton:
+    """The automaton of a vocabulary; later tasks in the same process find it with all that it remembers."""
+    return TokenAutomaton(definition)
+
+
 class Tokenizer:
     """A vocabulary at work on DataFrames; its file is read once, on the driver, and is of fixed size."""
 
     def __init__(self, spark: SparkSession, path: str):
         with open(path, encoding="utf-8") as file:
-            self.automaton = spark.sparkContext.broadcast(TokenAutomaton(file.read()))
+            self.definition = spark.sparkContext.broadcast(file.read())
         session.ship_package(spark)
 
     def encode(self, documents: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -174,15 +170,16 @@ class Tokenizer:
         columns to return beside it, all by default; a column named ``tokens``
         is replaced.
         """
-        automaton = self.automaton
-        return with_columns(documents, text, "tokens array<int>", lambda t: {"tokens": automaton.value.encode_all(t)}, keep)
+        definition = self.definition
+        return with_columns(documents, text, "tokens array<int>", lambda t: {"tokens": automaton_of(definition.value).encode_all(t)}, keep)
 
     def decode(self, tokens: Column) -> Column:
         """The text of an array of token ids; null stays null."""
-        automaton = self.automaton
+        definition = self.definition
 
         @F.arrow_udf("string")
         def text_of(ids: pa.Array) -> pa.Array:
-            return pa.array([None if not row.is_valid else automaton.value.decode(row.values.to_numpy(zero_copy_only=False).tolist()) for row in ids], pa.string())
+            decode = automaton_of(definition.value).decode
+            return pa.array([None if not row.is_valid else decode(row.values.to_numpy(zero_copy_only=False).tolist()) for row in ids], pa.string())
 
         return text_of(tokens)
