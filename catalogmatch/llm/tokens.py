@@ -28,7 +28,7 @@ from catalogmatch.llm.frames import with_columns
 #: Words, numbers, other signs and white space, as byte-level vocabularies split texts.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words whose encoding a task remembers, and arcs in its transition table.
-MOST_WORDS, MOST_ARCS = 400_000, 400_000
+MOST_WORDS, MOST_ARCS = 300_000, 300_000
 
 
 def printable_bytes() -> dict[str, int]:
@@ -179,7 +179,9 @@ class Tokenizer:
 
         @F.arrow_udf("string")
         def text_of(ids: pa.Array) -> pa.Array:
-            decode = automaton_of(definition.value).decode
+            automaton = automaton_of(definition.value)
+            automaton.words.clear()  # a process that decodes now may have encoded before
+            decode = automaton.decode
             return pa.array([None if not row.is_valid else decode(row.values.to_numpy(zero_copy_only=False).tolist()) for row in ids], pa.string())
 
         return text_of(tokens)
