@@ -10,6 +10,8 @@ the set is spelled out once and reused by strip, split and every pattern.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -105,52 +107,40 @@ def two_four_d_rewrite(col: Column) -> Column:
 
 
 def python_regex_to_java(pattern: str) -> str:
-    """Translate the few Python-only constructs of a rule pattern to Java.
+    """Translate the Python-only constructs of a rule pattern to Java.
 
-    Rules are written in Python's dialect: named groups ``(?P<n>...)`` and
-    back-references ``(?P=n)``.  Java spells them ``(?<n>...)`` and ``\\k<n>``.
-    Classes ``\\d``, ``\\w``, ``\\s`` and ``\\b`` are made Unicode-aware by the
-    flags added in :func:`rule_regex`.
+    Java group names hold letters and digits only, so named groups are
+    numbered; a ``[`` inside a class and a brace that starts no quantifier are
+    literal in Python and need a backslash in Java.  Classes ``\\d``, ``\\w``,
+    ``\\s`` and ``\\b`` are made Unicode-aware by the flags added in
+    :func:`rule_regex`.
     """
+    names: dict[str, str] = {}
     out = []
     i = 0
-    n = len(pattern)
     in_class = False
-    while i < n:
-        ch = pattern[i]
-        if ch == "\\" and i + 1 < n:
-            out.append(pattern[i : i + 2])
-            i += 2
-            continue
-        if in_class:
-            if ch == "]":
-                in_class = False
-            out.append(ch)
-            i += 1
-            continue
-        if ch == "[":
+    while i < len(pattern):
+        rest = pattern[i:]
+        if rest[0] == "\\" and len(rest) > 1:
+            piece, i = rest[:2], i + 2
+        elif in_class:
+            in_class = rest[0] != "]"
+            piece, i = ("\\" + rest[0] if rest[0] in "[&" else rest[0]), i + 1
+        elif opened := re.match(r"\[\^?\]?", rest):
             in_class = True
-            out.append(ch)
-            i += 1
-            if i < n and pattern[i] == "^":
-                out.append("^")
-                i += 1
-            if i < n and pattern[i] == "]":
-                out.append("\\]")
-                i += 1
-            continue
-        if pattern.startswith("(?P<", i):
-            out.append("(?<")
-            i += 4
-            continue
-        if pattern.startswith("(?P=", i):
-            end = pattern.find(")", i)
-            if end > 0:
-                out.append("\\k<" + pattern[i + 4 : end] + ">")
-                i = end + 1
-                continue
-        out.append(ch)
-        i += 1
+            piece, i = opened[0].replace("]", "\\]"), i + len(opened[0])
+        elif named := re.match(r"\(\?P([<=])(\w+)[>)]", rest):
+            group = names.setdefault(named[2], f"g{len(names)}")
+            piece, i = (f"(?<{group}>" if named[1] == "<" else f"\\k<{group}>"), i + len(named[0])
+        elif rest[0] == "{":
+            quantifier = re.match(r"\{(\d*)(,?)(\d*)\}", rest)
+            if quantifier and (quantifier[1] or quantifier[2]):
+                piece, i = f"{{{quantifier[1] or 0}{quantifier[2]}{quantifier[3]}}}", i + len(quantifier[0])
+            else:
+                piece, i = "\\{", i + 1
+        else:
+            piece, i = rest[0], i + 1
+        out.append(piece)
     return "".join(out)
 
 

@@ -454,7 +454,7 @@ def decision_log(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     store = _store(spark, folder)
     decisions = RN.decide(t.spray_features, _dicts(t), RN.DEFAULT_WATERMARK, DEFAULT_RUN_ID, DEFAULT_CLOCK)
-    store.write_run_partition("decisions", decisions)
+    store.write_run("decisions", decisions, DEFAULT_RUN_ID)
     return RN.decision_log_counts(store.decisions_of(DEFAULT_RUN_ID), DEFAULT_RUN_ID)
 
 
@@ -463,7 +463,7 @@ def review_queue_append(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     store = _store(spark, folder)
     decisions = RN.decide(t.spray_features, _dicts(t), RN.DEFAULT_WATERMARK, DEFAULT_RUN_ID, DEFAULT_CLOCK)
-    store.write_run_partition("review_queue", RN.queue_rows(decisions, DEFAULT_CLOCK))
+    store.write_run("review_queue", RN.queue_rows(decisions, DEFAULT_CLOCK), DEFAULT_RUN_ID)
     return spark.read.parquet(store.path("review_queue")).select(*RN.QUEUE_COLUMNS)
 
 

@@ -20,16 +20,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from catalogmatch.functions import text as T
 from catalogmatch.operators import dictionaries as D
 from catalogmatch.operators.fuzzy import DEFAULT_THRESHOLD, fuzzy_match
 from catalogmatch.session import shared_dir
 
-# Above this many active rules the rules are evaluated by a join instead of
-# being compiled into one expression.
-MAX_INLINE_RULES = 500
 # Above this many abbreviation keys the expansion is a join instead of a map lookup.
 MAX_INLINE_ABBREVIATIONS = 100_000
 
@@ -138,7 +134,7 @@ def rule_position(name: Column, rules: list[dict]) -> Column:
     """
     position = F.lit(None).cast("int")
     for i, r in enumerate(rules):
-        cond = name.rlike(r["java_pattern"])
+        cond = D.rule_found(name, r)
         position = F.when(cond, F.lit(i + 1)) if i == 0 else position.when(cond, F.lit(i + 1))
     return position
 
@@ -165,38 +161,6 @@ def rule_step(position: Column, rules: list[dict]) -> Column:
     )
 
 
-def rule_matches(names: DataFrame, rules: DataFrame) -> DataFrame:
-    """First rule, in rank order, whose pattern is found in each name.
-
-    Rules are compiled into one ordered ``CASE`` expression when there are at
-    most :data:`MAX_INLINE_RULES`; otherwise the names are joined to the rules
-    on the pattern and the lowest rank kept.
-    """
-    inline = D.collect_rules(rules, MAX_INLINE_RULES)
-    name = F.col("raw_product_name")
-    if inline is not None:
-        staged = names.select("raw_product_name", rule_position(name, inline).alias("_pos"))
-        return staged.select("raw_product_name", rule_step(F.col("_pos"), inline).alias("rule"))
-    return _rule_matches_by_join(names, rules)
-
-
-def _rule_matches_by_join(names: DataFrame, rules: DataFrame) -> DataFrame:
-    """Rule step for very large rule sets: a join on the pattern, lowest rank kept."""
-    java = F.udf(T.rule_regex, StringType())
-    ranked = D.active_rules(rules).withColumn("java_pattern", java("pattern"))
-    hits = names.join(ranked, F.expr("raw_product_name rlike java_pattern"))
-    best = hits.groupBy("raw_product_name").agg(
-        F.min_by(F.struct("id", "normalized_name", "product_id", "category", "notes"), "rank").alias("r")
-    )
-    rule = _step(
-        "custom_rule", normalized_name=F.col("r.normalized_name"), product_id=F.col("r.product_id"),
-        category=F.col("r.category"), notes=F.col("r.notes"), rule_id=F.col("r.id"),
-    )
-    return names.join(best, "raw_product_name", "left").select(
-        "raw_product_name", F.when(F.col("r").isNotNull(), rule).alias("rule")
-    )
-
-
 def native_steps(names: DataFrame, d: Dictionaries, protect_npk: bool = False) -> DataFrame:
     """Steps 1-7 for each distinct name, one struct column per step."""
     cat = D.catalog_index(d.catalog)
@@ -206,7 +170,7 @@ def native_steps(names: DataFrame, d: Dictionaries, protect_npk: bool = False) -
 
     base = names.select("raw_product_name").distinct()
     mapping = D.collect_abbreviations(d.abbreviations, MAX_INLINE_ABBREVIATIONS)
-    inline = D.collect_rules(d.rules, MAX_INLINE_RULES)
+    rules = D.collect_rules(d.rules)
 
     # Per-name intermediates, each evaluated once in its own projection.
     junk = T.is_junk(F.col("_s"))
@@ -218,14 +182,12 @@ def native_steps(names: DataFrame, d: Dictionaries, protect_npk: bool = False) -
         junk.alias("_junk"),
         T.npk_ratio(F.col("_s")).alias("_npk"),
         F.when(T.has_two_four_d(name), T.two_four_d_rewrite(name)).alias("_tfd"),
-        (rule_position(name, inline) if inline else F.lit(None).cast("int")).alias("_rule_pos"),
+        rule_position(name, rules).alias("_rule_pos"),
         *([expansion_expr(name, mapping).alias("expanded")] if mapping is not None else []),
     )
     df = staged
     if mapping is None:
         df = df.join(expand_abbreviations(base, d.abbreviations), "raw_product_name", "left")
-    if inline is None:
-        df = df.join(_rule_matches_by_join(base, d.rules), "raw_product_name", "left")
     df = df.join(_prefixed(alias, "a_", "lookup_key"), F.col("_key") == F.col("a_key"), "left")
     df = df.join(_prefixed(cat, "c_", "lookup_key"), F.col("_key") == F.col("c_key"), "left")
     df = df.withColumn("_ekey", F.upper(T.strip_ws(F.col("expanded"))))
@@ -233,7 +195,7 @@ def native_steps(names: DataFrame, d: Dictionaries, protect_npk: bool = False) -
     df = df.withColumn("_tkey", F.upper(T.strip_ws(F.col("_tfd"))))
     df = df.join(_prefixed(cat, "t_", "lookup_key"), F.col("_tkey") == F.col("t_key"), "left")
     npk = F.col("_npk")
-    rule = rule_step(F.col("_rule_pos"), inline) if inline is not None else F.col("rule")
+    rule = rule_step(F.col("_rule_pos"), rules)
 
     def catalog_hit(prefix: str, method: str, matched: Column | None, notes: Column | None) -> Column:
         return _step(

@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -144,38 +144,41 @@ def invalid_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def collect_rules(rules: DataFrame, limit: int) -> list[dict] | None:
-    """Active, valid rules in evaluation order as plain dicts, with Java patterns.
+def collect_rules(rules: DataFrame) -> list[dict]:
+    """Active, valid rules in evaluation order as plain dicts, each with its Java pattern.
 
-    The rule table is a small dictionary; at most ``limit + 1`` active rows are
-    brought to the driver, and None is returned when there are more, so that
-    callers switch to the join-based evaluation.  Patterns are checked in their
-    own dialect and, once translated, by the JVM's regex compiler, so a rule
-    that would fail the job is skipped and reported instead.
+    Rules are written by hand, so their table is small.  A pattern that Java's
+    compiler rejects even in translation has ``java_pattern`` None and is
+    searched in its own dialect by :func:`rule_found`.
     """
     rows = (
         rules.where(F.col("is_active"))
         .select("id", "pattern", "normalized_name", "product_id", "category", "priority", "notes")
-        .limit(limit + 1)
         .collect()
     )
-    if len(rows) > limit:
-        return None
     valid = sorted((r.asDict() for r in rows if python_pattern_is_valid(r.pattern)),
                    key=lambda d: (d["priority"], d["id"]))
     if not valid:
         return []
-    spark = rules.sparkSession
     javas = [rule_regex(d["pattern"]) for d in valid]
-    check = spark.createDataFrame([(i, p) for i, p in enumerate(javas)], "i int, p string").select(
+    check = rules.sparkSession.createDataFrame([(i, p) for i, p in enumerate(javas)], "i int, p string").select(
         "i", F.expr("try_reflect('java.util.regex.Pattern', 'matches', p, '')").isNotNull().alias("ok")
     )
     ok = {r.i for r in check.collect() if r.ok}
-    out = []
-    for i, d in enumerate(valid):
-        if i in ok:
-            out.append(dict(d, java_pattern=javas[i], rank=len(out) + 1))
-    return out
+    return [dict(d, java_pattern=javas[i] if i in ok else None, rank=i + 1) for i, d in enumerate(valid)]
+
+
+def rule_found(name: Column, rule: dict) -> Column:
+    """Whether a rule of :func:`collect_rules` is found in ``name``."""
+    if rule["java_pattern"] is not None:
+        return name.rlike(rule["java_pattern"])
+    search = re.compile(rule["pattern"], re.IGNORECASE).search
+
+    @F.pandas_udf(BooleanType())
+    def found(names: pd.Series) -> pd.Series:
+        return names.map(lambda n: n is not None and search(n) is not None).astype(bool)
+
+    return found(name)
 
 
 def catalog_name_conflicts(catalog: DataFrame) -> DataFrame:

@@ -25,6 +25,8 @@ DEFAULT_WATERMARK = dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)
 # Whitespace that JSON allows around a value.
 JSON_WS = " \t\n\r"
 
+END_MARK = "#end"
+
 
 def incremental_scan(source: DataFrame, watermark: dt.datetime | None = None) -> DataFrame:
     """Rows published strictly after ``watermark`` that carry a payload.
@@ -51,19 +53,13 @@ def _edge_chars(text: Column) -> tuple[Column, Column]:
 def parse_payload(text: Column) -> Column:
     """The payload as a VARIANT, or null when it is not valid JSON.
 
-    Spark's parser accepts trailing text after a complete value; requiring the
-    last character to close the root container rejects it, as a strict parser
-    would.
+    Spark's parser accepts text after a complete value.  The payload is
+    therefore parsed as the first element of an array that ends with a marker:
+    only if it is one whole value does the marker come second and last.
     """
-    first, last = _edge_chars(text)
-    parsed = F.try_parse_json(text)
-    closed = (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', last == '"')
-        .otherwise(F.lit(True))
-    )
-    return F.when(closed, parsed)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    whole = (F.try_variant_get(parsed, "$[1]", "string") == END_MARK) & F.variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(whole, F.variant_get(parsed, "$[0]", "variant"))
 
 
 def payload_object(text: Column) -> Column:
@@ -98,10 +94,8 @@ def tank_mix_names(payload: Column) -> Column:
 def extract_product(scanned: DataFrame) -> DataFrame:
     """One row per scanned record whose payload holds a usable product string."""
     return (
-        scanned.select(
-            "feature_id", "flow_published_at",
-            product_name(payload_object(F.col("features"))).alias("raw_product_name"),
-        )
+        scanned.select("feature_id", "flow_published_at", payload_object(F.col("features")).alias("_v"))
+        .select("feature_id", "flow_published_at", product_name(F.col("_v")).alias("raw_product_name"))
         .where(F.col("raw_product_name").isNotNull())
     )
 
@@ -109,10 +103,8 @@ def extract_product(scanned: DataFrame) -> DataFrame:
 def extract_tank_mix(scanned: DataFrame) -> DataFrame:
     """One row per usable tank-mix entry name, with its 0-based array position."""
     return (
-        scanned.select(
-            "feature_id", "flow_published_at",
-            F.posexplode(tank_mix_names(payload_object(F.col("features")))).alias("position", "raw_product_name"),
-        )
+        scanned.select("feature_id", "flow_published_at", payload_object(F.col("features")).alias("_v"))
+        .select("feature_id", "flow_published_at", F.posexplode(tank_mix_names(F.col("_v"))).alias("position", "raw_product_name"))
         .where(F.col("raw_product_name").isNotNull())
         .select("feature_id", "flow_published_at", F.col("position").cast("int"), "raw_product_name")
     )

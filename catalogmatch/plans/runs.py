@@ -9,9 +9,9 @@ resolves every candidate and appends to four tables kept in one folder:
 * ``run_log``: one row per attempt, with counts, duration and status.
 
 Parquet has no multi-table transaction, so a run commits by writing its
-watermark row last.  Decisions and queue rows are written with dynamic
-partition overwrite, so a retried run replaces its own partial output instead
-of duplicating it, and readers that keep only runs with a watermark row never
+watermark row last.  Each run's rows have a folder of their own in every
+table, so a retried run replaces its own partial output, also by nothing; a run
+that was committed before is never decided again.  Readers that keep only runs with a watermark row never
 see a partial run.  The decisions are written once and read back, so the
 queue, the summary and the new watermark all come from the same stored rows.
 
@@ -66,10 +66,10 @@ def as_utc(value: dt.datetime | None) -> dt.datetime | None:
     return value.astimezone(dt.timezone.utc)
 
 
-def new_run_id(clock: dt.datetime, salt: str = "") -> str:
-    """``run_<yyyymmdd>_<hhmmss>_<6 hex>`` for a run starting at ``clock`` (UTC)."""
+def new_run_id(clock: dt.datetime, salt: str = "", pipeline: str = DAILY) -> str:
+    """``run_<yyyymmdd>_<hhmmss>_<6 hex>`` for a run of ``pipeline`` starting at ``clock`` (UTC)."""
     stamp = clock.astimezone(dt.timezone.utc)
-    tail = hashlib.sha1(f"{stamp.isoformat()}|{salt}".encode()).hexdigest()[:6]
+    tail = hashlib.sha1(f"{pipeline}|{stamp.isoformat()}|{salt}".encode()).hexdigest()[:6]
     return f"run_{stamp:%Y%m%d_%H%M%S}_{tail}"
 
 
@@ -103,14 +103,9 @@ class Store:
 
     # Writers -----------------------------------------------------------------
 
-    def write_run_partition(self, name: str, df: DataFrame) -> None:
-        """Replace the partitions of the run ids in ``df``, leaving other runs untouched."""
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_id")
-            .parquet(self.path(name))
-        )
+    def write_run(self, name: str, df: DataFrame, run_id: str) -> None:
+        """Replace a run's rows of a table by those of ``df``, leaving other runs untouched."""
+        df.drop("run_id").write.mode("overwrite").parquet(f"{self.path(name)}/run_id={run_id}")
 
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))
@@ -157,8 +152,12 @@ class Store:
         ).withColumn("junk", F.lit(None).cast("bigint"))
         return base.unionByName(own)
 
-    def watermark(self, pipeline: str) -> dt.datetime:
-        row = current_watermark(self.watermarks().where(F.col("pipeline_name") == pipeline)).first()
+    def watermark(self, pipeline: str, besides: str | None = None) -> dt.datetime:
+        """The current watermark of ``pipeline``, as if the run ``besides`` had not been committed."""
+        marks = self.watermarks().where(F.col("pipeline_name") == pipeline)
+        if besides is not None:
+            marks = marks.where(~F.col("run_id").eqNullSafe(besides))
+        row = current_watermark(marks).first()
         return as_utc(row.watermark_ts) if row is not None and row.watermark_ts is not None else DEFAULT_WATERMARK
 
 
@@ -259,51 +258,66 @@ def incremental_run(inputs: Inputs, store: Store, run_id: str, clock: dt.datetim
     dictionaries; resolve the candidates; write decisions; write queue rows;
     append the watermark row (the commit); append the run-log row.  With no
     candidates the run logs ``no_new_data`` and leaves the watermark.  A
-    failure logs ``error`` with its message and is re-raised.  With
+    failure at any step logs ``error`` with its message and is re-raised.  A
+    ``run_id`` that is already committed is not decided again: its decisions
+    are returned, and its run-log row is added if it is missing.  With
     ``dry_run`` nothing is written and the decisions are returned lazily.
     ``after_step`` is called with each step's name once it is done; ``until``
     hides records published after it.
     """
     spark = inputs.spark
     started = time.monotonic()
-    watermark = store.watermark(pipeline)
-    decisions = decide(inputs.source(), inputs.dictionaries(), watermark, run_id, clock, threshold, until=until)
+
+    def settle() -> DataFrame:
+        return decide(inputs.source(), inputs.dictionaries(), store.watermark(pipeline), run_id, clock, threshold, until=until)
+
     if dry_run:
+        decisions = settle()
         return decisions, summarize(decisions)
     notify = after_step or (lambda step: None)
-    counts: dict = {}
+    start, counts = None, {}
+
+    def log(end: dt.datetime | None, status: str, error: str | None = None) -> None:
+        row = run_log_row(spark, run_id, start, end, counts, time.monotonic() - started, status, error, clock)
+        store.append("run_log", row)
+
     try:
-        store.write_run_partition("decisions", decisions)
+        start = store.watermark(pipeline, besides=run_id)
+        committed = store.watermarks().where(F.col("run_id") == run_id).first()
+        if committed is not None:
+            written = store.decisions_of(run_id)
+            counts = summarize(written)
+            if store.run_log().where((F.col("run_id") == run_id) & (F.col("status") == "success")).isEmpty():
+                log(as_utc(committed.watermark_ts), "success")
+                notify("run_log")
+            return written, counts
+        store.write_run("decisions", settle(), run_id)
         written = store.decisions_of(run_id)
         notify("decisions")
         counts = summarize(written)
+        store.write_run("review_queue", queue_rows(written, clock), run_id)
+        notify("review_queue")
         if counts["total_candidates"] == 0:
-            zero = {"total_candidates": 0, "resolved": 0, "queued_for_review": 0, "junk": 0}
-            store.append("run_log", run_log_row(spark, run_id, watermark, None, zero,
-                                                time.monotonic() - started, "no_new_data", None, clock))
+            counts = dict.fromkeys(("total_candidates", "resolved", "queued_for_review", "junk"), 0)
+            log(None, "no_new_data")
             notify("run_log")
-            return written, zero
-        store.write_run_partition("review_queue", queue_rows(written, clock))
-        notify("review_queue")
+            return written, counts
         end = written.agg(F.max("flow_published_at")).first()[0]
-        mark = spark.createDataFrame([(pipeline, end, clock, run_id)], WATERMARK_SCHEMA)
-        store.write_run_partition("watermarks", mark)
+        store.write_run("watermarks", spark.createDataFrame([(pipeline, end, clock, run_id)], WATERMARK_SCHEMA), run_id)
         notify("watermark")
-        store.append("run_log", run_log_row(spark, run_id, watermark, end, counts,
-                                            time.monotonic() - started, "success", None, clock))
+        log(end, "success")
         notify("run_log")
         return written, counts
     except Exception as exc:
-        message = f"{type(exc).__name__}: {exc}"[:2000]
-        store.append("run_log", run_log_row(spark, run_id, watermark, None, {}, time.monotonic() - started,
-                                            "error", message, clock))
+        counts = {}
+        log(None, "error", f"{type(exc).__name__}: {exc}")
         raise
 
 
 def rewind(store: Store, pipeline: str, to: dt.datetime, clock: dt.datetime, run_id: str) -> None:
     """Append a watermark row that moves ``pipeline`` back to ``to``."""
     mark = store.spark.createDataFrame([(pipeline, to, clock, run_id)], WATERMARK_SCHEMA)
-    store.write_run_partition("watermarks", mark)
+    store.write_run("watermarks", mark, run_id)
 
 
 def decision_log_counts(written: DataFrame, run_id: str) -> DataFrame:

@@ -56,13 +56,13 @@ def stream_run(spark: SparkSession, source_path: str, inputs: runs.Inputs, store
         now = clock or dt.datetime.now(dt.timezone.utc)
         run_id = batch_run_id(stream_name, batch_id)
         decisions = resolve_batch(batch, inputs.dictionaries(), run_id, now)
-        store.write_run_partition("decisions", decisions)
+        store.write_run("decisions", decisions, run_id)
         written = store.decisions_of(run_id)
-        store.write_run_partition("review_queue", runs.queue_rows(written, now))
+        store.write_run("review_queue", runs.queue_rows(written, now), run_id)
         end = written.agg(F.max("flow_published_at")).first()[0]
         mark = spark.createDataFrame([(stream_name, end or runs.DEFAULT_WATERMARK, now, run_id)],
                                      runs.WATERMARK_SCHEMA)
-        store.write_run_partition("watermarks", mark)
+        store.write_run("watermarks", mark, run_id)
 
     query = (
         read_source_stream(spark, source_path, max_files_per_trigger)
@@ -133,13 +133,9 @@ def quarantine_late_rows(spark: SparkSession, source_path: str, main_output: str
     def split(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         late = late_rows(batch, max_delay_seconds)
-        late_row_report(late).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(late_output)
+        late_row_report(late).write.mode("overwrite").parquet(f"{late_output}/batch_id={batch_id}")
         on_time = batch.where(~is_late(max_delay_seconds))
-        on_time.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(main_output)
+        on_time.write.mode("overwrite").parquet(f"{main_output}/batch_id={batch_id}")
         batch.unpersist()
 
     query = (

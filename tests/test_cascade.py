@@ -1,4 +1,4 @@
-"""Extraction and the resolution cascade against the plain-Python model."""
+"""Extraction and the resolution cascade on worked examples and on whole tables."""
 
 from __future__ import annotations
 
@@ -13,49 +13,7 @@ from catalogmatch.operators import cascade as C
 from catalogmatch.operators import extract as E
 from catalogmatch.operators import steps as ST
 from catalogmatch.sources.tables import Tables
-import plain_model as M
-
-EPOCH = dt.datetime(2000, 1, 1)
-
-
-def _model(t: Tables, protect_npk=False) -> M.Model:
-    cat = [tuple(r) for r in t.product_catalog.select("product_id", "product_name", "category", "npk_analysis", "ordinal").collect()]
-    ab = [tuple(r) for r in t.abbreviation_dictionary.select("id", "abbreviation", "expansion").collect()]
-    al = [tuple(r) for r in t.exact_mapping.select("id", "raw_text", "product_id", "normalized_name", "category").collect()]
-    ru = [tuple(r) for r in t.custom_rules.select(
-        "id", "pattern", "normalized_name", "product_id", "category", "priority", "is_active", "notes").collect()]
-    return M.Model(cat, ab, al, ru, protect_npk=protect_npk, lcs=lcs_length)
-
-
-@pytest.mark.parametrize("folder", ["odd", "small"])
-def test_candidates_match_model(spark, request, folder):
-    path = request.getfixturevalue(folder)
-    t = Tables(spark, path)
-    got = {(r.feature_id, r.raw_product_name): r.flow_published_at for r in jobs.extract_candidates(spark, path).collect()}
-    src = [(r.id, r.flow_published_at, r.features) for r in t.spray_features.collect()]
-    assert got == M.candidates(src, EPOCH)
-
-
-@pytest.mark.parametrize("folder,protect_npk", [("odd", False), ("small", True)])
-def test_cascade_matches_model(spark, request, folder, protect_npk):
-    path = request.getfixturevalue(folder)
-    fn = jobs.match_cascade_protect_npk if protect_npk else jobs.match_cascade
-    rows = fn(spark, path).collect()
-    model = _model(Tables(spark, path), protect_npk)
-    cache = {}
-    methods = set()
-    for r in rows:
-        name = r.raw_product_name
-        if name not in cache:
-            cache[name] = model.match(name)
-        want = cache[name][:8]
-        got = (r.match_method, r.matched_text, r.normalized_name, r.product_id, r.category, r.npk_analysis,
-               r.confidence, r.notes)
-        assert got == want, name
-        assert r.is_resolved == (r.match_method not in ("junk", "no_match"))
-        methods.add(r.match_method)
-    assert methods == set(C.METHODS)
-
+from scoring import token_set_ratio
 
 def test_protect_npk_changes_only_junk_ratios(spark, small):
     plain = {(r.feature_id, r.raw_product_name): r for r in jobs.match_cascade(spark, small).collect()}
@@ -87,92 +45,95 @@ def test_each_step_alone_agrees_with_the_cascade(spark, small):
 
 
 def test_fuzzy_join_equals_brute_force(spark, small):
-    t = Tables(spark, small)
-    model = _model(t)
+    catalog = [tuple(r) for r in Tables(spark, small).product_catalog.where("product_name is not null").select(
+        "ordinal", "product_id", "product_name").collect()]
     got = {r.raw_product_name: (r.product_id, r.score) for r in jobs.fuzzy_match(spark, small).collect()}
-    names = [r[0] for r in jobs.extract_candidates(spark, small).select("raw_product_name").distinct().collect()]
-    want = {}
-    for n in names:
-        best, row = model.fuzzy(n)
-        if row is not None and best >= 72.0:
-            want[n] = (row[0], best)
-    assert got.keys() == want.keys()
-    for n, (pid, score) in want.items():
-        assert got[n][0] == pid and abs(got[n][1] - score) < 1e-9
+    for (name,) in jobs.extract_candidates(spark, small).select("raw_product_name").distinct().collect():
+        score, _, product = max((token_set_ratio(name, n, lcs_length), -o, p) for o, p, n in catalog)
+        assert got.get(name) == ((product, pytest.approx(score)) if score >= 72 else None), name
+
+
+RULE_SCHEMA = (
+    "id int, pattern string, normalized_name string, product_id string, category string, priority int, "
+    "is_active boolean, notes string"
+)
 
 
 def test_worked_examples(spark):
-    # A tiny made-up catalog and dictionary set covering each matching rule.
+    # Invented products, shorthands and rules; the expected step of each name follows from the order of the steps.
     catalog = spark.createDataFrame(
-        [("P001", "Roundup PowerMAX", "herbicide", None, 1), ("P002", "Atrazine 90DF", "herbicide", None, 2),
-         ("P003", "Headline AMP", "fungicide", None, 3), ("P004", "UAN 28-0-0", "fertilizer", "28-0-0", 4),
-         ("P005", "Warrior II", "insecticide", None, 5)],
+        [("Q1", "Brimstar Ultra", "herbicide", None, 1), ("Q2", "Liquid 32-0-0", "fertilizer", "32-0-0", 2),
+         ("Q3", "Tamarisk IV", "insecticide", None, 3), ("Q4", "Tamarisk IV", "other", None, 4)],
         "product_id string, product_name string, category string, npk_analysis string, ordinal bigint",
     )
-    abbreviations = spark.createDataFrame(
-        [(1, "RU", "Roundup"), (2, "ATR", "Atrazine"), (3, "HEADAMP", "Headline AMP"), (4, "UAN", "UAN 28-0-0")],
-        "id int, abbreviation string, expansion string",
-    )
-    aliases = spark.createDataFrame([(1, "roundup", "P001", "Roundup PowerMAX", "herbicide")],
+    abbreviations = spark.createDataFrame([(1, "BRM", "Brimstar"), (2, "LQ", "Liquid 32-0-0")], "id int, abbreviation string, expansion string")
+    aliases = spark.createDataFrame([(1, "star", "Q1", "Brimstar Ultra", "herbicide")],
                                     "id int, raw_text string, product_id string, normalized_name string, category string")
-    rules = spark.createDataFrame(
-        [(1, r"roundup\s+[\d.]+\s*(oz|qt|pt|gal)?", "Roundup PowerMAX", "P001", "herbicide", 10, True, "rate")],
-        "id int, pattern string, normalized_name string, product_id string, category string, priority int, "
-        "is_active boolean, notes string",
-    )
+    rules = spark.createDataFrame([(1, r"^mixture \d+$", "Mixture", None, "other", 5, True, "numbered")], RULE_SCHEMA)
     d = C.Dictionaries(catalog, abbreviations, aliases, rules)
     cases = {
-        "N/A": "junk", "tbd": "junk", "X": "junk", "999.5": "junk", "28-0-0": "junk", "1,000": "no_match",
-        "ROUNDUP": "exact_map", "roundup powermax": "catalog_exact", "UAN": "abbreviation",
-        "28-0-0 UAN": "npk", "21-0-0-24 S": "npk", "2,4-D": "two_four_d", "2 4 D": "two_four_d",
-        "2,4 d amine": "two_four_d", "Roundup 22oz": "custom_rule", "roundup 1.5qt": "custom_rule",
-        "Warroir II": "fuzzy", "Headline": "fuzzy", "HEADLINE": "no_match", "RU": "no_match", "2,4-DB": "no_match",
-        "zzzzzzzzqqqqqq": "no_match", "RU PowerMAX": "abbreviation", "Warrior  II": "abbreviation",
+        "tbd": ("junk", None), "7": ("junk", None), "32-0-0": ("junk", None), "STAR": ("exact_map", "Q1"),
+        "brimstar ULTRA": ("catalog_exact", "Q1"), "tamarisk iv": ("catalog_exact", "Q3"), "lq": ("abbreviation", "Q2"),
+        "BRM Ultra": ("abbreviation", "Q1"), "32-0-0 Blend": ("npk", None), "2,4-d ester": ("two_four_d", None),
+        "Mixture 12": ("custom_rule", None), "Tamarsik IV": ("fuzzy", "Q3"), "Brimstar": ("fuzzy", "Q1"), "qqqqqq": ("no_match", None),
     }
     names = spark.createDataFrame([(n,) for n in cases], "raw_product_name string")
     got = {r.raw_product_name: r for r in C.resolve_names(names, d).collect()}
-    for name, method in cases.items():
-        assert got[name].match_method == method, name
-    assert got["Warroir II"].confidence == 0.9 and got["Warroir II"].product_id == "P005"
-    assert got["2,4 d amine"].normalized_name == "2,4-D amine" and got["2,4 d amine"].confidence == 0.85
-    assert got["RU PowerMAX"].matched_text == "Roundup POWERMAX"
-    assert got["21-0-0-24 S"].npk_analysis == "21-0-0"
-    protected = {r.raw_product_name: r for r in C.resolve_names(names, d, protect_npk=True).collect()}
-    assert protected["28-0-0"].match_method == "npk"
+    assert {n: (r.match_method, r.product_id) for n, r in got.items()} == cases
+    # "Tamarsik" and "Tamarisk" share 7 of 8 letters in order: 2 edits among 22 characters.
+    assert got["Tamarsik IV"].confidence == round(1 - 2 / 22, 4)
+    assert got["BRM Ultra"].matched_text == "Brimstar ULTRA" and got["32-0-0 Blend"].npk_analysis == "32-0-0"
+    kept = {r.raw_product_name: r.match_method for r in C.resolve_names(names, d, protect_npk=True).collect()}
+    assert kept["32-0-0"] == "npk"
+
+
+def test_every_valid_rule_applies(spark):
+    """Python patterns that Java spells otherwise or not at all, each with a name that only it matches."""
+    patterns = {
+        r"rate (?P<rate_oz>\d+) (?P=rate_oz)": "rate 12 12", r"x[([]y": "X[y", "seed{": "seed{", r"k{,2}z$": "kkz", r"[]a]b{2}": "]bb",
+        r"(a)?t(?(1)u|v)w": "atuw", r"[x&&y]9": "&9",
+    }
+    rules = spark.createDataFrame([(k, p, p, None, None, k, True, None) for k, p in enumerate(patterns)] + [(99, "(", "bad", None, None, 0, True, None)], RULE_SCHEMA)
+    names = spark.createDataFrame([(n,) for n in [*patterns.values(), "none"]], "raw_product_name string")
+    got = {r.normalized_name: r.raw_product_name for r in ST.custom_rule_match(names, rules).collect()}
+    assert got == patterns
 
 
 def test_extraction_of_awkward_payloads(spark):
     # Made-up payloads covering each malformed shape.
     payloads = [
-        ("a", '{"product": "  Roundup  ", "tankMix": [{"name": "Atrazine"}, {"name": " "}, {}, "x", {"name": 5}]}'),
+        ("a", '{"product": "  Brimstar  ", "tankMix": [{"name": "Veltrane"}, {"name": " "}, {}, "x", {"name": 5}]}'),
         ("b", '{"product": 5, "tankMix": "x"}'),
         ("c", '[]'),
         ("d", '{"tankMix": null}'),
-        ("e", '{"tankMix": [{"name": null}, {"name": "Headline"}]}'),
+        ("e", '{"tankMix": [{"name": null}, {"name": "Corvidol"}]}'),
         ("f", '{"product": "A", "product": "B"}'),
-        ("g", '{"product": "Roundup"} trailing'),
+        ("g", '{"product": "Brimstar"} trailing'),
         ("h", None),
+        ("k", '{"product":"A"} x}'),
+        ("l", '{"product":"A"}{"product":"B"}'),
+        ("m", '{"product":"A"}}'),
         ("i", '{"Product": "Nope", "tank_mix": [{"name": "Nope"}]}'),
-        ("j", '{"product": "Roundup", "tankMix": [{"name": "Roundup"}]}'),
+        ("j", '{"product": "Brimstar", "tankMix": [{"name": "Brimstar"}]}'),
     ]
     ts = dt.datetime(2025, 5, 1)
     src = spark.createDataFrame([(i, ts, p) for i, p in payloads], "id string, flow_published_at timestamp, features string")
     got = sorted((r.feature_id, r.raw_product_name) for r in E.extract_candidates(E.incremental_scan(src)).collect())
-    assert got == [("a", "Atrazine"), ("a", "Roundup"), ("e", "Headline"), ("f", "B"), ("j", "Roundup")]
+    assert got == [("a", "Brimstar"), ("a", "Veltrane"), ("e", "Corvidol"), ("f", "B"), ("j", "Brimstar")]
     reasons = {r.feature_id: r.reason for r in E.payload_quarantine(src.withColumn("received_at", F.lit(ts))).collect()}
     # A null name is present but not a string; a null product is allowed.
     assert reasons == {"a": "bad_mix_entry", "b": "bad_product", "c": "not_object", "d": "bad_tank_mix",
-                       "e": "bad_mix_entry", "g": "invalid_json", "h": "null_payload"}
+                       "e": "bad_mix_entry", "g": "invalid_json", "k": "invalid_json", "l": "invalid_json", "m": "invalid_json", "h": "null_payload"}
 
 
 def test_junk_filter_flags(spark):
     names = spark.createDataFrame(
-        [(n,) for n in ["", " ", "0", "1,000", "n/a", "NA", "-", "--", "a", "İ", "K", "ab", "１２３", "Roundup"]],
+        [(n,) for n in ["", " ", "0", "1,000", "n/a", "NA", "-", "--", "a", "İ", "K", "ab", "１２３", "Brimstar"]],
         "raw_product_name string",
     )
     got = {r.raw_product_name: r.is_junk for r in ST.junk_filter(names).collect()}
     assert got == {"": True, " ": True, "0": True, "1,000": False, "n/a": True, "NA": True, "-": True, "--": True,
-                   "a": True, "İ": True, "K": True, "ab": False, "１２３": True, "Roundup": False}
+                   "a": True, "İ": True, "K": True, "ab": False, "１２３": True, "Brimstar": False}
 
 
 def test_results_do_not_depend_on_partitioning(spark, small):

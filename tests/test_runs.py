@@ -8,6 +8,7 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from catalogmatch import jobs
@@ -87,6 +88,45 @@ def test_retry_after_partial_write_leaves_one_clean_run(spark, small):
     assert statuses == ["error", "success"]
 
 
+@pytest.mark.parametrize("step", ["decisions", "review_queue", "watermark", "run_log"])
+def test_retry_after_any_step_keeps_every_decision(spark, small, step):
+    """A run that stops after a step and is tried again, with newer records there, leaves its decisions once."""
+    store = RN.Store(spark, S.new_folder(spark, "t-step"), base=small)
+    inputs = RN.Inputs(spark, small)
+    until = dt.datetime(2025, 10, 25, tzinfo=UTC)
+
+    def stop(done):
+        if done == step:
+            raise RuntimeError("stopped " + "x" * 3000)
+
+    with pytest.raises(RuntimeError):
+        RN.incremental_run(inputs, store, "run_s", CLOCK, after_step=stop, until=until)
+    first = _keys(spark.read.parquet(store.path("decisions")))
+    written, _ = RN.incremental_run(inputs, store, "run_s", CLOCK)
+    stored = _keys(store.decisions().where("run_id = 'run_s'"))
+    assert stored == _keys(written) and set(first) <= set(stored) and len(stored) == len(set(stored))
+    log = store.run_log().where("run_id = 'run_s'").collect()
+    assert [len(r.error_message) > 3000 for r in log if r.status == "error"] == [True]
+    assert sum(r.status == "success" for r in log) == 1
+
+
+def test_retry_without_rows_clears_partial_output_and_failures_are_logged(spark, small, monkeypatch):
+    store = RN.Store(spark, S.new_folder(spark, "t-clear"), base=small)
+    inputs = RN.Inputs(spark, small)
+    old = store.decisions().limit(0).unionByName(spark.createDataFrame([("run_c", "old")], "run_id string, feature_id string"), allowMissingColumns=True)
+    store.write_run("decisions", old, "run_c")
+    written, counts = RN.incremental_run(inputs, store, "run_c", CLOCK, until=dt.datetime(2001, 1, 1, tzinfo=UTC))
+    assert counts["total_candidates"] == written.count() == 0
+
+    def fail(*args, **kwargs):
+        raise ValueError("no match today")
+
+    monkeypatch.setattr(RN, "decide", fail)
+    with pytest.raises(ValueError):
+        RN.incremental_run(inputs, store, "run_f", CLOCK)
+    assert [(r.status, r.error_message) for r in store.run_log().where("run_id = 'run_f'").collect()] == [("error", "ValueError: no match today")]
+
+
 def test_rewind_then_rerun(spark, small):
     store = RN.Store(spark, S.new_folder(spark, "t-rewind"), base=small)
     to = dt.datetime(2025, 8, 1, tzinfo=UTC)

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from catalogmatch.functions.similarity import lcs_arrow, lcs_length, token_set_scores
-from plain_model import lcs_dp, token_set_ratio
+from scoring import lcs_dp, token_set_ratio
 
 ALPHABET = "abcAB é ß2"
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from catalogmatch import jobs
 from catalogmatch.functions.similarity import lcs_length
-from plain_model import token_set_ratio
+from scoring import token_set_ratio
 
 
 def test_clusters_equal_union_find_over_all_pairs(spark, small):
