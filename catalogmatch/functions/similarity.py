@@ -3,10 +3,8 @@
 The score splits both names on whitespace into token sets, compares the
 shared tokens ``I`` and the two differences ``X`` and ``Y`` (each sorted by
 code point and joined by single spaces), and takes the best of three
-normalised indel ratios.  Everything but the longest common subsequence of
-``X`` and ``Y`` is plain string and array arithmetic and is computed with
-native Spark expressions; only the LCS runs in Python, as an Arrow-batched
-Pandas UDF using the bit-parallel method of Allison and Dix (1986) as refined
+normalised indel ratios.  Pairs are scored in Arrow batches; the longest
+common subsequence of ``X`` and ``Y`` uses the bit-parallel method of Allison and Dix (1986) as refined
 by Crochemore et al. (2001) and Hyyrö (2004), vectorised with numpy.
 """
 
@@ -15,9 +13,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType
+from pyspark.sql.types import DoubleType
 
 _WORD_BITS = 64
 _CHUNK = 2048
@@ -135,79 +132,6 @@ def lcs_arrow(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out.astype(np.int32), pa.int32())
 
 
-@F.arrow_udf(IntegerType())
-def lcs_udf(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Arrow-batched LCS length of two string columns."""
-    return lcs_arrow(left, right)
-
-
-def ratio(distance: Column, total: Column) -> Column:
-    """Normalised indel similarity ``100 - 100 * d / n`` in the scorer's float order."""
-    return F.lit(100.0) - F.lit(100.0) * distance.cast("double") / total.cast("double")
-
-
-def token_set_parts(a: Column, b: Column) -> dict[str, Column]:
-    """Native pieces of the token-set score of two sorted distinct token arrays."""
-    inter = F.array_intersect(a, b)
-    only_a = F.array_except(a, b)
-    only_b = F.array_except(b, a)
-    text_a = F.array_join(only_a, " ")
-    text_b = F.array_join(only_b, " ")
-    len_i = F.length(F.array_join(inter, " "))
-    len_a = F.length(text_a)
-    len_b = F.length(text_b)
-    g = F.when(F.size(inter) > 0, F.lit(1)).otherwise(F.lit(0))
-    total_a = len_i + g + len_a
-    total_b = len_i + g + len_b
-    return {
-        "n_inter": F.size(inter),
-        "n_a": F.size(a),
-        "n_b": F.size(b),
-        "n_only_a": F.size(only_a),
-        "n_only_b": F.size(only_b),
-        "text_a": text_a,
-        "text_b": text_b,
-        "len_i": len_i,
-        "len_a": len_a,
-        "len_b": len_b,
-        "g": g,
-        "total_a": total_a,
-        "total_b": total_b,
-    }
-
-
-def token_set_score(p: dict[str, Column], lcs: Column) -> Column:
-    """Token-set score from :func:`token_set_parts` columns and the LCS of the differences."""
-    full = ratio(p["len_a"] + p["len_b"] - F.lit(2) * lcs, p["total_a"] + p["total_b"])
-    side_a = ratio(p["g"] + p["len_a"], p["len_i"] + p["total_a"])
-    side_b = ratio(p["g"] + p["len_b"], p["len_i"] + p["total_b"])
-    return (
-        F.when((p["n_a"] == 0) | (p["n_b"] == 0), F.lit(0.0))
-        .when((p["n_inter"] > 0) & ((p["n_only_a"] == 0) | (p["n_only_b"] == 0)), F.lit(100.0))
-        .when(p["len_i"] > 0, F.greatest(full, side_a, side_b))
-        .otherwise(full)
-    )
-
-
-def token_set_upper_bound(p: dict[str, Column], lcs_bound: Column) -> Column:
-    """An upper bound of the score, given any upper bound of the LCS."""
-    return token_set_score(p, lcs_bound)
-
-
-def char_tags(text: Column) -> Column:
-    """Each character of ``text`` tagged with its occurrence number.
-
-    The intersection size of two tag arrays is the size of the multiset
-    intersection of the characters, an upper bound of their LCS.
-    """
-    chars = F.array_sort(F.split(text, ""))
-    chars = F.filter(chars, lambda c: c != F.lit(""))
-    return F.transform(
-        chars,
-        lambda c, i: F.concat(c, F.lit("\x01"), (i + F.lit(1) - F.array_position(chars, c)).cast("string")),
-    )
-
-
 class CatalogProbe:
     """Scores names against every catalog row they share no token with.
 
@@ -215,7 +139,7 @@ class CatalogProbe:
     space-joined token sets, so a row can only reach a threshold ``T`` inside a
     length band, and only when its character multiset overlaps enough; both
     bounds are vectorised over the catalog before the bit-parallel LCS runs on
-    the survivors.  Built once per executor from a bounded list of rows.
+    the survivors.  Built for one block of rows.
     """
 
     def __init__(self, rows: list[tuple[str, str, int]]):

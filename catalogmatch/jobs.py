@@ -23,6 +23,7 @@ from catalogmatch.operators import fuzzy as Z
 from catalogmatch.operators import steps as ST
 from catalogmatch.plans import approximate as A
 from catalogmatch.plans import cycle as CY
+from catalogmatch.plans import dictionary_use as U
 from catalogmatch.plans import reports as R
 from catalogmatch.plans import review as V
 from catalogmatch.plans import run_history as H
@@ -287,6 +288,43 @@ def late_arrivals_behind_watermark(spark: SparkSession, folder: str) -> DataFram
     return Q.late_arrivals_behind_watermark(t.spray_features, t.pipeline_watermark)
 
 
+def quarantine_clearance(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all source rows, bad ones apart with their reason, and report which bad records were cleared."""
+    source = _tables(spark, folder).spray_features
+    path = S.new_folder(spark, "checked-records")
+    checked = source.withColumn("reason", E.payload_problem(F.col("features")))
+    checked.withColumn("quarantined", F.col("reason").isNotNull()).write.partitionBy("quarantined").parquet(path)
+    return Q.quarantine_clearance(spark.read.schema(checked.schema).parquet(path))
+
+
+# Use of the dictionaries ------------------------------------------------------------------
+
+
+def alias_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return U.alias_effectiveness(_candidates(t), t.exact_mapping, V.promote_accepted_reviews(t.review_decisions, t.exact_mapping))
+
+
+def rule_overlap_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return U.rule_overlap_report(_candidates(t), t.custom_rules)
+
+
+def catalog_coverage_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Coverage per category; the products not in use are written to the shared folder."""
+    t = _tables(spark, folder)
+    path = S.new_folder(spark, "catalog-use")
+    U.catalog_use(_decisions(t), t.product_catalog).write.parquet(f"{path}/all")
+    used = spark.read.parquet(f"{path}/all")
+    used.where("NOT used").select("product_id", "product_name", "category").write.parquet(f"{path}/unused")
+    return U.catalog_coverage_by_category(used)
+
+
+def fuzzy_margin_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return U.fuzzy_margin_report(_decisions(t), t.product_catalog)
+
+
 # Run history ------------------------------------------------------------------
 
 
@@ -318,7 +356,28 @@ def watermark_rewinds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def open_review_items(spark: SparkSession, folder: str) -> DataFrame:
-    return V.open_review_items(_tables(spark, folder).review_queue)
+    """Export the open items as JSON for reviewers; returns the exported items."""
+    queue = _tables(spark, folder).review_queue
+    path = S.new_folder(spark, "open-items")
+    V.export_open_items(queue, path)
+    return spark.read.schema(V.OPEN_ITEM_SCHEMA).json(path)
+
+
+def reviewer_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return V.reviewer_scorecard(_tables(spark, folder).review_votes)
+
+
+def ingest_review_files(spark: SparkSession, folder: str, files: str) -> DataFrame:
+    """Take in reviewers' decision files, one decision a line: write the queue's new state and each decision's outcome.
+
+    Returns the outcomes, decisions on unknown items included.
+    """
+    queue = _tables(spark, folder).review_queue
+    decisions = V.read_decisions(spark, files, multi_line=False)
+    root = S.new_folder(spark, "review-ingest")
+    V.apply_review_decisions(queue, decisions).write.parquet(f"{root}/queue_state")
+    V.decision_outcomes(queue, decisions).write.parquet(f"{root}/outcomes")
+    return spark.read.parquet(f"{root}/outcomes")
 
 
 def review_queue_collapsed(spark: SparkSession, folder: str) -> DataFrame:

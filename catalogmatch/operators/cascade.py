@@ -26,9 +26,6 @@ from catalogmatch.operators import dictionaries as D
 from catalogmatch.operators.fuzzy import DEFAULT_THRESHOLD, fuzzy_match
 from catalogmatch.session import shared_dir
 
-# Above this many abbreviation keys the expansion is a join instead of a map lookup.
-MAX_INLINE_ABBREVIATIONS = 100_000
-
 METHODS = (
     "junk", "exact_map", "catalog_exact", "abbreviation", "npk",
     "two_four_d", "custom_rule", "fuzzy", "no_match",
@@ -85,45 +82,21 @@ def _prefixed(df: DataFrame, prefix: str, key: str) -> DataFrame:
     return df.select(*[F.col(c).alias(f"{prefix}{c}") for c in df.columns]).withColumnRenamed(f"{prefix}{key}", f"{prefix}key")
 
 
-def expansion_expr(name: Column, mapping: dict[str, str]) -> Column:
-    """One-pass expansion of a name's upper-cased tokens through a literal map.
-
-    Unknown tokens stay upper-cased; expansions keep their stored case.  The
-    map is a literal, so this is a projection with no shuffle.
-    """
-    lookup = F.create_map(*[F.lit(x) for kv in sorted(mapping.items()) for x in kv]) if mapping else None
-    toks = T.tokens(F.upper(T.strip_ws(name)))
-    if lookup is None:
-        return F.array_join(toks, " ")
-    return F.array_join(F.transform(toks, lambda t: F.coalesce(F.try_element_at(lookup, t), t)), " ")
-
-
 def expand_abbreviations(names: DataFrame, abbreviations: DataFrame) -> DataFrame:
-    """Each name's upper-cased tokens with every known abbreviation expanded once.
+    """Each distinct name with ``expanded``: its upper-cased tokens, every known abbreviation expanded once.
 
-    The abbreviation dictionary is a small dimension: up to
-    :data:`MAX_INLINE_ABBREVIATIONS` keys it becomes a literal map and the
-    expansion is a projection.  A larger one is joined: tokens are exploded
-    with their position, joined to the index and reassembled in order.
+    Unknown tokens stay upper-cased; expansions keep their stored case.  The
+    names are partitioned by their text already, so putting the tokens
+    together again needs no shuffle of its own when the index is broadcast.
     """
-    mapping = D.collect_abbreviations(abbreviations, MAX_INLINE_ABBREVIATIONS)
-    if mapping is not None:
-        return names.select("raw_product_name", expansion_expr(F.col("raw_product_name"), mapping).alias("expanded"))
     index = D.abbreviation_index(abbreviations)
-    toks = names.select(
+    toks = names.select("raw_product_name").distinct().select(
         "raw_product_name",
-        F.posexplode(T.tokens(F.upper(T.strip_ws(F.col("raw_product_name"))))).alias("pos", "tok"),
+        F.posexplode_outer(T.tokens(F.upper(T.strip_ws(F.col("raw_product_name"))))).alias("pos", "tok"),
     )
     joined = toks.join(index, toks.tok == index.lookup_key, "left")
-    return joined.groupBy("raw_product_name").agg(
-        F.array_join(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct("pos", F.coalesce("expansion", "tok").alias("t")))),
-                lambda s: s["t"],
-            ),
-            " ",
-        ).alias("expanded")
-    )
+    parts = F.array_sort(F.collect_list(F.struct("pos", F.coalesce("expansion", "tok").alias("t"))))
+    return joined.groupBy("raw_product_name").agg(F.array_join(parts["t"], " ").alias("expanded"))
 
 
 def rule_position(name: Column, rules: list[dict]) -> Column:
@@ -168,8 +141,7 @@ def native_steps(names: DataFrame, d: Dictionaries, protect_npk: bool = False) -
     name = F.col("raw_product_name")
     s = T.strip_ws(name)
 
-    base = names.select("raw_product_name").distinct()
-    mapping = D.collect_abbreviations(d.abbreviations, MAX_INLINE_ABBREVIATIONS)
+    base = expand_abbreviations(names, d.abbreviations)
     rules = D.collect_rules(d.rules)
 
     # Per-name intermediates, each evaluated once in its own projection.
@@ -183,12 +155,9 @@ def native_steps(names: DataFrame, d: Dictionaries, protect_npk: bool = False) -
         T.npk_ratio(F.col("_s")).alias("_npk"),
         F.when(T.has_two_four_d(name), T.two_four_d_rewrite(name)).alias("_tfd"),
         rule_position(name, rules).alias("_rule_pos"),
-        *([expansion_expr(name, mapping).alias("expanded")] if mapping is not None else []),
+        "expanded",
     )
-    df = staged
-    if mapping is None:
-        df = df.join(expand_abbreviations(base, d.abbreviations), "raw_product_name", "left")
-    df = df.join(_prefixed(alias, "a_", "lookup_key"), F.col("_key") == F.col("a_key"), "left")
+    df = staged.join(_prefixed(alias, "a_", "lookup_key"), F.col("_key") == F.col("a_key"), "left")
     df = df.join(_prefixed(cat, "c_", "lookup_key"), F.col("_key") == F.col("c_key"), "left")
     df = df.withColumn("_ekey", F.upper(T.strip_ws(F.col("expanded"))))
     df = df.join(_prefixed(cat, "e_", "lookup_key"), F.col("_ekey") == F.col("e_key"), "left")

@@ -8,6 +8,7 @@ Spark aggregates partially before the shuffle.
 
 from __future__ import annotations
 
+import logging
 import re
 
 import pandas as pd
@@ -58,6 +59,8 @@ SELECT 'alias', upper(raw_text), count(DISTINCT normalized_name), count(*), arg_
 FROM exact_mapping GROUP BY 2 HAVING count(DISTINCT normalized_name) >= 2
 """
 
+log = logging.getLogger(__name__)
+
 
 def catalog_index(catalog: DataFrame) -> DataFrame:
     """One row per upper-cased product name (as stored), lowest ordinal winning."""
@@ -89,17 +92,6 @@ def alias_index(aliases: DataFrame) -> DataFrame:
     )
 
 
-def collect_abbreviations(abbreviations: DataFrame, limit: int) -> dict[str, str] | None:
-    """The abbreviation index as a Python dict, or None when it has more than ``limit`` keys.
-
-    At most ``limit + 1`` rows reach the driver.
-    """
-    rows = abbreviation_index(abbreviations).select("lookup_key", "expansion").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return {r.lookup_key: r.expansion for r in rows}
-
-
 def python_pattern_is_valid(pattern: str | None) -> bool:
     """Whether a rule compiles in its own (Python) dialect, case-insensitively."""
     if pattern is None:
@@ -156,6 +148,9 @@ def collect_rules(rules: DataFrame) -> list[dict]:
         .select("id", "pattern", "normalized_name", "product_id", "category", "priority", "notes")
         .collect()
     )
+    for r in rows:
+        if not python_pattern_is_valid(r.pattern):
+            log.warning("rule %s is skipped: its pattern does not compile: %s", r.id, r.pattern)
     valid = sorted((r.asDict() for r in rows if python_pattern_is_valid(r.pattern)),
                    key=lambda d: (d["priority"], d["id"]))
     if not valid:

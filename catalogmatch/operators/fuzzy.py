@@ -2,43 +2,32 @@
 
 Every (name, catalog row) pair either shares a whitespace token or does not:
 
-* Pairs that share a token come from a broadcast equi-join on the token.
-  Each pair is kept only at its smallest shared token, so no de-duplicating
-  shuffle is needed, and the score is computed with native array expressions
-  plus the LCS kernel for the two token differences.
+* Pairs that share a token come from an equi-join on the token.  Each pair is
+  kept only at its smallest shared token, so no de-duplicating shuffle is
+  needed, and is scored in Arrow batches.
 * Pairs that share no token score ``200 * LCS / (la + lb)`` on the two
-  space-joined token sets.  They are scored by probing a catalog index that
-  every executor builds once from a broadcast, size-checked copy of the
-  catalog: a length band, a character-multiset bound and a bit-parallel LCS,
-  vectorised over the catalog for each name.  A catalog too large to broadcast
-  falls back to a length-band equi-join evaluated in Spark.
-
-Names are hash-partitioned before the join so the work spreads over all
-tasks; the best row per name is a ``max_by`` aggregate with partial
-aggregation.
+  space-joined token sets.  Both sides are dealt into blocks of bounded size
+  and every block of names meets every block of rows once, as one group.
+  Within a group a length band and a character-multiset bound leave few pairs
+  for the bit-parallel LCS.
+
+The best row per name is a ``max_by`` aggregate with partial aggregation.
 """
 
 from __future__ import annotations
 
-import uuid
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalogmatch.functions.similarity import (
-    CatalogProbe,
-    char_tags,
-    lcs_udf,
-    ratio,
-    token_set_score_udf,
-)
+from catalogmatch.functions.similarity import CatalogProbe, token_set_score_udf
 from catalogmatch.functions.text import token_set
+from catalogmatch.session import shared_dir
 
 DEFAULT_THRESHOLD = 72.0
 
-# Largest catalog broadcast to executors for the unshared-token probe.
-MAX_PROBE_ROWS = 500_000
+# Names and catalog rows that meet in one group when pairs without a shared token are scored.
+NAMES_PER_BLOCK, ROWS_PER_BLOCK = 500, 4_096
 
 PAIR_SCHEMA = "l_key string, r_key string, score double"
 
@@ -65,123 +54,74 @@ def _score_shared(pairs: DataFrame, threshold: float) -> DataFrame:
     return pairs.select("l_key", "r_key", score.alias("score")).where(F.col("score").isNotNull())
 
 
-def _shared_token_pairs(left: DataFrame, right: DataFrame, bounded_right: bool = True) -> DataFrame:
-    """Pairs sharing a token, each kept once at its smallest shared token.
-
-    A bounded right side (the catalog) is broadcast; an unbounded one is left
-    to the planner, which broadcasts it only under its size threshold.
-    """
+def _shared_token_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pairs sharing a token, each kept once at its smallest shared token."""
     lt = left.select("l_key", "l_tokens", "l_text", F.explode("l_tokens").alias("_tok"))
     rt = right.select("r_key", "r_tokens", "r_text", F.explode("r_tokens").alias("_tok"))
-    joined = lt.join(F.broadcast(rt) if bounded_right else rt, "_tok")
     first_shared = F.array_min(F.array_intersect("l_tokens", "r_tokens"))
-    return joined.where(F.col("_tok") == first_shared).drop("_tok")
+    return lt.join(rt, "_tok").where(F.col("_tok") == first_shared).drop("_tok")
 
 
-def _probe_rows(right: DataFrame) -> list[tuple[str, str, int]] | None:
-    """The catalog side as plain rows for the probe, or None if too large."""
-    rows = (
-        right.select("r_key", "r_text", F.coalesce(F.col("r_ordinal"), F.lit(0)).cast("long"))
-        .limit(MAX_PROBE_ROWS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_PROBE_ROWS:
-        return None
-    return [(r[0], r[1], r[2]) for r in rows]
-
-
-_probes: dict[str, CatalogProbe] = {}
-
-
-def _unshared_by_probe(left: DataFrame, rows: list[tuple[str, str, int]], threshold: float,
-                       top_k: int | None) -> DataFrame:
-    spark = left.sparkSession
-    shared_rows = spark.sparkContext.broadcast(rows)
-    bid = uuid.uuid4().hex
-    t = float(threshold)
-
-    def run(batches):
-        # The index is cached in the worker's module state, built once per broadcast.
-        from catalogmatch.operators import fuzzy as module
-
-        probe = module._probes.get(bid)
-        if probe is None:
-            probe = CatalogProbe(shared_rows.value)
-            module._probes.clear()
-            module._probes[bid] = probe
-        for batch in batches:
-            keys = batch.column(0).to_pylist()
-            texts = batch.column(1).to_pylist()
-            out_l, out_r, out_s = [], [], []
-            for k, text in zip(keys, texts):
-                idx, scores = probe.score(text or "", t, top_k)
-                if idx.size:
-                    out_l.extend([k] * idx.size)
-                    out_r.extend(probe.keys[idx].tolist())
-                    out_s.extend(scores.tolist())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(out_l, pa.string()), pa.array(out_r, pa.string()), pa.array(out_s, pa.float64())],
-                names=["l_key", "r_key", "score"],
-            )
-
-    return left.select("l_key", "l_text").mapInArrow(run, PAIR_SCHEMA)
-
-
-def _unshared_by_band_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
-    """Unshared pairs reaching ``threshold`` with a length-band equi-join in Spark."""
-    t = float(threshold)
-    lhs = left.select("l_key", "l_tokens", "l_text", F.length("l_text").alias("l_len"),
-                      char_tags(F.col("l_text")).alias("l_tags"))
-    rhs = right.select("r_key", "r_tokens", "r_text", F.length("r_text").alias("r_len"),
-                       char_tags(F.col("r_text")).alias("r_tags"))
-    lo = F.floor(F.col("l_len") * F.lit(t / (200.0 - t))).cast("int")
-    hi = F.ceil(F.col("l_len") * F.lit((200.0 - t) / t)).cast("int")
-    lt = lhs.where(F.col("l_len") > 0).select("*", F.explode(F.sequence(lo, hi)).alias("_len"))
-    joined = lt.join(rhs.where(F.col("r_len") > 0), F.col("_len") == F.col("r_len"))
-    total = F.col("l_len") + F.col("r_len")
-    overlap = F.size(F.array_intersect("l_tags", "r_tags"))
-    cands = joined.where(
-        (F.size(F.array_intersect("l_tokens", "r_tokens")) == 0)
-        & (F.lit(200.0) * F.least("l_len", "r_len") >= F.lit(t) * total)
-        & (ratio(total - F.lit(2) * overlap, total) >= F.lit(t))
-    )
-    scored = cands.withColumn("_lcs", lcs_udf(F.col("l_text"), F.col("r_text")))
-    score = ratio(total - F.lit(2) * F.col("_lcs"), total)
-    return scored.select("l_key", "r_key", score.alias("score")).where(
-        (F.col("score") >= F.lit(t)) & (F.col("score") > 0)
-    )
+def _unshared_pairs(left: DataFrame, right: DataFrame, threshold: float, top_k: int | None) -> DataFrame:
+    """Scored pairs without a shared token that reach ``threshold``.
+
+    With ``top_k`` each group returns only its best rows per name, which
+    include the best of all.
+    """
+    left_blocks = -(-left.count() // NAMES_PER_BLOCK) or 1
+    right_blocks = -(-right.count() // ROWS_PER_BLOCK) or 1
+
+    def block(key: str, blocks: int):
+        return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
+
+    def every(blocks: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
+    names = left.select("l_key", "l_text", block("l_key", left_blocks).alias("_l"), every(right_blocks).alias("_r"))
+    rows = right.select("r_key", "r_text", F.coalesce("r_ordinal", F.lit(0)).cast("long").alias("r_ordinal"),
+                        every(left_blocks).alias("_l"), block("r_key", right_blocks).alias("_r"))
+    # A stated number of partitions is not coalesced, so the scoring stays spread over all tasks.
+    tasks = min(left_blocks * right_blocks, 4 * _partitions(left))
 
-def similarity_join(left: DataFrame, right: DataFrame, threshold: float, partitions: int | None = None,
-                    top_k_unshared: int | None = None, bounded_right: bool = True) -> DataFrame:
+    def score(names: pa.Table, rows: pa.Table) -> pa.Table:
+        probe = CatalogProbe(list(zip(*(rows[c].to_pylist() for c in ("r_key", "r_text", "r_ordinal")))))
+        out_l, out_r, out_s = [], [], []
+        for key, text in zip(names["l_key"].to_pylist(), names["l_text"].to_pylist()):
+            found, scores = probe.score(text or "", threshold, top_k)
+            out_l.extend([key] * found.size)
+            out_r.extend(probe.keys[found].tolist())
+            out_s.extend(scores.tolist())
+        return pa.table({"l_key": pa.array(out_l, pa.string()), "r_key": pa.array(out_r, pa.string()),
+                         "score": pa.array(out_s, pa.float64())})
+
+    def groups(side: DataFrame):
+        return side.repartition(tasks, "_l", "_r").groupBy("_l", "_r")
+
+    return groups(names).cogroup(groups(rows)).applyInArrow(score, PAIR_SCHEMA)
+
+
+def _written_once(side: DataFrame) -> DataFrame:
+    """A side of the join in the shared folder, dealt evenly, as several plans read it."""
+    shared_dir(side.sparkSession)
+    return side.repartition(_partitions(side)).checkpoint()
+
+
+def similarity_join(left: DataFrame, right: DataFrame, threshold: float, top_k_unshared: int | None = None) -> DataFrame:
     """``(l_key, r_key, score)`` for every pair with ``score >= threshold`` and ``score > 0``.
 
     ``left`` and ``right`` come from :func:`prepare_side` with prefixes ``l``
-    and ``r``; ``right`` must carry ``r_ordinal`` and is the bounded side.
-    With ``top_k_unshared`` the unshared pairs are cut to the best per name
-    (used for top-k reports, where ``threshold`` may be 0).  ``bounded_right``
-    says the right side is a fixed-size dimension that may be broadcast.
+    and ``r``; ``right`` must carry ``r_ordinal``.  With ``top_k_unshared``
+    pairs without a shared token are cut to the best per name, by score then
+    ordinal (for top-k reports, where ``threshold`` may be 0).
     """
-    if partitions:
-        # Round-robin, not by key: a key repartition right after the distinct
-        # that built ``left`` is dropped as redundant, and the distinct's own
-        # shuffle is then coalesced by AQE to a few tasks, which would leave
-        # the Python scoring on a few cores.  A numbered round-robin shuffle is
-        # kept and never coalesced.
-        left = left.repartition(partitions)
-    shared = _score_shared(_shared_token_pairs(left, right, bounded_right), threshold)
-    rows = _probe_rows(right)
-    if rows is not None:
-        unshared = _unshared_by_probe(left, rows, threshold, top_k_unshared)
-    else:
-        if threshold <= 0:
-            raise ValueError("a catalog this large needs a positive threshold")
-        unshared = _unshared_by_band_join(left, right, threshold)
+    left = _written_once(left)
+    shared = _score_shared(_shared_token_pairs(left, right), threshold)
+    unshared = _unshared_pairs(left, right, float(threshold), top_k_unshared)
     return shared.unionByName(unshared).where(F.col("score") > 0)
 
 
 def catalog_side(catalog: DataFrame) -> DataFrame:
-    """Catalog rows with a name, prepared as the bounded side of the join."""
+    """Catalog rows with a name, prepared as the right side of the join."""
     return prepare_side(
         catalog.where(F.col("product_name").isNotNull()),
         "product_id", "product_name", "r",
@@ -199,7 +139,7 @@ def _name_side(names: DataFrame) -> DataFrame:
 
 def _with_catalog(hits: DataFrame, right: DataFrame) -> DataFrame:
     attrs = right.select("r_key", "r_product_name", "r_category", "r_npk_analysis", "r_ordinal")
-    return hits.join(F.broadcast(attrs), "r_key")
+    return hits.join(attrs, "r_key")
 
 
 def fuzzy_match(names: DataFrame, catalog: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -209,7 +149,7 @@ def fuzzy_match(names: DataFrame, catalog: DataFrame, threshold: float = DEFAULT
     the lowest catalog ordinal.
     """
     right = catalog_side(catalog)
-    hits = similarity_join(_name_side(names), right, threshold, _partitions(names))
+    hits = similarity_join(_name_side(names), right, threshold)
     best = _with_catalog(hits, right).groupBy("l_key").agg(
         F.max_by(
             F.struct("score", "r_product_name", "r_key", "r_category", "r_npk_analysis"),
@@ -229,18 +169,18 @@ def fuzzy_match(names: DataFrame, catalog: DataFrame, threshold: float = DEFAULT
 
 def best_scores(names: DataFrame, catalog: DataFrame, floor: float) -> DataFrame:
     """Highest score per name over the catalog, for names whose best reaches ``floor``."""
-    hits = similarity_join(_name_side(names), catalog_side(catalog), floor, _partitions(names))
+    hits = similarity_join(_name_side(names), catalog_side(catalog), floor)
     return hits.groupBy(F.col("l_key").alias("raw_product_name")).agg(F.max("score").alias("best"))
 
 
 def top_candidates(names: DataFrame, catalog: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` best catalog rows per name with a positive score, by score then ordinal.
 
-    Shared-token pairs are all scored; the probe returns only the best ``k``
-    unshared rows per name, which is enough for an exact top ``k``.
+    Shared-token pairs are all scored; of the others the best ``k`` of each
+    block are enough for an exact top ``k``.
     """
     right = catalog_side(catalog)
-    hits = similarity_join(_name_side(names), right, 0.0, _partitions(names), top_k_unshared=k)
+    hits = similarity_join(_name_side(names), right, 0.0, top_k_unshared=k)
     ranked = _with_catalog(hits, right).withColumn(
         "rank",
         F.row_number().over(Window.partitionBy("l_key").orderBy(F.desc("score"), F.asc("r_ordinal"))),
@@ -259,7 +199,7 @@ def similar_catalog_names(catalog: DataFrame, threshold: float = 95.0) -> DataFr
     named = catalog.where(F.col("product_name").isNotNull())
     left = prepare_side(named, "product_id", "product_name", "l")
     right = catalog_side(catalog)
-    hits = similarity_join(left, right, threshold, _partitions(catalog))
+    hits = similarity_join(left, right, threshold)
     names = named.select("product_id", "product_name")
     return (
         hits.where(F.col("l_key") < F.col("r_key"))
@@ -271,18 +211,25 @@ def similar_catalog_names(catalog: DataFrame, threshold: float = 95.0) -> DataFr
     )
 
 
-def name_similarity_pairs(names: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of distinct names (``name_a < name_b``) scoring at least ``threshold``.
+def spelling_links(names: DataFrame, threshold: float) -> DataFrame:
+    """Links ``(src, dst)`` that connect all names whose pairs score at least ``threshold``.
 
-    Both sides are the same set of names; the right side is probed as a
-    broadcast index, so it must be bounded (unmatched names after
-    resolution).
+    A name of one word scores 100 with every name that holds the word, so all
+    of these are linked to it directly and the pairs among them are left out:
+    the connected components are the same.
     """
-    distinct = names.select("raw_product_name").distinct()
-    left = prepare_side(distinct, "raw_product_name", "raw_product_name", "l")
-    right = prepare_side(distinct.withColumn("ordinal", F.lit(0).cast("long")),
-                         "raw_product_name", "raw_product_name", "r", keep=["ordinal"])
-    hits = similarity_join(left, right, threshold, _partitions(names), bounded_right=False)
-    return hits.where(F.col("l_key") < F.col("r_key")).select(
-        F.col("l_key").alias("name_a"), F.col("r_key").alias("name_b"), "score"
-    )
+    side = _written_once(_name_side(names))
+    words = side.select("l_key", "l_tokens", "l_text", F.explode("l_tokens").alias("_tok"))
+    single = side.where(F.size("l_tokens") == 1).groupBy(F.col("l_tokens")[0].alias("_tok")).agg(F.min("l_key").alias("dst"))
+    direct = words.join(single, "_tok").select(F.col("l_key").alias("src"), "dst").where("src != dst")
+
+    other = words.join(single, "_tok", "left_anti")
+    right = other.withColumnsRenamed({c: c.replace("l_", "r_") for c in ("l_key", "l_tokens", "l_text")})
+    first_shared = F.array_min(F.array_intersect("l_tokens", "r_tokens"))
+    pairs = other.join(right, "_tok").where((F.col("l_key") < F.col("r_key")) & (F.col("_tok") == first_shared))
+    # Dealt anew, so that the pairs of a frequent word are scored by many tasks.
+    shared = _score_shared(pairs.select("l_key", "l_text", "r_key", "r_text").repartition(4 * _partitions(side)), threshold)
+
+    rows = side.select(F.col("l_key").alias("r_key"), F.col("l_text").alias("r_text"), F.lit(0).alias("r_ordinal"))
+    unshared = _unshared_pairs(side, rows, float(threshold), None).where("l_key < r_key")
+    return direct.unionByName(shared.unionByName(unshared).select(F.col("l_key").alias("src"), F.col("r_key").alias("dst")))

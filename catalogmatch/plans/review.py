@@ -22,6 +22,11 @@ DECISION_SCHEMA = (
     "category string, reviewed_at timestamp"
 )
 
+OPEN_ITEM_SCHEMA = (
+    "position bigint, feature_id string, raw_product_name string, flow_published_at timestamp, "
+    "queued_at timestamp, run_id string"
+)
+
 ACTION_PREFERENCE = {"accept": 3, "junk": 2, "skip": 1}
 
 DEFAULT_AS_OF = dt.datetime(2025, 11, 1, tzinfo=dt.timezone.utc)
@@ -67,9 +72,12 @@ GROUP BY 1
 """
 
 
-def read_decisions(spark: SparkSession, path: str) -> DataFrame:
-    """Decision files exported by the review page, read with a fixed schema."""
-    return spark.read.schema(DECISION_SCHEMA).option("multiLine", True).json(path)
+def read_decisions(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Decision files exported by the review page, read with a fixed schema.
+
+    ``multi_line`` says that each file is one array; else each line is a decision.
+    """
+    return spark.read.schema(DECISION_SCHEMA).option("multiLine", multi_line).json(path)
 
 
 def _preference() -> F.Column:
@@ -117,6 +125,57 @@ def unmatched_decisions(queue: DataFrame, decisions: DataFrame) -> DataFrame:
     return decisions.join(queue.select(*KEY).distinct(), KEY, "left_anti")
 
 
+def decision_outcomes(queue: DataFrame, decisions: DataFrame) -> DataFrame:
+    """What became of each distinct decision, and how many open queue rows it closes.
+
+    ``orphan``: no queue row has the item; ``superseded``: another decision on
+    the item counts; ``no_effect``: a skip or a nameless accept;
+    ``already_closed``: none of the item's rows is open; else ``closed``.
+    """
+    order = F.struct("reviewed_at", _preference().alias("p"), "normalized_name", "category")
+    unique = decisions.groupBy(*KEY, "action", "normalized_name", "category", "reviewed_at").agg(F.count(F.lit(1)).alias("copies"))
+    winners = unique.groupBy(*KEY).agg(F.max(order).alias("_winner"))
+    items = queue.groupBy(*KEY).agg(F.count_if(~F.col("resolved")).alias("_open"))
+    named = F.coalesce(strip_ws(F.col("normalized_name")), F.lit("")) != ""
+    effective = (F.col("action") == "junk") | ((F.col("action") == "accept") & named)
+    outcome = (
+        F.when(F.col("_open").isNull(), "orphan")
+        .when(~order.eqNullSafe(F.col("_winner")), "superseded")
+        .when(~effective, "no_effect")
+        .when(F.col("_open") == 0, "already_closed")
+        .otherwise("closed")
+    )
+    joined = unique.join(winners, KEY).join(items, KEY, "left").withColumn("outcome", outcome)
+    closed = F.when(F.col("outcome") == "closed", F.col("_open")).otherwise(F.lit(0)).cast("long")
+    return joined.select(*unique.columns, "outcome", closed.alias("closed_rows"))
+
+
+def reviewer_scorecard(votes: DataFrame) -> DataFrame:
+    """Per reviewer, their votes by action and how often other reviewers of the same items agree.
+
+    A reviewer's last vote on an item counts.  Agreeing pairs are counted from
+    the sizes of the groups that gave one answer, not listed.
+    """
+    last = F.max_by(F.struct("action", "normalized_name", "reviewed_at"),
+                    F.struct("reviewed_at", _preference().alias("p"), "normalized_name"))
+    cast = votes.groupBy(*KEY, "reviewer_id").agg(last.alias("v")).select(*KEY, "reviewer_id", "v.*")
+    name = F.upper(F.coalesce(strip_ws(F.col("normalized_name")), F.lit("")))
+    cast = cast.withColumn("_answer", F.when(F.col("action") == "accept", name).otherwise(F.lit("")))
+    votes_on = F.count(F.lit(1)).over(Window.partitionBy(*KEY))
+    same = F.count(F.lit(1)).over(Window.partitionBy(*KEY, "action", "_answer"))
+    counted = cast.select("reviewer_id", "action", "reviewed_at", (votes_on - 1).alias("_others"), (same - 1).alias("_agreeing"))
+    return counted.groupBy("reviewer_id").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count_if(F.col("action") == "accept").alias("accepts"),
+        F.count_if(F.col("action") == "junk").alias("junks"),
+        F.count_if(F.col("action") == "skip").alias("skips"),
+        F.count_distinct(F.to_date("reviewed_at")).alias("active_days"),
+        F.sum("_others").alias("compared"),
+        F.sum("_agreeing").alias("agreeing"),
+        F.try_divide(F.sum("_agreeing"), F.sum("_others")).alias("agreement"),
+    )
+
+
 def promote_accepted_reviews(decisions: DataFrame, aliases: DataFrame) -> DataFrame:
     """New alias rows from accepted decisions whose text no alias key covers yet."""
     accepts = winning_decisions(decisions).where(
@@ -143,7 +202,7 @@ def promoted_alias_rows(promoted: DataFrame, aliases: DataFrame) -> DataFrame:
     driver.
     """
     base = aliases.agg(F.max("id")).first()[0] or 0
-    ranked = promoted.withColumn("_n", F.row_number().over(Window.orderBy("lookup_key")))
+    ranked = global_positions(promoted, [F.asc("lookup_key")], "_n")
     return ranked.select(
         (F.lit(base) + F.col("_n")).cast("int").alias("id"),
         "raw_text",
@@ -169,7 +228,7 @@ def open_review_items(queue: DataFrame) -> DataFrame:
 
 def export_open_items(queue: DataFrame, path: str) -> None:
     """Write the open items as JSON lines for the review page, to a new folder ``path``."""
-    open_review_items(queue).write.json(path)
+    open_review_items(queue).write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
 
 
 def review_queue_collapsed(queue: DataFrame) -> DataFrame:

@@ -142,3 +142,21 @@ def late_row_report(late: DataFrame) -> DataFrame:
         F.col("id").alias("feature_id"), "grower_id", "flow_published_at", "received_at",
         lag_seconds("received_at", "flow_published_at").alias("lag_seconds"),
     )
+
+
+def quarantine_clearance(checked: DataFrame) -> DataFrame:
+    """Per record with a bad payload, when a valid version landed after the last bad one.
+
+    ``checked`` holds all source rows with ``reason``, null where the payload
+    is valid.
+    """
+    bad = checked.where("reason IS NOT NULL").groupBy(F.col("id").alias("feature_id")).agg(
+        F.count(F.lit(1)).alias("bad_rows"),
+        F.max("received_at").alias("last_bad_received_at"),
+        F.min_by("reason", F.struct(-F.unix_micros("received_at"), F.col("reason"))).alias("last_reason"),
+    )
+    valid = checked.where("reason IS NULL").select(F.col("id").alias("feature_id"), "received_at")
+    cleared = valid.join(bad, "feature_id").where("received_at > last_bad_received_at").groupBy("feature_id").agg(
+        F.min("received_at").alias("cleared_at")
+    )
+    return bad.join(cleared, "feature_id", "left")

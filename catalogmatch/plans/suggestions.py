@@ -4,10 +4,10 @@
   threshold reuse the token-set similarity join.
 * Near-duplicate catalog names are the same join of the catalog with itself.
 * Spelling-variant clusters are connected components of a similarity graph,
-  found by iterative minimum-label propagation, checkpointed every round.
+  found by alternating large-star and small-star steps.
 * Category guesses take the label of the most similar resolved name (the
-  same similarity join), else a multinomial naive Bayes model over word
-  prefixes, trained and applied with grouped aggregates and joins.
+  same similarity join), else a multinomial naive Bayes model over parts
+  of words, trained and applied with grouped aggregates and joins.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from catalogmatch.functions.ordering import global_positions
 from catalogmatch.functions.text import strip_ws, tokens
-from catalogmatch.operators.fuzzy import _partitions, best_scores, name_similarity_pairs, prepare_side, similarity_join
+from catalogmatch.operators.fuzzy import best_scores, prepare_side, similarity_join, spelling_links
+from catalogmatch.session import shared_dir
 
 SWEEP_THRESHOLDS = list(range(50, 101, 5))
 CLUSTER_THRESHOLD = 90.0
@@ -58,46 +59,45 @@ def _edges_same_upper(names: DataFrame) -> DataFrame:
     )
 
 
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node in its neighbourhood."""
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    smallest = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("root"))
+    return both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("root").alias("v")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    smallest = links.groupBy("u").agg(F.min("v").alias("root"))
+    moved = links.join(smallest, "u").where("v != root").select(F.col("v").alias("u"), F.col("root").alias("v"))
+    return moved.unionByName(smallest.withColumnRenamed("root", "v")).distinct()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)`` where component is the smallest node reachable from it.
 
-    Each round gives every node the smallest label among itself and its
-    neighbours; rounds repeat until no label changes.  Only nodes with edges
-    take part; the others are their own component.  Labels are checkpointed
-    to the shared folder after every round so lineage stays short.
+    Large-star and small-star steps alternate until the links no longer
+    change; then each links a node to its component.  The links are
+    checkpointed to the shared folder after every round.
     """
-    from catalogmatch.session import shared_dir
-
     shared_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    # The edges never change: partition them by source once, so every round
-    # shuffles only the labels to meet them.
-    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    both = both.where(F.col("src") != F.col("dst")).distinct().repartition(parts, "src").checkpoint(eager=True)
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
+    links = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).where("u != v").distinct().checkpoint()
+    before = None
     while True:
-        incoming = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.min("label").alias("cand")
-        )
-        updated = labels.join(incoming, "node").select(
-            "node", F.least("label", "cand").alias("label"), (F.col("cand") < F.col("label")).alias("_changed")
-        ).checkpoint(eager=True)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("node", "label")
-        if not changed:
+        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if now == before:
             break
-    alone = nodes.join(labels, "node", "left_anti").withColumn("label", F.col("node"))
-    return labels.unionByName(alone).withColumnRenamed("label", "component")
+        before = now
+        links = _small_star(_large_star(links)).checkpoint()
+    return nodes.join(links, nodes.node == links.u, "left").select("node", F.coalesce("v", "node").alias("component"))
 
 
 def unmatched_name_clusters(unmatched: DataFrame, threshold: float = CLUSTER_THRESHOLD) -> DataFrame:
     """Cluster unmatched names that differ only in case or score at least ``threshold``."""
-    per_name = unmatched.groupBy("raw_product_name").agg(F.count(F.lit(1)).alias("candidates"))
+    shared_dir(unmatched.sparkSession)
+    per_name = unmatched.groupBy("raw_product_name").agg(F.count(F.lit(1)).alias("candidates")).checkpoint()
     names = per_name.select("raw_product_name")
-    similar = name_similarity_pairs(names, threshold).select(
-        F.col("name_a").alias("src"), F.col("name_b").alias("dst")
-    )
-    edges = _edges_same_upper(names).unionByName(similar)
+    edges = _edges_same_upper(names).unionByName(spelling_links(names, threshold))
     comps = connected_components(names.select(F.col("raw_product_name").alias("node")), edges)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (
@@ -107,13 +107,16 @@ def unmatched_name_clusters(unmatched: DataFrame, threshold: float = CLUSTER_THR
     )
 
 
-def word_prefixes(text: F.Column) -> F.Column:
-    """The first four letters of each upper-cased whitespace token, repeats kept.
+def word_parts(text: F.Column) -> F.Column:
+    """All runs of four letters in each upper-cased word, repeats kept; a shorter word is one part.
 
-    Prefixes survive most typos and suffixes (rates, formulations), which is
-    what tells product families apart.
+    Most of them survive a typo or another suffix.
     """
-    return F.transform(tokens(F.upper(text)), lambda t: F.substring(t, 1, 4))
+    def parts(word):
+        last = F.greatest(F.length(word) - 3, F.lit(1))
+        return F.transform(F.sequence(F.lit(1), last), lambda i: F.substr(word, i, F.lit(4)))
+
+    return F.flatten(F.transform(tokens(F.upper(text)), parts))
 
 
 def naive_bayes_train(labelled: DataFrame) -> tuple[DataFrame, dict[str, tuple[float, float]]]:
@@ -122,7 +125,7 @@ def naive_bayes_train(labelled: DataFrame) -> tuple[DataFrame, dict[str, tuple[f
     Labels are a small fixed vocabulary of categories, so their statistics are
     brought to the driver; the gram table stays distributed.
     """
-    grams = labelled.select("label", F.explode(word_prefixes(F.col("raw_product_name"))).alias("gram"))
+    grams = labelled.select("label", F.explode(word_parts(F.col("raw_product_name"))).alias("gram"))
     counts = grams.groupBy("gram", "label").agg(F.count(F.lit(1)).alias("c"))
     vocab = counts.select("gram").distinct().count()
     per_label = {r[0]: r[1] for r in counts.groupBy("label").agg(F.sum("c")).collect()}
@@ -138,7 +141,7 @@ def naive_bayes_train(labelled: DataFrame) -> tuple[DataFrame, dict[str, tuple[f
 
 def naive_bayes_predict(names: DataFrame, weights: DataFrame, stats: dict[str, tuple[float, float]]) -> DataFrame:
     """The most likely label per name (ties to the smallest label)."""
-    grams = names.select("raw_product_name", F.explode(word_prefixes(F.col("raw_product_name"))).alias("gram"))
+    grams = names.select("raw_product_name", F.explode(word_parts(F.col("raw_product_name"))).alias("gram"))
     sizes = grams.groupBy("raw_product_name").agg(F.count(F.lit(1)).alias("_n"))
     hit = grams.join(weights, "gram")
     labels = sorted(stats)
@@ -176,7 +179,7 @@ def category_guess_for_unmatched(decisions: DataFrame, unmatched: DataFrame, hol
     Labels are learned from names the cascade resolved.  A name takes the
     label of its most similar labelled name (token-set score at least 70);
     names with no such neighbour fall back to a multinomial naive Bayes model
-    over word prefixes.
+    over parts of words.
     """
     cat = F.lower(F.col("category"))
     labelled = (

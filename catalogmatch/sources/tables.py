@@ -17,6 +17,7 @@ WATERMARKS = "pipeline_watermark"
 RUN_LOG = "run_log"
 REVIEW_QUEUE = "review_queue"
 REVIEW_DECISIONS = "review_decisions"
+REVIEW_VOTES = "review_votes"
 
 COLUMNS = {
     SOURCE: ["id", "grower_id", "flow_published_at", "received_at", "features"],
@@ -34,6 +35,7 @@ COLUMNS = {
         "resolved", "resolved_at", "resolved_by", "resolution_note",
     ],
     REVIEW_DECISIONS: ["feature_id", "raw_product_name", "action", "normalized_name", "category", "reviewed_at"],
+    REVIEW_VOTES: ["feature_id", "raw_product_name", "reviewer_id", "action", "normalized_name", "reviewed_at"],
 }
 
 
