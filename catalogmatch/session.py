@@ -51,13 +51,15 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state, set up if the session has none.
 
-    A cluster names it in ``spark.checkpoint.dir``; only when that is unset, as
-    on a single machine or in tests, a fresh local folder is created and set.
+    A cluster must name it in ``spark.checkpoint.dir``, as its executors share
+    no local folder; a local session without one gets a fresh local folder.
     """
     import tempfile
 
     root = checkpoint_root(spark)
     if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="catalogmatch-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
