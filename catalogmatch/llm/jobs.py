@@ -68,11 +68,11 @@ def encode_and_decode(spark: SparkSession, folder: str, vocabulary: str | None =
     ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
     tokenizer = tokens.Tokenizer(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoded = tokenizer.encode(table(spark, folder, "documents"), keep=["doc_id"])
+    encoded = tokenizer.encode(table(spark, folder, "documents"), keep=["doc_id"], decoded="decoded")
     ids = F.array_join(F.col("tokens").cast("array<string>"), ",")
     return encoded.select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("tokens")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

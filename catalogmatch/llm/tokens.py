@@ -81,11 +81,18 @@ class TokenAutomaton:
             self.added.setdefault(first << 32 | second, when)
             if self.born[merged] < 0:
                 self.born[merged], self.left[merged], self.right[merged] = when, first, second
-        #: Length of the longest token with these first three bytes, or of so many as it has.
+        #: Length of the longest token with these first four bytes, or of so many as it has.
         self.reach: dict[bytes, int] = {}
-        for label in self.ids:
-            for size in (1, 2, 3):
-                self.reach[label[:size]] = max(self.reach.get(label[:size], 1), len(label))
+        #: Of each token, its length and the longest other token that it begins with.
+        self.length, self.shorter = [0] * size, [-1] * size
+        for label, token in self.ids.items():
+            self.length[token] = len(label)
+            for cut in range(len(label) - 1, 0, -1):
+                if label[:cut] in self.ids:
+                    self.shorter[token] = self.ids[label[:cut]]
+                    break
+            for cut in (1, 2, 3, 4):
+                self.reach[label[:cut]] = max(self.reach.get(label[:cut], 1), len(label))
         self.split = regex.compile(SPLIT).findall
         self.arcs = _Memory(self._arc, MOST_ARCS)
         self.words = _Memory(lambda word: array("i", self._path(word.encode())).tobytes(), MOST_WORDS)
@@ -108,30 +115,38 @@ class TokenAutomaton:
                 return True
         return False
 
+    def _longest(self, word: bytes, start: int) -> int:
+        """The longest token that a word goes on with; every byte is a token."""
+        size = self.reach.get(word[start : start + 4], 3)
+        while (token := self.ids.get(word[start : start + size])) is None:
+            size -= 1
+        return token
+
     def _path(self, word: bytes) -> list[int]:
         """The tokens along the only path that spells a word.
 
         From each place the longest token is tried first. Just one path leads
         to a place, so a place that proved a dead end is not entered again.
         """
-        ids, arcs, reach, end = self.ids, self.arcs, self.reach, len(word)
+        arcs, length, shorter, end = self.arcs, self.length, self.shorter, len(word)
         path: list[int] = []
-        places, tried, dead = [0], [reach.get(word[:3], end)], set()
-        while places[-1] < end:
-            start = places[-1]
-            for size in range(min(tried[-1], end - start), 0, -1):
-                token = ids.get(word[start : start + size])
-                if token is not None and start + size not in dead and (not path or arcs[path[-1] << 32 | token]):
-                    tried[-1] = size - 1
-                    path.append(token)
-                    places.append(start + size)
-                    tried.append(reach.get(word[start + size : start + size + 3], end))
-                    break
+        start, last, dead = 0, -1, set()
+        token = self._longest(word, 0)
+        while True:
+            while token >= 0 and (start + length[token] in dead or last >= 0 and not arcs[last << 32 | token]):
+                token = shorter[token]
+            if token >= 0:
+                path.append(token)
+                start, last = start + length[token], token
+                if start == end:
+                    return path
+                token = self._longest(word, start)
             else:
-                dead.add(places.pop())
-                tried.pop()
-                path.pop()
-        return path
+                dead.add(start)
+                token = path.pop()
+                start -= length[token]
+                last = path[-1] if path else -1
+                token = shorter[token]
 
     def encode(self, text: str) -> bytes:
         """Token ids as 32-bit integers."""
@@ -148,6 +163,10 @@ class TokenAutomaton:
         ends = np.cumsum([0, *map(len, found)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
+    def decode_all(self, tokens: pa.ListArray) -> pa.Array:
+        """The text of each row of ids; null stays null."""
+        return pa.array([self.decode(row.values.to_numpy().tolist()) if row.is_valid else None for row in tokens], pa.string())
+
 
 @lru_cache(maxsize=1)
 def automaton_of(definition: str) -> TokenAutomaton:
@@ -163,15 +182,22 @@ class Tokenizer:
             self.definition = spark.sparkContext.broadcast(file.read())
         session.ship_package(spark)
 
-    def encode(self, documents: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    def encode(self, documents: DataFrame, text: str = "text", keep: list[str] | None = None, decoded: str | None = None) -> DataFrame:
         """Add ``tokens``, the ids of each text; a null or empty text has none.
 
-        A special token's own text becomes that token. ``keep`` names the
-        columns to return beside it, all by default; a column named ``tokens``
-        is replaced.
+        A special token's own text becomes that token. With ``decoded``, a
+        column of that name gets the text that the ids decode to, worked out
+        where the ids are. ``keep`` names the columns to return beside them,
+        all by default; a column named like a new one is replaced.
         """
         definition = self.definition
-        return with_columns(documents, text, "tokens array<int>", lambda t: {"tokens": automaton_of(definition.value).encode_all(t)}, keep)
+
+        def run(texts: pa.LargeStringArray) -> dict:
+            automaton = automaton_of(definition.value)
+            found = automaton.encode_all(texts)
+            return {"tokens": found} | ({decoded: automaton.decode_all(found)} if decoded else {})
+
+        return with_columns(documents, text, "tokens array<int>" + (f", `{decoded}` string" if decoded else ""), run, keep)
 
     def decode(self, tokens: Column) -> Column:
         """The text of an array of token ids; null stays null."""
@@ -179,9 +205,6 @@ class Tokenizer:
 
         @F.arrow_udf("string")
         def text_of(ids: pa.Array) -> pa.Array:
-            automaton = automaton_of(definition.value)
-            automaton.words.clear()  # a process that decodes now may have encoded before
-            decode = automaton.decode
-            return pa.array([None if not row.is_valid else decode(row.values.to_numpy(zero_copy_only=False).tolist()) for row in ids], pa.string())
+            return automaton_of(definition.value).decode_all(ids)
 
         return text_of(tokens)

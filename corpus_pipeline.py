@@ -50,8 +50,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     ``TOKENIZER_DIR`` names.
     """
     tokenizer = tokens.Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoded = tokenizer.encode(docs, keep=["doc_id", "lang", "source"])
-    return encoded.withColumn("n_tokens", F.size("tokens")).withColumn("text", tokenizer.decode(F.col("tokens")))
+    return tokenizer.encode(docs, keep=["doc_id", "lang", "source"], decoded="text").withColumn("n_tokens", F.size("tokens"))
 
 
 STAGES = [

@@ -40,9 +40,10 @@ def test_equals_the_library_on_invented_texts(library, automaton):
 def test_documents(spark, odd, library):
     tokenizer = Tokenizer(spark, PATH)
     docs = spark.read.parquet(f"{odd}/documents.parquet").withColumnRenamed("lang", "tokens")
-    found = tokenizer.encode(docs)
-    assert sorted(found.columns) == sorted(docs.columns)
-    rows = found.select("text", "tokens", tokenizer.decode(found.tokens).alias("again")).collect()
+    found = tokenizer.encode(docs, decoded="Source")
+    assert sorted(c.lower() for c in found.columns) == sorted(docs.columns)
+    rows = found.select("text", "tokens", "Source", tokenizer.decode(found.tokens).alias("again")).collect()
+    assert all(r.again == r.Source for r in rows)
     want = library.encode_batch([r.text or "" for r in rows], add_special_tokens=False)
     assert all(r.tokens == w.ids and r.again == (r.text or "") for r, w in zip(rows, want, strict=True))
     assert tokenizer.encode(docs.limit(0)).count() == 0
