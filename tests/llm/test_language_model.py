@@ -58,15 +58,23 @@ ROWS = [
 ]
 
 
-@pytest.mark.parametrize("word_share", [1e-6, 0.02, 1.0])
-def test_equals_direct_evaluation(spark, monkeypatch, word_share):
+@pytest.mark.parametrize(("word_share", "sequence_share"), [(1e-6, 1e-6), (0.02, 0.01), (1.0, 1.0)])
+def test_equals_direct_evaluation(spark, monkeypatch, word_share, sequence_share):
     monkeypatch.setattr(language_model, "WORD_SHARE", word_share)
+    monkeypatch.setattr(language_model, "SEQUENCE_SHARE", sequence_share)
     df = spark.createDataFrame([(k, *r, 1) for k, r in enumerate(ROWS)], "doc_id long, text string, learn boolean, score int").repartition(3)
     for r in language_scores(df, F.col("learn")).collect():
         assert (r.n_tokens, r.n_known, r.train_tokens, r.base_score) == base(ROWS, r.text)
         assert r.score == pytest.approx(partial_matching(ROWS, r.text), rel=1e-4)
 
 
+def test_rare_contexts_count_in_a_large_text(spark):
+    rows = [("the cat sat on the mat " * 3000, True), ("Žluťoučký kůň", True), ("Žluťoučký kůň", False), ("the kůň", False)]
+    df = spark.createDataFrame([(k, *r) for k, r in enumerate(rows)], "doc_id long, text string, learn boolean")
+    for r in language_scores(df, F.col("learn")).collect():
+        assert r.score == pytest.approx(partial_matching(rows, r.text), rel=1e-4)
+
+
 def test_nothing_to_learn_from_and_empty_table(spark):
     df = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     r = language_scores(df, F.lit(False)).first()
