@@ -45,7 +45,8 @@ def passes(odds: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
     ``odds`` are a word's own odds of being toxic, ``moves[i, j]`` the weight
     of state j after state i. Each pass holds, for every place, the weight of
-    the toxic state divided by that of the other one.
+    the toxic state divided by that of the other one. Odds of 0 mark free
+    places at the end of a chain, which the words before them don't depend on.
     """
     forward, backward = np.empty_like(odds), np.ones_like(odds)
     forward[:, :1] = odds[:, :1]
@@ -54,7 +55,7 @@ def passes(odds: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]
         forward[:, t] = odds[:, t] * (r * moves[1, 1] + moves[0, 1]) / (r * moves[1, 0] + moves[0, 0])
     for t in range(odds.shape[1] - 2, -1, -1):
         r = odds[:, t + 1] * backward[:, t + 1]
-        backward[:, t] = (r * moves[1, 1] + moves[1, 0]) / (r * moves[0, 1] + moves[0, 0])
+        backward[:, t] = np.where(odds[:, t + 1] > 0, (r * moves[1, 1] + moves[1, 0]) / (r * moves[0, 1] + moves[0, 0]), 1)
     return forward, backward
 
 
@@ -130,8 +131,11 @@ def _marking_bins(sample: DataFrame) -> np.ndarray:
     return marking
 
 
-def _training_chains(sample: DataFrame, marking: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One chain of each sampled document, around its first toxic word if it has one: bins and labels of the words."""
+def _training_chains(sample: DataFrame, marking: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One chain of each sampled document, around its first toxic word if it has one: bins and labels of the words.
+
+    The last array marks the places that have a word; a short text leaves some free.
+    """
 
     def cut(texts: pa.LargeStringArray) -> dict:
         words, bins = word_features(texts)
@@ -143,24 +147,24 @@ def _training_chains(sample: DataFrame, marking: np.ndarray) -> tuple[np.ndarray
         return {"chain": pa.array(chains, pa.binary())}
 
     rows = with_columns(sample, "body", "chain binary", cut, ["id", "label"]).orderBy("id").toArrow()
-    bins, labels = [], []
-    for chain, label in zip(rows["chain"].to_pylist(), rows["label"].to_pylist(), strict=True):
+    bins = np.zeros((len(rows), CHAIN, 1 + len(PREFIXES)), np.int32)
+    labels, used = np.zeros((2, len(rows), CHAIN), bool)
+    for k, (chain, label) in enumerate(zip(rows["chain"].to_pylist(), rows["label"].to_pylist(), strict=True)):
         own = np.frombuffer(chain, np.int32).reshape(-1, 1 + len(PREFIXES))
-        if len(own) == CHAIN:
-            bins.append(own)
-            labels.append(marking[own].any(axis=1) & bool(label))
-    return np.array(bins, np.int32).reshape(-1, CHAIN, 1 + len(PREFIXES)), np.array(labels, bool).reshape(-1, CHAIN)
+        bins[k, : len(own)], used[k, : len(own)] = own, True
+        labels[k, : len(own)] = marking[own].any(axis=1) & bool(label)
+    return bins, labels, used
 
 
-def fit_field(bins: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
-    """Maximise the likelihood of labelled chains by gradient steps, each weight with a rate of its own."""
+def fit_field(bins: np.ndarray, toxic: np.ndarray, used: np.ndarray) -> ToxicityModel:
+    """Maximise the likelihood of labelled chains by gradient steps, each weight with a rate of its own; only ``used`` places count."""
     weights, constant, log_moves = np.zeros(BINS), -3.0, np.zeros((2, 2))
     past, past_constant, past_moves = np.full(BINS, 1e-8), 1e-8, np.full((2, 2), 1e-8)
     flat, count = bins.reshape(-1, bins.shape[-1]), max(1, int(toxic.sum()))
-    before, after = toxic[:, :-1], toxic[:, 1:]
-    counted = np.array([[(~before & ~after).sum(), (~before & after).sum()], [(before & ~after).sum(), (before & after).sum()]])
-    for _ in range(STEPS if len(bins) else 0):
-        odds = np.exp(np.clip(weights[flat].sum(axis=1) + constant, -30, 30)).reshape(toxic.shape)
+    before, after, moved = toxic[:, :-1], toxic[:, 1:], used[:, 1:]
+    counted = np.array([[(a & b & moved).sum() for b in (~after, after)] for a in (~before, before)])
+    for _ in range(STEPS if used.any() else 0):
+        odds = np.exp(np.clip(weights[flat].sum(axis=1) + constant, -30, 30)).reshape(toxic.shape) * used
         moves = np.exp(log_moves)
         forward, backward = passes(odds, moves)
         chance = forward * backward / (1 + forward * backward)
@@ -173,7 +177,7 @@ def fit_field(bins: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
         # How often each move is expected: what leads to it, its own weight, and what follows.
         behind, ahead = forward[:, :-1], odds[:, 1:] * backward[:, 1:]
         joint = np.array([[np.full_like(ahead, moves[0, 0]), moves[0, 1] * ahead], [moves[1, 0] * behind, moves[1, 1] * behind * ahead]])
-        expected = (joint / joint.sum(axis=(0, 1))).sum(axis=(2, 3))
+        expected = (joint / joint.sum(axis=(0, 1)) * moved).sum(axis=(2, 3))
         step = (counted - expected) / count - PENALTY * log_moves
         past_moves += step**2
         log_moves += 0.1 * RATE * step / np.sqrt(past_moves)

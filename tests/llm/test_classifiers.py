@@ -34,6 +34,24 @@ def test_chain_probabilities_equal_a_sum_over_all_labellings():
     assert np.allclose(toxicity.marginals(odds, moves), want)
 
 
+def test_free_places_change_no_probability():
+    rng = np.random.default_rng(5)
+    odds, moves = rng.uniform(0.1, 5, (3, 6)), rng.uniform(0.2, 3, (2, 2))
+    filled = np.hstack([odds, np.zeros((3, 4))])
+    assert np.allclose(toxicity.marginals(filled, moves), np.hstack([toxicity.marginals(odds, moves), np.zeros((3, 4))]))
+
+
+def test_learns_from_short_texts_only(spark):
+    """Comments made up for the test, all of the same length; one word makes them toxic."""
+    rng = np.random.default_rng(6)
+    word = lambda: "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 9))
+    rows = [(k, f"{word()} you {'idiot' if k % 2 else 'ideal'} {word()}", k % 2) for k in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    out = toxicity.toxicity(docs, docs.select("doc_id", "toxic"), F.col("doc_id") < 150, keep=["doc_id", "toxic"]).where("doc_id >= 150").collect()
+    assert len(out) == 50 and all((r.score > 0.5) == bool(r.toxic) for r in out)
+    assert all(len(r.toxic_spans) == r.toxic for r in out)
+
+
 def test_hinge_loss_reaches_the_dual_optimum():
     """At the optimum, points beyond the margin have no weight, and the margin is met by the others."""
     rows = [np.array([0, 2]), np.array([0]), np.array([1]), np.array([1, 2])]
