@@ -1,8 +1,9 @@
 """Find licence notices in text by ordered signature rules.
 
 A rule is an expression with a keyword that every match contains; one pass over
-a text finds the keywords, and only their rules run. A detection inside that of
-a rule of the same or a higher priority is dropped.
+a text finds the keywords, and only their rules run. Both read line breaks,
+with the comment signs around them, and runs of white space as one space. A
+detection inside that of a rule of the same or a higher priority is dropped.
 """
 
 from __future__ import annotations
@@ -139,6 +140,8 @@ def signature_rules() -> list[Rule]:
     return rules + [Rule(label, pattern, (keyword,), 0, 0.5) for label, pattern, keyword in NOTICES]
 
 
+#: What counts as one space: a line break with the comment signs around it, and any white space but a single space.
+GAP = re.compile(r"(?:[^\S\n]+[*#|/]+)?\s*\n[\s*#/;%!>|-]*|\s{2,}|[^\S ]")
 #: Score of a text that has only a base phrase.
 PHRASE_SCORE = 0.6
 
@@ -155,9 +158,21 @@ def _compiled():
     return rules, [re.compile(rule.pattern) for rule in rules], keywords
 
 
+def _joined(text: str) -> tuple[str, list[int], list[int]]:
+    """The text with one space for each gap; where the gaps end in it, and how many characters are missing from there on."""
+    parts, ends, missing, at = [], [0], [0], 0
+    for gap in GAP.finditer(text):
+        parts.append(text[at : gap.start()])
+        at = gap.end()
+        missing.append(missing[-1] + at - gap.start() - 1)
+        ends.append(at - missing[-1])
+    return " ".join([*parts, text[at:]]), ends, missing
+
+
 def detections(text: str) -> list[tuple[str, int, int, float]]:
     """Label, start, end and score of each notice in a lower-case text, by start."""
     rules, expressions, keywords = _compiled()
+    text, ends, missing = _joined(text)
     wanted = {k for _, ks in keywords.iter(text) for k in ks}
     found = [(-rules[k].priority, m.start() - m.end(), k, m.start(), m.end()) for k in wanted for m in expressions[k].finditer(text)]
     # By priority, then the longest first: a match is kept unless one kept before contains it. Kept
@@ -168,7 +183,8 @@ def detections(text: str) -> list[tuple[str, int, int, float]]:
         if at and kept[at - 1][1] >= end:
             continue
         insort(kept, (start, end, k))
-    return [(rules[k].label, start, end, rules[k].score) for start, end, k in kept]
+    place = lambda at: at + missing[bisect_right(ends, at) - 1]
+    return [(rules[k].label, place(start), place(end - 1) + 1, rules[k].score) for start, end, k in kept]
 
 
 def _phrase_places(texts: pa.LargeStringArray) -> dict:

@@ -45,6 +45,17 @@ def test_labels(text, labels):
     assert [d[0] for d in licenses.detections(text)] == labels
 
 
+@pytest.mark.parametrize(("text", "label", "found"), [
+    ("/*\n * under the gnu General Public\n * License version 3\n */", "gpl-3.0", "gnu General Public\n * License version 3"),
+    ("the  MIT\nLicense", "mit", "MIT\nLicense"),
+    ("# apache\tlicense,\r\n#   version  1.1", "apache-1.1", "apache\tlicense,\r\n#   version  1.1"),
+    ("/* mozilla public   *\n *   license 2.0 */", "mpl-2.0", "mozilla public   *\n *   license 2.0"),
+    ("//x\n// see https://opensource.org/licenses/isc\n// now", "isc", "opensource.org/licenses/isc"),
+])
+def test_wrapped_notices(text, label, found):
+    assert (label, found) in [(d[0], text[d[1] : d[2]]) for d in licenses.detections(text.lower())]
+
+
 def test_keywords_lose_no_match():
     """Every licence's name, address and tag is found by its own rule through the keywords."""
     rules = licenses.signature_rules()
