@@ -46,8 +46,8 @@ KINDS = (
     Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_ACCOUNT})(?![A-Za-z0-9])", 0.9, "iban|account|bank"),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.3, "ssn|social|security|tax|id"),
 )
-#: Characters before a span in which context words count, and what they add to its score.
-CONTEXT_CHARS, CONTEXT_BONUS = 40, 0.3
+#: What context words just before a span, or before the list that it is in, add to its score.
+CONTEXT_BONUS = 0.3
 #: Spans of a lower score are not reported.
 LEAST_SCORE = 0.5
 
@@ -96,7 +96,7 @@ def personal_data(documents: DataFrame, text: str = "text", keep: list[str] | No
             F.filter(located(body, kind.pattern, F.col(f"__{kind.name}")), lambda s: _confirmed(kind.name, s["found"])),
             lambda s: F.struct(
                 F.lit(kind.name).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-                (F.lit(kind.score) + F.when(F.right(s["before"], F.lit(CONTEXT_CHARS)).rlike(rf"(?i)\b(?:{kind.context})\b"), CONTEXT_BONUS).otherwise(0.0)).alias("score"),
+                (F.lit(kind.score) + F.when(s["before"].rlike(rf"(?i)\b(?:{kind.context})\b"), CONTEXT_BONUS).otherwise(0.0)).alias("score"),
             ),
         )
         return F.filter(scored, lambda s: s["score"] >= LEAST_SCORE)
