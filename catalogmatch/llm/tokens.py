@@ -1,12 +1,16 @@
-"""Byte-pair encoding by an automaton over tokens.
-
-The automaton starts with one state and a loop for each byte. Each merge then
-adds one gadget, in order: wherever its left token leads to a state with an arc
-for its right token, an arc for the merged token bypasses both, and the right
-token's arc is cut from the state behind the left one. In the end exactly one
-path spells each word: its encoding. States that differ only in cut arcs share
-their gadgets' tables, so an arc is worked out when it is first asked for, and
-then kept in the transition table.
+"""Byte-pair encoding by a search for the one path of tokens that fit together.
+
+The rule for what fits is that of an automaton which starts with one state and
+a loop for each byte, and to which each merge adds one gadget, in order:
+wherever its left token leads to a state with an arc for its right token, an
+arc for the merged token bypasses both, and the right token's arc is cut from
+the state behind the left one. In the end exactly one path spells each word:
+its encoding.
+
+The automaton itself is not built, as most of its arcs are never asked for.
+Whether a token may follow another is worked out from the merges that made the
+two, and remembered. The path is searched from a word's start, the longest
+token first, going back from dead ends.
 """
 
 from __future__ import annotations
