@@ -289,12 +289,21 @@ def late_arrivals_behind_watermark(spark: SparkSession, folder: str) -> DataFram
 
 
 def quarantine_clearance(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all source rows, bad ones apart with their reason, and report which bad records were cleared."""
+    """Report which records with bad payloads were cleared.
+
+    Writes the valid rows as they are, and the bad ones apart with their reason
+    and ``cleared_at``.
+    """
     source = _tables(spark, folder).spray_features
     path = S.new_folder(spark, "checked-records")
     checked = source.withColumn("reason", E.payload_problem(F.col("features")))
-    checked.withColumn("quarantined", F.col("reason").isNotNull()).write.partitionBy("quarantined").parquet(path)
-    return Q.quarantine_clearance(spark.read.schema(checked.schema).parquet(path))
+    checked.where("reason IS NULL").drop("reason").write.parquet(f"{path}/valid")
+    checked.where("reason IS NOT NULL").write.parquet(f"{path}/bad")
+    valid = spark.read.schema(source.schema).parquet(f"{path}/valid")
+    bad = spark.read.schema(checked.schema).parquet(f"{path}/bad")
+    report = Q.quarantine_clearance(bad.unionByName(valid, allowMissingColumns=True))
+    Q.marked_quarantine(bad, report).write.parquet(f"{path}/quarantine")
+    return report
 
 
 # Use of the dictionaries ------------------------------------------------------------------

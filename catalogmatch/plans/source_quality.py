@@ -160,3 +160,9 @@ def quarantine_clearance(checked: DataFrame) -> DataFrame:
         F.min("received_at").alias("cleared_at")
     )
     return bad.join(cleared, "feature_id", "left")
+
+
+def marked_quarantine(bad: DataFrame, clearance: DataFrame) -> DataFrame:
+    """The quarantined rows with ``cleared_at`` of their record, null while no valid version has landed."""
+    cleared = clearance.select(F.col("feature_id").alias("id"), "cleared_at")
+    return bad.join(cleared, "id", "left").select(*bad.columns, "cleared_at")

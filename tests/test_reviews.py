@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from types import SimpleNamespace
 
+from pyspark.sql import functions as F
+
+from catalogmatch import jobs
+from catalogmatch.operators import extract
 from catalogmatch.operators.fuzzy import prepare_side, similarity_join
 from catalogmatch.plans import dictionary_use, review, source_quality
 from catalogmatch.plans.suggestions import connected_components
@@ -48,6 +53,23 @@ def test_a_later_valid_version_clears_a_bad_record(spark):
     assert got == [("a", 3, day(2), "bad_product", day(3)), ("b", 1, day(5), "null_payload", None)]
 
 
+def test_quarantine_marks_cleared_records(spark, small, tmp_path, monkeypatch):
+    """One payload is broken for the test, and a valid version of its record lands later."""
+    source = spark.read.parquet(f"{small}/spray_features.parquet")
+    first = source.where(extract.payload_problem(F.col("features")).isNull()).limit(1).localCheckpoint()
+    again = first.withColumn("id", F.lit("again"))
+    broken = again.withColumn("features", F.lit("{").cast(source.schema["features"].dataType)).withColumn("received_at", F.expr("received_at - INTERVAL 1 DAY"))
+    rows = source.union(again).union(broken)
+    monkeypatch.setattr(jobs, "_tables", lambda *_: SimpleNamespace(spray_features=rows))
+    monkeypatch.setattr(jobs.S, "new_folder", lambda *_: str(tmp_path / "out"))
+    report = {r.feature_id: r for r in jobs.quarantine_clearance(spark, small).collect()}
+    valid, marked = (spark.read.parquet(str(tmp_path / "out" / name)) for name in ("valid", "quarantine"))
+    assert valid.columns == source.columns and valid.count() + marked.count() == rows.count()
+    assert report["again"].cleared_at is not None
+    assert all(r.reason and r.cleared_at == report[r.id].cleared_at for r in marked.collect() if r.id is not None)
+    assert marked.count() == sum(r.bad_rows for r in report.values())
+
+
 def test_aliases_count_only_later_candidates(spark):
     candidates = spark.createDataFrame(
         [("1", day(1), "zorv"), ("1", day(9), "ZORV"), ("2", day(9), " zorv"), ("3", day(2), "plon"), ("4", day(2), "n/a")],
