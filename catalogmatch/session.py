@@ -39,38 +39,46 @@ def build(master: str = "local[*]", app_name: str = "catalogmatch", **extra: str
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir``, if the cluster sets one."""
-    value = spark.sparkContext.getCheckpointDir()
-    if value:
-        return value
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    return value or None
-
-
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job state, set up if the session has none.
+    """The application's folder for checkpoints and job state, set up once.
 
-    A cluster must name it in ``spark.checkpoint.dir``, as its executors share
-    no local folder; a local session without one gets a fresh local folder.
+    It lies in the folder that ``spark.checkpoint.dir`` names. A cluster must
+    set that, as its executors share no local folder; a local session without
+    it gets a fresh local folder.
     """
     import tempfile
 
-    root = checkpoint_root(spark)
-    if root is None:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="catalogmatch-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            if not context.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            root = tempfile.mkdtemp(prefix="catalogmatch-")
+        context.setCheckpointDir(root)
+    return context.getCheckpointDir().rstrip("/")
+
+
+#: Folders that this process has named and may therefore delete.
+_own_folders: set[str] = set()
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared folder."""
     import uuid
 
-    return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _own_folders.add(path)
+    return path
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder from :func:`new_folder` that nothing reads any more."""
+    if path not in _own_folders:
+        raise ValueError(f"not a folder made by this run: {path}")
+    _own_folders.discard(path)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
 _shipped: set[str] = set()

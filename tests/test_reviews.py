@@ -56,7 +56,7 @@ def test_a_later_valid_version_clears_a_bad_record(spark):
 def test_quarantine_marks_cleared_records(spark, small, tmp_path, monkeypatch):
     """One payload is broken for the test, and a valid version of its record lands later."""
     source = spark.read.parquet(f"{small}/spray_features.parquet")
-    first = source.where(extract.payload_problem(F.col("features")).isNull()).limit(1).localCheckpoint()
+    first = source.where(extract.payload_problem(F.col("features")).isNull()).limit(1).checkpoint()
     again = first.withColumn("id", F.lit("again"))
     broken = again.withColumn("features", F.lit("{").cast(source.schema["features"].dataType)).withColumn("received_at", F.expr("received_at - INTERVAL 1 DAY"))
     rows = source.union(again).union(broken)
