@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogmatch.llm import decontamination, language_model, licenses, near_duplicates, neighbours, personal_data, quality, secrets, tokens, toxicity
+from catalogmatch.llm import conversations, decontamination, language_model, licenses, near_duplicates, neighbours, personal_data, quality, secrets, tokens, toxicity
 from catalogmatch.llm.frames import fold, table
 from catalogmatch.llm.spans import listed
 
@@ -101,3 +101,16 @@ def classify_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, learned from the labels of four fifths of the ids."""
     scored = toxicity.toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"), fold() != 0, keep=["doc_id"])
     return _classified(scored, 0.5)
+
+
+def conversation_report(turns: DataFrame) -> DataFrame:
+    """The faults of every conversation, its cheapest repair, and a digest of the repaired text.
+
+    ``turns`` has the columns ``conv_id``, ``turn``, ``role`` and ``text``.
+    """
+    found, repaired = conversations.repair_conversations(turns)
+    digests = conversations.conversation_digests(repaired).withColumnRenamed("conv_id", "of")
+    return found.join(digests, F.col("conv_id").eqNullSafe(F.col("of")), "left").select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", F.col("edits").alias("audit"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
