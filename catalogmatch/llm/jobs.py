@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogmatch.llm import conversations, decontamination, language_model, licenses, near_duplicates, neighbours, personal_data, quality, secrets, tokens, toxicity
+from catalogmatch import session
+from catalogmatch.llm import conversations, decontamination, language_model, licenses, near_duplicates, neighbours, personal_data, quality, secrets, token_files, tokens, toxicity
 from catalogmatch.llm.frames import fold, table
 from catalogmatch.llm.spans import listed
 
@@ -114,3 +115,16 @@ def conversation_report(turns: DataFrame) -> DataFrame:
         "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", F.col("edits").alias("audit"),
         F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
     )
+
+
+def write_and_read_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Write every document's token ids to binary files, and describe what the files hold.
+
+    ``vocabulary`` is the path of a ``tokenizers`` file; by default
+    ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    path = session.new_folder(spark, "token-files")
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_token_files(table(spark, folder, "documents"), vocabulary, path)
+    found = token_files.read_token_files(spark, path)
+    return found.select("doc_id", "start", (F.length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))
