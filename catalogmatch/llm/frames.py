@@ -34,8 +34,8 @@ def fold(id_column: str = "doc_id", parts: int = 5) -> Column:
     return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % parts, F.lit(0))
 
 
-def blocks(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.RecordBatch, pa.LargeStringArray]]:
-    """Cut Arrow batches into slices of at most ``BLOCK_BYTES`` of text; null texts become empty."""
+def blocks(batches: Iterator[pa.RecordBatch], text: str, size: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.LargeStringArray]]:
+    """Cut Arrow batches into slices of at most ``size`` bytes of text; null texts become empty."""
     import numpy as np
 
     for batch in batches:
@@ -43,7 +43,7 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.Re
         ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
         first = 0
         while first < len(column):
-            last = int(np.searchsorted(ends, ends[first] + BLOCK_BYTES, side="right")) - 1
+            last = int(np.searchsorted(ends, ends[first] + size, side="right")) - 1
             last = min(max(last, first + 1), len(column))
             yield batch.slice(first, last - first), column.slice(first, last - first)
             first = last

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogmatch import session
-from catalogmatch.llm import conversations, decontamination, language_model, licenses, near_duplicates, neighbours, personal_data, quality, secrets, token_files, tokens, toxicity
+from catalogmatch.llm import collocations, conversations, decontamination, language_model, licenses, near_duplicates, neighbours, personal_data, quality, secrets, token_files, tokens, toxicity
 from catalogmatch.llm.frames import fold, table
 from catalogmatch.llm.spans import listed
 
@@ -128,3 +128,8 @@ def write_and_read_tokens(spark: SparkSession, folder: str, vocabulary: str | No
     token_files.write_token_files(table(spark, folder, "documents"), vocabulary, path)
     found = token_files.read_token_files(spark, path)
     return found.select("doc_id", "start", (F.length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))
+
+
+def find_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 firmest phrases of two or three words in each language."""
+    return collocations.collocations(table(spark, folder, "documents"))
