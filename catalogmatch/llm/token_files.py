@@ -1,7 +1,8 @@
 """Write the token ids of documents as binary files for training, and read them back.
 
-A file is one array of 32-bit little-endian ids, of all its documents in
-ascending order of their id, so a trainer can map it into memory as it is.
+A file is one array of little-endian ids, of all its documents in ascending
+order of their id, so a trainer can map it into memory as it is. An id takes 16
+bits, or 32 if the vocabulary has ids beyond 65,535.
 Behind the array come the documents' ids and the places where each document
 ends, both Elias-Fano coded, and a footer of fixed size.
 
@@ -12,9 +13,13 @@ twice are never read.
 
 from __future__ import annotations
 
+import os
+import re
 import struct
 import uuid
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -26,15 +31,18 @@ from pyspark.sql import functions as F
 from catalogmatch import session
 from catalogmatch.llm.elias_fano import EliasFano
 from catalogmatch.llm.frames import blocks
+from catalogmatch.llm.tokens import Memory, printable_bytes
 
 #: A file ends once it holds so many ids or documents.
 FILE_IDS, FILE_DOCUMENTS = 1 << 26, 1 << 19
 #: Ids that are read at once; a longer document is read by itself.
 READ_IDS = 1 << 20
-#: Distinct words whose ids a task remembers.
-MOST_WORDS = 500_000
+#: Distinct words whose ids a process remembers.
+MOST_WORDS = 300_000
+#: Letters that stand for themselves in every normal form, and signs behind them, which are always apart.
+LATIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)").fullmatch
 
-FOOTER = struct.Struct("<8sQQQqQQ")
+FOOTER = struct.Struct("<8sQQQQqQQ")
 MAGIC = b"TOKENS01"
 FILES_SCHEMA = "part int, number int, name string, documents long, ids long"
 
@@ -43,7 +51,9 @@ class WordEncoder:
     """Encodes texts with the ``tokenizers`` library, each distinct word once.
 
     White space separates words in every vocabulary that drops it, so the ids
-    of a text are those of its words, one after the other.
+    of a text are those of its words, one after the other. Words of Latin
+    letters go straight to the library's merging step where a trial shows that
+    lower-casing is all that its earlier steps do to them.
     """
 
     def __init__(self, definition: str):
@@ -52,21 +62,40 @@ class WordEncoder:
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
-        if self.library.encode("a b", add_special_tokens=False).ids != self.library.encode("a \n b", add_special_tokens=False).ids:
+        if self._whole("a b") != self._whole("a \n b"):
             raise ValueError("the vocabulary keeps white space, so words can't be encoded apart")
-        self.words: dict[bytes, bytes] = {}
+        self.merge = self.library.model.tokenize
+        self.spelling = {byte: char for char, byte in printable_bytes().items()}
+        self.plain = all(self._merged(w) == self._whole(w) for w in ("Word", "THE", "École", "ßÿÀz")) and self._whole("a.") == self._whole("a .")
+        self.letters, self.signs = Memory(self._merged, MOST_WORDS), Memory(self._whole, MOST_WORDS)
+        self.words = Memory(self._encoded, MOST_WORDS)
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _merged(self, word: str) -> bytes:
+        word = word.lower()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.spelling)
+        return array("I", [token.id for token in self.merge(word)]).tobytes()
+
+    def _encoded(self, word: bytes) -> bytes:
+        spelled = word.decode()
+        if self.plain and (parts := LATIN(spelled)):
+            letters, signs = parts.groups()
+            return self.letters[letters] + self.signs[signs] if signs else self.letters[letters]
+        return self._whole(spelled)
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text, 32 bits each."""
-        words = text.split()
-        new = [w for w in set(words) if w not in self.words]
-        if new:
-            if len(self.words) + len(new) > MOST_WORDS:
-                self.words = {}
-                new = list(set(words))
-            found = self.library.encode_batch([w.decode() for w in new], add_special_tokens=False)
-            self.words.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
-        return b"".join(map(self.words.__getitem__, words))
+        return b"".join(map(self.words.__getitem__, text.split()))
+
+
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder that all tasks of a process share."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
+    return WordEncoder(definition)
 
 
 def _file_system(folder: str):
@@ -84,8 +113,9 @@ def _file_system(folder: str):
 class FileWriter:
     """Writes documents to files of bounded size; ``done`` has a row for each finished one."""
 
-    def __init__(self, folder: str, part: int):
+    def __init__(self, folder: str, part: int, width: int):
         self.system, self.folder = _file_system(folder)
+        self.width = width
         self.part, self.done, self.stream = part, [], None
 
     def add(self, doc_id: int | None, ids: bytes) -> None:
@@ -98,7 +128,7 @@ class FileWriter:
         else:
             self.doc_ids.append(doc_id)
         self.ends.append((self.ends[-1] if self.ends else 0) + len(ids) // 4)
-        self.stream.write(ids)
+        self.stream.write(ids if self.width == 4 else np.frombuffer(ids, "<u4").astype("<u2").tobytes())
         if self.ends[-1] >= FILE_IDS or len(self.ends) >= FILE_DOCUMENTS:
             self.close()
 
@@ -108,7 +138,7 @@ class FileWriter:
         least = self.doc_ids[0] if self.doc_ids else 0
         keys = EliasFano.of(np.array(self.doc_ids, np.int64).astype(np.uint64) - np.uint64(least % (1 << 64))).to_bytes()
         ends = EliasFano.of(np.array(self.ends)).to_bytes()
-        self.stream.write(keys + ends + FOOTER.pack(MAGIC, self.ends[-1], len(self.ends), self.nulls, least, len(keys), len(ends)))
+        self.stream.write(keys + ends + FOOTER.pack(MAGIC, self.width, self.ends[-1], len(self.ends), self.nulls, least, len(keys), len(ends)))
         self.stream.close()
         self.done.append((self.part, len(self.done), self.name, len(self.ends), self.ends[-1]))
         self.stream = None
@@ -118,6 +148,7 @@ class TokenFile(NamedTuple):
     """An open file; documents are numbered from 0."""
 
     source: pa.NativeFile
+    width: int
     doc_ids: EliasFano
     least: int
     nulls: int
@@ -126,11 +157,11 @@ class TokenFile(NamedTuple):
     @classmethod
     def open(cls, source: pa.NativeFile) -> TokenFile:
         size = source.size()
-        magic, ids, _, nulls, least, key_bytes, end_bytes = FOOTER.unpack(source.read_at(FOOTER.size, size - FOOTER.size))
+        magic, width, ids, _, nulls, least, key_bytes, end_bytes = FOOTER.unpack(source.read_at(FOOTER.size, size - FOOTER.size))
         if magic != MAGIC:
             raise ValueError("not a token file")
-        index = memoryview(source.read_at(key_bytes + end_bytes, 4 * ids))
-        return cls(source, EliasFano.from_bytes(index[:key_bytes]), least, nulls, EliasFano.from_bytes(index[key_bytes:]))
+        index = memoryview(source.read_at(key_bytes + end_bytes, width * ids))
+        return cls(source, width, EliasFano.from_bytes(index[:key_bytes]), least, nulls, EliasFano.from_bytes(index[key_bytes:]))
 
     def documents(self, first: int, last: int) -> tuple[list[int | None], np.ndarray, bytes]:
         """Ids, boundaries and tokens of the documents from ``first`` up to ``last``, not included."""
@@ -139,8 +170,9 @@ class TokenFile(NamedTuple):
         bounds = self.ends.select(np.arange(max(first - 1, 0), last)).astype(np.int64)
         if first == 0:
             bounds = np.concatenate([[0], bounds])
-        tokens = self.source.read_at(4 * int(bounds[-1] - bounds[0]), 4 * int(bounds[0]))
-        return [None] * (last - first - len(keys)) + keys, bounds, tokens
+        tokens = self.source.read_at(self.width * int(bounds[-1] - bounds[0]), self.width * int(bounds[0]))
+        ids = np.frombuffer(tokens, f"<u{self.width}").astype("<u4", copy=False)
+        return [None] * (last - first - len(keys)) + keys, bounds, ids.tobytes()
 
     def batches(self) -> Iterator[tuple[list[int | None], np.ndarray, bytes]]:
         """All documents in steps of bounded size."""
@@ -168,7 +200,9 @@ def write_token_files(
     spark = documents.sparkSession
     session.ship_package(spark)
     with open(vocabulary, encoding="utf-8") as file:
-        definition = spark.sparkContext.broadcast(file.read())
+        content = file.read()
+    definition = spark.sparkContext.broadcast(content)
+    width = 2 if max(end_id, *WordEncoder(content).library.get_vocab().values()) < 1 << 16 else 4
     end = np.array([end_id], "<u4").tobytes()
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text).cast("string").alias("body"))
     # The hash deals rows that repeat an id over several tasks.
@@ -177,7 +211,7 @@ def write_token_files(
     def write(batches):
         system, path = _file_system(f"{folder}/data")
         system.create_dir(path)
-        encoder, writer = WordEncoder(definition.value), FileWriter(f"{folder}/data", TaskContext.get().partitionId())
+        encoder, writer = word_encoder(definition.value), FileWriter(f"{folder}/data", TaskContext.get().partitionId(), width)
         for batch, texts in blocks(batches, "body"):
             for doc_id, body in zip(batch["id"].to_pylist(), texts.cast(pa.large_binary()).to_pylist(), strict=True):
                 writer.add(doc_id, encoder.encode(body) + end)

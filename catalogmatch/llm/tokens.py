@@ -46,7 +46,7 @@ def printable_bytes() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
 
 
-class _Memory(dict):
+class Memory(dict):
     """A dictionary that works out missing values and starts anew at ``most`` entries."""
 
     def __init__(self, compute, most: int):
@@ -98,8 +98,8 @@ class TokenAutomaton:
             for cut in (1, 2, 3, 4):
                 self.reach[label[:cut]] = max(self.reach.get(label[:cut], 1), len(label))
         self.split = regex.compile(SPLIT).findall
-        self.arcs = _Memory(self._arc, MOST_ARCS)
-        self.words = _Memory(lambda word: array("i", self._path(word.encode())).tobytes(), MOST_WORDS)
+        self.arcs = Memory(self._arc, MOST_ARCS)
+        self.words = Memory(lambda word: array("i", self._path(word.encode())).tobytes(), MOST_WORDS)
 
     def _arc(self, pair: int) -> bool:
         """Whether the state behind one token has an arc for another once all gadgets are in.
