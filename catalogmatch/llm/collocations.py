@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from catalogmatch import session
 from catalogmatch.llm.frames import blocks, stored
-from catalogmatch.llm.words import find_words, mix, word_hashes
+from catalogmatch.llm.words import Words, find_words, mix, word_hashes
 
 #: Bytes that end a piece of text, and those that part its words.
 SEPARATORS = np.zeros(256, bool)
@@ -37,8 +37,9 @@ WORD_BYTES[[9, 32]] = False
 TILE, DENSE = 512, 16_384
 #: Bits of the map of frequent phrases; the map is 16 MB however many there are.
 MAP_BITS = 1 << 27
+KEY_FACTOR = 1_000_003
 #: Text bytes of a block.
-BLOCK = 8 << 20
+BLOCK = 4 << 20
 
 UNKNOWN_LANGUAGE = "und"
 
@@ -63,53 +64,75 @@ def count_pairs(left: np.ndarray, right: np.ndarray, units: int) -> tuple[np.nda
     return codes[order], counts[order]
 
 
-def phrase_bits(languages: list[str], phrases: list[bytes]) -> np.ndarray:
-    """The place of each phrase in the map of frequent ones."""
-    return np.array([zlib.crc32(p, zlib.crc32(lang.encode())) % MAP_BITS for lang, p in zip(languages, phrases, strict=True)], np.int64)
+def longer_keys(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The keys of phrases with one more word, from their own and that word's checksum."""
+    return (keys * KEY_FACTOR + words) % (1 << 32)
 
 
-def block_phrases(texts: pa.LargeStringArray, languages: list[str], length: int, frequent: np.ndarray | None) -> tuple[list[str], pa.Array, np.ndarray]:
+def phrase_key(lang: Column, phrase: Column) -> Column:
+    """The same key, worked out word by word from a phrase's text."""
+    start = F.crc32(lang.cast("binary"))
+    return F.aggregate(F.split(phrase, " ", -1), start, lambda key, word: (key * KEY_FACTOR + F.crc32(word.cast("binary"))) % (1 << 32))
+
+
+def by_frequency(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts the most frequent first, and each one's place in it."""
+    order = np.argsort(-counts, kind="stable")
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    return order, rank
+
+
+def _spelled(words: Words, chosen: np.ndarray) -> pa.Array:
+    """The text of some words."""
+    starts, sizes = words.starts[chosen], words.ends[chosen] - words.starts[chosen]
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    data = words.data[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
+    return pa.Array.from_buffers(pa.binary(), len(chosen), [None, pa.py_buffer(ends.astype(np.int32).tobytes()), pa.py_buffer(data.tobytes())])
+
+
+def block_phrases(texts: pa.LargeStringArray, languages: pa.Array, length: int, frequent: np.ndarray | None = None) -> pa.RecordBatch:
     """Language, words and count of the phrases of ``length`` words in a block of texts.
 
     ``frequent`` is the bit map of shorter phrases, needed from two words on.
     """
     words = find_words(texts, WORD_BYTES)
-    names = sorted(set(languages))
+    coded = languages.dictionary_encode()
     owner = words.owner()
-    language = np.searchsorted(names, languages)[owner] if names else owner
-    keys = mix(word_hashes(words) + language.astype(np.uint64))
-    _, first, unit, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    first, counts = first[order], counts[order]
-    rank = np.empty_like(order)
-    rank[order] = np.arange(len(order))
-    word = unit = rank[unit]
-    spelled = pa.array([words.text(i) for i in first], pa.binary())
-    labels, phrases, phrase_language = spelled, spelled, language[first]
-
-    # Two words are neighbours if they are in the same text with no separator between them.
-    breaks = np.cumsum(SEPARATORS[words.data])[words.starts] if len(words.starts) else words.starts
-    joined = (breaks[1:] == breaks[:-1]) & (owner[1:] == owner[:-1])
+    language = coded.indices.to_numpy()[owner]
+    _, first, unit, counts = np.unique(mix(word_hashes(words) + language.astype(np.uint64)), return_index=True, return_inverse=True, return_counts=True)
+    order, rank = by_frequency(counts)
+    first, counts, unit = first[order], counts[order], rank[unit]
+    word = unit
+    labels = phrases = _spelled(words, first)
+    phrase_language = language[first]
+    if length > 1:
+        checksums = np.fromiter(map(zlib.crc32, labels.to_pylist()), np.int64, len(labels))
+        starts = np.array([zlib.crc32(name.encode()) for name in coded.dictionary.to_pylist()], np.int64)
+        keys = longer_keys(starts[phrase_language], checksums)
+        # Two words are neighbours if they are in the same text with no separator between them.
+        breaks = np.cumsum(SEPARATORS[words.data], dtype=np.int32)[words.starts]
+        joined = (breaks[1:] == breaks[:-1]) & (owner[1:] == owner[:-1])
     at = np.arange(len(word))
     for size in range(2, length + 1):
-        known = frequent[phrase_bits([names[k] for k in phrase_language], phrases.to_pylist())] if len(phrases) else np.zeros(0, bool)
+        known = (frequent[keys % MAP_BITS >> 3] >> (keys & 7).astype(np.uint8) & 1).astype(bool)
         good = np.zeros(len(word) + 1, bool)
         good[at] = known[unit]
-        # A phrase at each place where one of the last length starts, and another at the next word.
+        # A phrase starts wherever one of the last length does, with another at the next word.
         keep = good[at] & good[at + 1]
         keep[keep] = joined[at[keep] + size - 2]
         at, unit = at[keep], unit[keep]
         units = max(len(phrases), len(labels))
         last = word[at + size - 1]
         codes, counts = count_pairs(unit, last, units)
-        order = np.argsort(-counts, kind="stable")
-        rank = np.empty_like(order)
-        rank[order] = np.arange(len(order))
-        unit = rank[np.searchsorted(codes, unit * units + last)]
-        codes, counts = codes[order], counts[order]
-        phrase_language = phrase_language[codes // units]
-        phrases = pc.binary_join_element_wise(phrases.take(pa.array(codes // units)), labels.take(pa.array(codes % units)), b" ")
-    return [names[k] for k in phrase_language], phrases, counts
+        order, rank = by_frequency(counts)
+        if size < length:
+            unit = rank[np.searchsorted(codes, unit * units + last)]
+        before, last = np.divmod(codes[order], units)
+        counts, phrase_language, keys = counts[order], phrase_language[before], longer_keys(keys[before], checksums[last])
+        phrases = pc.binary_join_element_wise(phrases.take(pa.array(before)), labels.take(pa.array(last)), b" ")
+    names = coded.dictionary.take(pa.array(phrase_language))
+    return pa.RecordBatch.from_arrays([names, phrases.cast(pa.string()), pa.array(counts, pa.int64())], ["lang", "phrase", "found"])
 
 
 def count_phrases(documents: DataFrame, length: int, frequent=None) -> DataFrame:
@@ -121,17 +144,15 @@ def count_phrases(documents: DataFrame, length: int, frequent=None) -> DataFrame
     session.ship_package(documents.sparkSession)
 
     def count(batches):
-        known = None if frequent is None else np.unpackbits(frequent.value, bitorder="little").view(bool)
         for batch, texts in blocks(batches, "body", BLOCK):
-            languages, phrases, counts = block_phrases(texts, batch["lang"].to_pylist(), length, known)
-            yield pa.RecordBatch.from_arrays([pa.array(languages, pa.string()), phrases.cast(pa.string()), pa.array(counts, pa.int64())], ["lang", "phrase", "found"])
+            yield block_phrases(texts, batch["lang"], length, frequent and frequent.value)
 
     return documents.mapInArrow(count, "lang string, phrase string, found long").groupBy("lang", "phrase").agg(F.sum("found").alias("found"))
 
 
 def frequent_map(phrases: DataFrame, before: np.ndarray | None = None) -> np.ndarray:
     """The bit map of phrases, added to one from ``before``; tasks build it in 4 KB parts."""
-    place = F.crc32(F.concat(F.col("lang"), F.col("phrase")).cast("binary")) % MAP_BITS
+    place = phrase_key(F.col("lang"), F.col("phrase")) % MAP_BITS
     parts = phrases.select((place / 32768).cast("long").alias("part"), (place % 32768).alias("bit")).groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
     out = np.zeros(MAP_BITS // 8, np.uint8) if before is None else before.copy()
     for row in parts.toLocalIterator():
