@@ -39,7 +39,7 @@ TILE, DENSE = 512, 16_384
 MAP_BITS = 1 << 27
 KEY_FACTOR = 1_000_003
 #: Text bytes of a block.
-BLOCK = 4 << 20
+BLOCK = 2 << 20
 
 UNKNOWN_LANGUAGE = "und"
 
