@@ -132,100 +132,105 @@ def lcs_arrow(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out.astype(np.int32), pa.int32())
 
 
-class CatalogProbe:
-    """Scores names against every catalog row they share no token with.
-
-    Without a shared token the score is ``200 * LCS / (la + lb)`` on the two
-    space-joined token sets, so a row can only reach a threshold ``T`` inside a
-    length band, and only when its character multiset overlaps enough; both
-    bounds are vectorised over the catalog before the bit-parallel LCS runs on
-    the survivors.  Built for one block of rows.
+class TextBlock:
+    """Space-joined token sets as arrays, for scoring one block against another.
+
+    ``alphabet`` numbers the characters of both blocks.
     """
 
-    def __init__(self, rows: list[tuple[str, str, int]]):
-        # rows: (key, space-joined token set, ordinal)
-        self.keys = np.array([r[0] for r in rows], dtype=object)
-        self.texts = [r[1] for r in rows]
-        self.ordinal = np.array([r[2] for r in rows], dtype=np.int64)
-        self.lengths = np.array([len(t) for t in self.texts], dtype=np.int64)
-        self.token_rows: dict[str, list[int]] = {}
-        alphabet: dict[str, int] = {}
-        for i, t in enumerate(self.texts):
-            for tok in set(t.split(" ")) if t else ():
-                self.token_rows.setdefault(tok, []).append(i)
-            for ch in t:
-                alphabet.setdefault(ch, len(alphabet))
-        self.alphabet = alphabet
-        size = len(alphabet) + 1
-        self.absent = len(alphabet)
-        depth = int(self.lengths.max()) if len(rows) else 0
-        self.chars = np.full((len(rows), max(depth, 1)), self.absent, dtype=np.int32)
-        self.hist = np.zeros((len(rows), size), dtype=np.int32)
-        for i, t in enumerate(self.texts):
-            codes = [alphabet[ch] for ch in t]
+    #: Repeats of a character that the counts tell apart; further ones are only added up.
+    REPEATS = 3
+
+    def __init__(self, texts: list[str], alphabet: dict[str, int]):
+        self.texts = texts
+        self.lengths = np.array([len(t) for t in texts], dtype=np.int64)
+        size, depth = len(alphabet), int(self.lengths.max(initial=1))
+        self.chars = np.full((len(texts), depth), size, dtype=np.int32)
+        counts = np.zeros((len(texts), size), dtype=np.int32)
+        for i, text in enumerate(texts):
+            codes = [alphabet[ch] for ch in text]
             self.chars[i, : len(codes)] = codes
-            np.add.at(self.hist[i], codes, 1)
-
-    def _encode(self, text: str) -> list[int]:
-        return [self.alphabet.get(ch, self.absent) for ch in text]
-
-    def _lcs(self, text: str, codes: list[int], rows: np.ndarray) -> np.ndarray:
-        la = len(codes)
-        if la > _WORD_BITS:
-            return np.array([lcs_length(text, self.texts[r]) for r in rows], dtype=np.int64)
-        table = np.zeros(self.absent + 1, dtype=np.uint64)
-        for k, c in enumerate(codes):
-            if c != self.absent:
-                table[c] |= np.uint64(1) << np.uint64(k)
-        full = np.uint64(0xFFFFFFFFFFFFFFFF) if la == _WORD_BITS else np.uint64((1 << la) - 1)
-        v = np.full(rows.size, full, dtype=np.uint64)
-        depth = int(self.lengths[rows].max()) if rows.size else 0
-        sub = self.chars[rows]
-        for j in range(depth):
-            u = v & table[sub[:, j]]
-            v = ((v + u) | (v - u)) & full
-        return la - np.bitwise_count(v).astype(np.int64)
-
-    def score(self, text: str, threshold: float, top_k: int | None = None):
-        """(row indexes, scores) of unshared rows scoring ``>= threshold`` and ``> 0``.
-
-        With ``top_k`` only the best ``top_k`` rows by score, then ordinal, are
-        returned.
-        """
-        la = len(text)
-        empty = (np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.float64))
-        if la == 0 or self.lengths.size == 0:
-            return empty
-        tokens = set(text.split(" "))
-        mask = self.lengths > 0
-        if threshold > 0:
-            t = float(threshold)
-            mask &= 200.0 * np.minimum(la, self.lengths) >= t * (la + self.lengths)
-        for tok in tokens:
-            hit = self.token_rows.get(tok)
-            if hit:
-                mask[hit] = False
-        rows = np.nonzero(mask)[0]
-        if rows.size == 0:
-            return empty
-        codes = self._encode(text)
-        counts = np.bincount(np.array(codes, dtype=np.int64), minlength=self.absent + 1)[: self.absent]
-        overlap = np.minimum(self.hist[rows, : self.absent], counts[None, :]).sum(axis=1)
-        total = la + self.lengths[rows]
-        bound = 100.0 - 100.0 * (total - 2 * overlap).astype(np.float64) / total
-        keep = (bound >= threshold) & (overlap > 0)
-        rows = rows[keep]
-        if rows.size == 0:
-            return empty
-        lcs = self._lcs(text, codes, rows)
-        total = la + self.lengths[rows]
-        scores = 100.0 - 100.0 * (total - 2 * lcs).astype(np.float64) / total
-        ok = (scores >= threshold) & (scores > 0)
-        rows, scores = rows[ok], scores[ok]
-        if top_k is not None and rows.size > top_k:
-            order = np.lexsort((self.ordinal[rows], -scores))[:top_k]
-            rows, scores = rows[order], scores[order]
-        return rows, scores
+            np.add.at(counts[i], codes, 1)
+        self.at_least = np.hstack([counts > t for t in range(self.REPEATS)]).astype(np.float32)
+        self.beyond = np.maximum(counts - self.REPEATS, 0).sum(axis=1)
+        self.masks = np.zeros((len(texts), size + 1), dtype=np.uint64)
+        for i in np.flatnonzero(self.lengths <= _WORD_BITS):
+            for k, code in enumerate(self.chars[i, : self.lengths[i]]):
+                self.masks[i, code] |= np.uint64(1 << k)
+
+    def most_common(self, other: TextBlock) -> np.ndarray:
+        """At least as many characters as each text has in common with each of ``other``."""
+        return self.at_least @ other.at_least.T + np.minimum.outer(self.beyond, other.beyond)
+
+
+def _lcs_of_pairs(left: TextBlock, right: TextBlock, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """LCS lengths of the texts ``i`` of one block and ``j`` of the other, many at a time."""
+    out = np.zeros(len(i), dtype=np.int64)
+    short = left.lengths[i] <= _WORD_BITS
+    turned = ~short & (right.lengths[j] <= _WORD_BITS)
+    for k in np.flatnonzero(~short & ~turned):
+        out[k] = lcs_length(left.texts[i[k]], right.texts[j[k]])
+    for chosen, a, b, x, y in ((short, left, right, i, j), (turned, right, left, j, i)):
+        pairs = np.flatnonzero(chosen)
+        pairs = pairs[np.argsort(b.lengths[y[pairs]], kind="stable")]
+        for start in range(0, pairs.size, 8 * _CHUNK):
+            part = pairs[start : start + 8 * _CHUNK]
+            mine, theirs = x[part], y[part]
+            size = a.lengths[mine].astype(np.uint64)
+            full = np.where(size == _WORD_BITS, ~np.uint64(0), np.left_shift(np.uint64(1), size % np.uint64(_WORD_BITS)) - np.uint64(1))
+            flat, base, v = a.masks.ravel(), mine * a.masks.shape[1], full.copy()
+            for column in b.chars[theirs, : int(b.lengths[theirs].max(initial=0))].T:
+                u = v & flat[base + column]
+                v = ((v + u) | (v - u)) & full
+            out[part] = a.lengths[mine] - np.bitwise_count(v)
+    return out
+
+
+def unshared_scores(
+    left: list[str], right: list[str], threshold: float, top_k: int | None = None, order: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of token sets without a common token that score ``threshold`` or more, and above 0.
+
+    Returns places in ``left``, places in ``right`` and scores. The score is
+    ``200 * LCS / (la + lb)``, so the characters two texts have in common bound
+    it; one matrix product gives that bound for all pairs, and only pairs that
+    may reach the threshold are compared. With ``top_k`` each left text keeps
+    its best pairs, ties by ``order``; those with the highest bounds are
+    compared first, and their scores rule out most others.
+    """
+    alphabet = {ch: k for k, ch in enumerate(sorted(set().union(*left, *right)))}
+    a, b = TextBlock(left, alphabet), TextBlock(right, alphabet)
+    total = np.maximum(np.add.outer(a.lengths, b.lengths), 1)
+    bound = 200.0 * a.most_common(b) / total
+    holders: dict[str, list[int]] = {}
+    for j, text in enumerate(right):
+        for token in text.split(" "):
+            holders.setdefault(token, []).append(j)
+    for i, text in enumerate(left):
+        for token in text.split(" "):
+            bound[i, holders.get(token, [])] = 0.0
+
+    def scored(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        both = total[i, j]
+        return 100.0 - 100.0 * (both - 2 * _lcs_of_pairs(a, b, i, j)).astype(np.float64) / both
+
+    floor = np.full(len(left), float(threshold))
+    if top_k is not None and len(right) > 16 * top_k:
+        first = np.argpartition(-bound, 16 * top_k, axis=1)[:, : 16 * top_k]
+        trial = scored(np.repeat(np.arange(len(left)), first.shape[1]), first.ravel()).reshape(first.shape)
+        trial[np.take_along_axis(bound, first, axis=1) <= 0] = 0.0
+        floor = np.maximum(floor, -np.partition(-trial, top_k - 1, axis=1)[:, top_k - 1])
+    # The slack covers rounding in the bound; scores are compared exactly below.
+    i, j = np.nonzero((bound > 0) & (bound >= floor[:, None] - 1e-3))
+    scores = scored(i, j)
+    good = (scores >= threshold) & (scores > 0)
+    i, j, scores = i[good], j[good], scores[good]
+    if top_k is not None:
+        best = np.lexsort((j if order is None else order[j], -scores, i))
+        i, j, scores = i[best], j[best], scores[best]
+        best = np.arange(len(i)) - np.searchsorted(i, i) < top_k
+        i, j, scores = i[best], j[best], scores[best]
+    return i, j, scores
 
 
 def token_set_scores(left: list[str | None], right: list[str | None], threshold: float) -> np.ndarray:

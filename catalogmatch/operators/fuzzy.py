@@ -6,10 +6,13 @@ Every (name, catalog row) pair either shares a whitespace token or does not:
   kept only at its smallest shared token, so no de-duplicating shuffle is
   needed, and is scored in Arrow batches.
 * Pairs that share no token score ``200 * LCS / (la + lb)`` on the two
-  space-joined token sets.  Both sides are dealt into blocks of bounded size
-  and every block of names meets every block of rows once, as one group.
-  Within a group a length band and a character-multiset bound leave few pairs
-  for the bit-parallel LCS.
+  space-joined token sets.  From a threshold of 85 on, similar texts have few
+  edits, so one of several segments of the longer text occurs unchanged in the
+  shorter one: an equi-join on segments finds all of them.  Below that,
+  segments would be of one or two letters.  Both sides are then dealt into
+  blocks of bounded size, every block of names meets every block of rows once,
+  and a bound from the letters in common leaves few pairs for the bit-parallel
+  LCS.
 
 The best row per name is a ``max_by`` aggregate with partial aggregation.
 """
@@ -20,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalogmatch.functions.similarity import CatalogProbe, token_set_score_udf
+from catalogmatch.functions.similarity import token_set_score_udf, unshared_scores
 from catalogmatch.functions.text import token_set
 from catalogmatch.session import shared_dir
 
@@ -29,6 +32,11 @@ DEFAULT_THRESHOLD = 72.0
 # Names and catalog rows that meet in one group when pairs without a shared token are scored.
 NAMES_PER_BLOCK, ROWS_PER_BLOCK = 500, 4_096
 
+# From this score on, segments are long enough to find similar texts by.
+SEGMENT_THRESHOLD = 85.0
+# Segments of texts up to this length are matched by place too; of longer ones, by their letters alone.
+PLACED_LENGTH = 48
+
 PAIR_SCHEMA = "l_key string, r_key string, score double"
 
 
@@ -62,8 +70,8 @@ def _shared_token_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     return lt.join(rt, "_tok").where(F.col("_tok") == first_shared).drop("_tok")
 
 
-def _unshared_pairs(left: DataFrame, right: DataFrame, threshold: float, top_k: int | None) -> DataFrame:
-    """Scored pairs without a shared token that reach ``threshold``.
+def _block_pairs(left: DataFrame, right: DataFrame, threshold: float, top_k: int | None) -> DataFrame:
+    """Scored pairs without a shared token that reach ``threshold``, block by block.
 
     With ``top_k`` each group returns only its best rows per name, which
     include the best of all.
@@ -84,15 +92,9 @@ def _unshared_pairs(left: DataFrame, right: DataFrame, threshold: float, top_k:
     tasks = min(left_blocks * right_blocks, 4 * _partitions(left))
 
     def score(names: pa.Table, rows: pa.Table) -> pa.Table:
-        probe = CatalogProbe(list(zip(*(rows[c].to_pylist() for c in ("r_key", "r_text", "r_ordinal")))))
-        out_l, out_r, out_s = [], [], []
-        for key, text in zip(names["l_key"].to_pylist(), names["l_text"].to_pylist()):
-            found, scores = probe.score(text or "", threshold, top_k)
-            out_l.extend([key] * found.size)
-            out_r.extend(probe.keys[found].tolist())
-            out_s.extend(scores.tolist())
-        return pa.table({"l_key": pa.array(out_l, pa.string()), "r_key": pa.array(out_r, pa.string()),
-                         "score": pa.array(out_s, pa.float64())})
+        texts = [[text or "" for text in side[c].to_pylist()] for side, c in ((names, "l_text"), (rows, "r_text"))]
+        i, j, scores = unshared_scores(*texts, threshold, top_k, rows["r_ordinal"].to_numpy())
+        return pa.table({"l_key": names["l_key"].take(pa.array(i)), "r_key": rows["r_key"].take(pa.array(j)), "score": pa.array(scores, pa.float64())})
 
     def groups(side: DataFrame):
         return side.repartition(tasks, "_l", "_r").groupBy("_l", "_r")
@@ -100,6 +102,79 @@ def _unshared_pairs(left: DataFrame, right: DataFrame, threshold: float, top_k:
     return groups(names).cogroup(groups(rows)).applyInArrow(score, PAIR_SCHEMA)
 
 
+def _edits(letters, threshold: float):
+    """The most letters that two texts of ``letters`` in all can differ in and still reach ``threshold``."""
+    return F.floor((100.0 - threshold) / 100.0 * letters + 1e-6).cast("int")
+
+
+def _segment_bounds(length, index, threshold: float):
+    """Start and size of a segment of a text; there is one more than it can have edits."""
+    count = _edits(2 * length, threshold) + 1
+    start = F.floor(index * length / count).cast("int")
+    return start, (F.floor((index + 1) * length / count) - start).cast("int")
+
+
+def _segments(longer: DataFrame, threshold: float) -> DataFrame:
+    """The segments of each text, keyed as ``_probes`` looks them up."""
+    n = F.length("text")
+    cut = longer.select("*", n.alias("n"), F.explode(F.sequence(F.lit(0), _edits(2 * n, threshold))).alias("i"))
+    start, size = _segment_bounds(F.col("n"), F.col("i"), threshold)
+    placed = F.col("n") <= PLACED_LENGTH
+    return cut.select(
+        "key", "text", "tokens", F.substring("text", start + 1, size).alias("segment"),
+        F.when(placed, F.col("n")).otherwise(0).alias("n"), F.when(placed, F.col("i")).otherwise(0).alias("i"),
+    )
+
+
+def _probes(shorter: DataFrame, threshold: float) -> DataFrame:
+    """The parts of each text that a segment of a similar text, at least as long, may equal.
+
+    For each length and segment these are the parts that start no further away
+    than edits before the segment can move it.
+    """
+    k = F.length("text")
+    longest = F.floor(k * (200.0 - threshold) / threshold + 1e-6).cast("int")
+    known = shorter.select("*", k.alias("k"), longest.alias("longest"))
+    placed = known.where(F.col("k") <= PLACED_LENGTH).select("*", F.explode(F.sequence("k", F.least("longest", F.lit(PLACED_LENGTH)))).alias("n"))
+    placed = placed.select("*", F.explode(F.sequence(F.lit(0), _edits(2 * F.col("n"), threshold))).alias("i"))
+    start, size = _segment_bounds(F.col("n"), F.col("i"), threshold)
+    edits, more = _edits(F.col("k") + F.col("n"), threshold), F.col("n") - F.col("k")
+    first = F.greatest(F.lit(0), F.col("start") - F.floor((edits + more) / 2).cast("int"))
+    last = F.least(F.col("k") - F.col("size"), F.col("start") + F.floor((edits - more) / 2).cast("int"))
+    placed = placed.select("*", start.alias("start"), size.alias("size")).select("*", first.alias("first"), last.alias("last")).where("first <= last")
+    placed = placed.select("key", "text", "tokens", "n", "i", "size", F.explode(F.sequence("first", "last")).alias("at"))
+
+    # The segments of long texts are of few sizes, whatever the length.
+    rate = (100.0 - threshold) / 50.0
+    sizes = range(int(PLACED_LENGTH / (rate * PLACED_LENGTH + 1)), int(1 / rate) + 2)
+    free = known.where(F.col("longest") > PLACED_LENGTH).select("*", F.explode(F.array(*map(F.lit, sizes))).alias("size"))
+    free = free.where("size <= k").select("key", "text", "tokens", F.lit(0).alias("n"), F.lit(0).alias("i"), "size", F.explode(F.sequence(F.lit(0), F.col("k") - F.col("size"))).alias("at"))
+    return placed.unionByName(free).select("key", "text", "tokens", "n", "i", F.substring("text", F.col("at") + 1, F.col("size")).alias("segment")).distinct()
+
+
+def _segment_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """Scored pairs without a shared token that reach ``threshold``, found by an equi-join on segments."""
+    near = min(threshold, 98.0)  # texts without a shared token are never quite equal
+    sides = [side.select(*[F.col(f"{p}_{c}").alias(c) for c in ("key", "text", "tokens")]).where("text <> ''") for side, p in ((left, "l"), (right, "r"))]
+    found = None
+    for short, long, prefixes in ((0, 1, "lr"), (1, 0, "rl")):
+        a, b = _probes(sides[short], near), _segments(sides[long], near)
+        a, b = (x.withColumnsRenamed({c: f"{p}_{c}" for c in ("key", "text", "tokens")}) for x, p in zip((a, b), prefixes, strict=True))
+        # Texts of one length are found from the left side alone.
+        longer = F.length(f"{prefixes[1]}_text") - F.length(f"{prefixes[0]}_text")
+        pairs = a.join(b, ["n", "i", "segment"]).where((longer >= short) & ~F.arrays_overlap("l_tokens", "r_tokens"))
+        pairs = pairs.select("l_key", "l_text", "r_key", "r_text").distinct()
+        found = pairs if found is None else found.unionByName(pairs)
+    return _score_shared(found, threshold)
+
+
+def _unshared_pairs(left: DataFrame, right: DataFrame, threshold: float, top_k: int | None = None) -> DataFrame:
+    """Scored pairs without a shared token that reach ``threshold``."""
+    if threshold >= SEGMENT_THRESHOLD and top_k is None:
+        return _segment_pairs(left, right, threshold)
+    return _block_pairs(left, right, threshold, top_k)
+
+
 def _written_once(side: DataFrame) -> DataFrame:
     """A side of the join in the shared folder, dealt evenly, as several plans read it."""
     shared_dir(side.sparkSession)
@@ -230,6 +305,6 @@ def spelling_links(names: DataFrame, threshold: float) -> DataFrame:
     # Dealt anew, so that the pairs of a frequent word are scored by many tasks.
     shared = _score_shared(pairs.select("l_key", "l_text", "r_key", "r_text").repartition(4 * _partitions(side)), threshold)
 
-    rows = side.select(F.col("l_key").alias("r_key"), F.col("l_text").alias("r_text"), F.lit(0).alias("r_ordinal"))
-    unshared = _unshared_pairs(side, rows, float(threshold), None).where("l_key < r_key")
+    rows = side.select(*[F.col(f"l_{c}").alias(f"r_{c}") for c in ("key", "text", "tokens")], F.lit(0).alias("r_ordinal"))
+    unshared = _unshared_pairs(side, rows, float(threshold)).where("l_key < r_key")
     return direct.unionByName(shared.unionByName(unshared).select(F.col("l_key").alias("src"), F.col("r_key").alias("dst")))
