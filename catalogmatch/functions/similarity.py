@@ -18,6 +18,8 @@ from pyspark.sql.types import DoubleType
 
 _WORD_BITS = 64
 _CHUNK = 2048
+#: Counts kept for the letters of a text; all of ASCII's printable ones have their own.
+_LETTERS = 96
 
 
 def lcs_length(a: str, b: str) -> int:
@@ -284,12 +286,35 @@ def token_set_scores(left: list[str | None], right: list[str | None], threshold:
     return scores
 
 
+def _letter_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """How often each letter occurs in each text, with rare letters sharing a count, and the texts' lengths."""
+    lengths = np.array([len(t) for t in texts], dtype=np.int64)
+    letters = np.frombuffer("".join(texts).encode("utf-32-le"), dtype="<u4") % _LETTERS
+    owner = np.repeat(np.arange(len(texts)), lengths)
+    return np.bincount(owner * _LETTERS + letters, minlength=len(texts) * _LETTERS).reshape(-1, _LETTERS).astype(np.uint16), lengths
+
+
+def may_reach(left: pa.Array, right: pa.Array, threshold: float) -> np.ndarray:
+    """Which aligned pairs have enough letters in common to score ``threshold``.
+
+    Each of the three ratios is at most ``200 * c / (c + m)`` for ``c`` common
+    letters and a shorter text of ``m``.
+    """
+    sides = [side.fill_null("").dictionary_encode() for side in (left, right)]
+    (a, la), (b, lb) = (_letter_counts(side.dictionary.to_pylist()) for side in sides)
+    i, j = (side.indices.to_numpy() for side in sides)
+    common = np.minimum(a[i], b[j]).sum(axis=1, dtype=np.int64)
+    return 200.0 * common >= (threshold - 1e-6) * (common + np.minimum(la[i], lb[j]))
+
+
 def token_set_score_udf(threshold: float):
-    """An Arrow-batched column function scoring two space-joined token-set columns."""
+    """An Arrow-batched column function scoring two space-joined token-set columns; null below ``threshold``."""
 
     @F.arrow_udf(DoubleType())
     def score(left: pa.Array, right: pa.Array) -> pa.Array:
-        values = token_set_scores(left.to_pylist(), right.to_pylist(), threshold)
+        values = np.full(len(left), np.nan)
+        chosen = may_reach(left, right, threshold)
+        values[chosen] = token_set_scores(*(side.filter(pa.array(chosen)).to_pylist() for side in (left, right)), threshold)
         return pa.array(values, pa.float64(), mask=np.isnan(values))
 
     # Marked non-deterministic only so that a filter on the score is not

@@ -37,6 +37,9 @@ SEGMENT_THRESHOLD = 85.0
 # Segments of texts up to this length are matched by place too; of longer ones, by their letters alone.
 PLACED_LENGTH = 48
 
+# Tasks that share the names of one word when names are linked to each other.
+WORD_TASKS = 16
+
 PAIR_SCHEMA = "l_key string, r_key string, score double"
 
 
@@ -120,10 +123,8 @@ def _segments(longer: DataFrame, threshold: float) -> DataFrame:
     cut = longer.select("*", n.alias("n"), F.explode(F.sequence(F.lit(0), _edits(2 * n, threshold))).alias("i"))
     start, size = _segment_bounds(F.col("n"), F.col("i"), threshold)
     placed = F.col("n") <= PLACED_LENGTH
-    return cut.select(
-        "key", "text", "tokens", F.substring("text", start + 1, size).alias("segment"),
-        F.when(placed, F.col("n")).otherwise(0).alias("n"), F.when(placed, F.col("i")).otherwise(0).alias("i"),
-    )
+    n, i = (F.when(placed, F.col(c)).otherwise(0) for c in "ni")
+    return cut.select("key", "words", F.xxhash64(n, i, F.substring("text", start + 1, size)).alias("segment"))
 
 
 def _probes(shorter: DataFrame, threshold: float) -> DataFrame:
@@ -142,30 +143,34 @@ def _probes(shorter: DataFrame, threshold: float) -> DataFrame:
     first = F.greatest(F.lit(0), F.col("start") - F.floor((edits + more) / 2).cast("int"))
     last = F.least(F.col("k") - F.col("size"), F.col("start") + F.floor((edits - more) / 2).cast("int"))
     placed = placed.select("*", start.alias("start"), size.alias("size")).select("*", first.alias("first"), last.alias("last")).where("first <= last")
-    placed = placed.select("key", "text", "tokens", "n", "i", "size", F.explode(F.sequence("first", "last")).alias("at"))
+    placed = placed.select("key", "text", "words", "n", "i", "size", F.explode(F.sequence("first", "last")).alias("at"))
 
     # The segments of long texts are of few sizes, whatever the length.
     rate = (100.0 - threshold) / 50.0
     sizes = range(int(PLACED_LENGTH / (rate * PLACED_LENGTH + 1)), int(1 / rate) + 2)
     free = known.where(F.col("longest") > PLACED_LENGTH).select("*", F.explode(F.array(*map(F.lit, sizes))).alias("size"))
-    free = free.where("size <= k").select("key", "text", "tokens", F.lit(0).alias("n"), F.lit(0).alias("i"), "size", F.explode(F.sequence(F.lit(0), F.col("k") - F.col("size"))).alias("at"))
-    return placed.unionByName(free).select("key", "text", "tokens", "n", "i", F.substring("text", F.col("at") + 1, F.col("size")).alias("segment")).distinct()
+    free = free.where("size <= k").select("key", "text", "words", F.lit(0).alias("n"), F.lit(0).alias("i"), "size", F.explode(F.sequence(F.lit(0), F.col("k") - F.col("size"))).alias("at"))
+    return placed.unionByName(free).select("key", "words", F.xxhash64("n", "i", F.substring("text", F.col("at") + 1, F.col("size"))).alias("segment"))
 
 
 def _segment_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """Scored pairs without a shared token that reach ``threshold``, found by an equi-join on segments."""
     near = min(threshold, 98.0)  # texts without a shared token are never quite equal
-    sides = [side.select(*[F.col(f"{p}_{c}").alias(c) for c in ("key", "text", "tokens")]).where("text <> ''") for side, p in ((left, "l"), (right, "r"))]
-    found = None
-    for short, long, prefixes in ((0, 1, "lr"), (1, 0, "rl")):
-        a, b = _probes(sides[short], near), _segments(sides[long], near)
-        a, b = (x.withColumnsRenamed({c: f"{p}_{c}" for c in ("key", "text", "tokens")}) for x, p in zip((a, b), prefixes, strict=True))
-        # Texts of one length are found from the left side alone.
-        longer = F.length(f"{prefixes[1]}_text") - F.length(f"{prefixes[0]}_text")
-        pairs = a.join(b, ["n", "i", "segment"]).where((longer >= short) & ~F.arrays_overlap("l_tokens", "r_tokens"))
-        pairs = pairs.select("l_key", "l_text", "r_key", "r_text").distinct()
-        found = pairs if found is None else found.unionByName(pairs)
-    return _score_shared(found, threshold)
+    texts = [
+        side.select(F.col(f"{p}_key").alias("key"), F.col(f"{p}_text").alias("text"), F.transform(f"{p}_tokens", lambda t: F.xxhash64(t)).alias("words"))
+        .where("text <> ''") for side, p in ((left, "l"), (right, "r"))
+    ]
+    pairs = None
+    for short, long, names in ((0, 1, "lr"), (1, 0, "rl")):
+        a, b = (
+            side.withColumnsRenamed({"key": f"{p}_key", "words": f"{p}_words"})
+            for side, p in zip((_probes(texts[short], near), _segments(texts[long], near)), names, strict=True)
+        )
+        # Names with a common word often share segments too; they are left out here, before pairs are made distinct.
+        found = a.join(b, "segment").where(~F.arrays_overlap("l_words", "r_words")).select("l_key", "r_key")
+        pairs = found if pairs is None else pairs.union(found)
+    whole = pairs.distinct().join(left.select("l_key", "l_text"), "l_key").join(right.select("r_key", "r_text"), "r_key")
+    return _score_shared(whole, threshold)
 
 
 def _unshared_pairs(left: DataFrame, right: DataFrame, threshold: float, top_k: int | None = None) -> DataFrame:
@@ -298,12 +303,15 @@ def spelling_links(names: DataFrame, threshold: float) -> DataFrame:
     single = side.where(F.size("l_tokens") == 1).groupBy(F.col("l_tokens")[0].alias("_tok")).agg(F.min("l_key").alias("dst"))
     direct = words.join(single, "_tok").select(F.col("l_key").alias("src"), "dst").where("src != dst")
 
+    # Each word's names are dealt over several tasks, and a stated number of partitions is not coalesced.
     other = words.join(single, "_tok", "left_anti")
     right = other.withColumnsRenamed({c: c.replace("l_", "r_") for c in ("l_key", "l_tokens", "l_text")})
+    deal = F.pmod(F.xxhash64("l_key"), F.lit(WORD_TASKS)).cast("int")
+    dealt = other.withColumn("_deal", deal).repartition(4 * _partitions(side), "_tok", "_deal")
+    right = right.withColumn("_deal", F.explode(F.sequence(F.lit(0), F.lit(WORD_TASKS - 1)))).repartition(4 * _partitions(side), "_tok", "_deal")
     first_shared = F.array_min(F.array_intersect("l_tokens", "r_tokens"))
-    pairs = other.join(right, "_tok").where((F.col("l_key") < F.col("r_key")) & (F.col("_tok") == first_shared))
-    # Dealt anew, so that the pairs of a frequent word are scored by many tasks.
-    shared = _score_shared(pairs.select("l_key", "l_text", "r_key", "r_text").repartition(4 * _partitions(side)), threshold)
+    pairs = dealt.hint("shuffle_hash").join(right, ["_tok", "_deal"]).where((F.col("l_key") < F.col("r_key")) & (F.col("_tok") == first_shared))
+    shared = _score_shared(pairs, threshold)
 
     rows = side.select(*[F.col(f"l_{c}").alias(f"r_{c}") for c in ("key", "text", "tokens")], F.lit(0).alias("r_ordinal"))
     unshared = _unshared_pairs(side, rows, float(threshold)).where("l_key < r_key")
