@@ -24,6 +24,7 @@ from catalogmatch.operators import steps as ST
 from catalogmatch.plans import approximate as A
 from catalogmatch.plans import cycle as CY
 from catalogmatch.plans import dictionary_use as U
+from catalogmatch.plans import recovery as RC
 from catalogmatch.plans import reports as R
 from catalogmatch.plans import review as V
 from catalogmatch.plans import run_history as H
@@ -517,6 +518,23 @@ def rewind_and_rerun(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def late_record_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Decide the records that landed behind the daily watermark and that no daily run reads."""
+    _tables(spark, folder)
+    written = RC.recover_late_records(RN.Inputs(spark, folder), _store(spark, folder), RN.new_run_id(DEFAULT_CLOCK, pipeline=RC.RECOVERY), DEFAULT_CLOCK)
+    return written.select(
+        "feature_id", "flow_published_at", "raw_product_name", "match_method", "normalized_name", "product_id", "category", "npk_analysis", "confidence"
+    )
+
+
+def redecide_after_promotion(spark: SparkSession, folder: str) -> DataFrame:
+    """Make accepted reviews aliases, decide history since 2025-08-01 again, and report what changed."""
+    t = _tables(spark, folder)
+    store = RN.Store(spark, S.new_folder(spark, "store"))
+    inputs = RN.Inputs(spark, folder, extra_aliases=store.path("promoted_aliases"))
+    return RC.redecide_after_promotion(inputs, store, t.review_decisions, REWIND_TO, DEFAULT_CLOCK)
+
+
 def decision_log(spark: SparkSession, folder: str) -> DataFrame:
     """Write every candidate's decision under one run id; report the rows written."""
     t = _tables(spark, folder)

@@ -215,10 +215,12 @@ def decide(source: DataFrame, d: C.Dictionaries, watermark: dt.datetime, run_id:
     if until is not None:
         source = source.where(F.col("flow_published_at") <= F.lit(until))
     candidates = E.extract_candidates(E.incremental_scan(source, watermark))
-    decisions = C.match_cascade(candidates, d, threshold, protect_npk)
-    return decisions.withColumns({"run_id": F.lit(run_id), "decided_at": F.lit(clock).cast("timestamp")}).select(
-        *DECISION_COLUMNS
-    )
+    return stamped(C.match_cascade(candidates, d, threshold, protect_npk), run_id, clock)
+
+
+def stamped(decisions: DataFrame, run_id: str, clock: dt.datetime) -> DataFrame:
+    """Decisions as rows of the decision log."""
+    return decisions.withColumns({"run_id": F.lit(run_id), "decided_at": F.lit(clock).cast("timestamp")}).select(*DECISION_COLUMNS)
 
 
 def queue_rows(decisions: DataFrame, clock: dt.datetime) -> DataFrame:
