@@ -24,6 +24,7 @@ from catalogmatch.operators import steps as ST
 from catalogmatch.plans import approximate as A
 from catalogmatch.plans import cycle as CY
 from catalogmatch.plans import dictionary_use as U
+from catalogmatch.plans import field_use as FU
 from catalogmatch.plans import recovery as RC
 from catalogmatch.plans import reports as R
 from catalogmatch.plans import review as V
@@ -335,6 +336,12 @@ def fuzzy_margin_report(spark: SparkSession, folder: str) -> DataFrame:
     return U.fuzzy_margin_report(_decisions(t), t.product_catalog)
 
 
+def field_application_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Products applied to each field over the season."""
+    t = _tables(spark, folder)
+    return FU.field_application_report(t.spray_features, t.record_fields, _dicts(t))
+
+
 # Run history ------------------------------------------------------------------
 
 
@@ -570,7 +577,7 @@ def run_log_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stream_paths(spark: SparkSession) -> dict[str, str]:
     root = S.new_folder(spark, "stream")
-    return {k: f"{root}/{k}" for k in ("store", "checkpoint", "counts", "counts_checkpoint", "late", "main")}
+    return {k: f"{root}/{k}" for k in ("store", "checkpoint", "late", "main")}
 
 
 def stream_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -584,14 +591,13 @@ def stream_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_hourly_method_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly decision counts per method, kept by a stateful stream over the stream's decisions."""
+    """Hourly decision counts per method, kept batch by batch while the source is read as a stream."""
     _tables(spark, folder)
     paths = _stream_paths(spark)
     store = RN.Store(spark, paths["store"])
     source = stream_path(folder, SOURCE)
     ST_.stream_run(spark, source, RN.Inputs(spark, folder), store, paths["checkpoint"], clock=DEFAULT_CLOCK)
-    ST_.hourly_method_counts(spark, store.path("decisions"), paths["counts"], paths["counts_checkpoint"])
-    return ST_.latest_counts(spark, paths["counts"])
+    return ST_.hourly_method_counts(store)
 
 
 def streaming_late_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:

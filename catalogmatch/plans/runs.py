@@ -35,6 +35,7 @@ from catalogmatch.operators import cascade as C
 from catalogmatch.operators import extract as E
 from catalogmatch.plans import reports as R
 from catalogmatch.plans.run_history import DEFAULT_WATERMARK, current_watermark
+from catalogmatch.session import shared_dir
 from catalogmatch.sources.tables import (
     ABBREVIATIONS, ALIASES, CATALOG, REVIEW_QUEUE, RULES, RUN_LOG, SOURCE, WATERMARKS, read_table,
 )
@@ -250,69 +251,92 @@ def run_log_row(spark: SparkSession, run_id: str, start: dt.datetime | None, end
     return spark.createDataFrame([row], RUN_LOG_SCHEMA)
 
 
+#: The stages of a run, in order; each may fail.
+STAGES = ("load_dictionaries", "read_watermark", "extract", "match", "write_decisions", "write_queue", "write_watermark")
+
+
 def incremental_run(inputs: Inputs, store: Store, run_id: str, clock: dt.datetime, pipeline: str = DAILY,
                     dry_run: bool = False, threshold: float = C.DEFAULT_THRESHOLD,
                     after_step: Callable[[str], None] | None = None,
-                    until: dt.datetime | None = None) -> tuple[DataFrame, dict]:
+                    until: dt.datetime | None = None,
+                    before_stage: Callable[[str], None] | None = None) -> tuple[DataFrame, dict]:
     """Run the job once; returns its decision rows and summary counts.
 
-    Steps, in order: read the job's current watermark; reload the
-    dictionaries; resolve the candidates; write decisions; write queue rows;
-    append the watermark row (the commit); append the run-log row.  With no
-    candidates the run logs ``no_new_data`` and leaves the watermark.  A
-    failure at any step logs ``error`` with its message and is re-raised.  A
-    ``run_id`` that is already committed is not decided again: its decisions
-    are returned, and its run-log row is added if it is missing.  With
-    ``dry_run`` nothing is written and the decisions are returned lazily.
-    ``after_step`` is called with each step's name once it is done; ``until``
-    hides records published after it.
+    The stages, in order: load the dictionaries; read the job's current
+    watermark; extract the candidates, which are written once and counted;
+    match them; write decisions; write queue rows; append the watermark row
+    (the commit).  A run-log row comes last.  With no candidates the run logs
+    ``no_new_data`` and leaves the watermark.  A failure at any stage logs
+    ``error`` with its message and all that was known by then, and is
+    re-raised.  A ``run_id`` that is already committed is not decided again:
+    its decisions are returned, and its run-log row is added if it is missing.
+    With ``dry_run`` no table of the store is written.  ``before_stage`` is
+    called with each stage's name as it begins, ``after_step`` with each
+    table's once it is written; ``until`` hides records published after it.
     """
     spark = inputs.spark
     started = time.monotonic()
+    begin, notify = before_stage or (lambda stage: None), after_step or (lambda step: None)
+    start, end = clock, None
+    counts = dict.fromkeys(("total_candidates", "resolved", "queued_for_review", "junk"), 0)
 
-    def settle() -> DataFrame:
-        return decide(inputs.source(), inputs.dictionaries(), store.watermark(pipeline), run_id, clock, threshold, until=until)
-
-    if dry_run:
-        decisions = settle()
-        return decisions, summarize(decisions)
-    notify = after_step or (lambda step: None)
-    start, counts = None, {}
-
-    def log(end: dt.datetime | None, status: str, error: str | None = None) -> None:
+    def add_log_row(status: str, error: str | None = None) -> None:
         row = run_log_row(spark, run_id, start, end, counts, time.monotonic() - started, status, error, clock)
         store.append("run_log", row)
 
+    def log(status: str) -> None:
+        add_log_row(status)
+        notify("run_log")
+
     try:
+        begin("load_dictionaries")
+        dictionaries = inputs.dictionaries()
+        begin("read_watermark")
         start = store.watermark(pipeline, besides=run_id)
-        committed = store.watermarks().where(F.col("run_id") == run_id).first()
+        committed = None if dry_run else store.watermarks().where(F.col("run_id") == run_id).first()
         if committed is not None:
             written = store.decisions_of(run_id)
-            counts = summarize(written)
+            counts, end = summarize(written), as_utc(committed.watermark_ts)
             if store.run_log().where((F.col("run_id") == run_id) & (F.col("status") == "success")).isEmpty():
-                log(as_utc(committed.watermark_ts), "success")
-                notify("run_log")
+                log("success")
             return written, counts
-        store.write_run("decisions", settle(), run_id)
+        begin("extract")
+        source = inputs.source()
+        if until is not None:
+            source = source.where(F.col("flow_published_at") <= F.lit(until))
+        shared_dir(spark)
+        candidates = E.extract_candidates(E.incremental_scan(source, start)).checkpoint()
+        total = candidates.count()
+        if total:
+            counts["total_candidates"] = total
+            begin("match")
+        decisions = stamped(C.match_cascade(candidates, dictionaries, threshold), run_id, clock)
+        if dry_run:
+            decisions = decisions.checkpoint()
+            return decisions, summarize(decisions)
+        if total:
+            begin("write_decisions")
+        store.write_run("decisions", decisions, run_id)
         written = store.decisions_of(run_id)
         notify("decisions")
-        counts = summarize(written)
+        if total:
+            begin("write_queue")
         store.write_run("review_queue", queue_rows(written, clock), run_id)
         notify("review_queue")
-        if counts["total_candidates"] == 0:
-            counts = dict.fromkeys(("total_candidates", "resolved", "queued_for_review", "junk"), 0)
-            log(None, "no_new_data")
-            notify("run_log")
+        if not total:
+            log("no_new_data")
             return written, counts
-        end = written.agg(F.max("flow_published_at")).first()[0]
+        counts = summarize(written)
+        end = as_utc(written.agg(F.max("flow_published_at")).first()[0])
+        begin("write_watermark")
         store.write_run("watermarks", spark.createDataFrame([(pipeline, end, clock, run_id)], WATERMARK_SCHEMA), run_id)
         notify("watermark")
-        log(end, "success")
-        notify("run_log")
+        log("success")
         return written, counts
     except Exception as exc:
-        counts = {}
-        log(None, "error", f"{type(exc).__name__}: {exc}")
+        if dry_run:
+            raise
+        add_log_row("error", str(exc))
         raise
 
 

@@ -18,6 +18,7 @@ RUN_LOG = "run_log"
 REVIEW_QUEUE = "review_queue"
 REVIEW_DECISIONS = "review_decisions"
 REVIEW_VOTES = "review_votes"
+RECORD_FIELDS = "record_fields"
 
 COLUMNS = {
     SOURCE: ["id", "grower_id", "flow_published_at", "received_at", "features"],
@@ -35,6 +36,7 @@ COLUMNS = {
         "resolved", "resolved_at", "resolved_by", "resolution_note",
     ],
     REVIEW_DECISIONS: ["feature_id", "raw_product_name", "action", "normalized_name", "category", "reviewed_at"],
+    RECORD_FIELDS: ["feature_id", "field_id", "farm_id", "matched_at"],
     REVIEW_VOTES: ["feature_id", "raw_product_name", "reviewer_id", "action", "normalized_name", "reviewed_at"],
 }
 

@@ -42,6 +42,19 @@ def resolve_batch(batch: DataFrame, d: C.Dictionaries, run_id: str, clock: dt.da
     return runs.decide(batch, d, runs.DEFAULT_WATERMARK, run_id, clock, threshold)
 
 
+def decide_batch(batch: DataFrame, batch_id: int, inputs: runs.Inputs, store: runs.Store, stream_name: str, clock: dt.datetime) -> None:
+    """Resolve one micro-batch into the store; a replayed batch replaces all that it wrote before."""
+    run_id = batch_run_id(stream_name, batch_id)
+    decisions = resolve_batch(batch, inputs.dictionaries(), run_id, clock)
+    store.write_run("decisions", decisions, run_id)
+    written = store.decisions_of(run_id)
+    store.write_run("review_queue", runs.queue_rows(written, clock), run_id)
+    store.write_run("hourly_counts", count_by_hour(written), run_id)
+    end = written.agg(F.max("flow_published_at")).first()[0]
+    mark = store.spark.createDataFrame([(stream_name, end or runs.DEFAULT_WATERMARK, clock, run_id)], runs.WATERMARK_SCHEMA)
+    store.write_run("watermarks", mark, run_id)
+
+
 def stream_run(spark: SparkSession, source_path: str, inputs: runs.Inputs, store: runs.Store,
                checkpoint: str, stream_name: str = runs.STREAM,
                clock: dt.datetime | None = None, max_files_per_trigger: int | None = None) -> None:
@@ -53,16 +66,7 @@ def stream_run(spark: SparkSession, source_path: str, inputs: runs.Inputs, store
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        now = clock or dt.datetime.now(dt.timezone.utc)
-        run_id = batch_run_id(stream_name, batch_id)
-        decisions = resolve_batch(batch, inputs.dictionaries(), run_id, now)
-        store.write_run("decisions", decisions, run_id)
-        written = store.decisions_of(run_id)
-        store.write_run("review_queue", runs.queue_rows(written, now), run_id)
-        end = written.agg(F.max("flow_published_at")).first()[0]
-        mark = spark.createDataFrame([(stream_name, end or runs.DEFAULT_WATERMARK, now, run_id)],
-                                     runs.WATERMARK_SCHEMA)
-        store.write_run("watermarks", mark, run_id)
+        decide_batch(batch, batch_id, inputs, store, stream_name, clock or dt.datetime.now(dt.timezone.utc))
 
     query = (
         read_source_stream(spark, source_path, max_files_per_trigger)
@@ -86,40 +90,22 @@ def final_decisions(store: runs.Store, stream_name: str = runs.STREAM) -> DataFr
     )
 
 
-def hourly_method_counts(spark: SparkSession, decisions_path: str, output: str, checkpoint: str) -> None:
-    """Keep ``(window_start, match_method, candidates)`` per publish hour from a decision stream.
-
-    The counts are a stateful streaming aggregate; no event-time watermark is
-    set, so no late row is dropped, and the state (one row per hour and
-    method) lives in the checkpoint.  Each trigger writes the complete,
-    updated counts as the partition of its batch id (a replayed batch replaces
-    only its own partition); :func:`latest_counts` reads the newest.
-    """
-    stream = spark.readStream.schema(runs.decision_schema()).parquet(decisions_path)
-    counts = stream.groupBy(F.window("flow_published_at", "1 hour").start.alias("window_start"), "match_method").agg(
+def count_by_hour(decisions: DataFrame) -> DataFrame:
+    """Decisions per publish hour and method."""
+    return decisions.groupBy(F.date_trunc("hour", "flow_published_at").alias("window_start"), "match_method").agg(
         F.count(F.lit(1)).alias("candidates")
     )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(output)
-
-    query = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
 
+def hourly_method_counts(store: runs.Store) -> DataFrame:
+    """``(window_start, match_method, candidates)`` over all committed batches of a store's streams.
 
-def latest_counts(spark: SparkSession, output: str) -> DataFrame:
-    """The counts published by the newest batch of :func:`hourly_method_counts`."""
-    counts = spark.read.parquet(output)
-    newest = counts.agg(F.max("batch_id")).first()[0]
-    return counts.where(F.col("batch_id") == newest).drop("batch_id")
+    Each batch keeps its share of the counts under its run id. A batch that is
+    replayed after a failure replaces its share, so nothing counts twice and no
+    late row is dropped; this only adds up the shares.
+    """
+    shares = store.spark.read.schema("window_start timestamp, match_method string, candidates bigint, run_id string").parquet(store.path("hourly_counts"))
+    return shares.join(store.committed_runs(), "run_id", "left_semi").groupBy("window_start", "match_method").agg(F.sum("candidates").alias("candidates"))
 
 
 def quarantine_late_rows(spark: SparkSession, source_path: str, main_output: str, late_output: str,

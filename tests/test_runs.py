@@ -121,10 +121,10 @@ def test_retry_without_rows_clears_partial_output_and_failures_are_logged(spark,
     def fail(*args, **kwargs):
         raise ValueError("no match today")
 
-    monkeypatch.setattr(RN, "decide", fail)
+    monkeypatch.setattr(RN.C, "match_cascade", fail)
     with pytest.raises(ValueError):
         RN.incremental_run(inputs, store, "run_f", CLOCK)
-    assert [(r.status, r.error_message) for r in store.run_log().where("run_id = 'run_f'").collect()] == [("error", "ValueError: no match today")]
+    assert [(r.status, r.error_message) for r in store.run_log().where("run_id = 'run_f'").collect()] == [("error", "no match today")]
 
 
 def test_rewind_then_rerun(spark, small):
@@ -192,6 +192,41 @@ def test_review_decisions_from_exported_json(spark):
     assert [r.feature_id for r in V.unmatched_decisions(queue, read).collect()] == ["f9"]
 
 
+@pytest.mark.parametrize("stage", RN.STAGES)
+def test_a_failed_run_logs_what_was_known(spark, small, stage):
+    store = RN.Store(spark, S.new_folder(spark, "t-fail"), base=small)
+    inputs = RN.Inputs(spark, small)
+    daily = store.watermark(RN.DAILY)
+
+    def fail(now):
+        if now == stage:
+            raise RuntimeError(f"failed: {stage}")
+
+    with pytest.raises(RuntimeError, match=stage):
+        RN.incremental_run(inputs, store, "run_x", CLOCK, before_stage=fail)
+    row = store.run_log().where("run_id = 'run_x'").collect()
+    assert len(row) == 1 and store.watermark(RN.DAILY) == daily
+    row, at = row[0], RN.STAGES.index(stage)
+    candidates = RN.decide(inputs.source(), inputs.dictionaries(), daily, "x", CLOCK)
+    total, queued = candidates.count(), candidates.where("match_method = 'no_match'").count()
+    assert (row.status, row.error_message, RN.as_utc(row.watermark_start)) == ("error", f"failed: {stage}", CLOCK if at < 2 else daily)
+    assert row.total_candidates == (total if at > 2 else 0)
+    known = stage == "write_watermark"
+    assert (row.queued_for_review, row.watermark_end is not None) == (queued if known else 0, known)
+
+
+def test_a_replayed_batch_counts_once(spark, small):
+    store = RN.Store(spark, S.new_folder(spark, "t-replay"))
+    inputs = RN.Inputs(spark, small)
+    halves = inputs.source().randomSplit([0.5, 0.5], 1)
+    for batch_id, half in [(0, halves[0]), (1, halves[1])]:
+        ST.decide_batch(half, batch_id, inputs, store, "s", CLOCK)
+    once = sorted(tuple(r) for r in ST.hourly_method_counts(store).collect())
+    ST.decide_batch(halves[1], 1, inputs, store, "s", CLOCK)
+    assert sorted(tuple(r) for r in ST.hourly_method_counts(store).collect()) == once
+    assert sum(r[2] for r in once) == store.decisions().count()
+
+
 def test_hourly_counts_and_late_rows_from_streams(spark, small):
     counts = {(r.window_start, r.match_method): r.candidates
               for r in jobs.streaming_hourly_method_counts(spark, small).collect()}
