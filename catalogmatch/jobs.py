@@ -85,8 +85,20 @@ def high_water_mark(spark: SparkSession, folder: str) -> DataFrame:
     return E.high_water_mark(extract_candidates(spark, folder))
 
 
+def _set_apart(spark: SparkSession, source: DataFrame) -> tuple[DataFrame, DataFrame, str]:
+    """Write valid records as they are, and those with bad payloads apart with their reason; also returns the folder."""
+    path = S.new_folder(spark, "checked-records")
+    checked = source.withColumn("reason", E.payload_problem(F.col("features")))
+    checked.where("reason IS NULL").drop("reason").write.parquet(f"{path}/valid")
+    checked.where("reason IS NOT NULL").write.parquet(f"{path}/bad")
+    valid = spark.read.schema(source.schema).parquet(f"{path}/valid")
+    return valid, spark.read.schema(checked.schema).parquet(f"{path}/bad"), path
+
+
 def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return E.payload_quarantine(_tables(spark, folder).spray_features)
+    """Set records with bad payloads apart; returns them with their reason."""
+    bad = _set_apart(spark, _tables(spark, folder).spray_features)[1]
+    return bad.select(F.col("id").alias("feature_id"), "flow_published_at", "received_at", "reason")
 
 
 # Dictionaries ------------------------------------------------------------------
@@ -296,13 +308,7 @@ def quarantine_clearance(spark: SparkSession, folder: str) -> DataFrame:
     Writes the valid rows as they are, and the bad ones apart with their reason
     and ``cleared_at``.
     """
-    source = _tables(spark, folder).spray_features
-    path = S.new_folder(spark, "checked-records")
-    checked = source.withColumn("reason", E.payload_problem(F.col("features")))
-    checked.where("reason IS NULL").drop("reason").write.parquet(f"{path}/valid")
-    checked.where("reason IS NOT NULL").write.parquet(f"{path}/bad")
-    valid = spark.read.schema(source.schema).parquet(f"{path}/valid")
-    bad = spark.read.schema(checked.schema).parquet(f"{path}/bad")
+    valid, bad, path = _set_apart(spark, _tables(spark, folder).spray_features)
     report = Q.quarantine_clearance(bad.unionByName(valid, allowMissingColumns=True))
     Q.marked_quarantine(bad, report).write.parquet(f"{path}/quarantine")
     return report
@@ -384,17 +390,24 @@ def reviewer_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return V.reviewer_scorecard(_tables(spark, folder).review_votes)
 
 
-def ingest_review_files(spark: SparkSession, folder: str, files: str) -> DataFrame:
-    """Take in reviewers' decision files, one decision a line: write the queue's new state and each decision's outcome.
-
-    Returns the outcomes, decisions on unknown items included.
-    """
+def _take_in_reviews(spark: SparkSession, folder: str, files: str) -> str:
+    """Take in reviewers' decision files, one decision a line: write the queue's new state and each decision's outcome."""
     queue = _tables(spark, folder).review_queue
     decisions = V.read_decisions(spark, files, multi_line=False)
     root = S.new_folder(spark, "review-ingest")
     V.apply_review_decisions(queue, decisions).write.parquet(f"{root}/queue_state")
     V.decision_outcomes(queue, decisions).write.parquet(f"{root}/outcomes")
-    return spark.read.parquet(f"{root}/outcomes")
+    return root
+
+
+def ingest_review_files(spark: SparkSession, folder: str, files: str) -> DataFrame:
+    """The outcome of every decision in reviewers' files, decisions on unknown items included."""
+    return spark.read.parquet(f"{_take_in_reviews(spark, folder, files)}/outcomes")
+
+
+def apply_review_files(spark: SparkSession, folder: str, files: str) -> DataFrame:
+    """The review queue's state after the decisions in reviewers' files."""
+    return spark.read.parquet(f"{_take_in_reviews(spark, folder, files)}/queue_state")
 
 
 def review_queue_collapsed(spark: SparkSession, folder: str) -> DataFrame:
@@ -414,13 +427,10 @@ def review_throughput_daily(spark: SparkSession, folder: str) -> DataFrame:
     return V.review_throughput_daily(t.review_decisions, t.review_queue)
 
 
-def apply_review_decisions(spark: SparkSession, folder: str) -> DataFrame:
-    t = _tables(spark, folder)
-    return V.apply_review_decisions(t.review_queue, t.review_decisions)
-
-
 def promote_accepted_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge accepted reviews into a table of promoted aliases; returns what was promoted."""
     t = _tables(spark, folder)
+    RC.merge_accepted_reviews(t.review_decisions, t.exact_mapping, S.new_folder(spark, "promoted-aliases"))
     return V.promote_accepted_reviews(t.review_decisions, t.exact_mapping)
 
 
@@ -456,7 +466,7 @@ def unmatched_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_guess_for_unmatched(spark: SparkSession, folder: str) -> DataFrame:
-    decisions = _decisions(_tables(spark, folder)).persist()
+    decisions = _decisions(_tables(spark, folder)).checkpoint()
     return SG.category_guess_for_unmatched(decisions, R.unmatched(decisions))
 
 
@@ -468,7 +478,7 @@ def approx_distinct_names_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_heavy_unmatched_names(spark: SparkSession, folder: str) -> DataFrame:
-    unmatched = R.unmatched(_decisions(_tables(spark, folder))).persist()
+    unmatched = R.unmatched(_decisions(_tables(spark, folder))).checkpoint()
     return A.heavy_hitters(unmatched, "raw_product_name")
 
 
@@ -477,7 +487,7 @@ def approx_confidence_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_sample_by_method(spark: SparkSession, folder: str) -> DataFrame:
-    decisions = _decisions(_tables(spark, folder)).persist()
+    decisions = _decisions(_tables(spark, folder)).checkpoint()
     return A.audit_sample_by_method(decisions)
 
 

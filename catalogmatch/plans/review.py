@@ -88,8 +88,8 @@ def _preference() -> F.Column:
 
 
 def winning_decisions(decisions: DataFrame) -> DataFrame:
-    """The decision that counts per (record, name): latest review, then accept, junk, skip, then larger name."""
-    order = F.struct(F.col("reviewed_at"), _preference().alias("_p"), F.col("normalized_name"))
+    """The decision that counts per (record, name): latest review, then accept, junk, skip, then larger name and category."""
+    order = F.struct(F.col("reviewed_at"), _preference().alias("_p"), F.col("normalized_name"), F.col("category"))
     row = F.struct("action", "normalized_name", "category", "reviewed_at")
     return decisions.groupBy(*KEY).agg(F.max_by(row, order).alias("d")).select(*KEY, "d.*")
 

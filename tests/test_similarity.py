@@ -39,8 +39,8 @@ def _token_set(s: str) -> str:
     return " ".join(sorted(set(s.split())))
 
 
-@given(st.lists(st.sampled_from(["Warrior", "Warroir", "II", "Max", "Pro", "a", "b", "ß", "Ünd"]), max_size=5),
-       st.lists(st.sampled_from(["Warrior", "II", "Maxx", "Pro", "a", "c", "ß", "Und"]), max_size=5))
+@given(st.lists(st.sampled_from(["Plonark", "Plonrak", "II", "Max", "Duo", "a", "b", "ß", "Ünd"]), max_size=5),
+       st.lists(st.sampled_from(["Plonark", "II", "Maxx", "Duo", "a", "c", "ß", "Und"]), max_size=5))
 @settings(max_examples=300, deadline=None)
 def test_token_set_scores_match_the_definition(a, b):
     s1, s2 = " ".join(a), " ".join(b)
@@ -50,9 +50,9 @@ def test_token_set_scores_match_the_definition(a, b):
 
 
 def test_known_scores():
-    assert token_set_ratio("Warroir II", "Warrior II") == 90.0
-    assert token_set_scores(["II Warroir"], ["II Warrior"], 72.0)[0] == 90.0
+    assert token_set_ratio("Plonrak II", "Plonark II") == 90.0
+    assert token_set_scores(["II Plonrak"], ["II Plonark"], 72.0)[0] == 90.0
     # One shared word with nothing left on one side scores 100.
-    assert token_set_scores(["Headline"], ["AMP Headline"], 72.0)[0] == 100.0
+    assert token_set_scores(["Quimdel"], ["Duo Quimdel"], 72.0)[0] == 100.0
     # Below the threshold the score is left out.
-    assert math.isnan(token_set_scores(["zzzz"], ["Headline"], 72.0)[0])
+    assert math.isnan(token_set_scores(["zzzz"], ["Quimdel"], 72.0)[0])
