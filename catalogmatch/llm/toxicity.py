@@ -1,15 +1,18 @@
 """Tag toxic words with a linear-chain conditional random field and score documents by them.
 
 Documents carry labels, words do not. Words that occur in toxic documents
-almost only are labelled toxic there, and the field is trained on those words
-in their surroundings: each word is toxic or not, with weights for the word
-and its beginnings and for neighbouring states. The forward-backward algorithm
-gives each word's probability; a document's score follows from their sum.
+almost only are labelled toxic there, and the field is trained on whole texts
+labelled so: each word is toxic or not, with weights for the word and its
+beginnings and for neighbouring states. The forward-backward algorithm gives
+each word's probability; a document's score follows from their sum.
+
+All texts of a block are worked on as one row of words. At a text's first word
+the state before it is ignored, so a text is one chain, however long, and no
+text influences another.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogmatch.llm.frames import blocks, with_columns
+from catalogmatch.llm.near_duplicates import shingle_sets
 from catalogmatch.llm.quality import fit_logistic
 from catalogmatch.llm.samples import labelled_sample
 from catalogmatch.llm.words import ALPHANUMERIC, Words, find_words, text_bytes, word_hashes
@@ -25,8 +29,8 @@ from catalogmatch.llm.words import ALPHANUMERIC, Words, find_words, text_bytes,
 #: Features of a word are itself and its first so many bytes, hashed to ``BINS`` bins.
 PREFIXES = (4, 5, 6, 7, 8, 10)
 BINS = 1 << 18
-#: Words of a chain; a text is cut into chains of this length, and the last one is filled up.
-CHAIN = 64
+#: Words that are stepped through one by one; all such stretches of a chain advance together.
+STRETCH = 64
 #: A feature marks toxic words if it is in at least so many toxic documents, and if so large a share of its documents is toxic.
 LEAST_DOCUMENTS, LEAST_SHARE = 3, 0.75
 STEPS, RATE, PENALTY = 40, 0.5, 1e-4
@@ -34,34 +38,73 @@ STEPS, RATE, PENALTY = 40, 0.5, 1e-4
 SPAN_PROBABILITY = 0.5
 
 
-def word_features(texts: pa.LargeStringArray) -> tuple[Words, np.ndarray]:
-    """The words of all texts, and the bins of each word's features."""
+def word_features(texts: pa.LargeStringArray) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words of all texts, each word's hash, and the bins of its features."""
     words = find_words(texts, ALPHANUMERIC)
-    return words, np.stack([(h & np.uint64(BINS - 1)).astype(np.int32) for h in word_hashes(words, PREFIXES)], axis=1)
+    hashes = word_hashes(words, PREFIXES)
+    return words, hashes[0], np.stack([(h & np.uint64(BINS - 1)).astype(np.int32) for h in hashes], axis=1)
 
 
-def passes(odds: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The forward and the backward pass over many chains (rows) of the same length.
+def text_starts(bounds: np.ndarray) -> np.ndarray:
+    """Marks the first word of each text that has any."""
+    starts = np.zeros(bounds[-1], bool)
+    starts[bounds[:-1][np.diff(bounds) > 0]] = True
+    return starts
+
+
+def fractions(p: np.ndarray, q: np.ndarray, u: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """All x[t] = (p[t] x[t-1] + q[t]) / (u[t] x[t-1] + v[t]), from 1 before the first.
+
+    Two such steps in a row are one of the same form. So the steps of each
+    stretch are joined first, the values between stretches follow from those,
+    and then all stretches are filled in at once.
+    """
+    count = len(p)
+    if count <= STRETCH:
+        x, out = 1.0, np.empty(count)
+        for t, (a, b, c, d) in enumerate(zip(p.tolist(), q.tolist(), u.tolist(), v.tolist(), strict=True)):
+            out[t] = x = (a * x + b) / (c * x + d)
+        return out
+    rows = -(-count // STRETCH)
+
+    def cut(values: np.ndarray, rest: int) -> np.ndarray:
+        filled = np.full(rows * STRETCH, float(rest))
+        filled[:count] = values
+        return np.ascontiguousarray(filled.reshape(rows, STRETCH).T)
+
+    p, q, u, v = cut(p, 1), cut(q, 0), cut(u, 0), cut(v, 1)
+    a, b, c, d = p[0], q[0], u[0], v[0]
+    for t in range(1, STRETCH):
+        a, b, c, d = p[t] * a + q[t] * c, p[t] * b + q[t] * d, u[t] * a + v[t] * c, u[t] * b + v[t] * d
+        size = a + b + c + d
+        a, b, c, d = a / size, b / size, c / size, d / size
+    x = np.concatenate([[1.0], fractions(a, b, c, d)[:-1]])
+    out = np.empty_like(p)
+    for t in range(STRETCH):
+        out[t] = x = (p[t] * x + q[t]) / (u[t] * x + v[t])
+    return out.T.ravel()[:count]
+
+
+def passes(odds: np.ndarray, starts: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The forward and the backward pass over texts whose first words ``starts`` marks.
 
     ``odds`` are a word's own odds of being toxic, ``moves[i, j]`` the weight
-    of state j after state i. Each pass holds, for every place, the weight of
-    the toxic state divided by that of the other one. Odds of 0 mark free
-    places at the end of a chain, which the words before them don't depend on.
+    of state j after state i. Each pass holds, for every word, the weight of
+    the toxic state divided by that of the other one.
     """
-    forward, backward = np.empty_like(odds), np.ones_like(odds)
-    forward[:, :1] = odds[:, :1]
-    for t in range(1, odds.shape[1]):
-        r = forward[:, t - 1]
-        forward[:, t] = odds[:, t] * (r * moves[1, 1] + moves[0, 1]) / (r * moves[1, 0] + moves[0, 0])
-    for t in range(odds.shape[1] - 2, -1, -1):
-        r = odds[:, t + 1] * backward[:, t + 1]
-        backward[:, t] = np.where(odds[:, t + 1] > 0, (r * moves[1, 1] + moves[1, 0]) / (r * moves[0, 1] + moves[0, 0]), 1)
+    if not len(odds):
+        return odds, odds
+    (stay, enter), (leave, keep) = (np.where(starts, 1.0, m) for m in moves[0]), (np.where(starts, 1.0, m) for m in moves[1])
+    forward = fractions(odds * keep, odds * enter, leave, stay)
+    # Seen from the last word, whose value is 1.
+    steps = (odds * keep, leave, odds * enter, stay)
+    backward = fractions(*[np.concatenate([[1.0], step[:0:-1]]) for step in steps])[::-1]
     return forward, backward
 
 
-def marginals(odds: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """The probability of the toxic state at each place."""
-    forward, backward = passes(odds, moves)
+def marginals(odds: np.ndarray, starts: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """The probability of the toxic state at each word."""
+    forward, backward = passes(odds, starts, moves)
     return forward * backward / (1 + forward * backward)
 
 
@@ -73,15 +116,10 @@ class ToxicityModel:
     document: np.ndarray = None  # of the features that ``summary`` gives, the constant last
 
     def tag(self, texts: pa.LargeStringArray) -> tuple[Words, np.ndarray]:
-        """The words of all texts and the probability of each to be toxic; a chain never spans two texts."""
-        words, bins = word_features(texts)
-        sizes = np.diff(words.bounds)
-        # Texts start at multiples of CHAIN in a grid, whose free places have odds of 0.
-        starts = np.concatenate([[0], np.cumsum(-(-sizes // CHAIN) * CHAIN)])
-        place = np.arange(len(bins)) + np.repeat(starts[:-1] - words.bounds[:-1], sizes)
-        odds = np.zeros(starts[-1])
-        odds[place] = np.exp(np.clip(self.weights[bins].sum(axis=1) + self.constant, -30, 30))
-        return words, marginals(odds.reshape(-1, CHAIN), self.moves).ravel()[place] if len(bins) else odds
+        """The words of all texts and the probability of each to be toxic."""
+        words, _, bins = word_features(texts)
+        odds = np.exp(np.clip(self.weights[bins].sum(axis=1) + self.constant, -30, 30))
+        return words, marginals(odds, text_starts(words.bounds), self.moves)
 
 
 def summary(words: Words, chances: np.ndarray) -> np.ndarray:
@@ -96,88 +134,80 @@ def summary(words: Words, chances: np.ndarray) -> np.ndarray:
     return np.column_stack([np.log1p(expected), np.log1p(100 * expected / np.maximum(sizes, 20)), highest])
 
 
-def _marking_bins(sample: DataFrame) -> np.ndarray:
-    """Whether each bin's features mark toxic words.
-
-    Documents with the same longest word count as one, so that copies of a
-    toxic document do not make all of its words look toxic.
-    """
+def first_of_copies(sets: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Marks the texts that are no copies: most of their shingles are in no earlier text of the same label."""
+    sizes = np.array([len(s) for s in sets], np.int64)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    shingles = np.concatenate([np.zeros(0, np.uint64), *sets])
+    new = np.zeros(len(sets), np.int64)
+    for label in (0, 1):
+        own = np.flatnonzero(labels[owner] == label)
+        first = np.unique(shingles[own], return_index=True)[1]
+        new += np.bincount(owner[own[first]], minlength=len(sets))
+    return (sizes > 0) & (2 * new > sizes)
 
-    def longest(texts: pa.LargeStringArray) -> dict:
-        words = find_words(texts, ALPHANUMERIC)
-        sizes, hashes = words.ends - words.starts, word_hashes(words).view(np.int64)
-        return {"longest": [hashes[a + int(np.argmax(sizes[a:b]))] if b > a else 0 for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]}
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+@dataclass
+class TrainingTexts:
+    """The words of all sampled texts, in order, as numbers of distinct words."""
+
+    features: np.ndarray  # bins of each distinct word
+    words: np.ndarray
+    bounds: np.ndarray  # words bounds[i]:bounds[i + 1] are those of text i
+    labels: np.ndarray
+    single: np.ndarray  # texts that are no copies of others
+
+    @classmethod
+    def read(cls, texts: pa.Table) -> TrainingTexts:
+        hashes, known, features, sizes, sets = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros((0, 1 + len(PREFIXES)), np.int32)], [0], []
+        for _, part in blocks(texts.to_batches(), "body"):
+            words, own, bins = word_features(part)
+            distinct, first = np.unique(own, return_index=True)
+            hashes.append(own)
+            known.append(distinct)
+            features.append(bins[first])
+            sizes.extend(np.diff(words.bounds))
+            sets += shingle_sets(part)
+        distinct, first = np.unique(np.concatenate(known), return_index=True)
+        labels = texts["label"].to_numpy()
+        numbers = np.searchsorted(distinct, np.concatenate(hashes)).astype(np.int32)
+        return cls(np.concatenate(features)[first], numbers, np.cumsum(sizes), labels, first_of_copies(sets, labels))
+
+    def toxic_words(self) -> np.ndarray:
+        """Marks the words that are labelled toxic: those in toxic texts with a feature that is found in such texts almost only."""
         toxic, every = np.zeros(BINS, np.int64), np.zeros(BINS, np.int64)
-        for batch, texts in blocks(batches, "body"):
-            words, bins = word_features(texts)
-            for label, a, b in zip(batch.column("label").to_pylist(), words.bounds[:-1], words.bounds[1:], strict=True):
-                own = np.unique(bins[a:b])
-                every[own] += 1
-                toxic[own] += label
-        used = np.flatnonzero(every)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(toxic[used]), pa.array(every[used])], names=["bin", "toxic", "all"])
-
-    alike = with_columns(sample, "body", "longest long", longest, ["id", "label"]).groupBy("longest")
-    single = sample.join(alike.agg(F.max(F.struct("label", "id")).alias("one")).select("one.id"), "id")
-    counts = (
-        single.mapInArrow(count, "bin long, toxic long, all long").groupBy("bin")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all")).where(F.col("toxic") >= LEAST_DOCUMENTS).toArrow()
-    )
-    marking = np.zeros(BINS, bool)
-    bins, toxic, every = (counts[c].to_numpy() for c in ("bin", "toxic", "all"))
-    marking[bins[toxic >= LEAST_SHARE * every]] = True
-    return marking
-
-
-def _training_chains(sample: DataFrame, marking: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One chain of each sampled document, around its first toxic word if it has one: bins and labels of the words.
-
-    The last array marks the places that have a word; a short text leaves some free.
-    """
+        for i in np.flatnonzero(self.single):
+            own = np.unique(self.features[self.words[self.bounds[i] : self.bounds[i + 1]]])
+            every[own] += 1
+            toxic[own] += self.labels[i]
+        marking = (toxic >= LEAST_DOCUMENTS) & (toxic >= LEAST_SHARE * every)
+        return marking[self.features].any(axis=1)[self.words] & np.repeat(self.labels == 1, np.diff(self.bounds))
+
 
-    def cut(texts: pa.LargeStringArray) -> dict:
-        words, bins = word_features(texts)
-        marked = marking[bins].any(axis=1)
-        chains = []
-        for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True):
-            first = max(a, min(a + int(np.argmax(marked[a:b])) - CHAIN // 2, b - CHAIN)) if b > a else a
-            chains.append(bins[first : min(b, first + CHAIN)].tobytes())
-        return {"chain": pa.array(chains, pa.binary())}
-
-    rows = with_columns(sample, "body", "chain binary", cut, ["id", "label"]).orderBy("id").toArrow()
-    bins = np.zeros((len(rows), CHAIN, 1 + len(PREFIXES)), np.int32)
-    labels, used = np.zeros((2, len(rows), CHAIN), bool)
-    for k, (chain, label) in enumerate(zip(rows["chain"].to_pylist(), rows["label"].to_pylist(), strict=True)):
-        own = np.frombuffer(chain, np.int32).reshape(-1, 1 + len(PREFIXES))
-        bins[k, : len(own)], used[k, : len(own)] = own, True
-        labels[k, : len(own)] = marking[own].any(axis=1) & bool(label)
-    return bins, labels, used
-
-
-def fit_field(bins: np.ndarray, toxic: np.ndarray, used: np.ndarray) -> ToxicityModel:
-    """Maximise the likelihood of labelled chains by gradient steps, each weight with a rate of its own; only ``used`` places count."""
+def fit_field(texts: TrainingTexts) -> ToxicityModel:
+    """Maximise the likelihood of the labelled words by gradient steps, each weight with a rate of its own."""
     weights, constant, log_moves = np.zeros(BINS), -3.0, np.zeros((2, 2))
     past, past_constant, past_moves = np.full(BINS, 1e-8), 1e-8, np.full((2, 2), 1e-8)
-    flat, count = bins.reshape(-1, bins.shape[-1]), max(1, int(toxic.sum()))
-    before, after, moved = toxic[:, :-1], toxic[:, 1:], used[:, 1:]
+    toxic, starts, features = texts.toxic_words(), text_starts(texts.bounds), texts.features
+    count, moved = max(1, int(toxic.sum())), ~starts[1:]
+    before, after = toxic[:-1], toxic[1:]
     counted = np.array([[(a & b & moved).sum() for b in (~after, after)] for a in (~before, before)])
-    for _ in range(STEPS if used.any() else 0):
-        odds = np.exp(np.clip(weights[flat].sum(axis=1) + constant, -30, 30)).reshape(toxic.shape) * used
+    for _ in range(STEPS if len(toxic) else 0):
+        odds = np.exp(np.clip(weights[features].sum(axis=1) + constant, -30, 30))[texts.words]
         moves = np.exp(log_moves)
-        forward, backward = passes(odds, moves)
+        forward, backward = passes(odds, starts, moves)
         chance = forward * backward / (1 + forward * backward)
-        error = (toxic - chance) / count
-        gradient = np.bincount(flat.ravel(), np.repeat(error.ravel(), flat.shape[1]), BINS) - PENALTY * weights
+        error = np.bincount(texts.words, toxic - chance, len(features)) / count
+        gradient = np.bincount(features.ravel(), np.repeat(error, features.shape[1]), BINS) - PENALTY * weights
         past += gradient**2
         weights += RATE * gradient / np.sqrt(past)
         past_constant += error.sum() ** 2
         constant += RATE * error.sum() / past_constant**0.5
         # How often each move is expected: what leads to it, its own weight, and what follows.
-        behind, ahead = forward[:, :-1], odds[:, 1:] * backward[:, 1:]
-        joint = np.array([[np.full_like(ahead, moves[0, 0]), moves[0, 1] * ahead], [moves[1, 0] * behind, moves[1, 1] * behind * ahead]])
-        expected = (joint / joint.sum(axis=(0, 1)) * moved).sum(axis=(2, 3))
+        behind, ahead = forward[:-1], odds[1:] * backward[1:]
+        total = moves[0, 0] + moves[0, 1] * ahead + moves[1, 0] * behind + moves[1, 1] * behind * ahead
+        share = moved / total
+        expected = moves * [[share.sum(), share @ ahead], [share @ behind, share @ (behind * ahead)]]
         step = (counted - expected) / count - PENALTY * log_moves
         past_moves += step**2
         log_moves += 0.1 * RATE * step / np.sqrt(past_moves)
@@ -185,16 +215,11 @@ def fit_field(bins: np.ndarray, toxic: np.ndarray, used: np.ndarray) -> Toxicity
 
 
 def fit(sample: DataFrame) -> ToxicityModel:
-    """Fit the field and the document score to a sample (id, body, label) of bounded size."""
-    model = fit_field(*_training_chains(sample, _marking_bins(sample)))
-    columns = ["expected", "density", "highest"]
-
-    def summarise(texts: pa.LargeStringArray) -> dict:
-        return dict(zip(columns, summary(*model.tag(texts)).T, strict=True))
-
-    rows = with_columns(sample, "body", ", ".join(f"{c} double" for c in columns), summarise, ["id", "label"]).orderBy("id").toArrow()
-    features = np.column_stack([rows[c].to_numpy() for c in columns])
-    model.document = fit_logistic(features, rows["label"].to_numpy())
+    """Fit the field and the document score to a sample (id, body, label) of bounded size, on the driver."""
+    rows = sample.orderBy("id").toArrow()
+    model = fit_field(TrainingTexts.read(rows))
+    features = [summary(*model.tag(texts)) for _, texts in blocks(rows.to_batches(), "body")]
+    model.document = fit_logistic(np.concatenate([np.zeros((0, 3)), *features]), rows["label"].to_numpy())
     return model
 
 

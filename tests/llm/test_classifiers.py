@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from catalogmatch.llm import jobs, quality, toxicity
+from catalogmatch.llm import jobs, quality, samples, toxicity
 from catalogmatch.llm.frames import fold
 
 
@@ -31,14 +31,58 @@ def test_chain_probabilities_equal_a_sum_over_all_labellings():
             total += weight
             want[row] += weight * np.array(states)
         want[row] /= total
-    assert np.allclose(toxicity.marginals(odds, moves), want)
+    starts = toxicity.text_starts(np.array([0, 6, 6, 12, 18]))
+    assert np.allclose(toxicity.marginals(odds.ravel(), starts, moves), want.ravel())
 
 
-def test_free_places_change_no_probability():
+@pytest.mark.parametrize("size", [1, 64, 65, 5000])
+def test_a_long_chain_equals_one_step_after_another(size):
     rng = np.random.default_rng(5)
-    odds, moves = rng.uniform(0.1, 5, (3, 6)), rng.uniform(0.2, 3, (2, 2))
-    filled = np.hstack([odds, np.zeros((3, 4))])
-    assert np.allclose(toxicity.marginals(filled, moves), np.hstack([toxicity.marginals(odds, moves), np.zeros((3, 4))]))
+    odds, moves = np.exp(rng.uniform(-30, 30, size)), rng.uniform(0.01, 50, (2, 2))
+    starts = rng.random(size) < 0.002
+    starts[0] = True
+    ahead, behind = np.zeros((size, 2)), np.ones((size, 2))
+    for t in range(size):
+        own = np.array([1, odds[t]])
+        ahead[t] = own if starts[t] else ahead[t - 1] @ moves * own
+        ahead[t] /= ahead[t].sum()
+    for t in range(size - 2, -1, -1):
+        if not starts[t + 1]:
+            behind[t] = moves @ (behind[t + 1] * [1, odds[t + 1]])
+            behind[t] /= behind[t].sum()
+    both = ahead * behind
+    assert np.allclose(toxicity.marginals(odds, starts, moves), both[:, 1] / both.sum(axis=1))
+
+
+def test_copies_are_told_by_their_shingles_and_label():
+    sets = [np.arange(10), np.arange(1, 11), np.arange(10), np.arange(100, 110), np.zeros(0), np.arange(6, 20)]
+    labels = np.array([1, 1, 0, 1, 1, 1])
+    assert toxicity.first_of_copies([s.astype(np.uint64) for s in sets], labels).tolist() == [True, False, True, True, False, True]
+
+
+def test_words_late_in_a_text_are_learned(spark):
+    """Texts made up for the test; in toxic ones a word near the start and one 180 words later are toxic."""
+    rng = np.random.default_rng(7)
+    plain = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 7)) for _ in range(400)]
+    rows = []
+    for k in range(200):
+        words = list(rng.choice(plain, 260))
+        if k % 2:
+            words[10], words[190] = "idiot", "scumbag"
+        rows.append((k, " ".join(words), k % 2))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    new = spark.createDataFrame([(1000 + k, " ".join([*rng.choice(plain, 30), "scumbag", *rng.choice(plain, 30)])) for k in range(20)], "doc_id long, text string")
+    out = toxicity.toxicity(docs.select("doc_id", "text").union(new), docs.select("doc_id", "toxic"), F.lit(True)).where("doc_id >= 1000").collect()
+    assert [r.text[s.start : s.end] for r in out for s in r.toxic_spans] == ["scumbag"] * 20
+
+
+def test_a_sample_has_one_row_for_each_id_and_a_bounded_size(spark, monkeypatch):
+    docs = spark.range(300).selectExpr("id % 3 as doc_id", "repeat('x', int(id)) as text")
+    labels = spark.createDataFrame([(0, 1), (1, 0), (1, 1), (2, None), (None, 1)], "doc_id long, toxic int")
+    rows = sorted((r.id, len(r.body), r.label) for r in samples.labelled_sample(docs, labels, "toxic", F.lit(True)).collect())
+    assert rows == [(0, 297, 1), (1, 298, 1)]
+    monkeypatch.setattr(samples, "SAMPLE_BYTES", 100)
+    assert samples.labelled_sample(docs, labels, "toxic", F.lit(True)).count() == 1
 
 
 def test_learns_from_short_texts_only(spark):
