@@ -123,8 +123,12 @@ class ToxicityModel:
 
 
 def summary(words: Words, chances: np.ndarray) -> np.ndarray:
-    """What of its words' probabilities a document is scored by: their sum, also against its length, and the highest."""
-    total = np.concatenate([[0.0], np.cumsum(chances)])
+    """What of its words' probabilities a document is scored by: their sum, also against its length, and the highest.
+
+    Cubes are summed, so that a thousand words of a small probability, as
+    unknown words have it, don't add up to a toxic one.
+    """
+    total = np.concatenate([[0.0], np.cumsum(chances**3)])
     expected = np.maximum(0, total[words.bounds[1:]] - total[words.bounds[:-1]])
     sizes = np.diff(words.bounds)
     highest = np.zeros(len(sizes))

@@ -117,8 +117,10 @@ def test_odd_rows(spark, odd, score):
 
 def test_toxic_spans(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
-    docs = spark.createDataFrame([(1, "Ünlike the rest that idiot is on the thing")], "doc_id long, text string")
+    unknown = " ".join(f"plain{k}" for k in range(5000))
+    docs = spark.createDataFrame([(1, "Ünlike the rest that idiot is on the thing"), (2, unknown)], "doc_id long, text string")
     given = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     out = toxicity.toxicity(docs.selectExpr("-doc_id as doc_id", "text").union(given), spark.read.parquet(f"{folder}/labels.parquet"), fold() != 0)
-    spans = out.where("doc_id = -1").first().toxic_spans
-    assert [(s.start, s.end) for s in spans] == [(21, 26)]
+    toxic, clean = out.where("doc_id < 0").orderBy(F.desc("doc_id")).collect()
+    assert [(s.start, s.end) for s in toxic.toxic_spans] == [(21, 26)]
+    assert not clean.toxic_spans and clean.score < 0.1
