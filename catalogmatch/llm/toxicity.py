@@ -31,6 +31,8 @@ PREFIXES = (4, 5, 6, 7, 8, 10)
 BINS = 1 << 18
 #: Words that are stepped through one by one; all such stretches of a chain advance together.
 STRETCH = 64
+#: Words that training works on at once; a longer text is a part of its own.
+PART_WORDS = 1 << 16
 #: A feature marks toxic words if it is in at least so many toxic documents, and if so large a share of its documents is toxic.
 LEAST_DOCUMENTS, LEAST_SHARE = 3, 0.75
 STEPS, RATE, PENALTY = 40, 0.5, 1e-4
@@ -140,15 +142,13 @@ def summary(words: Words, chances: np.ndarray) -> np.ndarray:
 
 def first_of_copies(sets: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """Marks the texts that are no copies: most of their shingles are in no earlier text of the same label."""
-    sizes = np.array([len(s) for s in sets], np.int64)
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    shingles = np.concatenate([np.zeros(0, np.uint64), *sets])
-    new = np.zeros(len(sets), np.int64)
+    sizes, new = np.array([len(s) for s in sets], np.int64), np.zeros(len(sets), np.int64)
     for label in (0, 1):
-        own = np.flatnonzero(labels[owner] == label)
-        first = np.unique(shingles[own], return_index=True)[1]
-        new += np.bincount(owner[own[first]], minlength=len(sets))
-    return (sizes > 0) & (2 * new > sizes)
+        own = np.flatnonzero((labels == label) & (sizes > 0))
+        if len(own):
+            first = np.unique(np.concatenate([sets[i] for i in own]), return_index=True)[1]
+            new[own] = np.bincount(np.searchsorted(np.cumsum(sizes[own]), first, side="right"), minlength=len(own))
+    return 2 * new > sizes
 
 
 @dataclass
@@ -174,7 +174,7 @@ class TrainingTexts:
             sets += shingle_sets(part)
         distinct, first = np.unique(np.concatenate(known), return_index=True)
         labels = texts["label"].to_numpy()
-        numbers = np.searchsorted(distinct, np.concatenate(hashes)).astype(np.int32)
+        numbers = np.concatenate([np.searchsorted(distinct, own).astype(np.int32) for own in hashes])
         return cls(np.concatenate(features)[first], numbers, np.cumsum(sizes), labels, first_of_copies(sets, labels))
 
     def toxic_words(self) -> np.ndarray:
@@ -193,25 +193,29 @@ def fit_field(texts: TrainingTexts) -> ToxicityModel:
     weights, constant, log_moves = np.zeros(BINS), -3.0, np.zeros((2, 2))
     past, past_constant, past_moves = np.full(BINS, 1e-8), 1e-8, np.full((2, 2), 1e-8)
     toxic, starts, features = texts.toxic_words(), text_starts(texts.bounds), texts.features
-    count, moved = max(1, int(toxic.sum())), ~starts[1:]
+    count, both = max(1, int(toxic.sum())), ~starts[1:]
     before, after = toxic[:-1], toxic[1:]
-    counted = np.array([[(a & b & moved).sum() for b in (~after, after)] for a in (~before, before)])
-    for _ in range(STEPS if len(toxic) else 0):
-        odds = np.exp(np.clip(weights[features].sum(axis=1) + constant, -30, 30))[texts.words]
-        moves = np.exp(log_moves)
-        forward, backward = passes(odds, starts, moves)
-        chance = forward * backward / (1 + forward * backward)
+    counted = np.array([[(a & b & both).sum() for b in (~after, after)] for a in (~before, before)])
+    total = texts.bounds[-1]
+    parts = np.unique([*texts.bounds[np.searchsorted(texts.bounds, np.arange(0, total, PART_WORDS))], total])
+    chance = np.empty(total, np.float32)
+    for _ in range(STEPS if total else 0):
+        of_word = np.exp(np.clip(weights[features].sum(axis=1) + constant, -30, 30))
+        moves, expected = np.exp(log_moves), np.zeros((2, 2))
+        for first, last in zip(parts[:-1], parts[1:], strict=True):
+            odds = of_word[texts.words[first:last]]
+            forward, backward = passes(odds, starts[first:last], moves)
+            chance[first:last] = forward * backward / (1 + forward * backward)
+            # How often each move is expected: what leads to it, its own weight, and what follows.
+            behind, ahead = forward[:-1], odds[1:] * backward[1:]
+            share = ~starts[first + 1 : last] / (moves[0, 0] + moves[0, 1] * ahead + moves[1, 0] * behind + moves[1, 1] * behind * ahead)
+            expected += moves * [[share.sum(), share @ ahead], [share @ behind, share @ (behind * ahead)]]
         error = np.bincount(texts.words, toxic - chance, len(features)) / count
         gradient = np.bincount(features.ravel(), np.repeat(error, features.shape[1]), BINS) - PENALTY * weights
         past += gradient**2
         weights += RATE * gradient / np.sqrt(past)
         past_constant += error.sum() ** 2
         constant += RATE * error.sum() / past_constant**0.5
-        # How often each move is expected: what leads to it, its own weight, and what follows.
-        behind, ahead = forward[:-1], odds[1:] * backward[1:]
-        total = moves[0, 0] + moves[0, 1] * ahead + moves[1, 0] * behind + moves[1, 1] * behind * ahead
-        share = moved / total
-        expected = moves * [[share.sum(), share @ ahead], [share @ behind, share @ (behind * ahead)]]
         step = (counted - expected) / count - PENALTY * log_moves
         past_moves += step**2
         log_moves += 0.1 * RATE * step / np.sqrt(past_moves)
