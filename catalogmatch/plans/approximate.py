@@ -20,10 +20,16 @@ HEAVY_SHARE = 0.002
 
 
 def approx_distinct_names_daily(candidates: DataFrame) -> DataFrame:
-    """Estimated distinct names and exact distinct records per UTC publish date."""
-    return candidates.groupBy(F.to_date("flow_published_at").alias("publish_date")).agg(
+    """Estimated distinct names and exact distinct records per UTC publish date.
+
+    A record counts at its first row of the date.  An exact distinct count in
+    the same aggregate would keep one sketch for every record.
+    """
+    dated = candidates.select(F.to_date("flow_published_at").alias("publish_date"), "feature_id", "raw_product_name")
+    place = F.row_number().over(Window.partitionBy("publish_date", "feature_id").orderBy("feature_id"))
+    return dated.withColumn("_place", place).groupBy("publish_date").agg(
         F.approx_count_distinct("raw_product_name", DISTINCT_RSD).alias("distinct_names"),
-        F.count_distinct("feature_id").alias("records"),
+        F.count_if((F.col("_place") == 1) & F.col("feature_id").isNotNull()).alias("records"),
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from catalogmatch import jobs
 from catalogmatch.functions.similarity import lcs_length
+from catalogmatch.plans.approximate import approx_distinct_names_daily
 from scoring import token_set_ratio
 
 
@@ -73,3 +74,17 @@ def test_heavy_unmatched_names_respect_bounds(spark, data_dir):
             assert name not in got
     for name, est in got.items():
         assert abs(est - counts[name]) <= 0.1 * counts[name]
+
+
+def test_daily_counts_keep_one_sketch_a_day_not_one_a_record(spark):
+    rows = [(f"r{k % 40}", f"2025-05-0{1 + k % 2} 08:00:00", f"name {k % 30}") for k in range(240)] + [(None, "2025-05-01 09:00:00", "name 0")]
+    candidates = spark.createDataFrame(rows, "feature_id string, at string, raw_product_name string").withColumn(
+        "flow_published_at", F.col("at").cast("timestamp")
+    )
+    daily = approx_distinct_names_daily(candidates)
+    got = {str(r.publish_date): (r.distinct_names, r.records) for r in daily.collect()}
+    assert got == {"2025-05-01": (15, 20), "2025-05-02": (15, 20)}
+    plan = daily._jdf.queryExecution().optimizedPlan().toString()
+    sketches = [line for line in plan.splitlines() if "approx_count_distinct" in line]
+    assert sketches and all("Aggregate [publish_date" in line for line in sketches)
+    assert not any("Aggregate [publish_date" in line and "feature_id" in line.split("],")[0] for line in plan.splitlines())
