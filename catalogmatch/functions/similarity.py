@@ -18,6 +18,8 @@ from pyspark.sql.types import DoubleType
 
 _WORD_BITS = 64
 _CHUNK = 2048
+#: Texts that are compared with a whole block at a time.
+_ROWS = 512
 #: Counts kept for the letters of a text; all of ASCII's printable ones have their own.
 _LETTERS = 96
 
@@ -134,35 +136,41 @@ def lcs_arrow(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out.astype(np.int32), pa.int32())
 
 
+def _code_points(texts: list[str]) -> np.ndarray:
+    return np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), dtype="<u4")
+
+
 class TextBlock:
     """Space-joined token sets as arrays, for scoring one block against another.
 
-    ``alphabet`` numbers the characters of both blocks.
+    ``alphabet`` holds the code points of both blocks in order.
     """
 
     #: Repeats of a character that the counts tell apart; further ones are only added up.
     REPEATS = 3
 
-    def __init__(self, texts: list[str], alphabet: dict[str, int]):
+    def __init__(self, texts: list[str], alphabet: np.ndarray):
         self.texts = texts
         self.lengths = np.array([len(t) for t in texts], dtype=np.int64)
         size, depth = len(alphabet), int(self.lengths.max(initial=1))
         self.chars = np.full((len(texts), depth), size, dtype=np.int32)
-        counts = np.zeros((len(texts), size), dtype=np.int32)
-        for i, text in enumerate(texts):
-            codes = [alphabet[ch] for ch in text]
-            self.chars[i, : len(codes)] = codes
-            np.add.at(counts[i], codes, 1)
+        filled = np.arange(depth) < self.lengths[:, None]
+        self.chars[filled] = np.searchsorted(alphabet, _code_points(texts))
+        owner = np.repeat(np.arange(len(texts)), self.lengths)
+        counts = np.bincount(owner * size + self.chars[filled], minlength=len(texts) * size).reshape(len(texts), size)
         self.at_least = np.hstack([counts > t for t in range(self.REPEATS)]).astype(np.float32)
-        self.beyond = np.maximum(counts - self.REPEATS, 0).sum(axis=1)
+        self.beyond = np.maximum(counts - self.REPEATS, 0).sum(axis=1).astype(np.float32)
         self.masks = np.zeros((len(texts), size + 1), dtype=np.uint64)
-        for i in np.flatnonzero(self.lengths <= _WORD_BITS):
-            for k, code in enumerate(self.chars[i, : self.lengths[i]]):
-                self.masks[i, code] |= np.uint64(1 << k)
+        for k in range(min(depth, _WORD_BITS)):
+            rows = np.flatnonzero((self.lengths > k) & (self.lengths <= _WORD_BITS))
+            self.masks[rows, self.chars[rows, k]] |= np.uint64(1 << k)
 
-    def most_common(self, other: TextBlock) -> np.ndarray:
-        """At least as many characters as each text has in common with each of ``other``."""
-        return self.at_least @ other.at_least.T + np.minimum.outer(self.beyond, other.beyond)
+    def most_common(self, other: TextBlock, rows: slice) -> np.ndarray:
+        """At least as many characters as each text of ``rows`` has in common with each of ``other``."""
+        common = self.at_least[rows] @ other.at_least.T
+        if self.beyond[rows].any() and other.beyond.any():
+            common += np.minimum.outer(self.beyond[rows], other.beyond)
+        return common
 
 
 def _lcs_of_pairs(left: TextBlock, right: TextBlock, i: np.ndarray, j: np.ndarray) -> np.ndarray:
@@ -188,49 +196,148 @@ def _lcs_of_pairs(left: TextBlock, right: TextBlock, i: np.ndarray, j: np.ndarra
     return out
 
 
+def _holders(texts: list[str]) -> dict[str, list[int]]:
+    """The places of the texts that hold each token."""
+    found: dict[str, list[int]] = {}
+    for i, text in enumerate(texts):
+        for token in text.split(" "):
+            found.setdefault(token, []).append(i)
+    return found
+
+
+def _best_of(i: np.ndarray, j: np.ndarray, scores: np.ndarray, top_k: int, order: np.ndarray | None) -> np.ndarray:
+    """Places of the ``top_k`` best pairs of each left text, ties by ``order``."""
+    best = np.lexsort((j if order is None else order[j], -scores, i))
+    return best[np.arange(len(i)) - np.searchsorted(i[best], i[best]) < top_k]
+
+
+def _raise_floor(floor: np.ndarray, i: np.ndarray, scores: np.ndarray, top_k: int) -> None:
+    """Raise each left text's ``floor`` to its ``top_k``-th best score, if it has so many."""
+    best = np.lexsort((-scores, i))
+    last = best[np.arange(len(i)) - np.searchsorted(i[best], i[best]) == top_k - 1]
+    floor[i[last]] = np.maximum(floor[i[last]], scores[last])
+
+
 def unshared_scores(
-    left: list[str], right: list[str], threshold: float, top_k: int | None = None, order: np.ndarray | None = None
+    left: list[str], right: list[str], threshold: float, top_k: int | None = None, order: np.ndarray | None = None,
+    floor: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs of token sets without a common token that score ``threshold`` or more, and above 0.
 
     Returns places in ``left``, places in ``right`` and scores. The score is
     ``200 * LCS / (la + lb)``, so the characters two texts have in common bound
-    it; one matrix product gives that bound for all pairs, and only pairs that
+    it; one matrix product gives that bound for many pairs, and only pairs that
     may reach the threshold are compared. With ``top_k`` each left text keeps
     its best pairs, ties by ``order``; those with the highest bounds are
-    compared first, and their scores rule out most others.
+    compared first, and their scores rule out most others. ``floor`` holds a
+    score for each left text below which its pairs are not needed.
     """
-    alphabet = {ch: k for k, ch in enumerate(sorted(set().union(*left, *right)))}
+    alphabet = np.unique(_code_points([*left, *right]))
     a, b = TextBlock(left, alphabet), TextBlock(right, alphabet)
-    total = np.maximum(np.add.outer(a.lengths, b.lengths), 1)
-    bound = 200.0 * a.most_common(b) / total
-    holders: dict[str, list[int]] = {}
-    for j, text in enumerate(right):
-        for token in text.split(" "):
-            holders.setdefault(token, []).append(j)
-    for i, text in enumerate(left):
-        for token in text.split(" "):
-            bound[i, holders.get(token, [])] = 0.0
+    holders = _holders(right)
+    floor = np.full(len(left), float(threshold)) if floor is None else np.maximum(floor, threshold)
+    found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0))]
 
     def scored(i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        both = total[i, j]
-        return 100.0 - 100.0 * (both - 2 * _lcs_of_pairs(a, b, i, j)).astype(np.float64) / both
+        both = a.lengths[i] + b.lengths[j]
+        return 100.0 - 100.0 * (both - 2 * _lcs_of_pairs(a, b, i, j)).astype(np.float64) / np.maximum(both, 1)
+
+    for start in range(0, len(left), _ROWS):
+        rows = slice(start, min(start + _ROWS, len(left)))
+        common = a.most_common(b, rows)
+        for i in range(rows.start, rows.stop):
+            for token in left[i].split(" "):
+                if token in holders:
+                    common[i - start, holders[token]] = 0.0
+
+        def reaching() -> tuple[np.ndarray, np.ndarray]:
+            # The slack covers rounding in the bound; scores are compared exactly below.
+            share = (floor[rows] - 1e-3) / 200.0
+            need = np.multiply.outer(share.astype(np.float32), b.lengths.astype(np.float32))
+            need += (share * a.lengths[rows] - 1e-3).astype(np.float32)[:, None]
+            np.maximum(need, 0.5, out=need)
+            i, j = np.divmod(np.flatnonzero(common >= need), max(len(right), 1))
+            return i + start, j
+
+        i, j = reaching()
+        if top_k is not None and len(i) > 16 * top_k * (rows.stop - start) and len(right) > 16 * top_k:
+            bound = common / np.add.outer(a.lengths[rows], np.maximum(b.lengths, 1)).astype(np.float32)
+            first = np.argpartition(-bound, 16 * top_k, axis=1)[:, : 16 * top_k]
+            mine = np.repeat(np.arange(rows.start, rows.stop), first.shape[1])
+            trial = np.where(np.take_along_axis(common, first, axis=1).ravel() > 0, scored(mine, first.ravel()), 0.0)
+            _raise_floor(floor, mine, trial, top_k)
+            i, j = reaching()
+        scores = scored(i, j)
+        good = (scores >= floor[i]) & (scores > 0)
+        i, j, scores = i[good], j[good], scores[good]
+        if top_k is not None:
+            best = _best_of(i, j, scores, top_k, order)
+            i, j, scores = i[best], j[best], scores[best]
+        found.append((i, j, scores))
+    return tuple(np.concatenate(part) for part in zip(*found, strict=True))
+
+
+def shared_scores(
+    left: list[str], right: list[str], threshold: float, top_k: int | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of token sets with a common token that score ``threshold`` or more.
 
+    The lengths of the common tokens give two of the three ratios. The third
+    needs the LCS of what is left, which is found only where the letters in
+    common allow a better score; with ``top_k``, one that may be among the
+    best of its left text.
+    """
+    mine, theirs = _holders(left), _holders(right)
+    tokens = [[dict.fromkeys(text.split(" ")) for text in side] for side in (left, right)]
+    (a, la), (b, lb) = _letter_counts(left), _letter_counts(right)
+    floor = np.full(len(left), float(threshold))
+    found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0))]
+    both_sides = [(len(t) + 1, np.array(mine[t]), np.array(theirs[t])) for t in mine.keys() & theirs.keys() if t]
+    for start in range(0, len(left), _ROWS):
+        common = np.zeros((min(_ROWS, len(left) - start), len(right)), dtype=np.int32)
+        for size, i, j in both_sides:
+            i = i[np.searchsorted(i, start) : np.searchsorted(i, start + _ROWS)]
+            if i.size:
+                common[np.ix_(i - start, j)] += size
+        i, j = np.nonzero(common)
+        inner = common[i, j].astype(np.int64) - 1
+        i = i + start
+        short, both = np.minimum(la[i], lb[j]), la[i] + lb[j]
+        scores = 100.0 - 100.0 * (short - inner) / (inner + short)
+        if top_k is not None:
+            _raise_floor(floor, i, scores, top_k)
+        better = np.flatnonzero((scores < 100.0) & (200.0 * short >= (np.maximum(floor[i], scores) - 1e-6) * both))
+        for at in range(0, better.size, 8 * _CHUNK):
+            part = better[at : at + 8 * _CHUNK]
+            letters = np.minimum(a[i[part]], b[j[part]]).sum(axis=1, dtype=np.int64)
+            part = part[200.0 * letters >= (np.maximum(floor[i[part]], scores[part]) - 1e-6) * both[part]]
+            if not part.size:
+                continue
+            rest = []
+            for x, y in zip(i[part].tolist(), j[part].tolist(), strict=True):
+                x, y = tokens[0][x], tokens[1][y]
+                rest.append((" ".join([t for t in x if t not in y]), " ".join([t for t in y if t not in x])))
+            xs, ys = zip(*rest, strict=True)
+            lcs = lcs_arrow(pa.array(xs, pa.string()), pa.array(ys, pa.string())).to_numpy().astype(np.int64)
+            apart = both[part] - 2 * (inner[part] + 1) - 2 * lcs
+            scores[part] = np.maximum(scores[part], 100.0 - 100.0 * apart / both[part])
+        good = scores >= floor[i]
+        found.append((i[good], j[good], scores[good]))
+    return tuple(np.concatenate(part) for part in zip(*found, strict=True))
+
+
+def block_scores(
+    left: list[str], right: list[str], threshold: float, top_k: int | None = None, order: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of token sets that score ``threshold`` or more, and above 0; with ``top_k`` the best of each left text."""
+    shared = shared_scores(left, right, threshold, top_k)
     floor = np.full(len(left), float(threshold))
-    if top_k is not None and len(right) > 16 * top_k:
-        first = np.argpartition(-bound, 16 * top_k, axis=1)[:, : 16 * top_k]
-        trial = scored(np.repeat(np.arange(len(left)), first.shape[1]), first.ravel()).reshape(first.shape)
-        trial[np.take_along_axis(bound, first, axis=1) <= 0] = 0.0
-        floor = np.maximum(floor, -np.partition(-trial, top_k - 1, axis=1)[:, top_k - 1])
-    # The slack covers rounding in the bound; scores are compared exactly below.
-    i, j = np.nonzero((bound > 0) & (bound >= floor[:, None] - 1e-3))
-    scores = scored(i, j)
-    good = (scores >= threshold) & (scores > 0)
-    i, j, scores = i[good], j[good], scores[good]
     if top_k is not None:
-        best = np.lexsort((j if order is None else order[j], -scores, i))
-        i, j, scores = i[best], j[best], scores[best]
-        best = np.arange(len(i)) - np.searchsorted(i, i) < top_k
+        _raise_floor(floor, shared[0], shared[2], top_k)
+    unshared = unshared_scores(left, right, threshold, top_k, order, floor)
+    i, j, scores = (np.concatenate(part) for part in zip(shared, unshared, strict=True))
+    if top_k is not None:
+        best = _best_of(i, j, scores, top_k, order)
         i, j, scores = i[best], j[best], scores[best]
     return i, j, scores
 
@@ -289,7 +396,7 @@ def token_set_scores(left: list[str | None], right: list[str | None], threshold:
 def _letter_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """How often each letter occurs in each text, with rare letters sharing a count, and the texts' lengths."""
     lengths = np.array([len(t) for t in texts], dtype=np.int64)
-    letters = np.frombuffer("".join(texts).encode("utf-32-le"), dtype="<u4") % _LETTERS
+    letters = _code_points(texts) % _LETTERS
     owner = np.repeat(np.arange(len(texts)), lengths)
     return np.bincount(owner * _LETTERS + letters, minlength=len(texts) * _LETTERS).reshape(-1, _LETTERS).astype(np.uint16), lengths
 

@@ -1,18 +1,21 @@
 """Token-set similarity join between names and the catalog.
 
-Every (name, catalog row) pair either shares a whitespace token or does not:
+Both sides are dealt into blocks of bounded size, and every block of names
+meets every block of rows once.  Within a pair of blocks, the lengths of common
+tokens and the letters in common bound all scores at once, and leave few pairs
+for the bit-parallel LCS.  If only the best rows of a name are asked for, those
+found first rule out most others.
 
-* Pairs that share a token come from an equi-join on the token.  Each pair is
+From a threshold of 85 on, all pairs are found by equi-joins instead:
+
+* Pairs that share a token come from a join on the token.  Each pair is
   kept only at its smallest shared token, so no de-duplicating shuffle is
   needed, and is scored in Arrow batches.
 * Pairs that share no token score ``200 * LCS / (la + lb)`` on the two
-  space-joined token sets.  From a threshold of 85 on, similar texts have few
-  edits, so one of several segments of the longer text occurs unchanged in the
-  shorter one: an equi-join on segments finds all of them.  Below that,
-  segments would be of one or two letters.  Both sides are then dealt into
-  blocks of bounded size, every block of names meets every block of rows once,
-  and a bound from the letters in common leaves few pairs for the bit-parallel
-  LCS.
+  space-joined token sets.  Similar texts have few edits, so one of several
+  segments of the longer text occurs unchanged in the shorter one: an equi-join
+  on segments finds all of them.  Below 85, segments would be of one or two
+  letters.
 
 The best row per name is a ``max_by`` aggregate with partial aggregation.
 """
@@ -23,14 +26,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalogmatch.functions.similarity import token_set_score_udf, unshared_scores
+from catalogmatch.functions.similarity import block_scores, token_set_score_udf
 from catalogmatch.functions.text import token_set
 from catalogmatch.session import shared_dir
 
 DEFAULT_THRESHOLD = 72.0
 
-# Names and catalog rows that meet in one group when pairs without a shared token are scored.
-NAMES_PER_BLOCK, ROWS_PER_BLOCK = 500, 4_096
+# Names and catalog rows that meet in one group. Few names are dealt into smaller blocks, to keep all tasks busy.
+LEAST_NAMES_PER_BLOCK, MOST_NAMES_PER_BLOCK, ROWS_PER_BLOCK = 500, 8_192, 4_096
 
 # From this score on, segments are long enough to find similar texts by.
 SEGMENT_THRESHOLD = 85.0
@@ -74,12 +77,14 @@ def _shared_token_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def _block_pairs(left: DataFrame, right: DataFrame, threshold: float, top_k: int | None) -> DataFrame:
-    """Scored pairs without a shared token that reach ``threshold``, block by block.
+    """Scored pairs that reach ``threshold``, block by block.
 
     With ``top_k`` each group returns only its best rows per name, which
     include the best of all.
     """
-    left_blocks = -(-left.count() // NAMES_PER_BLOCK) or 1
+    names = left.count()
+    per_block = min(max(names // (4 * _partitions(left)), LEAST_NAMES_PER_BLOCK), MOST_NAMES_PER_BLOCK)
+    left_blocks = -(-names // per_block) or 1
     right_blocks = -(-right.count() // ROWS_PER_BLOCK) or 1
 
     def block(key: str, blocks: int):
@@ -96,7 +101,7 @@ def _block_pairs(left: DataFrame, right: DataFrame, threshold: float, top_k: int
 
     def score(names: pa.Table, rows: pa.Table) -> pa.Table:
         texts = [[text or "" for text in side[c].to_pylist()] for side, c in ((names, "l_text"), (rows, "r_text"))]
-        i, j, scores = unshared_scores(*texts, threshold, top_k, rows["r_ordinal"].to_numpy())
+        i, j, scores = block_scores(*texts, threshold, top_k, rows["r_ordinal"].to_numpy())
         return pa.table({"l_key": names["l_key"].take(pa.array(i)), "r_key": rows["r_key"].take(pa.array(j)), "score": pa.array(scores, pa.float64())})
 
     def groups(side: DataFrame):
@@ -173,31 +178,24 @@ def _segment_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataF
     return _score_shared(whole, threshold)
 
 
-def _unshared_pairs(left: DataFrame, right: DataFrame, threshold: float, top_k: int | None = None) -> DataFrame:
-    """Scored pairs without a shared token that reach ``threshold``."""
-    if threshold >= SEGMENT_THRESHOLD and top_k is None:
-        return _segment_pairs(left, right, threshold)
-    return _block_pairs(left, right, threshold, top_k)
-
-
 def _written_once(side: DataFrame) -> DataFrame:
     """A side of the join in the shared folder, dealt evenly, as several plans read it."""
     shared_dir(side.sparkSession)
     return side.repartition(_partitions(side)).checkpoint()
 
 
-def similarity_join(left: DataFrame, right: DataFrame, threshold: float, top_k_unshared: int | None = None) -> DataFrame:
+def similarity_join(left: DataFrame, right: DataFrame, threshold: float, top_k: int | None = None) -> DataFrame:
     """``(l_key, r_key, score)`` for every pair with ``score >= threshold`` and ``score > 0``.
 
     ``left`` and ``right`` come from :func:`prepare_side` with prefixes ``l``
-    and ``r``; ``right`` must carry ``r_ordinal``.  With ``top_k_unshared``
-    pairs without a shared token are cut to the best per name, by score then
-    ordinal (for top-k reports, where ``threshold`` may be 0).
+    and ``r``; ``right`` must carry ``r_ordinal``.  With ``top_k`` the pairs
+    include the best per name, by score then ordinal, and leave out most others.
     """
     left = _written_once(left)
+    if threshold < SEGMENT_THRESHOLD or top_k is not None:
+        return _block_pairs(left, right, float(threshold), top_k)
     shared = _score_shared(_shared_token_pairs(left, right), threshold)
-    unshared = _unshared_pairs(left, right, float(threshold), top_k_unshared)
-    return shared.unionByName(unshared).where(F.col("score") > 0)
+    return shared.unionByName(_segment_pairs(left, right, float(threshold))).where(F.col("score") > 0)
 
 
 def catalog_side(catalog: DataFrame) -> DataFrame:
@@ -229,7 +227,7 @@ def fuzzy_match(names: DataFrame, catalog: DataFrame, threshold: float = DEFAULT
     the lowest catalog ordinal.
     """
     right = catalog_side(catalog)
-    hits = similarity_join(_name_side(names), right, threshold)
+    hits = similarity_join(_name_side(names), right, threshold, top_k=1)
     best = _with_catalog(hits, right).groupBy("l_key").agg(
         F.max_by(
             F.struct("score", "r_product_name", "r_key", "r_category", "r_npk_analysis"),
@@ -249,18 +247,14 @@ def fuzzy_match(names: DataFrame, catalog: DataFrame, threshold: float = DEFAULT
 
 def best_scores(names: DataFrame, catalog: DataFrame, floor: float) -> DataFrame:
     """Highest score per name over the catalog, for names whose best reaches ``floor``."""
-    hits = similarity_join(_name_side(names), catalog_side(catalog), floor)
+    hits = similarity_join(_name_side(names), catalog_side(catalog), floor, top_k=1)
     return hits.groupBy(F.col("l_key").alias("raw_product_name")).agg(F.max("score").alias("best"))
 
 
 def top_candidates(names: DataFrame, catalog: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` best catalog rows per name with a positive score, by score then ordinal.
-
-    Shared-token pairs are all scored; of the others the best ``k`` of each
-    block are enough for an exact top ``k``.
-    """
+    """The ``k`` best catalog rows per name with a positive score, by score then ordinal."""
     right = catalog_side(catalog)
-    hits = similarity_join(_name_side(names), right, 0.0, top_k_unshared=k)
+    hits = similarity_join(_name_side(names), right, 0.0, top_k=k)
     ranked = _with_catalog(hits, right).withColumn(
         "rank",
         F.row_number().over(Window.partitionBy("l_key").orderBy(F.desc("score"), F.asc("r_ordinal"))),
@@ -314,5 +308,5 @@ def spelling_links(names: DataFrame, threshold: float) -> DataFrame:
     shared = _score_shared(pairs, threshold)
 
     rows = side.select(*[F.col(f"l_{c}").alias(f"r_{c}") for c in ("key", "text", "tokens")], F.lit(0).alias("r_ordinal"))
-    unshared = _unshared_pairs(side, rows, float(threshold)).where("l_key < r_key")
+    unshared = _segment_pairs(side, rows, float(threshold)).where("l_key < r_key")
     return direct.unionByName(shared.unionByName(unshared).select(F.col("l_key").alias("src"), F.col("r_key").alias("dst")))

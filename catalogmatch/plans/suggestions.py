@@ -32,7 +32,9 @@ def fuzzy_threshold_sweep(decisions: DataFrame, catalog: DataFrame,
                           thresholds: list[int] = SWEEP_THRESHOLDS) -> DataFrame:
     """Names and candidates the fuzzy step would resolve at each threshold."""
     reaching = decisions.where(F.col("match_method").isin("fuzzy", "no_match"))
-    per_name = reaching.groupBy("raw_product_name").agg(F.count(F.lit(1)).alias("_cands"))
+    shared_dir(decisions.sparkSession)
+    # Written once, as both the scoring and the final join read the names.
+    per_name = reaching.groupBy("raw_product_name").agg(F.count(F.lit(1)).alias("_cands")).checkpoint()
     floor = float(min(thresholds))
     best = best_scores(per_name.select(strip_ws(F.col("raw_product_name")).alias("raw_product_name")),
                        catalog, floor)
@@ -162,11 +164,14 @@ def naive_bayes_predict(names: DataFrame, weights: DataFrame, stats: dict[str, t
 
 
 def nearest_labels(targets: DataFrame, training: DataFrame, threshold: float = KNN_THRESHOLD) -> DataFrame:
-    """The label of each target's most similar training name, when it scores at least ``threshold``."""
+    """The label of each target's most similar training name, when it scores at least ``threshold``.
+
+    ``training`` carries each name's ``rank`` in binary order; the last of equally similar names counts.
+    """
     left = prepare_side(targets, "raw_product_name", "raw_product_name", "l")
-    right = prepare_side(training.withColumn("ordinal", F.lit(0).cast("long")), "raw_product_name",
+    right = prepare_side(training.withColumn("ordinal", -F.col("rank")), "raw_product_name",
                          "raw_product_name", "r", keep=["ordinal", "label"])
-    hits = similarity_join(left, right, threshold)
+    hits = similarity_join(left, right, threshold, top_k=1)
     labels = right.select("r_key", "r_label")
     return hits.join(labels, "r_key").groupBy(F.col("l_key").alias("raw_product_name")).agg(
         F.max_by("r_label", F.struct("score", "r_key")).alias("nearest")
@@ -191,7 +196,7 @@ def category_guess_for_unmatched(decisions: DataFrame, unmatched: DataFrame, hol
     )
     ranked = global_positions(labelled, [F.asc("raw_product_name")], "_rank")
     held = (F.col("_rank") % holdout_every) == 0
-    training = ranked.where(~held).select("raw_product_name", "label")
+    training = ranked.where(~held).select("raw_product_name", "label", F.col("_rank").alias("rank"))
     weights, stats = naive_bayes_train(training)
     held_out = ranked.where(held).select("raw_product_name", F.lit(True).alias("held_out"))
     open_names = unmatched.select("raw_product_name").distinct().join(

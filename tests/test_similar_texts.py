@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from catalogmatch.functions.similarity import lcs_length, unshared_scores
+from catalogmatch.functions.similarity import block_scores, lcs_length, token_set_scores, unshared_scores
 from catalogmatch.operators import fuzzy
 
 
@@ -48,6 +48,23 @@ def test_blocks_score_all_pairs_that_reach_the_threshold(threshold):
         assert [(-score, b) for score, _, b in best] == list(zip(scores[i == k].tolist(), j[i == k].tolist(), strict=True))
 
 
+@pytest.mark.parametrize("threshold", [0.0, 50.0, 72.0])
+def test_blocks_score_pairs_with_and_without_common_words(threshold):
+    names = [*made_up_names(250, 30, 1), *made_up_names(40, 160, 2), "a", "", "a b"]
+    left, right = names[::2], names[1::2]
+    plain = token_set_scores([a for a in left for _ in right], right * len(left), threshold).reshape(len(left), -1)
+    want = {(i, j): plain[i, j] for i, j in np.argwhere(plain > 0).tolist()}
+    i, j, scores = block_scores(left, right, threshold)
+    assert len(i) == len(want) and dict(zip(zip(i.tolist(), j.tolist(), strict=True), scores.tolist(), strict=True)) == want
+
+    order = np.arange(len(right))[::-1].copy()
+    for top_k in (1, 3):
+        i, j, scores = block_scores(left, right, threshold, top_k, order)
+        for k in range(len(left)):
+            best = sorted((-score, order[b], b) for (a, b), score in want.items() if a == k)[:top_k]
+            assert [(-score, b) for score, _, b in best] == list(zip(scores[i == k].tolist(), j[i == k].tolist(), strict=True))
+
+
 def test_segments_find_all_similar_pairs(spark, monkeypatch):
     monkeypatch.setattr(fuzzy, "PLACED_LENGTH", 20)
     names = [n for n in [*made_up_names(250, 24, 3, "abcdeéZX5"), *made_up_names(80, 90, 4, "abcdeé")] if n]
