@@ -14,6 +14,7 @@ from catalogmatch.functions.text import is_junk, lookup_key, strip_ws
 from catalogmatch.operators.dictionaries import active_rules, catalog_index
 from catalogmatch.operators.fuzzy import top_candidates
 from catalogmatch.operators.steps import rule_matches_alone
+from catalogmatch.session import shared_dir
 
 
 def alias_effectiveness(candidates: DataFrame, aliases: DataFrame, promoted: DataFrame) -> DataFrame:
@@ -81,7 +82,9 @@ def catalog_coverage_by_category(used: DataFrame) -> DataFrame:
 
 def fuzzy_margin_report(decisions: DataFrame, catalog: DataFrame, margin: float = 5.0) -> DataFrame:
     """Fuzzy matches whose second-best product scores at most ``margin`` points less than the best."""
-    names = decisions.where("match_method = 'fuzzy'").groupBy("raw_product_name").agg(F.count(F.lit(1)).alias("candidates"))
+    shared_dir(decisions.sparkSession)
+    # Written once, as both the scoring and the final join read the names.
+    names = decisions.where("match_method = 'fuzzy'").groupBy("raw_product_name").agg(F.count(F.lit(1)).alias("candidates")).checkpoint()
     row = F.struct("product_id", "product_name", "score")
     best = top_candidates(names, catalog, 2).groupBy("raw_product_name").agg(
         F.max(F.when(F.col("rank") == 1, row)).alias("a"), F.max(F.when(F.col("rank") == 2, row)).alias("b")
