@@ -32,8 +32,10 @@ from catalogmatch.session import shared_dir
 
 DEFAULT_THRESHOLD = 72.0
 
-# Names and catalog rows that meet in one group. Few names are dealt into smaller blocks, to keep all tasks busy.
-LEAST_NAMES_PER_BLOCK, MOST_NAMES_PER_BLOCK, ROWS_PER_BLOCK = 500, 8_192, 4_096
+# Names and catalog rows that meet in one group.
+NAMES_PER_BLOCK, ROWS_PER_BLOCK = 500, 4_096
+# Where names are many, blocks hold up to so many times as many, as every block is sent all rows.
+LARGEST_BLOCK = 16
 
 # From this score on, segments are long enough to find similar texts by.
 SEGMENT_THRESHOLD = 85.0
@@ -83,7 +85,7 @@ def _block_pairs(left: DataFrame, right: DataFrame, threshold: float, top_k: int
     include the best of all.
     """
     names = left.count()
-    per_block = min(max(names // (4 * _partitions(left)), LEAST_NAMES_PER_BLOCK), MOST_NAMES_PER_BLOCK)
+    per_block = min(max(names // (4 * _partitions(left)), NAMES_PER_BLOCK), LARGEST_BLOCK * NAMES_PER_BLOCK)
     left_blocks = -(-names // per_block) or 1
     right_blocks = -(-right.count() // ROWS_PER_BLOCK) or 1
 
