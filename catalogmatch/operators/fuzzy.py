@@ -42,9 +42,6 @@ SEGMENT_THRESHOLD = 85.0
 # Segments of texts up to this length are matched by place too; of longer ones, by their letters alone.
 PLACED_LENGTH = 48
 
-# Tasks that share the names of one word when names are linked to each other.
-WORD_TASKS = 16
-
 PAIR_SCHEMA = "l_key string, r_key string, score double"
 
 
@@ -112,29 +109,29 @@ def _block_pairs(left: DataFrame, right: DataFrame, threshold: float, top_k: int
     return groups(names).cogroup(groups(rows)).applyInArrow(score, PAIR_SCHEMA)
 
 
-def _edits(letters, threshold: float):
+def most_edits(letters, threshold: float):
     """The most letters that two texts of ``letters`` in all can differ in and still reach ``threshold``."""
     return F.floor((100.0 - threshold) / 100.0 * letters + 1e-6).cast("int")
 
 
 def _segment_bounds(length, index, threshold: float):
     """Start and size of a segment of a text; there is one more than it can have edits."""
-    count = _edits(2 * length, threshold) + 1
+    count = most_edits(2 * length, threshold) + 1
     start = F.floor(index * length / count).cast("int")
     return start, (F.floor((index + 1) * length / count) - start).cast("int")
 
 
-def _segments(longer: DataFrame, threshold: float) -> DataFrame:
-    """The segments of each text, keyed as ``_probes`` looks them up."""
+def segments(longer: DataFrame, threshold: float) -> DataFrame:
+    """The segments of each text, keyed as ``probes`` looks them up."""
     n = F.length("text")
-    cut = longer.select("*", n.alias("n"), F.explode(F.sequence(F.lit(0), _edits(2 * n, threshold))).alias("i"))
+    cut = longer.select("*", n.alias("n"), F.explode(F.sequence(F.lit(0), most_edits(2 * n, threshold))).alias("i"))
     start, size = _segment_bounds(F.col("n"), F.col("i"), threshold)
     placed = F.col("n") <= PLACED_LENGTH
     n, i = (F.when(placed, F.col(c)).otherwise(0) for c in "ni")
     return cut.select("key", "words", F.xxhash64(n, i, F.substring("text", start + 1, size)).alias("segment"))
 
 
-def _probes(shorter: DataFrame, threshold: float) -> DataFrame:
+def probes(shorter: DataFrame, threshold: float) -> DataFrame:
     """The parts of each text that a segment of a similar text, at least as long, may equal.
 
     For each length and segment these are the parts that start no further away
@@ -144,9 +141,9 @@ def _probes(shorter: DataFrame, threshold: float) -> DataFrame:
     longest = F.floor(k * (200.0 - threshold) / threshold + 1e-6).cast("int")
     known = shorter.select("*", k.alias("k"), longest.alias("longest"))
     placed = known.where(F.col("k") <= PLACED_LENGTH).select("*", F.explode(F.sequence("k", F.least("longest", F.lit(PLACED_LENGTH)))).alias("n"))
-    placed = placed.select("*", F.explode(F.sequence(F.lit(0), _edits(2 * F.col("n"), threshold))).alias("i"))
+    placed = placed.select("*", F.explode(F.sequence(F.lit(0), most_edits(2 * F.col("n"), threshold))).alias("i"))
     start, size = _segment_bounds(F.col("n"), F.col("i"), threshold)
-    edits, more = _edits(F.col("k") + F.col("n"), threshold), F.col("n") - F.col("k")
+    edits, more = most_edits(F.col("k") + F.col("n"), threshold), F.col("n") - F.col("k")
     first = F.greatest(F.lit(0), F.col("start") - F.floor((edits + more) / 2).cast("int"))
     last = F.least(F.col("k") - F.col("size"), F.col("start") + F.floor((edits - more) / 2).cast("int"))
     placed = placed.select("*", start.alias("start"), size.alias("size")).select("*", first.alias("first"), last.alias("last")).where("first <= last")
@@ -171,7 +168,7 @@ def _segment_pairs(left: DataFrame, right: DataFrame, threshold: float) -> DataF
     for short, long, names in ((0, 1, "lr"), (1, 0, "rl")):
         a, b = (
             side.withColumnsRenamed({"key": f"{p}_key", "words": f"{p}_words"})
-            for side, p in zip((_probes(texts[short], near), _segments(texts[long], near)), names, strict=True)
+            for side, p in zip((probes(texts[short], near), segments(texts[long], near)), names, strict=True)
         )
         # Names with a common word often share segments too; they are left out here, before pairs are made distinct.
         found = a.join(b, "segment").where(~F.arrays_overlap("l_words", "r_words")).select("l_key", "r_key")
@@ -285,30 +282,3 @@ def similar_catalog_names(catalog: DataFrame, threshold: float = 95.0) -> DataFr
             F.col("l_key").alias("product_a"), F.col("r_key").alias("product_b"), "name_a", "name_b", "score"
         )
     )
-
-
-def spelling_links(names: DataFrame, threshold: float) -> DataFrame:
-    """Links ``(src, dst)`` that connect all names whose pairs score at least ``threshold``.
-
-    A name of one word scores 100 with every name that holds the word, so all
-    of these are linked to it directly and the pairs among them are left out:
-    the connected components are the same.
-    """
-    side = _written_once(_name_side(names))
-    words = side.select("l_key", "l_tokens", "l_text", F.explode("l_tokens").alias("_tok"))
-    single = side.where(F.size("l_tokens") == 1).groupBy(F.col("l_tokens")[0].alias("_tok")).agg(F.min("l_key").alias("dst"))
-    direct = words.join(single, "_tok").select(F.col("l_key").alias("src"), "dst").where("src != dst")
-
-    # Each word's names are dealt over several tasks, and a stated number of partitions is not coalesced.
-    other = words.join(single, "_tok", "left_anti")
-    right = other.withColumnsRenamed({c: c.replace("l_", "r_") for c in ("l_key", "l_tokens", "l_text")})
-    deal = F.pmod(F.xxhash64("l_key"), F.lit(WORD_TASKS)).cast("int")
-    dealt = other.withColumn("_deal", deal).repartition(4 * _partitions(side), "_tok", "_deal")
-    right = right.withColumn("_deal", F.explode(F.sequence(F.lit(0), F.lit(WORD_TASKS - 1)))).repartition(4 * _partitions(side), "_tok", "_deal")
-    first_shared = F.array_min(F.array_intersect("l_tokens", "r_tokens"))
-    pairs = dealt.hint("shuffle_hash").join(right, ["_tok", "_deal"]).where((F.col("l_key") < F.col("r_key")) & (F.col("_tok") == first_shared))
-    shared = _score_shared(pairs, threshold)
-
-    rows = side.select(*[F.col(f"l_{c}").alias(f"r_{c}") for c in ("key", "text", "tokens")], F.lit(0).alias("r_ordinal"))
-    unshared = _segment_pairs(side, rows, float(threshold)).where("l_key < r_key")
-    return direct.unionByName(shared.unionByName(unshared).select(F.col("l_key").alias("src"), F.col("r_key").alias("dst")))

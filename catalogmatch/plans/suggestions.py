@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from catalogmatch.functions.ordering import global_positions
 from catalogmatch.functions.text import strip_ws, tokens
-from catalogmatch.operators.fuzzy import best_scores, prepare_side, similarity_join, spelling_links
+from catalogmatch.operators.components import connected_components
+from catalogmatch.operators.fuzzy import best_scores, prepare_side, similarity_join
+from catalogmatch.operators.spelling import spelling_links
 from catalogmatch.session import shared_dir
 
 SWEEP_THRESHOLDS = list(range(50, 101, 5))
@@ -61,39 +63,6 @@ def _edges_same_upper(names: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Link each node's larger neighbours to the smallest node in its neighbourhood."""
-    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    smallest = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("root"))
-    return both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("root").alias("v")).distinct()
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each node and its smaller neighbours to the smallest of them."""
-    smallest = links.groupBy("u").agg(F.min("v").alias("root"))
-    moved = links.join(smallest, "u").where("v != root").select(F.col("v").alias("u"), F.col("root").alias("v"))
-    return moved.unionByName(smallest.withColumnRenamed("root", "v")).distinct()
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(node, component)`` where component is the smallest node reachable from it.
-
-    Large-star and small-star steps alternate until the links no longer
-    change; then each links a node to its component.  The links are
-    checkpointed to the shared folder after every round.
-    """
-    shared_dir(nodes.sparkSession)
-    links = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).where("u != v").distinct().checkpoint()
-    before = None
-    while True:
-        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if now == before:
-            break
-        before = now
-        links = _small_star(_large_star(links)).checkpoint()
-    return nodes.join(links, nodes.node == links.u, "left").select("node", F.coalesce("v", "node").alias("component"))
-
-
 def unmatched_name_clusters(unmatched: DataFrame, threshold: float = CLUSTER_THRESHOLD) -> DataFrame:
     """Cluster unmatched names that differ only in case or score at least ``threshold``."""
     shared_dir(unmatched.sparkSession)
