@@ -10,6 +10,8 @@ by Crochemore et al. (2001) and Hyyrö (2004), vectorised with numpy.
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,6 +24,8 @@ _CHUNK = 2048
 _ROWS = 512
 #: Counts kept for the letters of a text; all of ASCII's printable ones have their own.
 _LETTERS = 96
+#: Texts that are ruled out by their letters at a time; so few that the counts stay in the processor's cache.
+_TRIED = 32
 
 
 def lcs_length(a: str, b: str) -> int:
@@ -143,13 +147,14 @@ def _code_points(texts: list[str]) -> np.ndarray:
 class TextBlock:
     """Space-joined token sets as arrays, for scoring one block against another.
 
-    ``alphabet`` holds the code points of both blocks in order.
+    ``alphabet`` holds the code points of both blocks in order, and ``order`` the
+    places of all characters' repeats from frequent to rare.
     """
 
     #: Repeats of a character that the counts tell apart; further ones are only added up.
     REPEATS = 3
 
-    def __init__(self, texts: list[str], alphabet: np.ndarray):
+    def __init__(self, texts: list[str], alphabet: np.ndarray, order: np.ndarray):
         self.texts = texts
         self.lengths = np.array([len(t) for t in texts], dtype=np.int64)
         size, depth = len(alphabet), int(self.lengths.max(initial=1))
@@ -158,19 +163,44 @@ class TextBlock:
         self.chars[filled] = np.searchsorted(alphabet, _code_points(texts))
         owner = np.repeat(np.arange(len(texts)), self.lengths)
         counts = np.bincount(owner * size + self.chars[filled], minlength=len(texts) * size).reshape(len(texts), size)
-        self.at_least = np.hstack([counts > t for t in range(self.REPEATS)]).astype(np.float32)
-        self.beyond = np.maximum(counts - self.REPEATS, 0).sum(axis=1).astype(np.float32)
+        # One bit for each repeat of a character; the most frequent ones of all texts come first.
+        bits = np.packbits(np.hstack([counts > t for t in range(self.REPEATS)])[:, order], axis=1)
+        self.letters = np.ascontiguousarray(np.pad(bits, ((0, 0), (0, 8 - bits.shape[1] % 8)))).view(np.uint64)
+        self.beyond = np.maximum(counts - self.REPEATS, 0).sum(axis=1)
+        self.rest = self.lengths - np.bitwise_count(self.letters[:, 0])
         self.masks = np.zeros((len(texts), size + 1), dtype=np.uint64)
         for k in range(min(depth, _WORD_BITS)):
             rows = np.flatnonzero((self.lengths > k) & (self.lengths <= _WORD_BITS))
             self.masks[rows, self.chars[rows, k]] |= np.uint64(1 << k)
 
-    def most_common(self, other: TextBlock, rows: slice) -> np.ndarray:
-        """At least as many characters as each text of ``rows`` has in common with each of ``other``."""
-        common = self.at_least[rows] @ other.at_least.T
-        if self.beyond[rows].any() and other.beyond.any():
-            common += np.minimum.outer(self.beyond[rows], other.beyond)
-        return common
+    def most_common(self, other: TextBlock, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """At least as many characters as the texts ``i`` have in common with the texts ``j`` of ``other``."""
+        return np.bitwise_count(self.letters[i] & other.letters[j]).sum(axis=1, dtype=np.int64) + np.minimum(self.beyond[i], other.beyond[j])
+
+    def may_share(self, other: TextBlock, rows: slice, share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of ``rows`` and texts of ``other`` that may have a ``share`` of their characters in common."""
+        found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))]
+        theirs, lengths, rest = other.letters[:, 0].copy(), other.lengths.astype(np.float32), other.rest.astype(np.float32)
+        for start in range(rows.start, rows.stop, _TRIED):
+            some = slice(start, min(start + _TRIED, rows.stop))
+            part = share[some.start - rows.start : some.stop - rows.start]
+            room = np.minimum.outer(self.rest[some].astype(np.float32), rest)
+            room += np.bitwise_count(self.letters[some, :1] & theirs)
+            room -= np.multiply.outer(part.astype(np.float32), lengths)
+            i, j = np.divmod(np.flatnonzero(room >= (part * self.lengths[some] - 1e-2).astype(np.float32)[:, None]), max(len(theirs), 1))
+            found.append((i + start, j))
+        i, j = (np.concatenate(side) for side in zip(*found, strict=True))
+        common = self.most_common(other, i, j)
+        good = (common > 0) & (common >= share[i - rows.start] * (self.lengths[i] + other.lengths[j]) - 1e-3)
+        return i[good], j[good]
+
+
+def _by_frequency(texts: list[str], alphabet: np.ndarray) -> np.ndarray:
+    """Places of the repeats of all characters, those that most texts have first."""
+    size = len(alphabet)
+    owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    counts = np.bincount(owner * size + np.searchsorted(alphabet, _code_points(texts)), minlength=len(texts) * size).reshape(len(texts), size)
+    return np.argsort(-np.concatenate([(counts > t).sum(axis=0) for t in range(TextBlock.REPEATS)]), kind="stable")
 
 
 def _lcs_of_pairs(left: TextBlock, right: TextBlock, i: np.ndarray, j: np.ndarray) -> np.ndarray:
@@ -226,15 +256,16 @@ def unshared_scores(
 
     Returns places in ``left``, places in ``right`` and scores. The score is
     ``200 * LCS / (la + lb)``, so the characters two texts have in common bound
-    it; one matrix product gives that bound for many pairs, and only pairs that
+    it; those are counted in a few machine words for many pairs, and only pairs that
     may reach the threshold are compared. With ``top_k`` each left text keeps
     its best pairs, ties by ``order``; those with the highest bounds are
     compared first, and their scores rule out most others. ``floor`` holds a
     score for each left text below which its pairs are not needed.
     """
     alphabet = np.unique(_code_points([*left, *right]))
-    a, b = TextBlock(left, alphabet), TextBlock(right, alphabet)
-    holders = _holders(right)
+    order_of_letters = _by_frequency(right, alphabet)
+    a, b = TextBlock(left, alphabet, order_of_letters), TextBlock(right, alphabet, order_of_letters)
+    words = [[set(text.split(" ")) for text in side] for side in (left, right)]
     floor = np.full(len(left), float(threshold)) if floor is None else np.maximum(floor, threshold)
     found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0))]
 
@@ -244,29 +275,16 @@ def unshared_scores(
 
     for start in range(0, len(left), _ROWS):
         rows = slice(start, min(start + _ROWS, len(left)))
-        common = a.most_common(b, rows)
-        for i in range(rows.start, rows.stop):
-            for token in left[i].split(" "):
-                if token in holders:
-                    common[i - start, holders[token]] = 0.0
-
-        def reaching() -> tuple[np.ndarray, np.ndarray]:
-            # The slack covers rounding in the bound; scores are compared exactly below.
-            share = (floor[rows] - 1e-3) / 200.0
-            need = np.multiply.outer(share.astype(np.float32), b.lengths.astype(np.float32))
-            need += (share * a.lengths[rows] - 1e-3).astype(np.float32)[:, None]
-            np.maximum(need, 0.5, out=need)
-            i, j = np.divmod(np.flatnonzero(common >= need), max(len(right), 1))
-            return i + start, j
-
-        i, j = reaching()
-        if top_k is not None and len(i) > 16 * top_k * (rows.stop - start) and len(right) > 16 * top_k:
-            bound = common / np.add.outer(a.lengths[rows], np.maximum(b.lengths, 1)).astype(np.float32)
-            first = np.argpartition(-bound, 16 * top_k, axis=1)[:, : 16 * top_k]
-            mine = np.repeat(np.arange(rows.start, rows.stop), first.shape[1])
-            trial = np.where(np.take_along_axis(common, first, axis=1).ravel() > 0, scored(mine, first.ravel()), 0.0)
-            _raise_floor(floor, mine, trial, top_k)
-            i, j = reaching()
+        # The slack covers rounding in the bound; scores are compared exactly below.
+        i, j = a.may_share(b, rows, (floor[rows] - 1e-3) / 200.0)
+        apart = np.array([words[0][x].isdisjoint(words[1][y]) for x, y in zip(i.tolist(), j.tolist(), strict=True)], dtype=bool)
+        i, j = i[apart], j[apart]
+        if top_k is not None and len(i) > 16 * top_k * (rows.stop - start):
+            bound = a.most_common(b, i, j) / (a.lengths[i] + b.lengths[j])
+            first = _best_of(i, j, bound, 16 * top_k, None)
+            _raise_floor(floor, i[first], scored(i[first], j[first]), top_k)
+            good = 200.0 * bound >= floor[i] - 1e-3
+            i, j = i[good], j[good]
         scores = scored(i, j)
         good = (scores >= floor[i]) & (scores > 0)
         i, j, scores = i[good], j[good], scores[good]
@@ -292,15 +310,22 @@ def shared_scores(
     (a, la), (b, lb) = _letter_counts(left), _letter_counts(right)
     floor = np.full(len(left), float(threshold))
     found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0))]
-    both_sides = [(len(t) + 1, np.array(mine[t]), np.array(theirs[t])) for t in mine.keys() & theirs.keys() if t]
+    # Words that always come together, as in a fixed phrase, count as one.
+    sizes: dict[tuple[tuple[int, ...], tuple[int, ...]], int] = {}
+    for t in mine.keys() & theirs.keys() - {""}:
+        holders = tuple(mine[t]), tuple(theirs[t])
+        sizes[holders] = sizes.get(holders, 0) + len(t) + 1
+    both_sides: dict[int, list[tuple[int, np.ndarray, np.ndarray]]] = {}
+    for (i, j), size in sizes.items():
+        for part, places in groupby(i, key=lambda place: place // _ROWS):
+            both_sides.setdefault(part, []).append((size, np.array(list(places)) - part * _ROWS, np.array(j)))
     for start in range(0, len(left), _ROWS):
         common = np.zeros((min(_ROWS, len(left) - start), len(right)), dtype=np.int32)
-        for size, i, j in both_sides:
-            i = i[np.searchsorted(i, start) : np.searchsorted(i, start + _ROWS)]
-            if i.size:
-                common[np.ix_(i - start, j)] += size
-        i, j = np.nonzero(common)
-        inner = common[i, j].astype(np.int64) - 1
+        for size, i, j in both_sides.get(start // _ROWS, []):
+            common[i[:, None], j] += size
+        held = np.flatnonzero(common != 0)
+        i, j = np.divmod(held, max(len(right), 1))
+        inner = common.ravel()[held].astype(np.int64) - 1
         i = i + start
         short, both = np.minimum(la[i], lb[j]), la[i] + lb[j]
         scores = 100.0 - 100.0 * (short - inner) / (inner + short)

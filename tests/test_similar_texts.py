@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from catalogmatch.functions import similarity
 from catalogmatch.functions.similarity import block_scores, lcs_length, token_set_scores, unshared_scores
 from catalogmatch.operators import fuzzy
 
@@ -65,6 +66,21 @@ def test_blocks_score_pairs_with_and_without_common_words(threshold):
             assert [(-score, b) for score, _, b in best] == list(zip(scores[i == k].tolist(), j[i == k].tolist(), strict=True))
 
 
+def test_letters_rule_out_most_pairs_before_they_are_compared(monkeypatch):
+    """Names with a fixed phrase and names of unlike letters, made up for the test; more than one part of a block."""
+    phrase = "applied before rain with care"
+    names = [n for n in made_up_names(1300, 14, 7, "abcdefghijklmnop") if n]
+    left, right = names[::2] + [f"{phrase} {n}" for n in names[:40]], names[1::2] + [f"{phrase} {n}" for n in names[40:80]]
+    left, right = ([" ".join(sorted(set(n.split()))) for n in side] for side in (left, right))
+    compared = []
+    lcs_of_pairs = similarity._lcs_of_pairs
+    monkeypatch.setattr(similarity, "_lcs_of_pairs", lambda a, b, i, j: compared.append(len(i)) or lcs_of_pairs(a, b, i, j))
+    plain = token_set_scores([a for a in left for _ in right], right * len(left), 72.0).reshape(len(left), -1)
+    i, j, scores = block_scores(left, right, 72.0)
+    assert dict(zip(zip(i.tolist(), j.tolist(), strict=True), scores.tolist(), strict=True)) == {(i, j): plain[i, j] for i, j in np.argwhere(plain > 0).tolist()}
+    assert sum(compared) < 0.05 * len(left) * len(right)
+
+
 def test_segments_find_all_similar_pairs(spark, monkeypatch):
     monkeypatch.setattr(fuzzy, "PLACED_LENGTH", 20)
     names = [n for n in [*made_up_names(250, 24, 3, "abcdeéZX5"), *made_up_names(80, 90, 4, "abcdeé")] if n]
