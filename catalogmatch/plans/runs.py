@@ -35,7 +35,7 @@ from catalogmatch.operators import cascade as C
 from catalogmatch.operators import extract as E
 from catalogmatch.plans import reports as R
 from catalogmatch.plans.run_history import DEFAULT_WATERMARK, current_watermark
-from catalogmatch.session import shared_dir
+from catalogmatch.session import new_folder
 from catalogmatch.sources.tables import (
     ABBREVIATIONS, ALIASES, CATALOG, REVIEW_QUEUE, RULES, RUN_LOG, SOURCE, WATERMARKS, read_table,
 )
@@ -205,6 +205,14 @@ class Inputs:
         return C.Dictionaries(*tables)
 
 
+def written_once(candidates: DataFrame) -> DataFrame:
+    """The candidates as a table of their own, as several steps read them and parsing the payloads is slow."""
+    spark = candidates.sparkSession
+    path = new_folder(spark, "candidates")
+    candidates.write.parquet(path)
+    return spark.read.schema(candidates.schema).parquet(path)
+
+
 def decide(source: DataFrame, d: C.Dictionaries, watermark: dt.datetime, run_id: str, clock: dt.datetime,
            threshold: float = C.DEFAULT_THRESHOLD, protect_npk: bool = False,
            until: dt.datetime | None = None) -> DataFrame:
@@ -215,7 +223,7 @@ def decide(source: DataFrame, d: C.Dictionaries, watermark: dt.datetime, run_id:
     """
     if until is not None:
         source = source.where(F.col("flow_published_at") <= F.lit(until))
-    candidates = E.extract_candidates(E.incremental_scan(source, watermark))
+    candidates = written_once(E.extract_candidates(E.incremental_scan(source, watermark)))
     return stamped(C.match_cascade(candidates, d, threshold, protect_npk), run_id, clock)
 
 
@@ -304,8 +312,7 @@ def incremental_run(inputs: Inputs, store: Store, run_id: str, clock: dt.datetim
         source = inputs.source()
         if until is not None:
             source = source.where(F.col("flow_published_at") <= F.lit(until))
-        shared_dir(spark)
-        candidates = E.extract_candidates(E.incremental_scan(source, start)).checkpoint()
+        candidates = written_once(E.extract_candidates(E.incremental_scan(source, start)))
         total = candidates.count()
         if total:
             counts["total_candidates"] = total

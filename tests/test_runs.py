@@ -242,3 +242,9 @@ def test_hourly_counts_and_late_rows_from_streams(spark, small):
         if r.flow_published_at is not None and r.received_at - r.flow_published_at > dt.timedelta(days=1)
     )
     assert late == expected
+
+
+def test_decisions_read_written_candidates_not_the_payloads_again(spark, small):
+    inputs = RN.Inputs(spark, small)
+    decided = RN.decide(inputs.source(), inputs.dictionaries(), RN.DEFAULT_WATERMARK, "x", CLOCK)
+    assert decided.inputFiles() and not any("spray_features" in file for file in decided.inputFiles())
