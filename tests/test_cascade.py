@@ -126,6 +126,22 @@ def test_extraction_of_awkward_payloads(spark):
                        "e": "bad_mix_entry", "g": "invalid_json", "k": "invalid_json", "l": "invalid_json", "m": "invalid_json", "h": "null_payload"}
 
 
+def test_a_payload_is_parsed_once_and_a_name_read_once(spark):
+    # Made-up payload.
+    text = '{"product": " Brimstar ", "tankMix": [{"name": 5}, {"name": " Veltrane"}, {"name": "\\u00a0"}, {"name": "Corvidol"}]}'
+    rows = [("a", dt.datetime(2025, 5, 1), text)]
+    scanned = E.incremental_scan(spark.createDataFrame(rows, "id string, flow_published_at timestamp, features string"))
+    assert [r.raw_product_name for r in E.extract_product(scanned).collect()] == ["Brimstar"]
+    mix = E.extract_tank_mix(scanned)
+    assert dict(mix.dtypes)["position"] == "int"
+    assert [(r.position, r.raw_product_name) for r in mix.collect()] == [(1, "Veltrane"), (3, "Corvidol")]
+    names = E.name_occurrences(scanned)
+    assert [(r.position, r.raw_product_name) for r in names.collect()] == [(-1, "Brimstar"), (1, "Veltrane"), (3, "Corvidol")]
+    for found in (E.extract_product(scanned), mix, names, E.extract_candidates(scanned)):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert (plan.count("parseJson"), plan.count("schemaOfVariant")) == (1, 1)
+
+
 def test_junk_filter_flags(spark):
     names = spark.createDataFrame(
         [(n,) for n in ["", " ", "0", "1,000", "n/a", "NA", "-", "--", "a", "İ", "K", "ab", "１２３", "Brimstar"]],
