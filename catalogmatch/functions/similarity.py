Top suggestions: score likely pairs first, so most others are never listed

Symptom: fuzzy_top_candidates took 3694 CPU seconds per GB of input, 2780 of them in Python, though it returns three rows per name.
Evidence: One stage, which scores names against the catalog, held 158 s of task time. Without a threshold, names that share no word with three products had no score to beat, so about two thirds of all pairs were listed and checked for common words one by one.
Fix: For such names, the few products with most letters in common are scored first. Their scores rule out most other pairs before these are listed, and common words are looked up only for pairs whose score counts. Results are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2859 -> 1523 s, shuffle 1.19 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 11250 -> 4053 s, shuffle 5.76 -> 5.76 GB, spill 0.31 -> 0.31 GB, read 5.10 -> 5.10 GB, longest task 47 -> 28 s, peak JVM execution memory of a task 822 -> 822 MB; with hot keys, at 1 GB of input CPU 2703 -> 1403 s, shuffle 1.19 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -26,6 +26,8 @@ _ROWS = 512
 _LETTERS = 96
 #: Texts that are ruled out by their letters at a time; so few that the counts stay in the processor's cache.
 _TRIED = 32
+#: From this score on, the letters in common rule out most pairs by themselves.
+_SELECTIVE_SCORE = 50.0
 
 
 def lcs_length(a: str, b: str) -> int:
@@ -177,6 +179,17 @@ class TextBlock:
         """At least as many characters as the texts ``i`` have in common with the texts ``j`` of ``other``."""
         return np.bitwise_count(self.letters[i] & other.letters[j]).sum(axis=1, dtype=np.int64) + np.minimum(self.beyond[i], other.beyond[j])
 
+    def likeliest(self, other: TextBlock, rows: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of each of ``rows`` and the ``count`` texts of ``other`` that share most frequent characters for their length."""
+        theirs, lengths, count = other.letters[:, 0].copy(), other.lengths.astype(np.float32), min(count, len(other.texts))
+        found = [np.zeros((0, count), dtype=np.int64)]
+        for start in range(0, len(rows), _TRIED):
+            some = rows[start : start + _TRIED]
+            both = np.add.outer(self.lengths[some].astype(np.float32), lengths)
+            share = np.bitwise_count(self.letters[some, :1] & theirs) / np.maximum(both, 1)
+            found.append(np.argpartition(-share, count - 1, axis=1)[:, :count])
+        return np.repeat(rows, count), np.concatenate(found).ravel()
+
     def may_share(self, other: TextBlock, rows: slice, share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of ``rows`` and texts of ``other`` that may have a ``share`` of their characters in common."""
         found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))]
@@ -258,9 +271,10 @@ def unshared_scores(
     ``200 * LCS / (la + lb)``, so the characters two texts have in common bound
     it; those are counted in a few machine words for many pairs, and only pairs that
     may reach the threshold are compared. With ``top_k`` each left text keeps
-    its best pairs, ties by ``order``; those with the highest bounds are
-    compared first, and their scores rule out most others. ``floor`` holds a
-    score for each left text below which its pairs are not needed.
+    its best pairs, ties by ``order``. Where the threshold is low, a few likely
+    pairs of each text are compared first, as their scores rule out most others
+    before these are listed. ``floor`` holds a score for each left text below
+    which its pairs are not needed.
     """
     alphabet = np.unique(_code_points([*left, *right]))
     order_of_letters = _by_frequency(right, alphabet)
@@ -273,20 +287,20 @@ def unshared_scores(
         both = a.lengths[i] + b.lengths[j]
         return 100.0 - 100.0 * (both - 2 * _lcs_of_pairs(a, b, i, j)).astype(np.float64) / np.maximum(both, 1)
 
+    def apart(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        return np.array([words[0][x].isdisjoint(words[1][y]) for x, y in zip(i.tolist(), j.tolist(), strict=True)], dtype=bool)
+
     for start in range(0, len(left), _ROWS):
         rows = slice(start, min(start + _ROWS, len(left)))
+        if top_k is not None and right:
+            i, j = a.likeliest(b, start + np.flatnonzero(floor[rows] < _SELECTIVE_SCORE), 16 * top_k)
+            good = apart(i, j)
+            _raise_floor(floor, i[good], scored(i[good], j[good]), top_k)
         # The slack covers rounding in the bound; scores are compared exactly below.
         i, j = a.may_share(b, rows, (floor[rows] - 1e-3) / 200.0)
-        apart = np.array([words[0][x].isdisjoint(words[1][y]) for x, y in zip(i.tolist(), j.tolist(), strict=True)], dtype=bool)
-        i, j = i[apart], j[apart]
-        if top_k is not None and len(i) > 16 * top_k * (rows.stop - start):
-            bound = a.most_common(b, i, j) / (a.lengths[i] + b.lengths[j])
-            first = _best_of(i, j, bound, 16 * top_k, None)
-            _raise_floor(floor, i[first], scored(i[first], j[first]), top_k)
-            good = 200.0 * bound >= floor[i] - 1e-3
-            i, j = i[good], j[good]
         scores = scored(i, j)
-        good = (scores >= floor[i]) & (scores > 0)
+        good = np.flatnonzero((scores >= floor[i]) & (scores > 0))
+        good = good[apart(i[good], j[good])]
         i, j, scores = i[good], j[good], scores[good]
         if top_k is not None:
             best = _best_of(i, j, scores, top_k, order)

@@ -81,6 +81,28 @@ def test_letters_rule_out_most_pairs_before_they_are_compared(monkeypatch):
     assert sum(compared) < 0.05 * len(left) * len(right)
 
 
+def test_likely_pairs_rule_out_most_others_before_they_are_listed(monkeypatch):
+    """Without a threshold the best texts of each name are found from a small part of all pairs; repeated and empty texts count too."""
+    names = made_up_names(1600, 16, 11, "abcdefghijklmnopqrstuv")
+    left, right = [*names[::2], "", names[0]], [*names[1::2], "", names[1]]
+    listed = []
+    may_share = similarity.TextBlock.may_share
+
+    def counted(*args):
+        found = may_share(*args)
+        listed.append(len(found[0]))
+        return found
+
+    monkeypatch.setattr(similarity.TextBlock, "may_share", counted)
+    order = np.arange(len(right))[::-1].copy()
+    i, j, scores = unshared_scores(left, right, 0.0, 3, order)
+    assert sum(listed) < 0.25 * len(left) * len(right)
+    want = plain_scores(left, right)
+    for k in {*range(0, len(left), 40), len(left) - 2, len(left) - 1}:
+        best = sorted((-want[k, b], order[b], b) for b in range(len(right)) if want.get((k, b)))[:3]
+        assert [(-score, b) for score, _, b in best] == list(zip(scores[i == k].tolist(), j[i == k].tolist(), strict=True))
+
+
 def test_segments_find_all_similar_pairs(spark, monkeypatch):
     monkeypatch.setattr(fuzzy, "PLACED_LENGTH", 20)
     names = [n for n in [*made_up_names(250, 24, 3, "abcdeéZX5"), *made_up_names(80, 90, 4, "abcdeé")] if n]
