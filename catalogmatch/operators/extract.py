Daily profile: parse each payload once while checking it

Symptom: source_daily_profile took 1555 CPU seconds per GB of input for a few counts per day.
Evidence: The stage that checks payloads held 75 s of task time, against 16 s for extracting all names from the same records. The plan showed the JSON parser 18 times, once for every place where a check reads the payload.
Fix: The parsed payload is now a column of its own that all checks read. The checks and their results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1358 -> 590 s, shuffle 1.05 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 88 -> 25 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 7266 -> 2733 s, shuffle 6.24 -> 6.24 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 5.74 GB, longest task 142 -> 35 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1398 -> 611 s, shuffle 1.04 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 99 -> 27 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -171,14 +171,15 @@ QUARANTINE_REASONS = (
 )
 
 
-def payload_problem(text: Column) -> Column:
+def payload_problem(text: Column, parsed: Column | None = None) -> Column:
     """First problem of a payload, or null when it is usable.
 
     A payload without any names is not a problem.  ``product`` may be a string
     or null; ``tankMix`` must be an array; each object entry's ``name``, when
-    present, must be a string.
+    present, must be a string.  ``parsed`` is the result of
+    :func:`parse_payload`, if a column holds it already.
     """
-    parsed = parse_payload(text)
+    parsed = parse_payload(text) if parsed is None else parsed
     first, _ = _edge_chars(text)
     product = F.variant_get(parsed, "$.product", "variant")
     product_type = F.schema_of_variant(product)
@@ -200,6 +201,17 @@ def payload_problem(text: Column) -> Column:
     )
 
 
+def with_payload_problem(source: DataFrame) -> DataFrame:
+    """The source rows with the first problem of their payload as ``reason``.
+
+    The parsed text and its value are columns of their own, so that each
+    payload is parsed once however often the checks read it.
+    """
+    text = F.col("features")
+    parsed = source.withColumn("_parsed", F.try_parse_json(_marked(text))).withColumn("_v", _only_value(F.col("_parsed")))
+    return parsed.withColumn("reason", payload_problem(text, F.col("_v"))).drop("_parsed", "_v")
+
+
 def payload_quarantine(source: DataFrame) -> DataFrame:
     """Source rows whose payload is missing, unparsable or of the wrong shape."""
     return (

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalogmatch.operators.extract import payload_problem
+from catalogmatch.operators.extract import with_payload_problem
 
 DAY = 86_400
 
@@ -35,14 +35,11 @@ def lag_seconds(later: str, earlier: str) -> F.Column:
 
 def source_daily_profile(source: DataFrame, candidates: DataFrame) -> DataFrame:
     """Records, distinct ids, missing and unparsable payloads and candidates per UTC publish date."""
-    problem = payload_problem(F.col("features"))
-    per_day = source.groupBy(F.to_date("flow_published_at").alias("publish_date")).agg(
+    per_day = with_payload_problem(source).groupBy(F.to_date("flow_published_at").alias("publish_date")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("id").alias("distinct_ids"),
         F.count_if(F.col("features").isNull()).alias("null_payloads"),
-        F.count_if(F.col("features").isNotNull() & problem.isin("invalid_json", "not_object")).alias(
-            "invalid_payloads"
-        ),
+        F.count_if(F.col("reason").isin("invalid_json", "not_object")).alias("invalid_payloads"),
     )
     cands = candidates.groupBy(F.to_date("flow_published_at").alias("publish_date")).agg(
         F.count(F.lit(1)).alias("candidates")

@@ -69,3 +69,17 @@ def test_report_matches_sql(spark, request, folder, name, sql):
         assert ascii_only(got) == ascii_only(want)
     else:
         assert Counter(got) == Counter(want)
+
+
+def test_daily_profile_parses_each_payload_once(spark):
+    """Records made up for the test: repeated ones, and payloads that are missing, cut off or of another shape."""
+    day, next_day = dt.datetime(2025, 6, 1, 23, 30), dt.datetime(2025, 6, 2)
+    rows = [
+        ("a", day, '{"product": "Plonark"}'), ("a", day, '{"product": "Plonark"}'), ("b", day, None), ("b", day, '{"product": "Plon'), ("c", day, "[1]"), ("c", day, ""),
+        ("d", next_day, '{"product": 5}'), ("d", next_day, ' {"tankMix": [{"name": 5}]} '), ("e", next_day, "{} {}"), ("f", None, None), ("f", None, "5"), ("g", None, "{}"),
+    ]
+    source = spark.createDataFrame(rows, "id string, flow_published_at timestamp, features string")
+    candidates = spark.createDataFrame([("a", day, "Plonark"), ("x", None, "Plonark")], "feature_id string, flow_published_at timestamp, raw_product_name string")
+    profile = Q.source_daily_profile(source, candidates.where("flow_published_at IS NOT NULL"))
+    assert {tuple(r) for r in profile.collect()} == {(day.date(), 6, 3, 1, 3, 1), (next_day.date(), 3, 2, 0, 1, 0), (None, 3, 2, 1, 1, 0)}
+    assert profile._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
