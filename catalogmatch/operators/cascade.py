@@ -258,13 +258,15 @@ def attach_results(candidates: DataFrame, resolved: DataFrame) -> DataFrame:
 
     A sort-merge join on the name; AQE broadcasts the results when they turn
     out small and splits a name that holds a large share of candidates.
+    Further columns of the candidates are kept.
     """
+    kept = [c for c in candidates.columns if c not in ("feature_id", "flow_published_at", "raw_product_name")]
     out = candidates.join(resolved, "raw_product_name", "left")
     return out.select(
         "feature_id", "flow_published_at", "raw_product_name", "matched_text", "match_method",
         "normalized_name", "product_id", "category", "npk_analysis", "confidence", "notes",
         (~F.col("match_method").isin("junk", "no_match")).alias("is_resolved"),
-        "rule_id", "score",
+        "rule_id", "score", *kept,
     )
 
 

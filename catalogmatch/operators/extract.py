@@ -76,15 +76,19 @@ def payload_object(text: Column) -> Column:
     return F.when(first == "{", parse_payload(text))
 
 
-def _payloads(scanned: DataFrame) -> DataFrame:
-    """The scanned records with their payload object as ``_v``, null where there is none.
+def with_payload_object(rows: DataFrame) -> DataFrame:
+    """The rows with their payload object as ``_v``, null where there is none.
 
     The parsed text is a column of its own, so that it is parsed once however often it is read.
     """
     text = F.col("features")
     first, _ = _edge_chars(text)
-    parsed = scanned.select("feature_id", "flow_published_at", F.try_parse_json(F.when(first == "{", _marked(text))).alias("_parsed"))
-    return parsed.select("feature_id", "flow_published_at", _only_value(F.col("_parsed")).alias("_v"))
+    parsed = rows.withColumn("_parsed", F.try_parse_json(F.when(first == "{", _marked(text))))
+    return parsed.withColumn("_v", _only_value(F.col("_parsed"))).drop("_parsed")
+
+
+def _payloads(scanned: DataFrame, *kept: str) -> DataFrame:
+    return with_payload_object(scanned).select("feature_id", "flow_published_at", *kept, "_v")
 
 
 def _product(payload: Column) -> Column:
@@ -122,19 +126,19 @@ def extract_tank_mix(scanned: DataFrame) -> DataFrame:
     return _usable_names(entries.withColumn("_name", _entry_name(F.col("_entry"))), "position")
 
 
-def name_occurrences(scanned: DataFrame) -> DataFrame:
+def name_occurrences(scanned: DataFrame, *kept: str) -> DataFrame:
     """Every product and tank-mix name of the scanned rows, repeats included.
 
     The payload is parsed once per row; the product comes first (position -1)
-    and the mix entries follow in array order.
+    and the mix entries follow in array order.  Columns named in ``kept`` stay.
     """
     payload = F.col("_v")
     mix = F.coalesce(_tank_mix(payload), F.array().cast("array<variant>"))
-    values = _payloads(scanned).select(
-        "feature_id", "flow_published_at", F.posexplode(F.concat(F.array(_product(payload)), mix)).alias("slot", "_value")
+    values = _payloads(scanned, *kept).select(
+        "feature_id", "flow_published_at", *kept, F.posexplode(F.concat(F.array(_product(payload)), mix)).alias("slot", "_value")
     )
     name = F.when(F.col("slot") == 0, F.col("_value")).otherwise(_entry_name(F.col("_value")))
-    return _usable_names(values.withColumn("_name", name), (F.col("slot") - 1).alias("position"))
+    return _usable_names(values.withColumn("_name", name), *kept, (F.col("slot") - 1).alias("position"))
 
 
 def dedup_candidates(occurrences: DataFrame) -> DataFrame:
@@ -150,13 +154,16 @@ def dedup_candidates(occurrences: DataFrame) -> DataFrame:
     )
 
 
-def extract_candidates(scanned: DataFrame) -> DataFrame:
-    """Distinct (record id, name) candidates with the earliest publish time."""
+def extract_candidates(scanned: DataFrame, *kept: str) -> DataFrame:
+    """Distinct (record id, name) candidates with the earliest publish time.
+
+    They also have the columns named in ``kept``, each with its largest value.
+    """
     return (
-        name_occurrences(scanned)
+        name_occurrences(scanned, *kept)
         .groupBy("feature_id", "raw_product_name")
-        .agg(F.min("flow_published_at").alias("flow_published_at"))
-        .select("feature_id", "flow_published_at", "raw_product_name")
+        .agg(F.min("flow_published_at").alias("flow_published_at"), *[F.max(c).alias(c) for c in kept])
+        .select("feature_id", "flow_published_at", "raw_product_name", *kept)
     )
 
 

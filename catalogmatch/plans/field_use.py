@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from catalogmatch.operators import cascade as C
 from catalogmatch.operators import extract as E
+from catalogmatch.plans.runs import written_once
 
 
 def current_versions(source: DataFrame) -> DataFrame:
@@ -15,8 +16,10 @@ def current_versions(source: DataFrame) -> DataFrame:
     Ties go to the row received last, then to the larger payload, so repeated
     rows change nothing. Columns are those of a scan.
     """
-    usable = source.where(F.col("flow_published_at").isNotNull() & E.payload_object(F.col("features")).isNotNull())
-    latest = usable.groupBy(F.col("id").alias("feature_id")).agg(F.max(F.struct("flow_published_at", "received_at", "features")).alias("v"))
+    rows = E.with_payload_object(source.where(F.col("flow_published_at").isNotNull()))
+    # Tested where it is aggregated: a filter would be moved before the parsing, and parse each payload several times.
+    usable = F.when(F.col("_v").isNotNull(), F.struct("flow_published_at", "received_at", "features"))
+    latest = rows.groupBy(F.col("id").alias("feature_id")).agg(F.max(usable).alias("v")).where(F.col("v").isNotNull())
     return latest.select("feature_id", "v.flow_published_at", "v.features")
 
 
@@ -26,9 +29,9 @@ def current_fields(record_fields: DataFrame) -> DataFrame:
     return latest.select("feature_id", "f.farm_id", "f.field_id")
 
 
-def treated_acres(text: Column) -> Column:
-    """The payload's top-level ``acres``, if it is a number."""
-    acres = F.variant_get(E.payload_object(text), "$.acres", "variant")
+def treated_acres(text: Column, payload: Column | None = None) -> Column:
+    """The payload's top-level ``acres``, if it is a number; ``payload`` is its parsed object, if a column holds it already."""
+    acres = F.variant_get(E.payload_object(text) if payload is None else payload, "$.acres", "variant")
     number = F.schema_of_variant(acres).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT|INT|SMALLINT|TINYINT)")
     return F.when(number, F.try_variant_get(acres, "$", "double"))
 
@@ -38,11 +41,13 @@ def field_application_report(source: DataFrame, record_fields: DataFrame, d: C.D
 
     Records without a field, and fields without a farm, form groups of their own.
     """
-    versions = current_versions(source)
-    decided = C.match_cascade(E.extract_candidates(versions), d).where(F.col("normalized_name").isNotNull())
-    products = decided.select("feature_id", "normalized_name").distinct()
-    applied = versions.select("feature_id", "flow_published_at", treated_acres(F.col("features")).alias("acres"))
-    rows = products.join(applied, "feature_id").join(current_fields(record_fields), "feature_id", "left")
+    versions = E.with_payload_object(current_versions(source))
+    applied = versions.withColumn("acres", treated_acres(F.col("features"), F.col("_v"))).drop("_v")
+    candidates = written_once(E.extract_candidates(applied, "acres").where(F.col("feature_id").isNotNull()))
+    decided = C.match_cascade(candidates, d).where(F.col("normalized_name").isNotNull())
+    # Dealt by record alone, which serves both the distinct products and the join with the fields.
+    products = decided.select("feature_id", "flow_published_at", "acres", "normalized_name").repartition("feature_id").distinct()
+    rows = products.join(current_fields(record_fields), "feature_id", "left")
     return rows.groupBy("farm_id", "field_id", "normalized_name").agg(
         F.count(F.lit(1)).alias("records"), F.min("flow_published_at").alias("first_applied"),
         F.max("flow_published_at").alias("last_applied"), F.sum("acres").alias("acres"),
